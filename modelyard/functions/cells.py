@@ -6,9 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import let
-from modelyard.functions.names import canonical_name
+from modelyard.functions.names import snake_case
 from modelyard.functions.text import Text
 
+_CELL = "struct<field_name: string, raw_value: string>"
+
 
 def named(cells: Text) -> Column:
     """The cells that have a field name."""
@@ -17,7 +19,21 @@ def named(cells: Text) -> Column:
 
 def canonical(cells: Text) -> Column:
     """The named cells under their canonical field names, values untouched."""
-    return F.transform(named(cells), lambda cell: cell.withField("field_name", canonical_name(cell["field_name"])))
+
+    def renamed(cell: Column, snake_name: Column) -> Column:
+        return F.struct(_canonical_field(cell, snake_name).alias("field_name"), cell["raw_value"].alias("raw_value"))
+
+    return named(F.zip_with(cells, F.transform(cells, lambda cell: snake_case(cell["field_name"])), renamed))
+
+
+def attribute_value(cells: Text, attribute: Column) -> Column:
+    """The value of the first cell with that canonical name, or null. The names after it are not looked at."""
+
+    def search(found: Column, cell: Column) -> Column:
+        matches = let(snake_case(cell["field_name"]), lambda name: _canonical_field(cell, name) == attribute)
+        return F.coalesce(found, F.when(matches, cell))
+
+    return F.aggregate(cells, F.lit(None).cast(_CELL), search)["raw_value"]
 
 
 def has_repeated_field(cells: Column) -> Column:
@@ -42,9 +58,9 @@ def value_of(cells: Text, field_name: Column) -> Column:
     return F.get(F.filter(cells, lambda cell: cell["field_name"] == field_name), 0)["raw_value"]
 
 
-def content(cells: Column) -> Column:
-    """A form in which rows compare equal whatever their field order, a null being the same as no cell."""
-    return F.sort_array(F.filter(first_per_field(cells), lambda cell: cell["raw_value"].isNotNull()))
+def content(cells: Text) -> Column:
+    """The cells in a form that ignores the spelling and order of fields, and in which a null is no cell."""
+    return F.sort_array(F.filter(first_per_field(canonical(cells)), lambda cell: cell["raw_value"].isNotNull()))
 
 
 def differing_fields(old_content: Text, new_content: Text) -> Column:
@@ -59,3 +75,8 @@ def pick(cells: Text, field_names: Text) -> Column:
     wanted = F.map_from_arrays(field_names, field_names)
     picked = F.map_zip_with(F.map_from_entries(cells), wanted, lambda _, value, name: F.when(name.isNotNull(), value))
     return F.map_filter(picked, lambda _, value: value.isNotNull())
+
+
+def _canonical_field(cell: Column, snake_name: Column) -> Column:
+    """Spark shares no subexpressions inside a lambda, so the costly half of the name is passed in."""
+    return F.when(snake_name == "", cell["field_name"]).otherwise(snake_name)

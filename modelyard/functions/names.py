@@ -19,17 +19,31 @@ QUOTED_NAME = r"'((?:[^']++|'')*+)'"
 _END_OF_ACCENTED_LETTERS = 0x2200
 
 
-def identifier(name: Text) -> Column:
-    """Lower case, with each run outside ``a-z0-9`` as one inner underscore; null if nothing remains.
+def snake_case(name: Text) -> Column:
+    """The runs of ``a-z0-9`` in the lower-cased name, joined by underscores. It may be empty.
 
     Accents are not folded and camel case is not split: ``Año`` gives ``a_o``, ``IdRuta`` ``idruta``.
     """
-    return empty_to_null(F.btrim(F.regexp_replace(F.lower(name), "[^a-z0-9]+", "_"), F.lit("_")))
+    return F.array_join(F.regexp_extract_all(F.lower(name), F.lit(r"\p{Alnum}+"), 0), "_")
+
+
+def identifier(name: Text) -> Column:
+    """The :func:`snake_case` form of a name, or null if nothing remains of it."""
+    return empty_to_null(snake_case(name))
+
+
+def identifier_or_raw(name_identifier: Text, raw_name: Text) -> Column:
+    """The identifier of a name, or the raw name if it has none.
+
+    A join on the result makes Spark add a null test below it. In this form that test shrinks to one on
+    the raw name, which the scan applies; after a plain ``coalesce`` it would run the pattern again.
+    """
+    return F.when(F.isnotnull(raw_name), F.coalesce(name_identifier, raw_name, F.lit("")))
 
 
 def canonical_name(name: Text) -> Column:
-    """The name under which a table or column is pooled: its identifier, or else the raw name."""
-    return F.coalesce(identifier(name), name)
+    """The name under which a table or column is pooled across models."""
+    return identifier_or_raw(identifier(name), name)
 
 
 def bronze_object(entity: Text) -> Column:

@@ -7,6 +7,9 @@ Cheap substring tests come first, because most lines hold nothing of interest.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -71,7 +74,7 @@ def lines(content: Text) -> Column:
     return F.split(F.regexp_replace(content, "\r\n?", "\n"), "\n")
 
 
-def columns(file_lines: Column) -> Column:
+def columns(content: Text) -> Column:
     """``array<struct<column_name, source_type>>``: each header with the next data type after it.
 
     The name keeps its quotes and any formula. A header that meets another header first is dropped.
@@ -84,17 +87,17 @@ def columns(file_lines: Column) -> Column:
         )
         return F.when(header.startswith(COLUMN) & ~following.startswith(COLUMN), column)
 
-    candidates = _stripped_lines_with(file_lines, COLUMN, DATA_TYPE)
+    candidates = _stripped_lines_with(content, COLUMN, DATA_TYPE)
     marks = F.filter(candidates, lambda line: line.startswith(COLUMN) | line.contains(DATA_TYPE))
     return from_neighbours(marks, typed_column)
 
 
-def measure_header_count(file_lines: Column) -> Column:
+def measure_header_count(content: Text) -> Column:
     """How many measures the file declares, whether or not :func:`measures` can close them."""
-    return F.array_size(F.filter(file_lines, _opens_measure))
+    return F.array_size(F.filter(_stripped_lines_with(content, MEASURE), lambda line: line.startswith(MEASURE)))
 
 
-def measures(file_lines: Column) -> Column:
+def measures(content: Text) -> Column:
     """``array<struct<measure_name, dax>>``: each header with the lines up to one that ends in ``)``.
 
     Neither the header nor an ``expression:`` line closes a measure, and parentheses are not balanced.
@@ -102,8 +105,9 @@ def measures(file_lines: Column) -> Column:
     """
 
     def mark(line: Column, index: Column) -> Column:
+        opens = line.contains(MEASURE) & strip(line).startswith(MEASURE)
         closes = line.contains(")") & ~line.contains(EXPRESSION) & strip(line).endswith(")")
-        return F.when(_opens_measure(line), _mark(index, F.lit(True))).when(closes, _mark(index, F.lit(False)))
+        return F.when(opens, _mark(index, F.lit(True))).when(closes, _mark(index, F.lit(False)))
 
     def part(line: Column) -> Column:
         return F.when(line.contains(EXPRESSION), _value_after(line, EXPRESSION)).otherwise(strip(line))
@@ -119,10 +123,10 @@ def measures(file_lines: Column) -> Column:
 
         return from_neighbours(F.array_compact(F.transform(text, mark)), measure)
 
-    return let(file_lines, closed_measures)
+    return let(lines(content), closed_measures)
 
 
-def full_measures(file_lines: Column) -> Column:
+def full_measures(content: Text) -> Column:
     """``array<struct<measure_name, dax>>``: every header with its whole formula, null if it has none."""
 
     def mark(line: Column, index: Column) -> Column:
@@ -136,10 +140,10 @@ def full_measures(file_lines: Column) -> Column:
 
         return from_neighbours(F.array_compact(F.transform(text, mark)), measure)
 
-    return let(F.transform(file_lines, strip), all_measures)
+    return let(F.transform(lines(content), strip), all_measures)
 
 
-def relationships(file_lines: Column) -> Column:
+def relationships(content: Text) -> Column:
     """``array<struct<child, parent>>``: the two column references of each complete relationship."""
 
     def ends(first: Column, second: Column) -> Column:
@@ -147,7 +151,7 @@ def relationships(file_lines: Column) -> Column:
         child, parent = _remainder(first, FROM_COLUMN), _remainder(second, TO_COLUMN)
         return F.when(complete, F.struct(child.alias("child"), parent.alias("parent")))
 
-    candidates = _stripped_lines_with(file_lines, FROM_COLUMN, TO_COLUMN)
+    candidates = _stripped_lines_with(content, FROM_COLUMN, TO_COLUMN)
     marks = F.filter(candidates, lambda line: line.startswith(FROM_COLUMN) | line.startswith(TO_COLUMN))
     return from_neighbours(marks, ends)
 
@@ -190,13 +194,18 @@ def _full_measure(header: Column, body: Column) -> Column:
     return F.struct(name.alias("measure_name"), formula.alias("dax"))
 
 
-def _stripped_lines_with(file_lines: Column, keyword: str, other_keyword: str) -> Column:
-    found = F.filter(file_lines, lambda line: line.contains(keyword) | line.contains(other_keyword))
-    return F.transform(found, strip)
+def _stripped_lines_with(content: Text, *keywords: str) -> Column:
+    """The :func:`lines` that contain a keyword, stripped.
+
+    Splitting at one character is several times faster than at a pattern. So the text is split at LF,
+    and only the few pieces of interest are split at CR as well.
+    """
 
+    def has_keyword(text: Column) -> Column:
+        return reduce(or_, map(text.contains, keywords))
 
-def _opens_measure(line: Column) -> Column:
-    return line.contains(MEASURE) & strip(line).startswith(MEASURE)
+    pieces = F.filter(F.split(content, "\n"), has_keyword)
+    return F.transform(F.filter(F.flatten(F.transform(pieces, lambda piece: F.split(piece, "\r"))), has_keyword), strip)
 
 
 def _mark(index: Column, opens: Column) -> Column:

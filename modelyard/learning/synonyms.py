@@ -1,28 +1,30 @@
 """Group an area's entities that are one business entity under different names.
 
-An entity is described by the words of its name, by its attributes and by its links, each weighted by
-how rare it is in the whole corpus. It is compared only with the best established entity that shares
-each of its features, so the work is linear, and it joins the closest of those if that is close enough.
+The similarity of two entities blends three cosines: of the letter pairs in their names, which forgives a
+typing slip, of their attributes and of their links. Attributes and links count for more the rarer they
+are in the whole corpus. An entity is compared only with the best established entity that shares its name, one
+of its attributes or one of its links, so the work is linear. It joins the closest of those if that is
+close enough.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.names import declared_name
 from modelyard.functions.words import subject_stems
 from modelyard.operators import graphs
 from modelyard.operators.entities import business_links
-from modelyard.operators.frames import first_rows, union_all
+from modelyard.operators.frames import first_rows, tagged_union
 from modelyard.operators.grain import ENTITY
 from modelyard.operators.joins import lookup
 from modelyard.scratch import checkpoint, measured
 
-MIN_SIMILARITY = 0.4
+MIN_SIMILARITY = 0.5
 
-# How much the first word of the name counts against one attribute or link.
-NAME_WEIGHT = 2.0
+# What each kind of evidence contributes to a similarity of 1.
+SHARES = {"name": 0.35, "attributes": 0.45, "links": 0.2}
 
 
 def resolve(entities: DataFrame, attributes: DataFrame, links: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -49,47 +51,57 @@ def resolve(entities: DataFrame, attributes: DataFrame, links: DataFrame, min_si
 
 
 def _features(entities: DataFrame, attributes: DataFrame, links: DataFrame) -> DataFrame:
-    """Distinct ``area, entity, feature, weight``. Names are made distinct before their words are sought."""
-
-    def described(rows: DataFrame, entity: str, name: str, role: str, whole: bool = False) -> DataFrame:
-        words = subject_stems(declared_name(F.col(name)))
-        subject = F.array_join(words, " ") if whole else F.get(words, 0)
-        names = rows.selectExpr("area", f"{entity} AS entity", name).distinct()
-        return names.select(*ENTITY, F.lit(role).alias("role"), subject.alias("subject"))
-
-    found = union_all(
-        [
-            described(entities, "entity", "table_name", "named"),
-            described(attributes, "entity", "column_name", "has", whole=True),
-            described(links, "from_entity", "to_table", "points at"),
-            described(links, "to_entity", "from_column", "reached by"),
-        ]
+    """Each entity's distinct hashed features. One of just two letters is not ``telling`` enough to seek matches by."""
+
+    def subject(name: str) -> Column:
+        return F.get(subject_stems(name), 0)
+
+    padded = entities.withColumn("padded", F.concat(F.lit(" "), subject("table_name"), F.lit(" ")))
+    letter_pairs = "transform(sequence(1, length(padded) - 1), at -> substr(padded, at, 2))"
+    attribute = F.array_join(subject_stems(declared_name(F.col("column_name"))), " ")
+    ends = links.withColumns({"parent": subject("to_table"), "key": subject("from_column")})
+    found = {
+        "name": padded.selectExpr(*ENTITY, f"explode(array_append({letter_pairs}, padded)) AS text"),
+        "attributes": attributes.select(*ENTITY, attribute.alias("text")),
+        "links": ends.selectExpr("area", "stack(2, from_entity, 'to ' || parent, to_entity, 'by ' || key) AS (entity, text)"),
+    }
+    return (
+        tagged_union(found, "evidence")
+        .where("text != ''")
+        .selectExpr(*ENTITY, "evidence", "xxhash64(evidence, text) AS feature", "length(text) > 2 AS telling")
+        .distinct()
     )
-    weight = f"if(role = 'named', {NAME_WEIGHT}D, 1D) AS weight"
-    return found.where("subject != ''").selectExpr(*ENTITY, "xxhash64(role, subject) AS feature", weight).distinct()
 
 
 def _unit_vectors(features: DataFrame, usage: DataFrame, n_entities: int) -> DataFrame:
-    """Weigh features by rarity and scale each entity to length one. One that no other entity has is noise."""
-    features = checkpoint(lookup(features, usage, ENTITY, "inner"))
+    """Scale the features so that each kind of evidence an entity has takes its share of a length of one.
+
+    A feature that no other entity has can match nothing and is left out as noise.
+    """
+    features = checkpoint(features)
     rarity = (
-        features.groupBy("feature")
+        features.groupBy("evidence", "feature")
         .count()
         .where("count > 1")
-        .selectExpr("feature", f"ln(1 + {n_entities} / count) AS rarity")
+        .selectExpr("feature", f"if(evidence = 'name', 1, ln(1 + {n_entities} / count)) AS rarity")
     )
-    weighted = lookup(features, rarity, ["feature"], "inner").withColumn("weight", F.expr("weight * rarity"))
-    lengths = weighted.groupBy(*ENTITY).agg(F.expr("sqrt(sum(weight * weight)) AS length"))
-    return lookup(weighted, lengths, ENTITY).selectExpr(*ENTITY, "standing", "feature", "weight / length AS weight")
+    weighted = lookup(features, rarity, ["feature"], "inner")
+    squares = (F.expr(f"sum(rarity * rarity) FILTER (WHERE evidence = '{kind}') AS {kind}") for kind in SHARES)
+    totals = weighted.groupBy(*ENTITY).agg(*squares).join(usage, list(ENTITY))
+    present = " + ".join(f"if({kind} IS NULL, 0, {share}D)" for kind, share in SHARES.items())
+    scale = " ".join(f"WHEN '{kind}' THEN {share}D / {kind}" for kind, share in SHARES.items())
+    weight = f"rarity * sqrt(CASE evidence {scale} END / ({present})) AS weight"
+    return lookup(weighted, totals, ENTITY, "inner").selectExpr(*ENTITY, "standing", "feature", "telling", weight)
 
 
 def _closest_anchors(vectors: DataFrame, links: DataFrame, min_similarity: float) -> DataFrame:
     pair = [*ENTITY, "matched_entity"]
-    anchors = vectors.groupBy("area", "feature").agg(F.expr("min(standing).entity AS matched_entity"))
+    telling = vectors.where("telling")
+    anchors = telling.groupBy("area", "feature").agg(F.expr("min(standing).entity AS matched_entity"))
     # A child and its parent share names and keys, but a link between them shows that they are two things.
     linked = links.selectExpr("area", "stack(2, from_entity, to_entity, to_entity, from_entity) AS (entity, matched_entity)")
     candidates = (
-        lookup(vectors, anchors, ["area", "feature"], "inner")
+        lookup(telling, anchors, ["area", "feature"], "inner")
         .where("entity != matched_entity")
         .select(*pair)
         .distinct()

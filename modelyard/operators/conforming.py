@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard import labels
 from modelyard.functions import casts, cells, periods
+from modelyard.functions.arrays import let
+from modelyard.functions.names import canonical_name
 from modelyard.operators.exports import distinct_rows, with_entity
 from modelyard.operators.grain import ATTRIBUTE, ENTITY, SNAPSHOT
 from modelyard.operators.joins import lookup
@@ -23,19 +27,49 @@ def typed_rows(exports: DataFrame, target_types: DataFrame) -> DataFrame:
     """Each exported row with its ``values`` by attribute, cast, and the names of its ``failed_attributes``.
 
     Fields that the entity's schema lacks are left out. A failed cast gives null and keeps the row.
+
+    Rows are never taken apart into cells. The rows of a snapshot nearly all list the same fields, so each
+    distinct header is matched to the schema once, and its rows then pick their values by position.
     """
-    fields = F.inline_outer(cells.first_per_field(cells.canonical("cells"))).alias("attribute", "raw_value")
-    values = casts.typed_values(F.col("raw_value"), F.col("target_type"))
-    nothing_fits = " AND ".join(f"{name} IS NULL" for name in values)
-    value = F.struct("attribute", "target_type", *values, "cast_failed")
+
+    def typed(slot: Column) -> Column:
+        raw_value = F.col("cells")[slot["index"]]["raw_value"]
+        values = casts.typed_values(raw_value, slot["target_type"])
+        named = {"attribute": slot["attribute"], "target_type": slot["target_type"], **values}
+
+        def with_verdict(value: Column) -> Column:
+            nothing_fits = reduce(and_, (value[name].isNull() for name in values))
+            return value.withField("cast_failed", raw_value.isNotNull() & nothing_fits)
+
+        return let(F.struct(*(value.alias(name) for name, value in named.items())), with_verdict)
+
+    headed = with_entity(distinct_rows(exports)).withColumn("header_id", _header_id(F.col("cells.field_name")))
+    return (
+        lookup(headed, _slots(exports, target_types), ["header_id"])
+        .withColumn("values", F.coalesce(F.transform("slots", typed), F.array()))
+        .selectExpr(*_ROW, "values", "filter(values, value -> value.cast_failed).attribute AS failed_attributes")
+    )
+
+
+def _header_id(field_names: Column) -> Column:
+    """A 128-bit digest of a table's name and list of fields, in which a missing name keeps its place."""
+    return F.md5(F.to_json(F.concat(F.array("area", "table_name"), field_names)))
+
+
+def _slots(exports: DataFrame, target_types: DataFrame) -> DataFrame:
+    """For each distinct header, its attributes in order with their type and the ``index`` of their first cell."""
+    headers = exports.selectExpr("area", "table_name", "cells.field_name AS header").distinct()
+    named = (
+        with_entity(headers.withColumn("header_id", _header_id(F.col("header"))))
+        .selectExpr(*ENTITY, "header_id", "posexplode(header) AS (index, field_name)")
+        .withColumn("attribute", canonical_name("field_name"))
+    )
     return (
-        lookup(with_entity(distinct_rows(exports)).select(*_ROW, fields), target_types, ATTRIBUTE)
-        .withColumns(values)
-        .withColumn("cast_failed", F.expr(f"raw_value IS NOT NULL AND {nothing_fits}"))
-        .select(*_ROW, F.when(F.col("target_type").isNotNull(), value).alias("value"))
-        .groupBy(*_ROW)
-        .agg(F.sort_array(F.collect_list("value")).alias("values"))
-        .withColumn("failed_attributes", F.expr("filter(values, value -> value.cast_failed).attribute"))
+        lookup(named, target_types, ATTRIBUTE, "inner")
+        .groupBy("header_id", "attribute", "target_type")
+        .agg(F.min("index").alias("index"))
+        .groupBy("header_id")
+        .agg(F.sort_array(F.collect_list(F.struct("attribute", "target_type", "index"))).alias("slots"))
     )
 
 
@@ -77,7 +111,7 @@ def partition_layouts(load_plans: DataFrame, target_types: DataFrame) -> DataFra
 def with_partition_value(exports: DataFrame, layouts: DataFrame) -> DataFrame:
     """The distinct rows of planned entities with their month or quarter; null where the layout has none."""
     layout, time = F.col("layout"), F.col("time")
-    raw_time = cells.value_of(cells.canonical("cells"), F.col("partition_column"))
+    raw_time = cells.attribute_value("cells", F.col("partition_column"))
     period = F.when(layout == labels.MONTHLY, periods.month(time)).when(layout == labels.QUARTERLY, periods.quarter(time))
     return (
         lookup(with_entity(distinct_rows(exports)), layouts, ENTITY, "inner")

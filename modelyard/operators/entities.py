@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from modelyard import labels
 from modelyard.functions.classes import entity_kind
-from modelyard.functions.names import is_key_candidate
+from modelyard.functions.names import identifier_or_raw, is_key_candidate
 from modelyard.operators.frames import tagged_union
 from modelyard.operators.grain import ENTITY_ENDS, LINK_ENDS, MODEL, TABLE
 from modelyard.operators.joins import lookup
@@ -22,19 +22,19 @@ def as_entities(tables: DataFrame) -> DataFrame:
     return tables.select(
         *TABLE,
         "class_canon",
-        F.coalesce("table_canon", "table_name").alias("entity"),
+        identifier_or_raw("table_canon", "table_name").alias("entity"),
         entity_kind(F.col("class_canon")).alias("entity_kind"),
     )
 
 
 def as_attributes(columns: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each column row as an attribute of an entity. Repeats stay."""
-    named = columns.selectExpr(
+    named = columns.select(
         *TABLE,
         "column_name",
         "source_type",
-        "coalesce(table_canon, table_name) AS entity",
-        "coalesce(column_canon, column_name) AS attribute",
+        identifier_or_raw("table_canon", "table_name").alias("entity"),
+        identifier_or_raw("column_canon", "column_name").alias("attribute"),
         "type_canon",
     )
     return named.withColumn("is_key_candidate", is_key_candidate(F.col("attribute"), rules))
@@ -42,8 +42,8 @@ def as_attributes(columns: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 def as_links(relationships: DataFrame) -> DataFrame:
     """Each relationship row as a link from a child attribute to a parent attribute. Repeats stay."""
-    ends = (f"coalesce({raw}_canon, {raw}) AS {name}" for raw, name in zip(LINK_ENDS, ENTITY_ENDS))
-    return relationships.selectExpr(*MODEL, *LINK_ENDS, *ends, "rel_class")
+    ends = (identifier_or_raw(f"{raw}_canon", raw).alias(name) for raw, name in zip(LINK_ENDS, ENTITY_ENDS))
+    return relationships.select(*MODEL, *LINK_ENDS, *ends, "rel_class")
 
 
 def business_links(links: DataFrame) -> DataFrame:

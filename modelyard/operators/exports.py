@@ -32,9 +32,8 @@ def latest_snapshots(exports: DataFrame) -> DataFrame:
 
 
 def with_key_value(rows: DataFrame) -> DataFrame:
-    """Add ``fields``, the cells under canonical names, and ``key_value``, the value of ``pk_attribute``."""
-    renamed = rows.withColumn("fields", cells.canonical("cells"))
-    return renamed.withColumn("key_value", cells.value_of("fields", F.col("pk_attribute")))
+    """Add ``key_value``, the value of the row's ``pk_attribute``."""
+    return rows.withColumn("key_value", cells.attribute_value("cells", F.col("pk_attribute")))
 
 
 def keyed_rows(exports: DataFrame, primary_keys: DataFrame) -> DataFrame:

@@ -34,9 +34,9 @@ def parse_files(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     listed = F.coalesce(~classes.is_technical_table(F.col("table_name"), rules), F.lit(False))
     return (
         files.withColumn("table_name", F.when(tmdl.is_table_file(path), tmdl.table_name(path)))
-        .withColumns({"listed": listed, "unreadable": F.isnull("content"), "lines": tmdl.lines("content")})
+        .withColumns({"listed": listed, "unreadable": F.isnull("content")})
         .withColumns(_objects_of_file())
-        .drop("content", "lines")
+        .drop("content")
     )
 
 
@@ -58,13 +58,12 @@ def parse_models(
 @cache
 def _objects_of_file() -> dict[str, Column]:
     """Built once per process: these expressions take longer to assemble than a small batch takes to run."""
-    lines = F.col("lines")
     has_measures = F.col("table_name").isNotNull() & F.col("content").contains(tmdl.MEASURE)
     return {
-        "columns": F.when(F.col("listed"), tmdl.columns(lines)),
-        "measures": F.when(has_measures, tmdl.measures(lines)),
-        "n_measure_headers": F.when(has_measures, tmdl.measure_header_count(lines)),
-        "relationships": F.when(tmdl.is_relationships_file(F.col("rel_path")), tmdl.relationships(lines)),
+        "columns": F.when(F.col("listed"), tmdl.columns("content")),
+        "measures": F.when(has_measures, tmdl.measures("content")),
+        "n_measure_headers": F.when(has_measures, tmdl.measure_header_count("content")),
+        "relationships": F.when(tmdl.is_relationships_file(F.col("rel_path")), tmdl.relationships("content")),
     }
 
 
@@ -106,7 +105,7 @@ def full_measures(files: DataFrame) -> DataFrame:
     """Every declared measure under its plain name and with its whole formula."""
     declaring = _table_files(files).where(F.col("content").contains(tmdl.MEASURE))
     found = declaring.withColumns(
-        {"table_name": tmdl.table_name("rel_path"), "measures": tmdl.full_measures(tmdl.lines("content"))}
+        {"table_name": tmdl.table_name("rel_path"), "measures": tmdl.full_measures("content")}
     )
     return unnest(found, "measures", *TABLE)
 

@@ -66,16 +66,17 @@ def load_report(screened: DataFrame) -> DataFrame:
 
 def contract_drift(exports: DataFrame, fields: DataFrame) -> DataFrame:
     """The fields of each snapshot that are ``unexpected``, ``missing`` or, if only some rows have them, ``partial``."""
-    # Every row also counts under a null field, which yields the size of its snapshot in the same pass.
-    names = F.array_append(F.array_distinct(cells.canonical("cells")["field_name"]), F.lit(None).cast("string"))
-    delivered = distinct_rows(exports).select(*SNAPSHOT, F.explode_outer(names).alias("bronze_field"))
-    counts = checkpoint(delivered.groupBy(*SNAPSHOT, "bronze_field").count())
-    sizes = counts.where("bronze_field IS NULL").selectExpr(*SNAPSHOT, "count AS n_rows")
+    # Rows are counted per distinct list of fields, so names are made canonical once per list and not per cell.
+    listed = distinct_rows(exports.selectExpr("row_id", *SNAPSHOT, "cells.field_name AS header"))
+    headers = checkpoint(listed.groupBy(*SNAPSHOT, "header").count())
+    sizes = headers.groupBy(*SNAPSHOT).agg(F.sum("count").alias("n_rows"))
+    names = F.array_distinct(F.transform(F.array_compact("header"), canonical_name))
+    delivered = headers.select(*SNAPSHOT, "count", F.explode(names).alias("bronze_field"))
     promised = lookup(sizes, fields.select(*TABLE, "bronze_field").distinct(), TABLE, "inner")
     compared = (
-        union_all([counts.where("bronze_field IS NOT NULL"), promised.withColumn("promised", F.lit(True))])
+        union_all([delivered, promised.withColumn("promised", F.lit(True))])
         .groupBy(*SNAPSHOT, "bronze_field")
-        .agg(F.expr("count(promised) > 0 AS promised"), F.expr("coalesce(max(count), 0) AS n_rows_with_field"))
+        .agg(F.expr("count(promised) > 0 AS promised"), F.expr("coalesce(sum(count), 0) AS n_rows_with_field"))
     )
     problem = (
         F.when(~F.col("promised"), "unexpected")

@@ -1,7 +1,7 @@
 """Find owners whose sets of tokens are alike by Jaccard similarity, without comparing all pairs.
 
-Owners with equal sets are collapsed first, so a crowd of exact copies is searched once. Sets stay one
-row per token throughout; no step gathers a set, or a group of similar sets, into one task.
+Owners with equal sets are collapsed first, so a crowd of exact copies is searched once. No step gathers
+a large set, or a group of similar sets, into one task.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ _BAND_HIT_RATE = 0.1
 # A token that leads more sets than this is searched around one of them before any pairs are formed.
 CROWDED = 64
 
+# A larger set is compared in several parts.
+TOKENS_PER_PART = 4096
+
 
 class Sets(NamedTuple):
     """``owners``: each owner with its ``set_id`` and ``size``. ``tokens``: ``set_id, size, token`` of each distinct set."""
@@ -132,19 +135,29 @@ def _pairs_across_families(leading: DataFrame) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, tokens: DataFrame, threshold: Fraction) -> DataFrame:
-    """Count the shared tokens of each pair and keep the similar ones as ``source, target, similarity``."""
+    """Count the shared tokens of each pair and keep the similar ones as ``source, target, similarity``.
+
+    A set travels as arrays of bounded length, split by the low bits of its tokens. Each part of the more
+    finely split set can share tokens with just one part of the other.
+    """
+
+    def n_parts(size: str) -> str:
+        return f"shiftleft(1L, int(ceil(log2(ceil({size} / {TOKENS_PER_PART})))))"
+
+    parts = tokens.groupBy("set_id", F.expr(f"pmod(token, {n_parts('size')}) AS part")).agg(F.collect_list("token").alias("tokens"))
     ends = (f"struct({side}.set_id, {side}.size) AS {side}" for side in ("left", "right"))
-    candidates = pairs.selectExpr(*ends).distinct().withColumn("set_id", F.col("left.set_id"))
-    tokens = tokens.drop("size")
-    probes = lookup(candidates, tokens, ["set_id"], "inner").withColumn("set_id", F.col("right.set_id"))
+    finest = f"explode(sequence(0L, {n_parts('greatest(left.size, right.size)')} - 1)) AS finest_part"
+    candidates = pairs.selectExpr(*ends).distinct().selectExpr("*", finest)
+    for side in ("left", "right"):
+        wanted = candidates.selectExpr("*", f"{side}.set_id", f"finest_part % {n_parts(f'{side}.size')} AS part")
+        found = lookup(wanted, parts.withColumnRenamed("tokens", f"{side}_tokens"), ["set_id", "part"], "inner")
+        candidates = found.drop("set_id", "part")
     return (
-        probes.join(tokens, ["set_id", "token"], "left_semi")
-        .groupBy("left", "right")
-        .agg(F.count("*").alias("shared"))
+        candidates.groupBy("left", "right")
+        .agg(F.expr("sum(size(array_intersect(left_tokens, right_tokens))) AS shared"))
         .where(_reaches(F.col("shared"), threshold))
-        .selectExpr(
-            "left.set_id AS source", "right.set_id AS target", "shared / (left.size + right.size - shared) AS similarity"
-        )
+        .withColumn("similarity", F.expr("shared / (left.size + right.size - shared)"))
+        .selectExpr("left.set_id AS source", "right.set_id AS target", "similarity")
     )
 
 

@@ -33,7 +33,7 @@ def changes(exports: DataFrame, primary_keys: DataFrame) -> DataFrame:
     # the row that counts on each side and lines the two up.
     sides = (
         lookup(keyed_rows(exports, primary_keys), calendar, SNAPSHOT)
-        .withColumn("state", F.struct("row_id", cells.content(F.col("fields")).alias("content")))
+        .withColumn("state", F.struct("row_id", cells.content("cells").alias("content")))
         .selectExpr(*_KEY, "state", "stack(2, snapshot_at, true, next_snapshot, false) AS (snapshot_at, is_new)")
     )
     compared = (

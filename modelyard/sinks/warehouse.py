@@ -105,5 +105,5 @@ def load_by_policy(store: Store, batch: DataFrame, load_plans: DataFrame, run_id
         draft.append(quarantine=keyless.join(store.read("quarantine").select("row_id"), "row_id", "left_anti"))
 
         stored = lookup(store.read("rows").drop("history_strategy", "valid_to"), plans, TABLE, "inner")
-        arrived = keyed.withColumn("cells", cells.content(F.col("fields"))).drop("fields")
+        arrived = keyed.withColumn("cells", cells.content("cells"))
         draft.replace(rows=snapshots.apply_history(stored.unionByName(arrived)))

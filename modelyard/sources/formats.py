@@ -39,8 +39,14 @@ _EXACT_CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Null is written as nothing and the empty string as "". The reader keeps the two apart only if its
-# own token for null is one that no value equals.
-CSV = Format(
-    "csv", _EXACT_CSV, {**_EXACT_CSV, "multiLine": "true", "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
-)
+_EXACT_CSV_READING = {
+    **_EXACT_CSV,
+    "multiLine": "true",
+    "mode": "FAILFAST",
+    # Null is written as nothing and the empty string as "". The reader keeps the two apart only if its
+    # own token for null is one that no value equals.
+    "nullValue": uuid.uuid4().hex,
+    # By default this is the NUL character, which would then vanish from values that hold a quote.
+    "charToEscapeQuoteEscaping": '"',
+}
+CSV = Format("csv", _EXACT_CSV, _EXACT_CSV_READING)

@@ -45,8 +45,7 @@ def stream_unpack_queue(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
 
 def stream_entity_design(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Revise each entity's key, partition column and history signal as catalog columns arrive."""
-    workspace = _replay(Inputs(spark, data_dir, run), "dict_columns", writers.maintain_design)
-    return workspace.read(writers.LIVE_DESIGN, "entities")
+    return writers.live_design(_replay(Inputs(spark, data_dir, run), "dict_columns", writers.maintain_design))
 
 
 def stream_bronze_landing(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

@@ -36,14 +36,11 @@ _KEY_RANK = "struct<priority: int, attribute: string, model: string, untyped: bo
 LIVE_DESIGN = Layout(
     "live_design",
     {
-        "attributes": Relation(
-            f"{_ENTITY}, attribute string, n_rows bigint, best_rank {_KEY_RANK}, partition_column string, "
+        "attributes": Relation(f"{_ENTITY}, attribute string"),
+        "signals": Relation(
+            f"{_ENTITY}, n_rows bigint, n_attributes bigint, best_rank {_KEY_RANK}, partition_column string, "
             "has_validity boolean, has_audit boolean"
         ),
-        "entities": Relation(
-            f"{_ENTITY}, n_rows bigint, n_attributes bigint, pk_attribute string, pk_type string, "
-            "pk_confidence string, partition_column string, history_signal string"
-        ),
     },
     key_schema=_ENTITY,
 )
@@ -80,14 +77,26 @@ def unpack_queue(workspace: Workspace) -> DataFrame:
 
 
 def maintain_design(columns: DataFrame, workspace: Workspace) -> DataStreamWriter:
-    """Keep each entity's key, partition column and history signal in :data:`LIVE_DESIGN` up to date.
+    """Keep the signals of each entity in :data:`LIVE_DESIGN` up to date. Read them with :func:`live_design`.
 
-    The signals of an attribute merge in any order. A batch therefore needs only the stored signals of
-    the entities that it touches, and never their earlier rows.
+    Signals merge in any order. A batch therefore needs one stored row for each entity that it touches, and
+    the list of known attributes to count its new ones, but none of the earlier input.
     """
     rules = workspace.run.rules
     attributes = entities.as_attributes(catalog.normalize_columns(columns, rules), rules)
-    return _each_batch_once(policies.with_signals(attributes, rules), workspace, LIVE_DESIGN, _upsert_designs)
+    return _each_batch_once(policies.with_signals(attributes, rules), workspace, LIVE_DESIGN, _merge_signals)
+
+
+def live_design(workspace: Workspace) -> DataFrame:
+    """Each entity's key, partition column and history signal, from the columns that have arrived so far."""
+    return workspace.read(LIVE_DESIGN, "signals").select(
+        *ENTITY,
+        "n_rows",
+        "n_attributes",
+        *keys.describe_key(F.col("best_rank")),
+        "partition_column",
+        policies.history_signal().alias("history_signal"),
+    )
 
 
 def land_exports(exports: DataFrame, workspace: Workspace, tables: DataFrame) -> DataStreamWriter:
@@ -117,15 +126,15 @@ def maintain_route_history(changes: DataFrame, workspace: Workspace) -> DataStre
     return _each_batch_once(changes, workspace, ROUTE_HISTORY, merge)
 
 
-def _upsert_designs(store: Store, signals: DataFrame, batch_id: str) -> None:
+def _merge_signals(store: Store, batch: DataFrame, batch_id: str) -> None:
     combined = policies.combined_signals()
-    arrived = checkpoint(signals.groupBy(*ATTRIBUTE).agg(*combined))
+    known = store.read("attributes").withColumn("n_attributes", F.lit(0))
+    per_attribute = batch.groupBy(*ATTRIBUTE).agg(*combined)
+    arrived = checkpoint(per_attribute.join(known, list(ATTRIBUTE), "left").fillna(1, ["n_attributes"]))
     with store.new_version(batch_id, scope=arrived.select(*ENTITY).distinct()) as draft:
-        known = draft.within_scope(store.read("attributes"))
-        draft.replace(attributes=known.unionByName(arrived).groupBy(*ATTRIBUTE).agg(*combined))
-        pooled = draft.read("attributes").groupBy(*ENTITY).agg(F.count("*").alias("n_attributes"), *combined)
-        choices = [*keys.describe_key(F.col("best_rank")), policies.history_signal().alias("history_signal")]
-        draft.replace(entities=pooled.select("*", *choices))
+        draft.append(attributes=arrived.where("n_attributes = 1"))
+        both = draft.within_scope(store.read("signals")).unionByName(arrived.drop("attribute"))
+        draft.replace(signals=both.groupBy(*ENTITY).agg(F.sum("n_attributes").alias("n_attributes"), *combined))
 
 
 def _writer(stream: DataFrame, workspace: Workspace, name: str) -> DataStreamWriter:

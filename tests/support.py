@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from modelyard.sources.filesystem import FileSystem
 from modelyard.sources.schemas import INPUT_TABLES
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -63,3 +69,38 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
         "missing": [],
     }
     return len(rows)
+
+
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], texts: Iterable[str | None]) -> dict:
+    """The value of an expression for each text."""
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    return dict(rows.select("text", expression(rows["text"])).collect())
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that Spark settled on."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+class Stop(Exception):
+    """Stands for the death of the process."""
+
+
+@contextmanager
+def stopping_at(store_name: str, version: int, after_publishing: bool = False) -> Iterator[None]:
+    """Make the block fail just before, or just after, a store publishes a version whose data is written."""
+    write_text = FileSystem.write_text
+
+    def write_or_stop(files: FileSystem, path: str, text: str) -> None:
+        stops = store_name in Path(path).parts and path.endswith(f"published/{version:06d}.json")
+        if after_publishing or not stops:
+            write_text(files, path, text)
+        if stops:
+            raise Stop("stopped on purpose")
+
+    with patch.object(FileSystem, "write_text", write_or_stop):
+        with pytest.raises((Stop, StreamingQueryException), match="stopped on purpose"):
+            yield
