@@ -1,4 +1,4 @@
-"""The command line: ``python -m modelyard``, or this file under ``spark-submit``."""
+"""The command line of ``python -m modelyard``."""
 
 from __future__ import annotations
 
@@ -20,6 +20,7 @@ from modelyard.plans.inventory import ingest_areas
 from modelyard.rules import DEFAULT_RULES, Rules
 from modelyard.run import DEFAULT_RUN, Run
 from modelyard.session import build_session
+from modelyard.sinks.dictionaries import export_dictionaries
 from modelyard.sinks.workspace import Workspace
 
 EXIT_NOTHING_TO_READ = 1
@@ -53,6 +54,11 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _export(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    exported = export_dictionaries(Workspace(spark, _run_options(arguments)), arguments.data)
+    return 0 if exported else EXIT_NOTHING_TO_READ
+
+
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> int:
     result = JOBS[arguments.job](spark, arguments.data, _run_options(arguments))
     if arguments.save:
@@ -114,8 +120,9 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("--output", required=True, help="the workspace")
     stage.add_argument("--data", help="folder of the input tables; only consolidate needs it")
     stage.set_defaults(action=_run_stage)
-    return parser
 
-
-if __name__ == "__main__":
-    sys.exit(main())
+    export = commands.add_parser("export", parents=[options], help="write a workspace's dictionaries as input tables")
+    export.add_argument("--output", required=True, help="the workspace")
+    export.add_argument("--data", required=True, help="folder of input tables that has no dictionaries yet")
+    export.set_defaults(action=_export)
+    return parser

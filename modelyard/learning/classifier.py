@@ -24,8 +24,7 @@ def is_held_out() -> Column:
 def train(examples: DataFrame, path: str) -> bool:
     """Fit a predictor to the labelled rows that are not held out and store it. False if there are none.
 
-    Naive Bayes takes one pass and sums only whole counts, so its result does not depend on how the rows
-    are ordered or partitioned. Labels must come from a small, fixed set.
+    Naive Bayes needs a single pass and no random start. Labels must come from a small, fixed set.
     """
     training = examples.where("label IS NOT NULL AND NOT held_out")
     (labels,) = training.agg(F.sort_array(F.collect_set("label"))).first()
@@ -41,8 +40,9 @@ def train(examples: DataFrame, path: str) -> bool:
 
 def predict(examples: DataFrame, path: str) -> DataFrame:
     """Add the ``predicted`` label and its ``confidence`` from a stored predictor."""
-    confidence = F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0))
-    return PipelineModel.load(path).transform(examples).select(*examples.columns, "predicted", confidence.alias("confidence"))
+    # The last digits of a probability depend on the order in which tasks were summed.
+    confidence = F.bround(F.array_max(vector_to_array(F.col("probability"))), 6).alias("confidence")
+    return PipelineModel.load(path).transform(examples).select(*examples.columns, "predicted", confidence)
 
 
 def without_predictions(examples: DataFrame) -> DataFrame:

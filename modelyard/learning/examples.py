@@ -30,7 +30,9 @@ def table_examples(entities: DataFrame, columns: DataFrame, measures: DataFrame,
             columns.select(*TABLE, F.explode(column_terms).alias("term")).where("term IS NOT NULL"),
             columns.selectExpr(*TABLE, "'columns' AS part"),
             measures.selectExpr(*TABLE, "'measures' AS part"),
-            relationships.selectExpr(*MODEL, "stack(2, from_table, 'parents', to_table, 'children') AS (table_name, part)"),
+            relationships.selectExpr(
+                *MODEL, "stack(2, from_table, 'parents', to_table, 'children') AS (table_name, part)"
+            ),
         ]
     )
     counted = ("columns", "measures", "parents", "children")
@@ -46,7 +48,10 @@ def table_examples(entities: DataFrame, columns: DataFrame, measures: DataFrame,
         F.coalesce("buckets", F.array()),
         F.array(*sizes, F.concat_ws(" ", *sizes)),
     )
-    return tables.join(shapes, list(TABLE), "left").select(*TABLE, "label", is_held_out().alias("held_out"), terms.alias("terms"))
+    return (
+        tables.join(shapes, list(TABLE), "left")
+        .select(*TABLE, "label", is_held_out().alias("held_out"), terms.alias("terms"))
+    )
 
 
 def column_examples(columns: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -57,7 +62,9 @@ def column_examples(columns: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         columns.withColumn("known_type", known_type)
         .groupBy(*TABLE, "column_name")
         .agg(_only_value(F.col("known_type")).alias("label"))
-        .withColumns({"words": stems(declared_name(F.col("column_name"))), "subject": F.get(subject_stems("table_name"), 0)})
+        .withColumns(
+            {"words": stems(declared_name(F.col("column_name"))), "subject": F.get(subject_stems("table_name"), 0)}
+        )
         .select(
             *TABLE,
             "column_name",

@@ -39,7 +39,7 @@ class Subjects(NamedTuple):
 
 
 def subjects(attributes: DataFrame) -> Subjects:
-    """Describe each attribute by two cues, its ``name`` and the ``form`` of that name, and each entity by its subject."""
+    """Give each entity its subject, and each attribute two cues: its ``name`` and the ``form`` of that name."""
     header = declared_name(F.col("column_name"))
     described = (
         attributes.groupBy(*MODEL, F.col("entity").alias("from_entity"), F.col("attribute").alias("from_attribute"))

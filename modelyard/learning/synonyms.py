@@ -27,13 +27,17 @@ MIN_SIMILARITY = 0.5
 SHARES = {"name": 0.35, "attributes": 0.45, "links": 0.2}
 
 
-def resolve(entities: DataFrame, attributes: DataFrame, links: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def resolve(
+    entities: DataFrame, attributes: DataFrame, links: DataFrame, min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
     """Each entity with the ``shared_entity`` proposed for its group: the name that most models use.
 
     ``matched_entity`` and ``similarity`` give the evidence, and are null for the shared entity itself.
     """
     usage = entities.groupBy(*ENTITY).agg(F.count_distinct("model").alias("n_models"))
-    usage, n_entities = measured(usage.selectExpr("*", "struct(-n_models, length(entity), entity) AS standing"), F.count("*"))
+    usage, n_entities = measured(
+        usage.selectExpr("*", "struct(-n_models, length(entity), entity) AS standing"), F.count("*")
+    )
     links = business_links(links).where("from_entity != to_entity")
     vectors = checkpoint(_unit_vectors(_features(entities, attributes, links), usage, n_entities))
     matches = checkpoint(_closest_anchors(vectors, links, min_similarity))
@@ -63,7 +67,9 @@ def _features(entities: DataFrame, attributes: DataFrame, links: DataFrame) -> D
     found = {
         "name": padded.selectExpr(*ENTITY, f"explode(array_append({letter_pairs}, padded)) AS text"),
         "attributes": attributes.select(*ENTITY, attribute.alias("text")),
-        "links": ends.selectExpr("area", "stack(2, from_entity, 'to ' || parent, to_entity, 'by ' || key) AS (entity, text)"),
+        "links": ends.selectExpr(
+            "area", "stack(2, from_entity, 'to ' || parent, to_entity, 'by ' || key) AS (entity, text)"
+        ),
     }
     return (
         tagged_union(found, "evidence")
@@ -99,7 +105,9 @@ def _closest_anchors(vectors: DataFrame, links: DataFrame, min_similarity: float
     telling = vectors.where("telling")
     anchors = telling.groupBy("area", "feature").agg(F.expr("min(standing).entity AS matched_entity"))
     # A child and its parent share names and keys, but a link between them shows that they are two things.
-    linked = links.selectExpr("area", "stack(2, from_entity, to_entity, to_entity, from_entity) AS (entity, matched_entity)")
+    linked = links.selectExpr(
+        "area", "stack(2, from_entity, to_entity, to_entity, from_entity) AS (entity, matched_entity)"
+    )
     candidates = (
         lookup(telling, anchors, ["area", "feature"], "inner")
         .where("entity != matched_entity")
@@ -108,7 +116,14 @@ def _closest_anchors(vectors: DataFrame, links: DataFrame, min_similarity: float
         .join(linked, pair, "left_anti")
     )
     others = vectors.selectExpr("area", "entity AS matched_entity", "feature", "weight AS other_weight")
-    products = lookup(lookup(candidates, vectors, ENTITY, "inner"), others, ["area", "matched_entity", "feature"], "inner")
+    products = lookup(
+        lookup(candidates, vectors, ENTITY, "inner"), others, ["area", "matched_entity", "feature"], "inner"
+    )
     # Sums of doubles vary in their last digits with the order of rows; ties must not be broken by that.
-    cosines = products.groupBy(*pair).agg(F.expr("double(CAST(sum(weight * other_weight) AS decimal(7,6))) AS similarity"))
-    return first_rows(cosines.where(F.col("similarity") >= min_similarity), ENTITY, [F.desc("similarity"), "matched_entity"])
+    cosines = (
+        products.groupBy(*pair)
+        .agg(F.expr("double(CAST(sum(weight * other_weight) AS decimal(7,6))) AS similarity"))
+    )
+    return first_rows(
+        cosines.where(F.col("similarity") >= min_similarity), ENTITY, [F.desc("similarity"), "matched_entity"]
+    )

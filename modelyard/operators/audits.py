@@ -28,7 +28,7 @@ def dangling_relationships(relationships: DataFrame, tables: DataFrame, rules: R
     """Each end of a distinct business relationship that is not a table of the same model."""
     business = business_links(classify_relationships(relationships, rules)).select(*MODEL, *LINK_ENDS)
     ends = business.selectExpr("*", "stack(2, 'from', from_table, 'to', to_table) AS (side, table_name)")
-    return lookup(ends, tables.select(*TABLE), TABLE, "left_anti").drop("table_name").distinct()
+    return lookup(ends, tables.select(*TABLE).distinct(), TABLE, "left_anti").drop("table_name").distinct()
 
 
 def invalid_measures(measures: DataFrame) -> DataFrame:

@@ -63,7 +63,10 @@ def flatten(catalog: Catalog, normalized: bool = False) -> DataFrame:
 def rows_per_model(catalog: Catalog) -> DataFrame:
     """``n_tables``, ``n_columns``, ``n_measures`` and ``n_relationships`` of every model that has a row."""
     tagged = tagged_union(catalog.map(lambda rows: rows.select(*MODEL))._asdict(), "relation")
-    return tagged.groupBy(*MODEL).agg(*(F.expr(f"count_if(relation = '{name}') AS n_{name}") for name in Catalog._fields))
+    return (
+        tagged.groupBy(*MODEL)
+        .agg(*(F.expr(f"count_if(relation = '{name}') AS n_{name}") for name in Catalog._fields))
+    )
 
 
 def classify_tables(tables: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

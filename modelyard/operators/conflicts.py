@@ -10,9 +10,10 @@ from modelyard.functions.text import without_white_space
 from modelyard.operators import keys, targets
 from modelyard.operators.entities import business_links
 from modelyard.operators.frames import tagged_union
-from modelyard.operators.grain import ATTRIBUTE, ENTITY_ENDS, MODEL, TABLE
+from modelyard.operators.grain import ATTRIBUTE, ENTITY, ENTITY_ENDS, MODEL, TABLE
 from modelyard.operators.joins import lookup
 from modelyard.operators.sequences import Sequences, position
+from modelyard.scratch import checkpoint
 
 
 def name_collisions(tables: DataFrame, columns: DataFrame, measures: DataFrame) -> DataFrame:
@@ -34,14 +35,13 @@ def name_collisions(tables: DataFrame, columns: DataFrame, measures: DataFrame)
 
 def type_conflicts(attributes: DataFrame) -> DataFrame:
     """Each type of the attributes that have several, marking the one that most models use."""
-    usage = (
-        attributes.where("type_canon IS NOT NULL")
-        .groupBy(*ATTRIBUTE, "type_canon")
-        .agg(F.count_distinct("model").alias("n_models"), F.min("model").alias("first_model"))
+    counted = attributes.groupBy(*ATTRIBUTE, "type_canon").agg(
+        F.count_distinct("model").alias("n_models"), F.min("model").alias("first_model")
     )
+    usage = checkpoint(counted).where("type_canon IS NOT NULL")
     disputed = (
         usage.groupBy(*ATTRIBUTE)
-        .agg(F.expr("count(*) AS n_types"), F.expr("min(struct(-n_models, type_canon, first_model)) AS majority"))
+        .agg(F.expr("count(*) AS n_types"), F.expr("min(struct(-n_models, type_canon)) AS majority"))
         .where("n_types > 1")
     )
     return lookup(usage, disputed, ATTRIBUTE, "inner").selectExpr(
@@ -52,12 +52,9 @@ def type_conflicts(attributes: DataFrame) -> DataFrame:
 def formula_conflicts(measures: DataFrame) -> DataFrame:
     """Each formula of the measure names that have several, ranked by use. Case and spacing are ignored."""
     name = ["area", "measure"]
-    variants = (
-        measures.withColumns({"measure": canonical_name("measure_name"), "formula": without_white_space(F.lower("dax"))})
-        .where("formula != ''")
-        .groupBy(*name, "formula")
-        .agg(F.count_distinct("model").alias("n_models"))
-    )
+    formula = without_white_space(F.lower("dax")).alias("formula")
+    grouped = measures.groupBy("area", canonical_name("measure_name").alias("measure"), formula)
+    variants = checkpoint(grouped.agg(F.count_distinct("model").alias("n_models"))).where("formula != ''")
     disputed = variants.groupBy(*name).count().where("count > 1")
     conflicting = lookup(variants, disputed, name, "left_semi").withColumn("rarity", -F.col("n_models"))
     ranked = Sequences.of(conflicting, name, ["rarity", "formula"]).scan(place=position()).rows
@@ -66,9 +63,12 @@ def formula_conflicts(measures: DataFrame) -> DataFrame:
 
 def foreign_key_mismatches(attributes: DataFrame, links: DataFrame) -> DataFrame:
     """Business links whose declared target is not the parent's inferred key, or whose two types differ."""
-    types = targets.target_types(attributes)
-    typed_keys = keys.primary_keys(attributes).withColumnRenamed("pk_attribute", "attribute").join(types, list(ATTRIBUTE))
-    parents = typed_keys.selectExpr("area", "entity AS to_entity", "attribute AS ref_pk", "target_type AS parent_type")
+    types = checkpoint(attributes.groupBy(*ATTRIBUTE).agg(targets.agreed_type(), F.min(keys.key_rank()).alias("rank")))
+    parents = (
+        types.groupBy(*ENTITY)
+        .agg(F.expr("min(struct(rank, target_type)) AS key"))
+        .selectExpr("area", "entity AS to_entity", "key.rank.attribute AS ref_pk", "key.target_type AS parent_type")
+    )
     children = types.selectExpr(
         "area", "entity AS from_entity", "attribute AS from_attribute", "target_type AS child_type"
     )

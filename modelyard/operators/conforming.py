@@ -112,7 +112,10 @@ def with_partition_value(exports: DataFrame, layouts: DataFrame) -> DataFrame:
     """The distinct rows of planned entities with their month or quarter; null where the layout has none."""
     layout, time = F.col("layout"), F.col("time")
     raw_time = cells.attribute_value("cells", F.col("partition_column"))
-    period = F.when(layout == labels.MONTHLY, periods.month(time)).when(layout == labels.QUARTERLY, periods.quarter(time))
+    period = (
+        F.when(layout == labels.MONTHLY, periods.month(time))
+        .when(layout == labels.QUARTERLY, periods.quarter(time))
+    )
     return (
         lookup(with_entity(distinct_rows(exports)), layouts, ENTITY, "inner")
         .withColumn("time", F.when(layout.isin(labels.MONTHLY, labels.QUARTERLY), raw_time))

@@ -15,6 +15,7 @@ from modelyard.operators.frames import tagged_union
 from modelyard.operators.grain import ENTITY_ENDS, LINK_ENDS, MODEL, TABLE
 from modelyard.operators.joins import lookup
 from modelyard.rules import DEFAULT_RULES, Rules
+from modelyard.scratch import checkpoint
 
 
 def as_entities(tables: DataFrame) -> DataFrame:
@@ -77,19 +78,16 @@ def summarize(entities: DataFrame, attributes: DataFrame, links: DataFrame) -> D
 def fact_dimension_matrix(entities: DataFrame, links: DataFrame) -> DataFrame:
     """Which facts link directly to which dimensions, each kind as the link's own model gives it."""
 
-    def of_kind(kind: str, name: str) -> DataFrame:
-        return entities.where(F.col("entity_kind") == kind).selectExpr(*MODEL, f"entity AS {name}")
+    def having_kind(rows: DataFrame, name: str, kind: str) -> DataFrame:
+        has_kind = entities.groupBy(*MODEL, "entity").agg(F.bool_or(F.col("entity_kind") == kind).alias("has_kind"))
+        return lookup(rows, has_kind.where("has_kind").selectExpr(*MODEL, f"entity AS {name}"), [*MODEL, name], "inner")
 
-    uses = business_links(links).selectExpr(
-        *MODEL, "from_entity AS fact_entity", "from_attribute", "to_entity AS dimension_entity"
-    )
-    uses = lookup(uses, of_kind(labels.FACT, "fact_entity"), [*MODEL, "fact_entity"], "left_semi")
-    uses = lookup(uses, of_kind(labels.DIMENSION, "dimension_entity"), [*MODEL, "dimension_entity"], "left_semi")
-    matrix = (
-        uses.where("fact_entity != dimension_entity")
-        .groupBy("area", "fact_entity", "dimension_entity")
-        .agg(F.count_distinct("model").alias("n_models"), F.count_distinct("from_attribute").alias("n_link_attributes"))
+    ends = business_links(links).withColumnsRenamed({"from_entity": "fact_entity", "to_entity": "dimension_entity"})
+    uses = having_kind(having_kind(ends, "fact_entity", labels.FACT), "dimension_entity", labels.DIMENSION)
+    pairs = uses.groupBy("area", "fact_entity", "dimension_entity").agg(
+        F.count_distinct("model").alias("n_models"), F.count_distinct("from_attribute").alias("n_link_attributes")
     )
+    matrix = checkpoint(pairs).where("fact_entity != dimension_entity")
     sharing = matrix.groupBy("area", "dimension_entity").agg(F.count("*").alias("n_facts_sharing"))
     return lookup(matrix, sharing, ["area", "dimension_entity"]).selectExpr(
         *matrix.columns, "n_facts_sharing", "n_facts_sharing > 1 AS is_shared"

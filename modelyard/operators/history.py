@@ -97,15 +97,14 @@ def with_state_at_the_time(facts: DataFrame, fact_feed: FactFeed, changes: DataF
     Facts and changes are merged into one timeline per key, and the state is carried forward. A join on
     the key with a range condition would instead compare each fact with every version of its key.
     """
-    timeline = union_all(
-        [
-            facts.selectExpr("*", f"{fact_feed.happened_at} AS instant", "true AS is_fact"),
-            _last_per_instant(changes, feed).selectExpr(
-                *feed.key, f"{feed.changed_at} AS instant", "false AS is_fact", f"struct({', '.join(feed.tracked)}) AS state"
-            ),
-        ]
+    events = facts.withColumns({"instant": F.col(fact_feed.happened_at), "is_fact": F.lit(True)})
+    states = _last_per_instant(changes, feed).select(
+        *feed.key,
+        F.col(feed.changed_at).alias("instant"),
+        F.lit(False).alias("is_fact"),
+        F.struct(*feed.tracked).alias("state"),
     )
-    ordered = Sequences.of(timeline, feed.key, ["instant", "is_fact", fact_feed.key])
+    ordered = Sequences.of(union_all([events, states]), feed.key, ["instant", "is_fact", fact_feed.key])
     placed = ordered.scan(held=previous(F.col("state"))).rows.where("is_fact")
     return placed.selectExpr(*facts.columns, "held IS NOT NULL AS matched", "held.*")
 

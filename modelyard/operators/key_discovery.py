@@ -129,7 +129,9 @@ def _lowest_key_pairs(rows: DataFrame, tables: DataFrame, width: int) -> DataFra
     return (
         lookup(rows, candidates, TABLE, "inner")
         .withColumn("first_value", cells.value_of("cells", F.col("first")))
-        .select(*TABLE, "first", "first_value", F.explode(cells.pick("cells", "seconds")).alias("second", "second_value"))
+        .select(
+            *TABLE, "first", "first_value", F.explode(cells.pick("cells", "seconds")).alias("second", "second_value")
+        )
         .groupBy(*TABLE, "first", "second", "first_value", "second_value")
         .count()
         .groupBy(*TABLE, "first", "second")

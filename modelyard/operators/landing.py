@@ -19,7 +19,7 @@ REJECTIONS = ("unknown_table", "malformed", "colliding")
 
 
 def screen(exports: DataFrame, tables: DataFrame) -> DataFrame:
-    """Decide the ``zone`` of each row.
+    """Decide the ``zone`` of each distinct row.
 
     A landed row carries its cells under their contract names. A quarantined one keeps them as they were
     delivered, with the ``reason``: its table is not catalogued, a cell is missing or nameless, or two
@@ -31,8 +31,9 @@ def screen(exports: DataFrame, tables: DataFrame) -> DataFrame:
         .when(F.expr("cells IS NULL OR size(cells) = 0 OR size(fields) < size(cells)"), malformed)
         .when(cells.has_repeated_field(F.col("fields")), colliding)
     )
+    # Repeats are dropped after the lookup, so that the costly steps get rows spread by id and not by table.
     return (
-        flag(exports, tables, TABLE, "catalogued")
+        distinct_rows(flag(exports, tables, TABLE, "catalogued"))
         .withColumn("fields", cells.canonical("cells"))
         .withColumn("reason", reason)
         .select(
@@ -52,7 +53,9 @@ def landed_cells(screened: DataFrame) -> DataFrame:
     return (
         screened.where(F.col("zone") == LANDED)
         .select("*", F.inline("cells"))
-        .selectExpr("row_id", "field_name AS bronze_field", "area", "bronze_object", "lineage_key", "snapshot_at", "raw_value")
+        .selectExpr(
+            "row_id", "field_name AS bronze_field", "area", "bronze_object", "lineage_key", "snapshot_at", "raw_value"
+        )
     )
 
 

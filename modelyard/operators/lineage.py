@@ -65,7 +65,9 @@ def _mentions(measures: DataFrame) -> DataFrame:
     mentions = (
         measures.withColumn("measure", _plain("measure_name"))
         .select(*TABLE, "measure", F.explode(dax.references("dax")).alias("reference"))
-        .withColumns({"named_table": dax.referenced_table(reference), "ref_name": F.lower(dax.referenced_name(reference))})
+        .withColumns(
+            {"named_table": dax.referenced_table(reference), "ref_name": F.lower(dax.referenced_name(reference))}
+        )
     )
     declared = measures.select(*MODEL, _plain("measure_name").alias("ref_name"))
     return flag(mentions, declared, [*MODEL, "ref_name"], "names_measure").selectExpr(

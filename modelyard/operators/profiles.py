@@ -9,6 +9,7 @@ from modelyard.functions import casts
 from modelyard.functions.names import canonical_name
 from modelyard.operators.exports import distinct_rows, with_entity
 from modelyard.operators.grain import ENTITY
+from modelyard.scratch import checkpoint
 
 # A theta sketch keeps the 2^14 lowest hashes. It is exact up to that many values and has a standard
 # error of 0.8 percent beyond. Unlike a HyperLogLog estimate, it does not depend on the order of rows.
@@ -25,9 +26,8 @@ def catalog_cardinalities(attributes: DataFrame) -> DataFrame:
         "approx_attribute_names": F.xxhash64("attribute"),
         "approx_attributes": F.xxhash64("entity", "attribute"),
     }
-    per_area = attributes.groupBy("area").agg(
-        F.count("*").alias("n_rows"), *(_sketch(value).alias(name) for name, value in counted.items())
-    )
+    sketches = (_sketch(value).alias(name) for name, value in counted.items())
+    per_area = checkpoint(attributes.groupBy("area").agg(F.count("*").alias("n_rows"), *sketches))
     overall = per_area.agg(
         F.expr("coalesce(sum(n_rows), 0) AS n_rows"),
         *(F.theta_union_agg(name, SKETCH_SIZE_LOG2).alias(name) for name in counted),

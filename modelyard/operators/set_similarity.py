@@ -33,7 +33,7 @@ TOKENS_PER_PART = 4096
 
 
 class Sets(NamedTuple):
-    """``owners``: each owner with its ``set_id`` and ``size``. ``tokens``: ``set_id, size, token`` of each distinct set."""
+    """Each owner with its ``set_id`` and ``size``, and the ``set_id, size, token`` rows of each distinct set."""
 
     owners: DataFrame
     tokens: DataFrame
@@ -144,7 +144,10 @@ def _verify(pairs: DataFrame, tokens: DataFrame, threshold: Fraction) -> DataFra
     def n_parts(size: str) -> str:
         return f"shiftleft(1L, int(ceil(log2(ceil({size} / {TOKENS_PER_PART})))))"
 
-    parts = tokens.groupBy("set_id", F.expr(f"pmod(token, {n_parts('size')}) AS part")).agg(F.collect_list("token").alias("tokens"))
+    parts = (
+        tokens.groupBy("set_id", F.expr(f"pmod(token, {n_parts('size')}) AS part"))
+        .agg(F.collect_list("token").alias("tokens"))
+    )
     ends = (f"struct({side}.set_id, {side}.size) AS {side}" for side in ("left", "right"))
     finest = f"explode(sequence(0L, {n_parts('greatest(left.size, right.size)')} - 1)) AS finest_part"
     candidates = pairs.selectExpr(*ends).distinct().selectExpr("*", finest)

@@ -11,35 +11,34 @@ from pyspark.sql import functions as F
 
 from modelyard import labels
 from modelyard.functions import cells
-from modelyard.operators.exports import keyed_rows
+from modelyard.operators.exports import with_entity
 from modelyard.operators.frames import first_rows
-from modelyard.operators.grain import SNAPSHOT, TABLE
+from modelyard.operators.grain import ENTITY, SNAPSHOT, TABLE
 from modelyard.operators.joins import lookup
 
 # Once a key has one row per snapshot, this window holds no more rows than the table has snapshots.
 _KEY = (*TABLE, "key_value")
 
 
-def counting_rows(keyed: DataFrame) -> DataFrame:
-    """One row per snapshot and key."""
-    return first_rows(keyed.where("key_value IS NOT NULL"), [*SNAPSHOT, "key_value"], [F.desc("row_id")])
+def comparable(exports: DataFrame) -> DataFrame:
+    """Exported rows with their cells in the form in which they are compared and kept."""
+    return exports.withColumn("cells", cells.content("cells"))
 
 
 def changes(exports: DataFrame, primary_keys: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that lead from each snapshot of a table to the next."""
     in_order = Window.partitionBy(*TABLE).orderBy("snapshot_at")
     calendar = exports.select(*SNAPSHOT).distinct().withColumn("next_snapshot", F.lead("snapshot_at").over(in_order))
+    covered = lookup(with_entity(calendar), primary_keys, ENTITY, "inner")
     # A row is the new state in its own snapshot and the old one in the next. One aggregation then picks
     # the row that counts on each side and lines the two up.
-    sides = (
-        lookup(keyed_rows(exports, primary_keys), calendar, SNAPSHOT)
-        .withColumn("state", F.struct("row_id", cells.content("cells").alias("content")))
-        .selectExpr(*_KEY, "state", "stack(2, snapshot_at, true, next_snapshot, false) AS (snapshot_at, is_new)")
-    )
+    in_both_snapshots = "stack(2, snapshot_at, 'new', next_snapshot, 'old') AS (snapshot_at, side)"
     compared = (
-        sides.where("snapshot_at IS NOT NULL AND key_value IS NOT NULL")
+        _keyed(lookup(comparable(exports), covered, SNAPSHOT, "inner"))
+        .selectExpr(*_KEY, "struct(row_id, cells) AS state", in_both_snapshots)
+        .where("snapshot_at IS NOT NULL")
         .groupBy(*SNAPSHOT, "key_value")
-        .agg(F.expr("max(if(is_new, NULL, state)).content AS old"), F.expr("max(if(is_new, state, NULL)).content AS new"))
+        .agg(*(F.expr(f"max(if(side = '{side}', state, NULL)).cells AS {side}") for side in ("old", "new")))
     )
     return compared.where("old IS DISTINCT FROM new").select(
         *SNAPSHOT,
@@ -52,8 +51,8 @@ def changes(exports: DataFrame, primary_keys: DataFrame) -> DataFrame:
 def apply_history(rows: DataFrame) -> DataFrame:
     """Keep the rows that each table's ``history_strategy`` asks for, and add ``valid_to``.
 
-    ``rows`` also carry their comparable ``cells`` and the table's ``last_snapshot_at``. Feeding the
-    result back in together with later, or the same, snapshots gives what one pass over all would give.
+    ``rows`` are :func:`comparable` and also carry their table's ``pk_attribute`` and ``last_snapshot_at``.
+    Feeding the result back in with later, or the same, snapshots gives what one pass over all would give.
     """
     in_order = Window.partitionBy(*_KEY).orderBy("snapshot_at")
     strategy = F.col("history_strategy")
@@ -64,9 +63,13 @@ def apply_history(rows: DataFrame) -> DataFrame:
         .otherwise(F.col("snapshot_at") == F.col("last_snapshot_at"))
     )
     return (
-        counting_rows(rows)
+        first_rows(_keyed(rows), [*SNAPSHOT, "key_value"], [F.desc("row_id")])
         .withColumn("kept", kept)
         .where("kept")
         .withColumn("valid_to", F.when(strategy == labels.VERSIONED, F.lead("snapshot_at").over(in_order)))
         .drop("kept")
     )
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("key_value", cells.value_of("cells", F.col("pk_attribute"))).where("key_value IS NOT NULL")

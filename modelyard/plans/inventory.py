@@ -44,7 +44,9 @@ def list_sources(
     if input_folders is None:
         return Inputs(spark, data_dir, run).sources
     located = [(area, FileSystem(spark, path).qualify(path)) for area, path in input_folders.items()]
-    return inventory.sources(folders.source_files(run.restrict(spark.createDataFrame(located, "area string, path string"))))
+    return inventory.sources(
+        folders.source_files(run.restrict(spark.createDataFrame(located, "area string, path string")))
+    )
 
 
 def load_signatures(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -101,7 +103,10 @@ def ingest_areas(spark: SparkSession, base_dir: str, data_dir: str, run: Run = D
     save("source_files", folders.source_files(resolved.selectExpr("area", "input_path AS path")))
     save("model_folders", folders.model_folders(models))
     save("model_files", folders.model_files(models))
-    save("output_files", folders.output_files(resolved.selectExpr("area", "output_path AS path"), artifacts.OUTPUT_FOLDER))
+    save(
+        "output_files",
+        folders.output_files(resolved.selectExpr("area", "output_path AS path"), artifacts.OUTPUT_FOLDER),
+    )
 
 
 def _resolve_settings(area_settings: DataFrame, base_dir: str) -> DataFrame:

@@ -22,7 +22,9 @@ QUALITY_GATE = Layout(
         "violations": Relation(f"{schemas.MODEL}, rule string, finding string"),
         "verdicts": Relation(f"{schemas.MODEL}, {_VIOLATION_COUNTS}, passed boolean, n_catalog_rows bigint"),
         **{
-            name: Relation(f"{schemas.INPUT_TABLES[f'dict_{name}']}, zone string", partition_by=("zone",), sort_by=MODEL)
+            name: Relation(
+                f"{schemas.INPUT_TABLES[f'dict_{name}']}, zone string", partition_by=("zone",), sort_by=MODEL
+            )
             for name in Catalog._fields
         },
     },

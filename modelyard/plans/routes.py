@@ -30,7 +30,10 @@ def load_scd1(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> Dat
     workspace = Workspace(spark, run)
     for batch in _deliveries(Inputs(spark, data_dir, run), "route_changes"):
         increments.merge_latest_states(workspace.store(ROUTES), batch, ROUTE_CHANGES, workspace.run_id)
-    return workspace.read(ROUTES, "states").select("route_id", "change_id", "changed_at", *ROUTE_CHANGES.tracked, "note")
+    return (
+        workspace.read(ROUTES, "states")
+        .select("route_id", "change_id", "changed_at", *ROUTE_CHANGES.tracked, "note")
+    )
 
 
 def load_scd2(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

@@ -1,6 +1,9 @@
-WITH texts AS (
+WITH delivered AS MATERIALIZED (
+    SELECT row_id, area, entity, attribute, raw_value FROM export_rows JOIN attribute_values USING (row_id)
+),
+texts AS (
     SELECT row_id, attribute, area, entity, target_type, raw_value, trim(raw_value, ' ') AS text
-    FROM export_rows JOIN attribute_values USING (row_id) JOIN silver_table_schemas USING (area, entity, attribute)
+    FROM delivered JOIN silver_table_schemas USING (area, entity, attribute)
 )
 SELECT
     row_id,

@@ -15,7 +15,8 @@ after AS (
     GROUP BY ALL
 )
 SELECT
-    area, entity, CASE WHEN old_pk IS NULL THEN 'added' WHEN new_pk IS NULL THEN 'removed' ELSE 'changed' END AS outcome,
+    area, entity, CASE WHEN old_pk IS NULL THEN 'added' WHEN new_pk IS NULL THEN 'removed' ELSE 'changed' END
+        AS outcome,
     old_pk, new_pk, old_partition_column, new_partition_column
 FROM before FULL JOIN after USING (area, entity)
 WHERE old_pk IS DISTINCT FROM new_pk OR old_partition_column IS DISTINCT FROM new_partition_column

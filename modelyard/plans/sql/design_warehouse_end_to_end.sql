@@ -2,8 +2,10 @@ WITH sound AS (SELECT area, model FROM model_status WHERE ok),
 named AS (
     SELECT
         *,
-        coalesce(nullif(array_to_string(regexp_extract_all(lower(table_name), '[a-z0-9]+'), '_'), ''), table_name) AS entity,
-        coalesce(nullif(array_to_string(regexp_extract_all(lower(item_name), '[a-z0-9]+'), '_'), ''), item_name) AS attribute,
+        coalesce(nullif(array_to_string(regexp_extract_all(lower(table_name), '[a-z0-9]+'), '_'), ''), table_name)
+            AS entity,
+        coalesce(nullif(array_to_string(regexp_extract_all(lower(item_name), '[a-z0-9]+'), '_'), ''), item_name)
+            AS attribute,
         coalesce(nullif(array_to_string(regexp_extract_all(lower(to_table), '[a-z0-9]+'), '_'), ''), to_table) AS parent
     FROM extracted_rows SEMI JOIN sound USING (area, model)
 ),

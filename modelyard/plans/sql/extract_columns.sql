@@ -7,8 +7,10 @@ SELECT
     area,
     model,
     table_name,
-    regexp_replace(replace(header, 'column ', ''), '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g') AS column_name,
-    regexp_replace(split_part(line, 'dataType:', 2), '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g') AS source_type,
+    regexp_replace(replace(header, 'column ', ''), '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g')
+        AS column_name,
+    regexp_replace(split_part(line, 'dataType:', 2), '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g')
+        AS source_type,
     table_class
 FROM marks
 WHERE starts_with(header, 'column ') AND NOT starts_with(line, 'column ')

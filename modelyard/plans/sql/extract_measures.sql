@@ -18,7 +18,9 @@ blocks AS (
         model,
         table_name,
         replace(arg_min(line, line_no), 'measure ', '') AS name,
-        string_agg(regexp_replace(part, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g'), ' ' ORDER BY line_no)
+        string_agg(
+            regexp_replace(part, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g'), ' ' ORDER BY line_no
+        )
             FILTER (NOT opens) AS joined,
         regexp_split_to_array(joined, 'changedProperty|annotation|column |formatString|dataType')[1] AS formula
     FROM closed

@@ -2,7 +2,8 @@ WITH marks AS (
     SELECT
         *,
         starts_with(line, 'fromColumn:') AS opens,
-        regexp_replace(line[strpos(line, ':') + 1:], '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g') AS target,
+        regexp_replace(line[strpos(line, ':') + 1:], '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g')
+            AS target,
         regexp_extract(
             target, if(contains(target, '[') AND ends_with(target, ']'), '(?s)^(.*?)\.*\[', '(?s)^(.*)\.'), 1
         ) AS raw_table,
@@ -16,7 +17,11 @@ ends AS (
     SELECT *, CASE
         WHEN regexp_matches(target, '(?s)\.|\[.*\]$') THEN list_transform(
             [raw_table, raw_column],
-            lambda part: regexp_replace(regexp_replace(part, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g'), '(?s)^''(.*)''$', '\1')
+            lambda part: regexp_replace(
+                regexp_replace(part, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g'),
+                '(?s)^''(.*)''$',
+                '\1'
+            )
         )
         ELSE [target, '']
     END AS parent

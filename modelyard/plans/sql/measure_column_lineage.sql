@@ -1,4 +1,6 @@
-WITH RECURSIVE sizes AS (SELECT area, model, count(DISTINCT measure) AS n_measures FROM measure_references GROUP BY ALL),
+WITH RECURSIVE sizes AS (
+    SELECT area, model, count(DISTINCT measure) AS n_measures FROM measure_references GROUP BY ALL
+),
 walks AS (
     SELECT area, model, measure, ref_table, ref_name AS ref_column, 1 AS hops
     FROM measure_references

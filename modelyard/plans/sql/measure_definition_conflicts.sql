@@ -1,7 +1,8 @@
 WITH variants AS (
     SELECT
         area,
-        coalesce(nullif(array_to_string(regexp_extract_all(lower(measure_name), '[a-z0-9]+'), '_'), ''), measure_name) AS measure,
+        coalesce(nullif(array_to_string(regexp_extract_all(lower(measure_name), '[a-z0-9]+'), '_'), ''), measure_name)
+            AS measure,
         regexp_replace(lower(dax), '[\t-\r\x1c-\x1f\x85\pZ]', '', 'g') AS formula,
         count(DISTINCT model) AS n_models
     FROM dict_measures

@@ -20,6 +20,8 @@ SELECT
         ELSE 'OTRO'
     END AS rule_class,
     if(table_name = 'ACTCDE', 'override', coalesce(fact_word, dimension_word)) AS matched_by,
-    nullif(upper(regexp_replace(table_class, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g')), '') = rule_class AS agrees,
+    nullif(
+        upper(regexp_replace(table_class, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g')), ''
+    ) = rule_class AS agrees,
     coalesce(width, 0) AS n_columns
 FROM matched LEFT JOIN widths USING (area, model, table_name)

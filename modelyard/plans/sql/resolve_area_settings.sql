@@ -1,5 +1,8 @@
 WITH documents AS (
-    SELECT area, config_json, CASE WHEN json_type(try_cast(config_json AS JSON)) = 'OBJECT' THEN config_json END AS document
+    SELECT
+        area,
+        config_json,
+        CASE WHEN json_type(try_cast(config_json AS JSON)) = 'OBJECT' THEN config_json END AS document
     FROM area_settings
 ),
 members AS (
@@ -16,7 +19,16 @@ settings AS (
     GROUP BY ALL
 ),
 texts AS (
-    SELECT area, map(list(key), list(nullif(regexp_replace(value ->> '$', '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g'), ''))) AS given
+    SELECT
+        area,
+        map(
+            list(key),
+            list(
+                nullif(
+                    regexp_replace(value ->> '$', '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g'), ''
+                )
+            )
+        ) AS given
     FROM settings
     WHERE json_type(value) = 'VARCHAR'
     GROUP BY area

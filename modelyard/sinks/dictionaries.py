@@ -16,7 +16,7 @@ from modelyard.scratch import materialize
 from modelyard.sinks.workspace import Workspace
 from modelyard.sources import schemas
 from modelyard.sources.store import Layout, Relation, Version
-from modelyard.sources.tables import conform
+from modelyard.sources.tables import conform, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -83,6 +83,16 @@ def stored_catalog(workspace: Workspace, version: Version | None = None) -> Cata
     return Catalog(*(workspace.store(DICTIONARIES).read_version(name, version) for name in Catalog._fields))
 
 
+def export_dictionaries(workspace: Workspace, data_dir: str) -> bool:
+    """Write the current dictionaries as the four input tables that audits and views read. False if there are none."""
+    if not workspace.store(DICTIONARIES).versions():
+        logger.warning("No %s version in %s; nothing is exported", DICTIONARIES.name, workspace.root)
+        return False
+    for name, rows in stored_catalog(workspace)._asdict().items():
+        conform(rows, schemas.INPUT_TABLES[f"dict_{name}"]).write.parquet(table_path(data_dir, f"dict_{name}"))
+    return True
+
+
 def import_signatures(workspace: Workspace, signed_folders: DataFrame) -> None:
     """Start the signature store from the valid records in the unpacked folders."""
     valid = signed_folders.where("signature_state = 'valid'").selectExpr(*MODEL, "signature.*", "'kept' AS origin")

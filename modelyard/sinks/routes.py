@@ -29,6 +29,11 @@ _PAYMENTS = Relation(
     f"{INPUT_TABLES['route_usage']}, {PAYMENTS.month} string", partition_by=(PAYMENTS.month,), sort_by=(PAYMENTS.key,)
 )
 
-USAGE = Layout("usage", {"facts": _PAYMENTS}, "usage_id bigint")
-ROUTES = Layout("routes", {"states": _CHANGES, "quarantine": _QUARANTINE}, _ROUTE_KEY)
-ROUTE_HISTORY = Layout("route_history", {"versions": _VERSIONS, "changes": _CHANGES, "quarantine": _QUARANTINE}, _ROUTE_KEY)
+USAGE = Layout("usage", {"facts": _PAYMENTS}, "usage_id bigint", incremental=True)
+ROUTES = Layout("routes", {"states": _CHANGES, "quarantine": _QUARANTINE}, _ROUTE_KEY, incremental=True)
+ROUTE_HISTORY = Layout(
+    "route_history",
+    {"versions": _VERSIONS, "changes": _CHANGES, "quarantine": _QUARANTINE},
+    _ROUTE_KEY,
+    incremental=True,
+)

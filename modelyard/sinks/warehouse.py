@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions import cells
 from modelyard.operators import exports as export_rows
 from modelyard.operators import landing, snapshots
 from modelyard.operators.grain import ENTITY, SNAPSHOT, TABLE
@@ -36,6 +35,7 @@ BRONZE = Layout(
         )
     },
     key_schema=_SNAPSHOT,
+    incremental=True,
 )
 
 CONFORMED = Layout(
@@ -63,7 +63,9 @@ PARTITIONED = Layout(
 SILVER = Layout(
     "silver",
     {
-        "rows": Relation(f"{_EXPORT}, history_strategy string, key_value string, valid_to timestamp_ntz", sort_by=TABLE),
+        "rows": Relation(
+            f"{_EXPORT}, history_strategy string, key_value string, valid_to timestamp_ntz", sort_by=TABLE
+        ),
         "tables": Relation(
             f"{schemas.TABLE}, last_snapshot_at timestamp_ntz, pk_attribute string, history_strategy string, "
             "planned boolean"
@@ -71,18 +73,18 @@ SILVER = Layout(
         "quarantine": Relation(f"{_EXPORT}, pk_attribute string"),
     },
     key_schema=schemas.TABLE,
+    incremental=True,
 )
 
 
 def land_snapshots(store: Store, exports: DataFrame, tables: DataFrame, run_id: str) -> None:
     """Land whole snapshots in :data:`BRONZE`. One that was landed before is replaced; others are left alone."""
-    screened = landing.screen(export_rows.distinct_rows(exports), tables)
-    store.publish(run_id, {"rows": screened}, scope=exports.select(*SNAPSHOT).distinct())
+    store.publish(run_id, {"rows": landing.screen(exports, tables)}, scope=exports.select(*SNAPSHOT).distinct())
 
 
 def land_new_rows(store: Store, batch: DataFrame, tables: DataFrame, run_id: str) -> None:
     """Add rows to :data:`BRONZE` as they trickle in, each ``row_id`` once however late its copies come."""
-    new = export_rows.distinct_rows(batch).join(stored_ids(store, "rows", batch, "row_id"), "row_id", "left_anti")
+    new = batch.join(stored_ids(store, "rows", batch, "row_id"), "row_id", "left_anti")
     with store.new_version(run_id) as draft:
         draft.append(rows=landing.screen(new, tables))
 
@@ -95,15 +97,18 @@ def load_by_policy(store: Store, batch: DataFrame, load_plans: DataFrame, run_id
     """
     with store.new_version(run_id, scope=batch.select(*TABLE).distinct()) as draft:
         seen = draft.within_scope(store.read("tables")).selectExpr(*TABLE, "last_snapshot_at AS snapshot_at")
-        newest = seen.unionByName(batch.select(*SNAPSHOT)).groupBy(*TABLE).agg(F.max("snapshot_at").alias("last_snapshot_at"))
+        newest = (
+            seen.unionByName(batch.select(*SNAPSHOT))
+            .groupBy(*TABLE)
+            .agg(F.max("snapshot_at").alias("last_snapshot_at"))
+        )
         described = lookup(export_rows.with_entity(newest), load_plans, ENTITY)
         draft.replace(tables=described.withColumn("planned", F.isnotnull("pk_attribute")))
 
         plans = draft.read("tables").where("planned")
-        keyed = export_rows.with_key_value(lookup(batch, plans, TABLE, "inner"))
-        keyless = export_rows.distinct_rows(keyed.where("key_value IS NULL"))
-        draft.append(quarantine=keyless.join(store.read("quarantine").select("row_id"), "row_id", "left_anti"))
+        keyless = export_rows.with_key_value(lookup(batch, plans, TABLE, "inner")).where("key_value IS NULL")
+        known = store.read("quarantine").select("row_id")
+        draft.append(quarantine=export_rows.distinct_rows(keyless).join(known, "row_id", "left_anti"))
 
-        stored = lookup(store.read("rows").drop("history_strategy", "valid_to"), plans, TABLE, "inner")
-        arrived = keyed.withColumn("cells", cells.content("cells"))
-        draft.replace(rows=snapshots.apply_history(stored.unionByName(arrived)))
+        rows = store.read("rows").select(*batch.columns).unionByName(snapshots.comparable(batch))
+        draft.replace(rows=snapshots.apply_history(lookup(rows, plans, TABLE, "inner")))

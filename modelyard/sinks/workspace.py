@@ -6,7 +6,6 @@ import uuid
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from modelyard.run import DEFAULT_RUN, Run
 from modelyard.scratch import new_folder
@@ -35,7 +34,9 @@ class Workspace:
 
     def scope(self) -> DataFrame | None:
         """The scope of a version that replaces this run's area, or all areas."""
-        return None if self.run.area is None else self.spark.range(0, 1, 1, 1).select(F.lit(self.run.area).alias("area"))
+        if self.run.area is None:
+            return None
+        return self.spark.sql("SELECT :area AS area", args={"area": self.run.area})
 
     def read(self, layout: Layout, relation: str) -> DataFrame:
         """The current rows of a relation that belong to this run's area."""

@@ -70,7 +70,9 @@ def model_folders(model_rows: DataFrame) -> DataFrame:
         read_texts(_below(model_rows, SIGNATURE_FILE))
         .join(facts, list(MODEL), "left")
         .fillna(False, ["has_model", "has_tables"])
-        .selectExpr(*MODEL, "has_model", "has_tables", "folder_mtime_ns", "version_mtime_ns", "content AS signature_json")
+        .selectExpr(
+            *MODEL, "has_model", "has_tables", "folder_mtime_ns", "version_mtime_ns", "content AS signature_json"
+        )
     )
 
 
@@ -101,6 +103,8 @@ def _below(folders: DataFrame, rel_path: str) -> DataFrame:
 
 def _entries_of(model_rows: DataFrame, *subfolders: str) -> DataFrame:
     """The entries of some folders of each model with their ``rel_path``; an empty name is the model's own."""
-    folders = model_rows.select(*MODEL, "path", F.explode(F.lit([name or None for name in subfolders])).alias("subfolder"))
+    folders = model_rows.select(
+        *MODEL, "path", F.explode(F.lit([name or None for name in subfolders])).alias("subfolder")
+    )
     entries = list_entries(folders.withColumn("path", F.concat_ws("/", "path", "subfolder")))
     return entries.withColumn("rel_path", F.concat_ws("/", "subfolder", "name"))

@@ -34,6 +34,9 @@ from modelyard.sources.tables import empty
 
 logger = logging.getLogger(__name__)
 
+# An incremental store is not compacted before readers have to put this many versions together.
+MAX_LIVE_VERSIONS = 32
+
 _VERSION = "store_version"
 _DATASET = "dataset"
 _SCOPE = "scope"
@@ -55,11 +58,15 @@ class Relation:
 
 @dataclass(frozen=True)
 class Layout:
-    """The relations that are published together, and the key by which a version may replace rows."""
+    """The relations that are published together, and the key by which a version may replace rows.
+
+    An ``incremental`` store takes an endless series of small versions, and compacts itself when that pays.
+    """
 
     name: str
     relations: Mapping[str, Relation]
     key_schema: str = "area string"
+    incremental: bool = False
 
 
 @dataclass(frozen=True)
@@ -148,6 +155,8 @@ class Store:
             version = draft.finish(run_id)
         self._files.write_text(self._record_path(version.number), json.dumps(asdict(version)))
         logger.info("Published %s version %d with rows %s", self.layout.name, version.number, version.rows)
+        if self.layout.incremental and (fragmented := list(filter(self._is_fragmented, version.rows))):
+            self.compact(f"{run_id}-compaction", fragmented)
 
     def publish(self, run_id: str, relations: Mapping[str, DataFrame], scope: DataFrame | None = None) -> Version:
         """Replace some relations in one new version."""
@@ -155,9 +164,10 @@ class Store:
             draft.replace(**relations)
         return self.versions()[-1]
 
-    def compact(self, run_id: str) -> Version:
-        """Publish the current rows as one whole version, after which readers need no earlier one."""
-        return self.publish(run_id, {name: self.read(name) for name in self.layout.relations if self.holds(name)})
+    def compact(self, run_id: str, relations: Sequence[str] = ()) -> Version:
+        """Publish the current rows of some or all relations whole, after which readers need no earlier version."""
+        stored = filter(self.holds, relations or self.layout.relations)
+        return self.publish(run_id, {name: self.read(name) for name in stored})
 
     def dataset_path(self, relation: str, folder: str) -> str:
         """Where the version in ``folder`` keeps a relation."""
@@ -176,6 +186,11 @@ class Store:
                 live.append(version)
         return live
 
+    def _is_fragmented(self, relation: str) -> bool:
+        """Waiting until the later versions outweigh the first keeps the total rewriting in proportion to the data."""
+        sizes = [version.size_bytes[relation] for version in self._live_versions(relation)]
+        return len(sizes) > MAX_LIVE_VERSIONS and sum(sizes[1:]) >= sizes[0]
+
     def _scan(self, relation: str, folders: Sequence[str]) -> DataFrame:
         declared = self._relations[relation]
         if not folders:

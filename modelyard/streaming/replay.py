@@ -34,7 +34,8 @@ def replay(rows: DataFrame, workspace: Workspace, name: str, attach: Attach, ord
 
     if not files.exists(outbox):
         pending = f"{feed}/pending-{uuid.uuid4().hex}"
-        rows.withColumn("delivery", _delivery(rows, ordered_by, workspace.run.batches)).write.parquet(pending, partitionBy="delivery")
+        deliveries = rows.withColumn("delivery", _delivery(rows, ordered_by, workspace.run.batches))
+        deliveries.write.parquet(pending, partitionBy="delivery")
         files.make_folder(inbox)
         files.rename(pending, outbox)
     if files.names(inbox):

@@ -29,6 +29,7 @@ ARRIVED_CATALOG = Layout(
     "arrived_catalog",
     {**EXTRACTED_RELATIONS, "files": Relation(f"{schemas.MODEL}, rel_path string, unreadable boolean")},
     key_schema=schemas.MODEL,
+    incremental=True,
 )
 
 _ENTITY = "area string, entity string"
@@ -43,6 +44,7 @@ LIVE_DESIGN = Layout(
         ),
     },
     key_schema=_ENTITY,
+    incremental=True,
 )
 
 _UNPACK_QUEUE = "unpack_queue"
@@ -65,12 +67,12 @@ def queue_unpacking(source_files: DataFrame, workspace: Workspace, signed_folder
     """Queue each arriving source whose folder must be unpacked again. Read it with :func:`unpack_queue`."""
     changes = inventory.detect_changes(inventory.sources(source_files), signed_folders)
     queued = changes.where("action = 'unpack'").select(*MODEL, "state", "file_path", "size_bytes", "mtime_ns")
-    return _writer(queued, workspace, _UNPACK_QUEUE).format("parquet").option("path", f"{workspace.root}/{workspace.own(_UNPACK_QUEUE)}")
+    return _writer(queued, workspace, _UNPACK_QUEUE).format("parquet").option("path", _queue_path(workspace))
 
 
 def unpack_queue(workspace: Workspace) -> DataFrame:
     """What :func:`queue_unpacking` has queued so far."""
-    spark, path = workspace.spark, f"{workspace.root}/{workspace.own(_UNPACK_QUEUE)}"
+    spark, path = workspace.spark, _queue_path(workspace)
     if not FileSystem(spark, path).exists(path):
         return empty(spark, _QUEUE_SCHEMA)
     return spark.read.schema(_QUEUE_SCHEMA).parquet(path)
@@ -126,6 +128,10 @@ def maintain_route_history(changes: DataFrame, workspace: Workspace) -> DataStre
     return _each_batch_once(changes, workspace, ROUTE_HISTORY, merge)
 
 
+def _queue_path(workspace: Workspace) -> str:
+    return f"{workspace.root}/{workspace.own(_UNPACK_QUEUE)}"
+
+
 def _merge_signals(store: Store, batch: DataFrame, batch_id: str) -> None:
     combined = policies.combined_signals()
     known = store.read("attributes").withColumn("n_attributes", F.lit(0))

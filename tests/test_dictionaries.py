@@ -100,7 +100,9 @@ def test_a_refresh_that_stops_before_its_signatures_is_finished_by_the_next(spar
     assert bag(again.drop("refreshed")) == bag(merged.drop("refreshed"))
     store = workspace.store(DICTIONARIES)
     assert store.versions()[-1].rows["columns"] == 0
-    assert store.read_version("outcomes", store.versions()[-1]).collect() == [("007", "broken", False, "no_relationships")]
+    assert store.read_version("outcomes", store.versions()[-1]).collect() == [
+        ("007", "broken", False, "no_relationships")
+    ]
 
 
 def test_saving_signatures_twice_changes_nothing(spark, data_dir, run):

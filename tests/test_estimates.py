@@ -15,14 +15,19 @@ def is_close(estimate, exact):
 
 
 def test_catalog_cardinalities(spark, medium_dir):
-    exact = {area: counts for area, *counts in run_sql(medium_dir, sql_text.statement("exact_catalog_cardinalities"))[1]}
+    exact = {
+        area: counts for area, *counts in run_sql(medium_dir, sql_text.statement("exact_catalog_cardinalities"))[1]
+    }
     found = {area: counts for area, *counts in approx_catalog_cardinalities(spark, medium_dir).collect()}
     assert {area: counts[0] for area, counts in found.items()} == {area: counts[0] for area, counts in exact.items()}
     assert all(all(map(is_close, found[area], exact[area])) for area in exact)
 
 
 def test_large_estimates_are_close_and_ignore_repeats_and_order(spark):
-    rows = spark.range(300_000).selectExpr("string(id % 2) AS area", "string(id % 50001) AS entity", "string(id) AS attribute")
+    rows = (
+        spark.range(300_000)
+        .selectExpr("string(id % 2) AS area", "string(id % 50001) AS entity", "string(id) AS attribute")
+    )
     once = profiles.catalog_cardinalities(rows).orderBy("area").drop("n_rows").collect()
     assert all(map(is_close, once[0][1:], (50_001, 300_000, 300_000)))
     twice = rows.union(rows).repartition(5, F.hash("attribute"))

@@ -47,7 +47,11 @@ def test_landing_a_snapshot_again_replaces_it_and_no_other(spark, run):
 
 
 def test_the_sources_of_an_entity_become_one_typed_table(spark, run, tmp_path):
-    columns = [("a", "m", "Bus", "Alta", "date"), ("a", "m", "Bus", "Sillas", "int8"), ("a", "n", "BUS", "Valor", "decimal")]
+    columns = [
+        ("a", "m", "Bus", "Alta", "date"),
+        ("a", "m", "Bus", "Sillas", "int8"),
+        ("a", "n", "BUS", "Valor", "decimal"),
+    ]
     exact = "1234567890123456789012345678.0123456789"
     exports = [
         export(1, {"Sillas": "40", "Alta": "2025-01-02 10:00:00", "SILLAS": "1", "Extra": "x"}),
@@ -71,9 +75,15 @@ def test_periods_get_their_own_folders_and_a_rerun_replaces_them(spark, run, tmp
         "dict_columns": [("a", "m", "Bus", "Fecha", "date"), ("a", "m", "Aviso", "Mensaje Mes", "string")],
     }
     first = [export(1, {"Fecha": "2024-12-31"})]
-    second = [export(2, {"Fecha": "2025-03-01"}), export(3, {"Fecha": "soon"}), export(4, {"Mensaje Mes": "x"}, "Aviso")]
+    second = [
+        export(2, {"Fecha": "2025-03-01"}),
+        export(3, {"Fecha": "soon"}),
+        export(4, {"Mensaje Mes": "x"}, "Aviso"),
+    ]
     for name, exports in (("first", first), ("second", second)):
-        report = warehouse.write_partitioned_entities(spark, write_tables(tmp_path / name, **catalog, table_exports=exports), run)
+        report = warehouse.write_partitioned_entities(
+            spark, write_tables(tmp_path / name, **catalog, table_exports=exports), run
+        )
     assert bag(report.select("entity", "layout", "partition_value")) == bag(
         [("bus", "mensual", "2025-03"), ("bus", "mensual", "unknown"), ("aviso", "not_temporal", None)]
     )
@@ -100,7 +110,10 @@ def test_a_key_pair_is_found_among_the_last_fields_of_a_wide_table(spark):
     decoys = [f"f{number:02d}" for number in range(80)]
     grid = list(enumerate(product("01", "012")))
     rows = [
-        *(export(row, {**dict.fromkeys(decoys, "x" if row < 4 else "y"), "p": p, "q": q}, "Wide") for row, (p, q) in grid),
+        *(
+            export(row, {**dict.fromkeys(decoys, "x" if row < 4 else "y"), "p": p, "q": q}, "Wide")
+            for row, (p, q) in grid
+        ),
         *(export(10 + row, {"p": p, "q": q if row else None, "r": p}, "Keyless") for row, (p, q) in grid),
     ]
     found = key_discovery.unique_keys(frame(spark, "table_exports", rows))
@@ -110,7 +123,10 @@ def test_a_key_pair_is_found_among_the_last_fields_of_a_wide_table(spark):
 def test_a_foreign_key_needs_nine_of_ten_values_in_a_unique_field(spark):
     rows = [
         *(export(number, {"id": str(number), "kind": str(number % 9)}) for number in range(10)),
-        *(export(20 + number, {"near": str(number % 10 + 1), "far": str(number % 10 + 2)}, "Trips") for number in range(12)),
+        *(
+            export(20 + number, {"near": str(number % 10 + 1), "far": str(number % 10 + 2)}, "Trips")
+            for number in range(12)
+        ),
     ]
     found = key_discovery.inclusion_dependencies(frame(spark, "table_exports", rows))
     assert found.collect() == [("a", "m", "Trips", "near", "Bus", "id", 10, 9, 0.9)]

@@ -103,7 +103,9 @@ def test_formulas_are_cut_at_the_earliest_marker(spark):
 
 def test_formula_references_skip_string_literals(spark):
     def found(formula):
-        return F.transform(dax.references(formula), lambda one: F.array(dax.referenced_table(one), dax.referenced_name(one)))
+        return F.transform(
+            dax.references(formula), lambda one: F.array(dax.referenced_table(one), dax.referenced_name(one))
+        )
 
     expected = {
         '"[no]" & \'a[\'\'s\'[x] + Año_1[y] + T [a "b"]': [["a['s", "x"], ["Año_1", "y"], [None, 'a "b"']],
@@ -114,7 +116,20 @@ def test_formula_references_skip_string_literals(spark):
 
 def test_only_one_strict_object_is_json(spark):
     # Corrupted documents, made up for the test.
-    broken = ["", "null", "[]", "[{}]", "{} x", "{}]", "{},{}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "b"', None]
+    broken = [
+        "",
+        "null",
+        "[]",
+        "[{}]",
+        "{} x",
+        "{}]",
+        "{},{}",
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": 1,}',
+        '{"a": "b"',
+        None,
+    ]
     check(spark, strict_json.is_object, {" {}\n": True, '{"a": [1, {}]}': True, **dict.fromkeys(broken, False)})
 
 
@@ -161,5 +176,10 @@ def test_periods(spark):
 
 
 def test_subjects_ignore_spelling_number_and_role_words(spark):
-    expected = {"IdVehículo": ["vehiculo"], "dim_VEHICULOS 2": ["vehiculo"], "Clientes": ["client"], "Cod. Mes": ["mes"]}
+    expected = {
+        "IdVehículo": ["vehiculo"],
+        "dim_VEHICULOS 2": ["vehiculo"],
+        "Clientes": ["client"],
+        "Cod. Mes": ["mes"],
+    }
     check(spark, words.subject_stems, expected)

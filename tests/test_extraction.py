@@ -15,7 +15,10 @@ def table_file(spark, content):
 
 
 def test_a_whole_model(spark):
-    found = extraction.catalog(extraction.parse_files(files_of(spark, FARES))).map(lambda rows: rows.drop("area", "model"))
+    found = (
+        extraction.catalog(extraction.parse_files(files_of(spark, FARES)))
+        .map(lambda rows: rows.drop("area", "model"))
+    )
     assert bag(found.tables.drop("file_name")) == bag([("Usos Diarios", "HECHO"), ("Ruta", "DIMENSION")])
     assert found.columns.count() == 5
     assert found.measures.collect() == [("Usos Diarios", "Recaudo", "SUMX('Usos Diarios', [Importe])")]

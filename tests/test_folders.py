@@ -30,9 +30,13 @@ def test_a_scan_loses_and_alters_no_definition_file(spark, tmp_path):
     for name, text in texts.items():
         # The byte 0xFF is made up for the test; it is never valid in UTF-8.
         put(model / "Model/tables" / name, text.encode() + b"\xff" * bool(text))
-    for ignored in ("Model/tables/x.TMDL", "Model/tables/old.tmdl/x.tmdl", "Model/model.tmdl", "../stray.txt", "../odd/Model"):
+    for ignored in (
+        "Model/tables/x.TMDL", "Model/tables/old.tmdl/x.tmdl", "Model/model.tmdl", "../stray.txt", "../odd/Model"
+    ):
         put(model / ignored)
-    expected = [("007", model.name, "table", name, len(text), sha256(text.encode()).hexdigest()) for name, text in texts.items()]
+    expected = [
+        ("007", model.name, "table", name, len(text), sha256(text.encode()).hexdigest()) for name, text in texts.items()
+    ]
     assert bag(scan_model_tree(spark, str(tree))) == bag(expected)
 
 
@@ -60,16 +64,24 @@ def test_the_command_line_leads_from_folders_to_a_package(spark, tmp_path, capsy
     folder = read_table(spark, str(data), "model_folders").drop("folder_mtime_ns")
     assert folder.collect() == [("north", "fares", True, True, MTIME_NS, "{}")]
     assert command("run", "latest_artifacts", "--data", data, "--save", saved) == 0
-    assert spark.read.parquet(str(saved)).selectExpr("kind", "string(modified_at)").collect() == [(4, "2023-11-14 22:13:20.123456")]
+    assert spark.read.parquet(str(saved)).selectExpr("kind", "string(modified_at)").collect() == [
+        (4, "2023-11-14 22:13:20.123456")
+    ]
 
     assert command("stage", "consolidate", "--data", data, "--output", output) == cli.EXIT_NOTHING_TO_READ
     assert command("run", "extract_area_catalogs", "--data", data, "--area", "bare") == cli.EXIT_BAD_AREA
     assert command("run", "extract_area_catalogs", "--data", data, "--output", output, "--area", "north") == 0
     assert "fares" in capsys.readouterr().out
+    assert command("export", "--output", output, "--data", data) == 0
+    assert JOBS["entity_blueprint"](spark, str(data)).count() == 2
     for stage in ("consolidate", "normalize", "contract", "package"):
         assert command("stage", stage, "--data", data, "--output", output, "--area", "north") == 0
 
-    (manifest,) = (json.loads(line) for file in output.glob("packages/*/*/dataset=manifests/*.json") for line in file.read_text().splitlines())
+    (manifest,) = (
+        json.loads(line)
+        for file in output.glob("packages/*/*/dataset=manifests/*.json")
+        for line in file.read_text().splitlines()
+    )
     delivered = [artifact["rel_path"].split("/")[0] for artifact in manifest["artifacts"]]
     assert delivered == ["consolidated", "normalized", "landing_contract", "landing_contract"]
 

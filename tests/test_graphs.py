@@ -65,7 +65,10 @@ def groups_and_levels(edges):
 
     @cache
     def level(members):
-        return max((level(group(target)) + 1 for source, target in edges if source in members and target not in members), default=0)
+        return max(
+            (level(group(target)) + 1 for source, target in edges if source in members and target not in members),
+            default=0,
+        )
 
     return {(group(node), level(group(node))) for node in nodes}
 
@@ -95,7 +98,9 @@ def test_roots_of_a_forest(spark):
     assert bag(graphs.roots(edges, []).select("target")) == {("009",): 10, ("b",): 1}
 
 
-@pytest.mark.parametrize("named_graphs, max_edges_in_task", [(ALL, 1_000), ({**SHALLOW, "pair": chain(1)}, 1)], ids=["in tasks", "by joins"])
+@pytest.mark.parametrize(
+    "named_graphs, max_edges_in_task", [(ALL, 1_000), ({**SHALLOW, "pair": chain(1)}, 1)], ids=["in tasks", "by joins"]
+)
 def test_dependency_levels(spark, named_graphs, max_edges_in_task):
     found = dependency_levels(edge_frame(spark, named_graphs), ["graph"], max_edges_in_task)
     expected = {(*place, name) for name, edges in named_graphs.items() for place in groups_and_levels(edges)}

@@ -39,7 +39,12 @@ def change(change_id, day, operator):
 
 @pytest.mark.parametrize(
     "name, layout",
-    [("load_append_only", USAGE), ("load_scd1", ROUTES), ("load_scd2", ROUTE_HISTORY), ("load_entities_by_plan", SILVER)],
+    [
+        ("load_append_only", USAGE),
+        ("load_scd1", ROUTES),
+        ("load_scd2", ROUTE_HISTORY),
+        ("load_entities_by_plan", SILVER),
+    ],
 )
 def test_a_load_that_stops_can_be_replayed_from_the_start(spark, odd_dir, run, name, layout):
     with stopping_at(layout.name, 3):
@@ -80,7 +85,11 @@ def test_copies_of_a_row_land_once_though_they_arrive_batches_apart(spark, run,
     rows = [(row_id, "a", "m", "T", datetime(2025, 1, 1), [("Id", "1")]) for row_id in (1, 2, 1)]
     for row in rows:
         frame(spark, "table_exports", [row]).coalesce(1).write.parquet(str(tmp_path / "feed"), mode="append")
-    stream = spark.readStream.schema(INPUT_TABLES["table_exports"]).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "feed"))
+    stream = (
+        spark.readStream.schema(INPUT_TABLES["table_exports"])
+        .option("maxFilesPerTrigger", 1)
+        .parquet(str(tmp_path / "feed"))
+    )
     workspace, tables = Workspace(spark, run), frame(spark, "dict_tables", [("a", "m", "T", None)])
     writers.land_exports(stream, workspace, tables).trigger(availableNow=True).start().awaitTermination()
     assert len(workspace.store(BRONZE).versions()) == 3

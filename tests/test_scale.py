@@ -68,7 +68,9 @@ def test_a_crowded_bucket_is_paired_by_many_tasks(spark, many_tasks, monkeypatch
 def test_sliced_scans_equal_plain_windows_and_split_a_hot_key(spark, many_tasks):
     random = Random(5)
     keys = [None] * 300 + [1] * 500 + [random.randrange(2, 60) for _ in range(200)]
-    rows = frame(spark, "key int, at int, value int", [(key, at, at if at % 170 == 0 else None) for at, key in enumerate(keys)])
+    rows = frame(
+        spark, "key int, at int, value int", [(key, at, at if at % 170 == 0 else None) for at, key in enumerate(keys)]
+    )
     sequences = Sequences.of(rows, ["key"], ["at"])
     assert max(rows_per_task(sequences.rows)) < 250
 

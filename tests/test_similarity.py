@@ -79,7 +79,14 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
 
 def test_merge_candidates_are_one_slip_apart(spark, tmp_path):
     names = ["Vehículos", "vehi culos", "Vehiculo", "Vheiculos", "Paradas", "Parados", "Zona", "Zonas"]
-    folder = write_tables(tmp_path, dict_tables=[*(("a", "m", name, None) for name in names), ("b", "m", "Parada", None)])
+    folder = write_tables(
+        tmp_path, dict_tables=[*(("a", "m", name, None) for name in names), ("b", "m", "Parada", None)]
+    )
     assert bag(entity_merge_candidates(spark, folder).select("entity_a", "entity_b", "distance")) == bag(
-        [("veh_culos", "vehi_culos", 0), ("veh_culos", "vehiculo", 1), ("vehi_culos", "vehiculo", 1), ("paradas", "parados", 1)]
+        [
+            ("veh_culos", "vehi_culos", 0),
+            ("veh_culos", "vehiculo", 1),
+            ("vehi_culos", "vehiculo", 1),
+            ("paradas", "parados", 1),
+        ]
     )

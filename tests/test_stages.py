@@ -87,7 +87,9 @@ def test_a_full_build_resumes_after_stops_and_packages_only_its_own_run(spark, r
 def test_a_package_is_replaced_only_by_one_of_the_same_time(spark, run, tmp_path):
     def package(name, area, run_time):
         file = (area, "PBIXs_output/consolidado/Diccionario_Consolidado_.xlsx", 0, datetime(2025, 1, 1))
-        delivery.package_silver(spark, write_tables(tmp_path / name, output_files=[file]), replace(run, run_time=run_time))
+        delivery.package_silver(
+            spark, write_tables(tmp_path / name, output_files=[file]), replace(run, run_time=run_time)
+        )
 
     march, april = datetime(2026, 3, 1), datetime(2026, 4, 1)
     package("first", "a", march)
@@ -97,7 +99,13 @@ def test_a_package_is_replaced_only_by_one_of_the_same_time(spark, run, tmp_path
 
 
 def test_the_key_is_the_best_named_attribute_with_the_type_of_the_first_model(spark, tmp_path):
-    columns = [("z", "codigo", "text"), ("z", "Id Bus", "text"), ("z", "bus_id", "int64"), ("m", "Bus ID", None), ("m", "bus id", "text")]
+    columns = [
+        ("z", "codigo", "text"),
+        ("z", "Id Bus", "text"),
+        ("z", "bus_id", "int64"),
+        ("m", "Bus ID", None),
+        ("m", "bus id", "text"),
+    ]
     folder = write_tables(tmp_path, dict_columns=[("a", model, "Bus", name, kind) for model, name, kind in columns])
     assert design.infer_primary_keys(spark, folder).collect() == [("a", "bus", "bus_id", "string", "alta")]
 

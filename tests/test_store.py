@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from random import Random
@@ -55,6 +56,14 @@ def test_appends_add_up_and_compaction_keeps_them(spark, store):
     assert bag(store.read("log", "version")) == bag([("007", 1, 3), ("007", 2, 3)])
 
 
+def test_an_incremental_store_compacts_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("modelyard.sources.store.MAX_LIVE_VERSIONS", 2)
+    store = Store(spark, str(tmp_path), replace(LAYOUT, incremental=True))
+    for area, value in [("a", 1), ("b", 2), ("a", 3)]:
+        publish(store, [(area, value)], areas=[area])
+    assert bag(store.read("things", "version")) == bag([("a", 3, 4), ("b", 2, 4)])
+
+
 def test_unfinished_versions_never_show(spark, store, tmp_path):
     publish(store, [("a", 1)])
     with stopping_at("things", 2):
