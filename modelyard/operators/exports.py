@@ -6,15 +6,39 @@ known per table reaches them through :func:`~modelyard.operators.joins.lookup`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions import cells
 from modelyard.functions.names import canonical_name
+from modelyard.functions.periods import moment
 from modelyard.operators.grain import SNAPSHOT, TABLE
 from modelyard.operators.joins import lookup
 
 
+def from_table(
+    rows: DataFrame, area: str, model: str, table_name: str, snapshot_at: datetime, row_id: Column
+) -> DataFrame:
+    """Any ordinary table as one exported snapshot, ready to be landed, typed, checked and loaded.
+
+    ``row_id`` must differ from that of every other row in every snapshot that is processed with it.
+    """
+
+    def cell(name: str) -> Column:
+        value = F.col(f"`{name.replace('`', '``')}`").cast("string")
+        return F.struct(F.lit(name).alias("field_name"), value.alias("raw_value"))
+
+    origin = (F.lit(value).alias(name) for name, value in zip(TABLE, (area, model, table_name)))
+    return rows.select(
+        row_id.cast("bigint").alias("row_id"),
+        *origin,
+        moment(snapshot_at).alias("snapshot_at"),
+        F.array(*map(cell, rows.columns)).alias("cells"),
+    )
+
+
 def distinct_rows(exports: DataFrame) -> DataFrame:
     """Each exported row once, however often it was delivered."""
     return exports.dropDuplicates(["row_id"])

@@ -22,8 +22,9 @@ from modelyard.scratch import checkpoint, measured
 # The chance that MinHash misses a pair right at the threshold. It falls quickly for more similar pairs.
 MISS_RATE = 0.003
 
-# Bands are made just so selective that a pair at the threshold meets in one band in ten.
-_BAND_HIT_RATE = 0.1
+# Unrelated models are still about this similar, through calendars and other common tables. Bands grow with
+# the number of sets so that a set meets about one such stranger per band, not a share of all of them.
+BACKGROUND_SIMILARITY = 0.2
 
 # A token that leads more sets than this is searched around one of them before any pairs are formed.
 CROWDED = 64
@@ -37,6 +38,7 @@ class Sets(NamedTuple):
 
     owners: DataFrame
     tokens: DataFrame
+    n_owners: int
 
 
 def distinct_sets(rows: DataFrame, owner: Sequence[str], token: Sequence[str]) -> Sets:
@@ -44,11 +46,11 @@ def distinct_sets(rows: DataFrame, owner: Sequence[str], token: Sequence[str]) -
     held = checkpoint(rows.select(*owner, F.xxhash64(*token).alias("token")).distinct())
     digest = F.struct(F.bit_xor("token"), F.bit_xor(F.xxhash64("token"))).alias("digest")
     summaries = held.groupBy(*owner).agg(F.count("*").alias("size"), digest)
-    numbered = checkpoint(summaries.withColumn("owner_id", F.monotonically_increasing_id()))
+    numbered, n_owners = measured(summaries.withColumn("owner_id", F.monotonically_increasing_id()), F.count("*"))
     first_owners = numbered.groupBy("size", "digest").agg(F.min("owner_id").alias("set_id"))
     owners = lookup(numbered, first_owners, ["size", "digest"], "inner")
     tokens = lookup(held, owners.where("owner_id = set_id"), owner, "inner").select("set_id", "size", "token")
-    return Sets(owners.select(*owner, "set_id", "size"), checkpoint(tokens.hint("rebalance", "set_id")))
+    return Sets(owners.select(*owner, "set_id", "size"), checkpoint(tokens.hint("rebalance", "set_id")), n_owners)
 
 
 def similar_owners(sets: Sets, threshold: Fraction, miss_rate: float = MISS_RATE) -> DataFrame:
@@ -58,7 +60,7 @@ def similar_owners(sets: Sets, threshold: Fraction, miss_rate: float = MISS_RATE
     Owners of equal sets are never missed, and no false pair is returned.
     """
     owner = F.struct(*(name for name in sets.owners.columns if name not in ("set_id", "size")))
-    mates = bucket_mates(checkpoint(_min_hash_buckets(sets.tokens, threshold, miss_rate)), ["bucket"], "member")
+    mates = bucket_mates(checkpoint(_min_hash_buckets(sets, threshold, miss_rate)), ["bucket"], "member")
     possible = mates.where(_reaches(F.least("left.size", "right.size"), threshold))
     copied = sets.owners.groupBy("set_id").count().where("count > 1")
     similar = _verify(possible, sets.tokens, threshold).unionByName(
@@ -99,14 +101,14 @@ def families(sets: Sets, threshold: Fraction, crowded: int = CROWDED) -> DataFra
     return with_family(sets.owners, united.unionByName(merges(_pairs_across_families(with_family(leading, united)))))
 
 
-def _min_hash_buckets(tokens: DataFrame, threshold: Fraction, miss_rate: float) -> DataFrame:
+def _min_hash_buckets(sets: Sets, threshold: Fraction, miss_rate: float) -> DataFrame:
     if not 0 < threshold < 1:
         raise ValueError(f"The threshold must lie between 0 and 1, not at {threshold}")
-    hashes_per_band = max(1, int(log(_BAND_HIT_RATE) / log(threshold)))
+    hashes_per_band = ceil(log(max(sets.n_owners, 2)) / -log(min(BACKGROUND_SIMILARITY, threshold**3)))
     bands = ceil(log(miss_rate) / log(1 - threshold**hashes_per_band))
     minima = ", ".join(f"min(xxhash64(token, band * {hashes_per_band} + {index}))" for index in range(hashes_per_band))
     return (
-        tokens.withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
+        sets.tokens.withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
         .groupBy("set_id", "size", "band")
         .agg(F.expr(f"xxhash64({minima}) AS bucket"))
         .selectExpr("bucket", "struct(set_id, size) AS member")

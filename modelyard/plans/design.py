@@ -33,7 +33,7 @@ def build_entities(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -
 
 def build_attributes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Turn each distinct column into a typed attribute, marking those that are named like keys."""
-    return Inputs(spark, data_dir, run).attributes.distinct()
+    return Inputs(spark, data_dir, run).distinct_attributes
 
 
 def build_entity_links(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

@@ -86,6 +86,12 @@ class Inputs:
         """One attribute row per dictionary column row, repeats included."""
         return entities.as_attributes(self.columns, self.run.rules)
 
+    @cached_property
+    def distinct_attributes(self) -> DataFrame:
+        """One attribute row per distinct column row. Repeats go first, so that only raw columns are shuffled."""
+        columns = catalog.normalize_columns(self.table("dict_columns").distinct(), self.run.rules)
+        return entities.as_attributes(columns, self.run.rules)
+
     @cached_property
     def links(self) -> DataFrame:
         """One link row per dictionary relationship row, repeats included."""

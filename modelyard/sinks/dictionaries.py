@@ -36,6 +36,7 @@ DICTIONARIES = Layout(
         "area_totals": Relation("area string, n_ok bigint, n_failed bigint"),
     },
     key_schema=schemas.MODEL,
+    incremental=True,
 )
 
 SIGNATURES = Layout(
@@ -47,6 +48,7 @@ SIGNATURES = Layout(
         )
     },
     key_schema=schemas.MODEL,
+    incremental=True,
 )
 
 
@@ -73,7 +75,7 @@ def extract_models(workspace: Workspace, outcomes: DataFrame, files: DataFrame)
         draft.replace(**extraction.catalog(parsed, rules)._asdict())
         log_rows(logger, logging.INFO, "Models per area", draft.read("area_totals").orderBy(F.desc("n_failed")))
         log_rows(logger, logging.WARNING, "Models not extracted", draft.read("outcomes").where("NOT ok").drop("ok"))
-    return store.versions()[-1]
+    return store.version_of(workspace.run_id)
 
 
 def stored_catalog(workspace: Workspace, version: Version | None = None) -> Catalog:

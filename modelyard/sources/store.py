@@ -162,7 +162,7 @@ class Store:
         """Replace some relations in one new version."""
         with self.new_version(run_id, scope) as draft:
             draft.replace(**relations)
-        return self.versions()[-1]
+        return self.version_of(run_id)
 
     def compact(self, run_id: str, relations: Sequence[str] = ()) -> Version:
         """Publish the current rows of some or all relations whole, after which readers need no earlier version."""

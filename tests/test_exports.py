@@ -9,6 +9,7 @@ import pytest
 
 from modelyard import Run
 from modelyard.operators import conforming, key_checks, key_discovery
+from modelyard.operators.exports import from_table
 from modelyard.plans import warehouse
 from modelyard.sinks.warehouse import BRONZE, CONFORMED, land_snapshots
 from modelyard.sinks.workspace import Workspace
@@ -26,6 +27,13 @@ def export(row_id, cells, table="Bus", model="m", snapshot_at=MAY):
     return row_id, "a", model, table, snapshot_at, list(cells.items()) if isinstance(cells, dict) else cells
 
 
+def test_an_ordinary_table_becomes_a_snapshot(spark):
+    table = frame(spark, "id int, `Cod. Bus` string, alta date", [(7, None, date(2025, 1, 2))])
+    exported = from_table(table, "a", "m", "Bus", MAY, table["id"])
+    assert exported.collect() == [export(7, {"id": "7", "Cod. Bus": None, "alta": "2025-01-02"})]
+    assert exported.dtypes == frame(spark, "table_exports", []).dtypes
+
+
 def test_landing_a_snapshot_again_replaces_it_and_no_other(spark, run):
     store, tables = Workspace(spark, run).store(BRONZE), frame(spark, "dict_tables", [("a", "m", "Bus", None)])
 
