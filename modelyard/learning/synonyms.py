@@ -2,8 +2,8 @@
 
 The similarity of two entities blends three cosines: of the letter pairs in their names, which forgives a
 typing slip, of their attributes and of their links. Attributes and links count for more the rarer they
-are in the whole corpus. An entity is compared only with the best established entity that shares its name, one
-of its attributes or one of its links, so the work is linear. It joins the closest of those if that is
+are in the whole corpus. An entity is compared only with the best established entity that shares its name,
+one of its attributes or one of its links, so the work is linear. It joins the closest of those if that is
 close enough.
 """
 
@@ -34,10 +34,9 @@ def resolve(
 
     ``matched_entity`` and ``similarity`` give the evidence, and are null for the shared entity itself.
     """
-    usage = entities.groupBy(*ENTITY).agg(F.count_distinct("model").alias("n_models"))
-    usage, n_entities = measured(
-        usage.selectExpr("*", "struct(-n_models, length(entity), entity) AS standing"), F.count("*")
-    )
+    standing = F.expr("struct(-n_models, length(entity), entity)")
+    counted = entities.groupBy(*ENTITY).agg(F.count_distinct("model").alias("n_models"))
+    usage, n_entities = measured(counted.withColumn("standing", standing), F.count("*"))
     links = business_links(links).where("from_entity != to_entity")
     vectors = checkpoint(_unit_vectors(_features(entities, attributes, links), usage, n_entities))
     matches = checkpoint(_closest_anchors(vectors, links, min_similarity))
@@ -55,7 +54,7 @@ def resolve(
 
 
 def _features(entities: DataFrame, attributes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each entity's distinct hashed features. One of just two letters is not ``telling`` enough to seek matches by."""
+    """Each entity's distinct hashed features. A letter pair is not ``telling`` enough to seek matches by."""
 
     def subject(name: str) -> Column:
         return F.get(subject_stems(name), 0)
@@ -71,12 +70,10 @@ def _features(entities: DataFrame, attributes: DataFrame, links: DataFrame) -> D
             "area", "stack(2, from_entity, 'to ' || parent, to_entity, 'by ' || key) AS (entity, text)"
         ),
     }
-    return (
-        tagged_union(found, "evidence")
-        .where("text != ''")
-        .selectExpr(*ENTITY, "evidence", "xxhash64(evidence, text) AS feature", "length(text) > 2 AS telling")
-        .distinct()
+    hashed = tagged_union(found, "evidence").selectExpr(
+        *ENTITY, "evidence", "xxhash64(evidence, text) AS feature", "length(text) AS n_letters"
     )
+    return checkpoint(hashed.distinct()).where("n_letters > 0").withColumn("telling", F.col("n_letters") > 2)
 
 
 def _unit_vectors(features: DataFrame, usage: DataFrame, n_entities: int) -> DataFrame:
@@ -84,7 +81,6 @@ def _unit_vectors(features: DataFrame, usage: DataFrame, n_entities: int) -> Dat
 
     A feature that no other entity has can match nothing and is left out as noise.
     """
-    features = checkpoint(features)
     rarity = (
         features.groupBy("evidence", "feature")
         .count()
@@ -116,14 +112,12 @@ def _closest_anchors(vectors: DataFrame, links: DataFrame, min_similarity: float
         .join(linked, pair, "left_anti")
     )
     others = vectors.selectExpr("area", "entity AS matched_entity", "feature", "weight AS other_weight")
-    products = lookup(
-        lookup(candidates, vectors, ENTITY, "inner"), others, ["area", "matched_entity", "feature"], "inner"
-    )
+    own = lookup(candidates, vectors, ENTITY, "inner")
     # Sums of doubles vary in their last digits with the order of rows; ties must not be broken by that.
-    cosines = (
-        products.groupBy(*pair)
-        .agg(F.expr("double(CAST(sum(weight * other_weight) AS decimal(7,6))) AS similarity"))
-    )
-    return first_rows(
-        cosines.where(F.col("similarity") >= min_similarity), ENTITY, [F.desc("similarity"), "matched_entity"]
+    close = (
+        lookup(own, others, ["area", "matched_entity", "feature"], "inner")
+        .groupBy(*pair)
+        .agg(F.expr("bround(sum(weight * other_weight), 6) AS similarity"))
+        .where(F.col("similarity") >= min_similarity)
     )
+    return first_rows(close, ENTITY, [F.desc("similarity"), "matched_entity"])

@@ -13,7 +13,7 @@ from modelyard import labels
 from modelyard.functions import casts, cells, periods
 from modelyard.functions.arrays import let
 from modelyard.functions.names import canonical_name
-from modelyard.operators.exports import distinct_rows, with_entity
+from modelyard.operators.exports import clustered_by_entity, distinct_rows, join_on, with_entity
 from modelyard.operators.grain import ATTRIBUTE, ENTITY, SNAPSHOT
 from modelyard.operators.joins import lookup
 
@@ -21,12 +21,14 @@ UNPARTITIONED = "unpartitioned"
 NOT_TEMPORAL = "not_temporal"
 
 _ROW = ("row_id", *SNAPSHOT, "entity")
+_NAMED_TABLE = ("area", "table_name")
 
 
 def typed_rows(exports: DataFrame, target_types: DataFrame) -> DataFrame:
     """Each exported row with its ``values`` by attribute, cast, and the names of its ``failed_attributes``.
 
-    Fields that the entity's schema lacks are left out. A failed cast gives null and keeps the row.
+    Fields that the entity's schema lacks are left out. A failed cast gives null and keeps the row. The rows
+    of all sources of an entity come out together.
 
     Rows are never taken apart into cells. The rows of a snapshot nearly all list the same fields, so each
     distinct header is matched to the schema once, and its rows then pick their values by position.
@@ -43,32 +45,33 @@ def typed_rows(exports: DataFrame, target_types: DataFrame) -> DataFrame:
 
         return let(F.struct(*(value.alias(name) for name, value in named.items())), with_verdict)
 
-    headed = with_entity(distinct_rows(exports)).withColumn("header_id", _header_id(F.col("cells.field_name")))
+    headed = distinct_rows(exports).withColumn("header_id", _header_id(F.col("cells.field_name")))
+    slotted = join_on(exports, _NAMED_TABLE).lookup(headed, _slots(exports, target_types), also_on=["header_id"])
     return (
-        lookup(headed, _slots(exports, target_types), ["header_id"])
+        clustered_by_entity(with_entity(slotted))
         .withColumn("values", F.coalesce(F.transform("slots", typed), F.array()))
         .selectExpr(*_ROW, "values", "filter(values, value -> value.cast_failed).attribute AS failed_attributes")
     )
 
 
 def _header_id(field_names: Column) -> Column:
-    """A 128-bit digest of a table's name and list of fields, in which a missing name keeps its place."""
-    return F.md5(F.to_json(F.concat(F.array("area", "table_name"), field_names)))
+    """A 128-bit digest of a list of fields, in which a missing name keeps its place."""
+    return F.md5(F.to_json(field_names))
 
 
 def _slots(exports: DataFrame, target_types: DataFrame) -> DataFrame:
     """For each distinct header, its attributes in order with their type and the ``index`` of their first cell."""
-    headers = exports.selectExpr("area", "table_name", "cells.field_name AS header").distinct()
+    headers = exports.selectExpr(*_NAMED_TABLE, "cells.field_name AS header").distinct()
     named = (
         with_entity(headers.withColumn("header_id", _header_id(F.col("header"))))
-        .selectExpr(*ENTITY, "header_id", "posexplode(header) AS (index, field_name)")
+        .selectExpr(*_NAMED_TABLE, "header_id", "entity", "posexplode(header) AS (index, field_name)")
         .withColumn("attribute", canonical_name("field_name"))
     )
     return (
         lookup(named, target_types, ATTRIBUTE, "inner")
-        .groupBy("header_id", "attribute", "target_type")
+        .groupBy(*_NAMED_TABLE, "header_id", "attribute", "target_type")
         .agg(F.min("index").alias("index"))
-        .groupBy("header_id")
+        .groupBy(*_NAMED_TABLE, "header_id")
         .agg(F.sort_array(F.collect_list(F.struct("attribute", "target_type", "index"))).alias("slots"))
     )
 
@@ -116,8 +119,9 @@ def with_partition_value(exports: DataFrame, layouts: DataFrame) -> DataFrame:
         F.when(layout == labels.MONTHLY, periods.month(time))
         .when(layout == labels.QUARTERLY, periods.quarter(time))
     )
+    named = with_entity(exports)
     return (
-        lookup(with_entity(distinct_rows(exports)), layouts, ENTITY, "inner")
+        distinct_rows(join_on(named, ENTITY).lookup(named, layouts, "inner"))
         .withColumn("time", F.when(layout.isin(labels.MONTHLY, labels.QUARTERLY), raw_time))
         .withColumn("time", casts.to_time(time))
         .select(*_ROW, "cells", "partition_column", "layout", period.alias("partition_value"))

@@ -1,11 +1,12 @@
 """Common views of exported data rows, which arrive as cells of text in full snapshots of their table.
 
 One table may hold a third of all rows. So rows are shuffled by ``row_id`` or by key value, and what is
-known per table reaches them through :func:`~modelyard.operators.joins.lookup`.
+known per table reaches them through a salted join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 from modelyard.functions import cells
 from modelyard.functions.names import canonical_name
 from modelyard.functions.periods import moment
-from modelyard.operators.grain import SNAPSHOT, TABLE
-from modelyard.operators.joins import lookup
+from modelyard.operators.grain import ENTITY, SNAPSHOT, TABLE
+from modelyard.operators.joins import SaltedJoin
+
+ROWS_PER_BLOCK = 4_096
 
 
 def from_table(
@@ -49,10 +52,21 @@ def with_entity(rows: DataFrame) -> DataFrame:
     return rows.withColumn("entity", canonical_name("table_name"))
 
 
+def clustered_by_entity(rows: DataFrame) -> DataFrame:
+    """Bring each entity's rows together in blocks of neighbouring ids, so that a large one stays spread out."""
+    blocks = rows.withColumn("_block", F.expr(f"row_id DIV {ROWS_PER_BLOCK}"))
+    return blocks.hint("rebalance", *ENTITY, "_block").drop("_block")
+
+
+def join_on(exports: DataFrame, key: Sequence[str]) -> SaltedJoin:
+    """A join that spreads the rows of the largest tables by their ids."""
+    return SaltedJoin.fitted_to(exports, key, spread_by="row_id")
+
+
 def latest_snapshots(exports: DataFrame) -> DataFrame:
     """The distinct rows of each table's newest snapshot."""
     newest = exports.groupBy(*TABLE).agg(F.max("snapshot_at").alias("snapshot_at"))
-    return distinct_rows(lookup(exports, newest, SNAPSHOT, "left_semi"))
+    return distinct_rows(join_on(exports, SNAPSHOT).lookup(exports, newest, "inner"))
 
 
 def with_key_value(rows: DataFrame) -> DataFrame:

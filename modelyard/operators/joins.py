@@ -6,14 +6,20 @@ when its size is under the session's threshold and shuffles otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # How many rows of one key meet their partners in one task of a many-to-many join.
 ROWS_PER_CHUNK = 256
 
+# Salting is for the few largest keys. Each gets one salt per so many rows, up to a few per shuffle partition.
+MAX_HOT_KEYS = 64
+ROWS_PER_SALT = 10_000
+_SALTS_PER_PARTITION = 4
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` of few rows per key.
@@ -23,7 +29,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     the key or the result is grouped by it. Joining on a hash of the key as well, and dropping that
     hash afterwards, makes both hold. The key columns must have the same types on both sides.
     """
-    digest = F.expr(f"xxhash64({', '.join(on)})")
+    digest = _digest(on)
     hashed_rows, hashed_table = rows.withColumn("_digest", digest), table.withColumn("_digest", digest)
     return hashed_rows.join(hashed_table, ["_digest", *on], how).drop("_digest")
 
@@ -34,6 +40,38 @@ def flag(rows: DataFrame, members: DataFrame, on: Sequence[str], name: str) -> D
     return lookup(rows, marks, on).fillna(False, [name])
 
 
+@dataclass(frozen=True)
+class SaltedJoin:
+    """A :func:`lookup` that spreads the rows of the hottest keys over many tasks itself.
+
+    Adaptive execution goes by compressed bytes. It overlooks a hot key whose rows compress well but are
+    costly to process, as the data rows of one large table are. Counting the keys first takes a pass over
+    their columns, so this suits rows that come straight from a scan.
+    """
+
+    on: tuple[str, ...]
+    spread_by: str
+    salts: Mapping[int, int]
+
+    @classmethod
+    def fitted_to(cls, rows: DataFrame, on: Sequence[str], spread_by: str) -> SaltedJoin:
+        """Find the hot keys of ``rows``. ``spread_by`` is a column that varies within a key."""
+        counts = rows.groupBy(_digest(on)).count().where(F.col("count") > ROWS_PER_SALT)
+        hottest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        most = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(tuple(on), spread_by, {digest: min(most, 1 + n_rows // ROWS_PER_SALT) for digest, n_rows in hottest})
+
+    def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left", also_on: Sequence[str] = ()) -> DataFrame:
+        """The result of :func:`lookup` on the key and any further columns, for these or any other ``rows``."""
+        if not self.salts:
+            return lookup(rows, table, [*self.on, *also_on], how)
+        by_digest = F.expr(f"map({', '.join(f'{digest}L, {count}' for digest, count in self.salts.items())})")
+        n_salts = F.coalesce(F.try_element_at(by_digest, _digest(self.on)), F.lit(1))
+        salted = rows.withColumn("_salt", F.pmod(F.hash(self.spread_by), n_salts))
+        repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return lookup(salted, repeated, [*self.on, *also_on, "_salt"], how).drop("_salt")
+
+
 def fan_out(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join in which both sides may hold many rows of one key.
 
@@ -55,6 +93,10 @@ def bucket_mates(postings: DataFrame, bucket: Sequence[str], item: str) -> DataF
     return _join_by_chunk(left, right, bucket).where(F.col("left") < F.col("right"))
 
 
+def _digest(on: Sequence[str]) -> Column:
+    return F.expr(f"xxhash64({', '.join(on)})")
+
+
 def _chunk_counts(rows: DataFrame, on: Sequence[str], at_least: int) -> DataFrame:
     counts = rows.groupBy(*on).count().where(F.col("count") >= at_least)
     return counts.select(*on, F.ceil(F.col("count") / ROWS_PER_CHUNK).alias("_chunks"))

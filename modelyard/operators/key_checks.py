@@ -42,7 +42,8 @@ def orphan_keys(children: DataFrame, parents: DataFrame, on: Sequence[str]) -> D
 
 def check_exported_primary_keys(exports: DataFrame, primary_keys: DataFrame) -> DataFrame:
     """:func:`key_report` of every snapshot whose entity has a guessed key."""
-    keyed = export_rows.with_key_value(lookup(export_rows.with_entity(exports), primary_keys, ENTITY, "inner"))
+    named = export_rows.with_entity(exports)
+    keyed = export_rows.with_key_value(export_rows.join_on(named, ENTITY).lookup(named, primary_keys, "inner"))
     # Only the key value is kept before repeated deliveries are dropped, so no cells are shuffled for that.
     values = keyed.select("row_id", *SNAPSHOT, "pk_attribute", "key_value").distinct()
     return key_report(values, "key_value", [*SNAPSHOT, "pk_attribute"]).drop("n_conflicting_keys")

@@ -11,6 +11,7 @@ from modelyard.functions import cells
 from modelyard.operators.exports import latest_snapshots
 from modelyard.operators.grain import MODEL, TABLE
 from modelyard.operators.joins import lookup
+from modelyard.operators.sequences import Sequences, position
 from modelyard.scratch import checkpoint, iterate, materialize
 
 MIN_CHILD_VALUES = 3
@@ -21,13 +22,14 @@ MIN_CONTAINMENT = Fraction(9, 10)
 WAVE_GROWTH = 8
 
 _FIELD = (*TABLE, "field_name")
+_VALUE = (*MODEL, "raw_value")
 
 
 def unique_keys(exports: DataFrame) -> DataFrame:
     """For each table, the lowest field that is a key, else the lowest such pair of fields, else nulls."""
     rows = materialize(_latest_rows(exports))
     sizes = _sizes(rows)
-    complete = _complete_fields(_value_counts(rows), sizes)
+    complete = _field_statistics(_value_counts(rows), sizes).where("is_complete")
     # Every row has all the complete fields, so this list is no longer than one row's cells.
     fields = F.sort_array(F.collect_list(F.struct("field_name", "n_values", "most_repeats")))
     per_table = complete.groupBy(*TABLE).agg(
@@ -35,7 +37,8 @@ def unique_keys(exports: DataFrame) -> DataFrame:
         F.expr("min(field_name) FILTER (WHERE is_unique) AS key_field_1"),
         fields.alias("untried"),
     )
-    start = sizes.join(per_table, list(TABLE), "left").selectExpr(
+    hopeful = per_table.join(_tables_with_twin_rows(rows), list(TABLE), "left_anti")
+    start = sizes.join(hopeful, list(TABLE), "left").selectExpr(
         *sizes.columns,
         "coalesce(n_single_keys, 0) AS n_single_keys",
         "key_field_1",
@@ -63,29 +66,41 @@ def inclusion_dependencies(
 ) -> DataFrame:
     """Fields whose distinct values are nearly all found in a unique field of another table of the model.
 
-    Fields meet only through values that they share, and only one side of that join may repeat a value.
+    Values such as ``1`` occur in many fields, and pairing fields through them would be quadratic. But a
+    child's most widespread values cannot reach the threshold by themselves, so a parent must also hold one
+    of its rarest. Only those propose pairs, which are then counted in full. No pair is missed.
     """
-    rows = _latest_rows(exports)
-    values = materialize(_value_counts(rows))
-    fields = checkpoint(_field_statistics(values, _sizes(rows)))
-    described = lookup(values.where("raw_value IS NOT NULL"), fields, _FIELD, "inner")
-    children = described.where(F.col("n_values") >= min_values).selectExpr(
-        *MODEL, "raw_value", "table_name AS child_table", "field_name AS child_field", "n_values"
-    )
-    parents = described.where("is_unique").selectExpr(
-        *MODEL, "raw_value", "table_name AS parent_table", "field_name AS parent_field", "n_values AS n_parent_values"
-    )
 
     def covers(count: str) -> str:
         return f"{count} * {min_containment.denominator} >= n_values * {min_containment.numerator}"
 
+    rows = _latest_rows(exports)
+    values = materialize(_value_counts(rows))
+    described = lookup(values, checkpoint(_field_statistics(values, _sizes(rows))), _FIELD, "inner")
+    as_parent = ("table_name AS parent_table", "field_name AS parent_field", "n_values AS n_parent_values")
+    parents = checkpoint(described.where("is_unique").selectExpr(*_VALUE, *as_parent))
+    spread = parents.groupBy(*_VALUE).agg(F.count("*").alias("n_parents"))
+    shared = (
+        lookup(described.where(F.col("n_values") >= min_values), spread, _VALUE, "inner")
+        .where("n_parents > int(is_unique)")
+        .selectExpr(*_FIELD, "n_values", "raw_value", "-n_parents AS rarity")
+    )
+    children = Sequences.of(shared, _FIELD, ["rarity", "raw_value"])
+    pair = [*_FIELD, "parent_table", "parent_field"]
+    candidates = (
+        lookup(children.scan(place=position()).rows.where(covers("place")), parents, _VALUE, "inner")
+        .where(f"table_name != parent_table AND {covers('n_parent_values')}")
+        .select(*pair)
+        .distinct()
+    )
     return (
-        lookup(children, parents, [*MODEL, "raw_value"], "inner")
-        .where(f"child_table != parent_table AND {covers('n_parent_values')}")
-        .groupBy(*MODEL, "child_table", "child_field", "parent_table", "parent_field", "n_values")
+        lookup(children.rows, candidates, _FIELD, "inner")
+        .join(parents, [*_VALUE, "parent_table", "parent_field"])
+        .groupBy(*pair, "n_values")
         .agg(F.count("*").alias("n_matched"))
         .where(covers("n_matched"))
         .withColumn("containment", F.expr("n_matched / n_values"))
+        .withColumnsRenamed({"table_name": "child_table", "field_name": "child_field"})
     )
 
 
@@ -111,8 +126,10 @@ def _field_statistics(values: DataFrame, sizes: DataFrame) -> DataFrame:
     )
 
 
-def _complete_fields(values: DataFrame, sizes: DataFrame) -> DataFrame:
-    return _field_statistics(values, sizes).where("is_complete")
+def _tables_with_twin_rows(rows: DataFrame) -> DataFrame:
+    """Two equal rows rule out every key at once. It is the usual reason for having none, and the costliest to find."""
+    digest = F.md5(F.to_json(F.sort_array("cells")))
+    return rows.groupBy(*TABLE, digest).count().where("count > 1").select(*TABLE).distinct()
 
 
 def _lowest_key_pairs(rows: DataFrame, tables: DataFrame, width: int) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from modelyard.functions import cells
 from modelyard.functions.names import bronze_object, canonical_name, lineage_key
-from modelyard.operators.exports import distinct_rows
+from modelyard.operators.exports import distinct_rows, join_on
 from modelyard.operators.frames import union_all
 from modelyard.operators.grain import SNAPSHOT, TABLE
-from modelyard.operators.joins import flag, lookup
+from modelyard.operators.joins import lookup
 from modelyard.scratch import checkpoint
 
 LANDED = "landed"
@@ -27,13 +27,13 @@ def screen(exports: DataFrame, tables: DataFrame) -> DataFrame:
     """
     unknown_table, malformed, colliding = REJECTIONS
     reason = (
-        F.when(~F.col("catalogued"), unknown_table)
+        F.when(F.isnull("catalogued"), unknown_table)
         .when(F.expr("cells IS NULL OR size(cells) = 0 OR size(fields) < size(cells)"), malformed)
         .when(cells.has_repeated_field(F.col("fields")), colliding)
     )
-    # Repeats are dropped after the lookup, so that the costly steps get rows spread by id and not by table.
+    catalogued = tables.selectExpr(*TABLE, "true AS catalogued").distinct()
     return (
-        distinct_rows(flag(exports, tables, TABLE, "catalogued"))
+        distinct_rows(join_on(exports, TABLE).lookup(exports, catalogued))
         .withColumn("fields", cells.canonical("cells"))
         .withColumn("reason", reason)
         .select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions import casts
 from modelyard.functions.names import canonical_name
-from modelyard.operators.exports import distinct_rows, with_entity
+from modelyard.operators.exports import clustered_by_entity, distinct_rows, with_entity
 from modelyard.operators.grain import ENTITY
 from modelyard.scratch import checkpoint
 
@@ -40,12 +40,10 @@ def catalog_cardinalities(attributes: DataFrame) -> DataFrame:
 def field_profiles(exports: DataFrame) -> DataFrame:
     """Nulls, numbers, lengths, distinct values and the median of every exported attribute."""
     value = F.col("raw_value")
-    # Dropping repeats scatters a table's rows. Unless they are brought together again, every task would send
-    # a sketch for each field of each small table.
+    # Dropping repeats scatters a table's rows. Unless they are brought together again, every task sends a
+    # sketch for each field of each small table.
     return (
-        with_entity(distinct_rows(exports))
-        .select(*ENTITY, "cells")
-        .hint("rebalance", *ENTITY)
+        clustered_by_entity(with_entity(distinct_rows(exports)))
         .select(*ENTITY, F.inline("cells"))
         .where("field_name IS NOT NULL")
         .withColumn("number", F.when(casts.is_number(value), value.try_cast("double")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from modelyard import labels
 from modelyard.functions import cells
-from modelyard.operators.exports import with_entity
+from modelyard.operators.exports import join_on, with_entity
 from modelyard.operators.frames import first_rows
 from modelyard.operators.grain import ENTITY, SNAPSHOT, TABLE
 from modelyard.operators.joins import lookup
@@ -34,7 +34,7 @@ def changes(exports: DataFrame, primary_keys: DataFrame) -> DataFrame:
     # the row that counts on each side and lines the two up.
     in_both_snapshots = "stack(2, snapshot_at, 'new', next_snapshot, 'old') AS (snapshot_at, side)"
     compared = (
-        _keyed(lookup(comparable(exports), covered, SNAPSHOT, "inner"))
+        _keyed(join_on(exports, SNAPSHOT).lookup(comparable(exports), covered, "inner"))
         .selectExpr(*_KEY, "struct(row_id, cells) AS state", in_both_snapshots)
         .where("snapshot_at IS NOT NULL")
         .groupBy(*SNAPSHOT, "key_value")

@@ -40,7 +40,7 @@ def conform_entity_values(spark: SparkSession, data_dir: str, run: Run = DEFAULT
     """Store all exports of each entity cast to its types, and return every value, marking the failed casts."""
     inputs, workspace = Inputs(spark, data_dir, run), Workspace(spark, run)
     typed = conforming.typed_rows(inputs.table("table_exports"), targets.target_types(inputs.attributes))
-    workspace.store(CONFORMED).publish(workspace.run_id, {"rows": typed.hint("rebalance", *ENTITY)}, workspace.scope())
+    workspace.store(CONFORMED).publish(workspace.run_id, {"rows": typed}, workspace.scope())
     values = workspace.read(CONFORMED, "rows").select("row_id", *ENTITY, F.inline("values"))
     value_columns = ("int_value", "number_value", "bool_value", "time_value", "text_value")
     return values.select("row_id", "attribute", *ENTITY, "target_type", *value_columns, "cast_failed")

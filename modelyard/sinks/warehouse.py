@@ -84,9 +84,9 @@ def land_snapshots(store: Store, exports: DataFrame, tables: DataFrame, run_id:
 
 def land_new_rows(store: Store, batch: DataFrame, tables: DataFrame, run_id: str) -> None:
     """Add rows to :data:`BRONZE` as they trickle in, each ``row_id`` once however late its copies come."""
-    new = batch.join(stored_ids(store, "rows", batch, "row_id"), "row_id", "left_anti")
+    known = stored_ids(store, "rows", batch, "row_id")
     with store.new_version(run_id) as draft:
-        draft.append(rows=landing.screen(new, tables))
+        draft.append(rows=landing.screen(batch, tables).join(known, "row_id", "left_anti"))
 
 
 def load_by_policy(store: Store, batch: DataFrame, load_plans: DataFrame, run_id: str) -> None:
@@ -105,10 +105,11 @@ def load_by_policy(store: Store, batch: DataFrame, load_plans: DataFrame, run_id
         described = lookup(export_rows.with_entity(newest), load_plans, ENTITY)
         draft.replace(tables=described.withColumn("planned", F.isnotnull("pk_attribute")))
 
+        per_table = export_rows.join_on(batch, TABLE)
         plans = draft.read("tables").where("planned")
-        keyless = export_rows.with_key_value(lookup(batch, plans, TABLE, "inner")).where("key_value IS NULL")
+        keyless = export_rows.with_key_value(per_table.lookup(batch, plans, "inner")).where("key_value IS NULL")
         known = store.read("quarantine").select("row_id")
         draft.append(quarantine=export_rows.distinct_rows(keyless).join(known, "row_id", "left_anti"))
 
         rows = store.read("rows").select(*batch.columns).unionByName(snapshots.comparable(batch))
-        draft.replace(rows=snapshots.apply_history(lookup(rows, plans, TABLE, "inner")))
+        draft.replace(rows=snapshots.apply_history(per_table.lookup(rows, plans, "inner")))

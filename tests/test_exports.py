@@ -123,9 +123,12 @@ def test_a_key_pair_is_found_among_the_last_fields_of_a_wide_table(spark):
             for row, (p, q) in grid
         ),
         *(export(10 + row, {"p": p, "q": q if row else None, "r": p}, "Keyless") for row, (p, q) in grid),
+        export(20, {"p": "1", "q": "2"}, "Twins"),
+        export(21, {"q": "2", "p": "1"}, "Twins"),
     ]
     found = key_discovery.unique_keys(frame(spark, "table_exports", rows))
-    assert bag(found.drop("area", "model")) == bag([("Wide", 6, 0, "p", "q"), ("Keyless", 6, 0, None, None)])
+    expected = [("Wide", 6, 0, "p", "q"), ("Keyless", 6, 0, None, None), ("Twins", 2, 0, None, None)]
+    assert bag(found.drop("area", "model")) == bag(expected)
 
 
 def test_a_foreign_key_needs_nine_of_ten_values_in_a_unique_field(spark):

@@ -57,6 +57,16 @@ def test_a_lookup_in_an_aggregate_is_split_where_a_plain_join_is_not(spark):
     assert "skew=true" in plan_of(joins.lookup(rows, totals, ["key"]))
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, many_tasks, monkeypatch, how):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    rows = spark.range(3_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
+    table = spark.range(0, 3_000, 2).selectExpr("id AS key", "-id AS value")
+    joined = joins.SaltedJoin.fitted_to(rows, ["key"], "id").lookup(rows, table, how)
+    assert bag(joined) == bag(rows.join(table, "key", how))
+    assert max(rows_per_task(joined)) < 600
+
+
 def test_a_crowded_bucket_is_paired_by_many_tasks(spark, many_tasks, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_CHUNK", 4)
     postings = frame(spark, "bucket int, item int", [*((1, item) for item in range(100)), (2, 0), (None, 1), (None, 2)])
