@@ -118,11 +118,10 @@ def _first_nodes(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     key = [*scope, "down", "node"]
 
     def pass_on(state: DataFrame, _: int) -> DataFrame:
-        offers = lookup(both_ways, state.where("improved"), key, "inner")
+        improved = lookup(both_ways, state.where("improved"), key, "inner")
+        offers = improved.selectExpr(*scope, "down", "heir AS node", "first")
         return (
-            union_all(
-                [offers.selectExpr(*scope, "down", "heir AS node", "first"), state.withColumn("held", F.col("first"))]
-            )
+            union_all([offers, state.withColumn("held", F.col("first"))])
             .groupBy(*key)
             .agg(F.min("first").alias("first"), F.expr("min(first) < min(held) AS improved"))
         )

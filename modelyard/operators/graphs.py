@@ -88,7 +88,5 @@ def roots(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
             *scope, "source", "coalesce(beyond, target) AS target", "beyond IS NOT NULL AS moved"
         )
 
-    return (
-        iterate(edges.selectExpr(*scope, "source", "target", "true AS moved"), jump, F.count_if("moved"))
-        .drop("moved")
-    )
+    start = edges.selectExpr(*scope, "source", "target", "true AS moved")
+    return iterate(start, jump, F.count_if("moved")).drop("moved")

@@ -44,9 +44,8 @@ def list_sources(
     if input_folders is None:
         return Inputs(spark, data_dir, run).sources
     located = [(area, FileSystem(spark, path).qualify(path)) for area, path in input_folders.items()]
-    return inventory.sources(
-        folders.source_files(run.restrict(spark.createDataFrame(located, "area string, path string")))
-    )
+    areas = run.restrict(spark.createDataFrame(located, "area string, path string"))
+    return inventory.sources(folders.source_files(areas))
 
 
 def load_signatures(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -99,14 +98,14 @@ def ingest_areas(spark: SparkSession, base_dir: str, data_dir: str, run: Run = D
     base_dir = FileSystem(spark, base_dir).qualify(base_dir)
     save("area_settings", folders.area_settings(run.restrict(folders.areas(spark, base_dir))))
     resolved = checkpoint(_resolve_settings(read_table(spark, data_dir, "area_settings"), base_dir))
-    models = checkpoint(folders.models(resolved.selectExpr("area", "unpack_path AS path")))
-    save("source_files", folders.source_files(resolved.selectExpr("area", "input_path AS path")))
+    inputs, unpacked, outputs = (
+        resolved.selectExpr("area", f"{setting} AS path") for setting in ("input_path", "unpack_path", "output_path")
+    )
+    models = checkpoint(folders.models(unpacked))
+    save("source_files", folders.source_files(inputs))
     save("model_folders", folders.model_folders(models))
     save("model_files", folders.model_files(models))
-    save(
-        "output_files",
-        folders.output_files(resolved.selectExpr("area", "output_path AS path"), artifacts.OUTPUT_FOLDER),
-    )
+    save("output_files", folders.output_files(outputs, artifacts.OUTPUT_FOLDER))
 
 
 def _resolve_settings(area_settings: DataFrame, base_dir: str) -> DataFrame:

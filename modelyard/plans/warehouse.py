@@ -52,15 +52,12 @@ def write_partitioned_entities(spark: SparkSession, data_dir: str, run: Run = DE
     An entity whose planned column holds no dates is stored unpartitioned and reported.
     """
     inputs, workspace = Inputs(spark, data_dir, run), Workspace(spark, run)
-    exports = inputs.table("table_exports")
+    target_types = targets.target_types(inputs.attributes)
     with workspace.store(PARTITIONED).new_version(workspace.run_id, workspace.scope()) as draft:
-        draft.replace(
-            layouts=conforming.partition_layouts(_load_plans(inputs), targets.target_types(inputs.attributes))
-        )
+        draft.replace(layouts=conforming.partition_layouts(_load_plans(inputs), target_types))
         layouts = draft.read("layouts")
-        draft.replace(
-            rows=conforming.with_partition_value(exports, layouts).hint("rebalance", "layout", "partition_value")
-        )
+        rows = conforming.with_partition_value(inputs.table("table_exports"), layouts)
+        draft.replace(rows=rows.hint("rebalance", "layout", "partition_value"))
         unusable = layouts.where(F.col("layout") == conforming.NOT_TEMPORAL).drop("layout")
         log_rows(logger, logging.WARNING, "Partition columns that hold no dates", unusable)
     return (

@@ -96,15 +96,7 @@ def load_by_policy(store: Store, batch: DataFrame, load_plans: DataFrame, run_id
     records what each table is loaded by, and ``quarantine`` the rows without a key.
     """
     with store.new_version(run_id, scope=batch.select(*TABLE).distinct()) as draft:
-        seen = draft.within_scope(store.read("tables")).selectExpr(*TABLE, "last_snapshot_at AS snapshot_at")
-        newest = (
-            seen.unionByName(batch.select(*SNAPSHOT))
-            .groupBy(*TABLE)
-            .agg(F.max("snapshot_at").alias("last_snapshot_at"))
-        )
-        described = lookup(export_rows.with_entity(newest), load_plans, ENTITY)
-        draft.replace(tables=described.withColumn("planned", F.isnotnull("pk_attribute")))
-
+        draft.replace(tables=_planned_tables(draft.within_scope(store.read("tables")), batch, load_plans))
         per_table = export_rows.join_on(batch, TABLE)
         plans = draft.read("tables").where("planned")
         keyless = export_rows.with_key_value(per_table.lookup(batch, plans, "inner")).where("key_value IS NULL")
@@ -113,3 +105,24 @@ def load_by_policy(store: Store, batch: DataFrame, load_plans: DataFrame, run_id
 
         rows = store.read("rows").select(*batch.columns).unionByName(snapshots.comparable(batch))
         draft.replace(rows=snapshots.apply_history(per_table.lookup(rows, plans, "inner")))
+
+
+def _planned_tables(stored: DataFrame, batch: DataFrame, load_plans: DataFrame) -> DataFrame:
+    """Each table's plan and newest snapshot.
+
+    A table keeps the plan that it was first loaded by. Otherwise a later edit of the catalog could rekey
+    or drop the history that is already stored.
+    """
+    newest = batch.groupBy(*TABLE).agg(F.max("snapshot_at").alias("last_snapshot_at"))
+    offered = lookup(export_rows.with_entity(newest), load_plans, ENTITY)
+    return (
+        offered.alias("offered")
+        .join(stored.alias("stored"), list(TABLE), "left")
+        .selectExpr(
+            *TABLE,
+            "greatest(stored.last_snapshot_at, offered.last_snapshot_at) AS last_snapshot_at",
+            "if(stored.planned, stored.pk_attribute, offered.pk_attribute) AS pk_attribute",
+            "if(stored.planned, stored.history_strategy, offered.history_strategy) AS history_strategy",
+        )
+        .withColumn("planned", F.isnotnull("pk_attribute"))
+    )

@@ -52,7 +52,10 @@ _QUEUE_SCHEMA = f"{schemas.MODEL}, state string, file_path string, size_bytes bi
 
 
 def extract_catalog(model_files: DataFrame, workspace: Workspace) -> DataStreamWriter:
-    """Add the rows of each arriving file to :data:`ARRIVED_CATALOG`, and record the file, readable or not."""
+    """Add the rows of each arriving file to :data:`ARRIVED_CATALOG`, and record the file, readable or not.
+
+    Each file is expected once. Models that are unpacked again belong to a catalog refresh.
+    """
     rules = workspace.run.rules
 
     def add(store: Store, batch: DataFrame, batch_id: str) -> None:

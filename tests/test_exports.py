@@ -1,5 +1,6 @@
 """Landing, typing, partitioning and checking exported rows."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
@@ -100,6 +101,19 @@ def test_periods_get_their_own_folders_and_a_rerun_replaces_them(spark, run, tmp
     assert "entity=aviso partition_column=mensaje_mes" in caplog.text
 
 
+def test_a_loaded_table_keeps_its_history_when_the_catalog_forgets_it(spark, run, tmp_path, caplog):
+    catalog = {
+        "dict_tables": [("a", "m", "Bus", "DIMENSION")],
+        "dict_columns": [("a", "m", "Bus", name, "string") for name in ("Id", "Version")],
+    }
+    first = write_tables(tmp_path / "first", **catalog, table_exports=[export(1, {"Id": "7", "Version": "a"})])
+    later_exports = [export(2, {"Id": "7", "Version": "b"}, snapshot_at=JUNE), export(3, {"Id": "1"}, "Stray")]
+    for data_dir in (first, write_tables(tmp_path / "second", table_exports=later_exports)):
+        kept = warehouse.load_entities_by_plan(spark, data_dir, replace(run, batches=1))
+    assert bag(kept.select("row_id", "valid_from", "valid_to")) == bag([(1, MAY, JUNE), (2, JUNE, None)])
+    assert "Exported tables without a plan: area=a model=m table_name=Stray" in caplog.text
+
+
 def test_keys_of_any_table_can_be_checked(spark):
     rows = frame(spark, "id int, name string", [(1, "a"), (1, "a"), (2, "b"), (2, None), (3, None), (None, "c")])
     assert key_checks.key_report(rows, "id", compared=["name"]).first().asDict() == {

@@ -82,6 +82,7 @@ def test_a_full_build_resumes_after_stops_and_packages_only_its_own_run(spark, r
     assert bag((entry.area, entry.artifact_count) for entry in entries) == {("007", 8): 8, ("north", 8): 8}
     assert {Path(entry.rel_path).parts[1] for entry in entries} == set(own)
     assert all(Path(run.output_dir, entry.rel_path).is_dir() for entry in entries)
+    assert all(entry.size_bytes > 0 and entry.modified_at for entry in entries)
 
 
 def test_a_package_is_replaced_only_by_one_of_the_same_time(spark, run, tmp_path):
