@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Terms are hashed, so the predictor has this size however large the vocabulary grows.
-FEATURES = 2**15
-SMOOTHING = 0.001
+# Only terms that occur in some share of the examples are learned, which bounds the predictor's size. Other
+# terms are ignored; scoring them as unlikely would favour the rarest label for every new name.
+MIN_TERM_SHARE = 2e-5
+MAX_TERMS = 2**17
+SMOOTHING = 0.01
 
 _ONE_MODEL_IN = 5
 
@@ -24,17 +26,18 @@ def is_held_out() -> Column:
 def train(examples: DataFrame, path: str) -> bool:
     """Fit a predictor to the labelled rows that are not held out and store it. False if there are none.
 
-    Naive Bayes needs a single pass and no random start. Labels must come from a small, fixed set.
+    Naive Bayes needs no iterations and no random start. Labels must come from a small, fixed set.
     """
     training = examples.where("label IS NOT NULL AND NOT held_out")
     (labels,) = training.agg(F.sort_array(F.collect_set("label"))).first()
     if not labels:
         return False
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES)
+    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", minDF=MIN_TERM_SHARE, vocabSize=MAX_TERMS)
+    counting = vocabulary.fit(training)
     indexed = training.withColumn("label_index", F.array_position(F.lit(labels), F.col("label")) - 1)
-    bayes = NaiveBayes(labelCol="label_index", smoothing=SMOOTHING).fit(hashing.transform(indexed))
+    bayes = NaiveBayes(labelCol="label_index", smoothing=SMOOTHING).fit(counting.transform(indexed))
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    PipelineModel([hashing, bayes, naming]).save(path)
+    PipelineModel([counting, bayes, naming]).save(path)
     return True
 
 

@@ -9,11 +9,13 @@ from modelyard import labels
 from modelyard.functions import classes
 from modelyard.functions.names import declared_name
 from modelyard.functions.words import stems, subject_stems, tagged
-from modelyard.learning.classifier import FEATURES, is_held_out
+from modelyard.learning.classifier import is_held_out
 from modelyard.operators.frames import union_all
 from modelyard.operators.grain import MODEL, TABLE
 from modelyard.rules import DEFAULT_RULES, Rules
 
+_TERM_BUCKETS = 2**16
+
 
 def table_examples(entities: DataFrame, columns: DataFrame, measures: DataFrame, relationships: DataFrame) -> DataFrame:
     """Each table with its ``label``, if its rows agree on one kind, and terms for its name and its shape.
@@ -37,7 +39,7 @@ def table_examples(entities: DataFrame, columns: DataFrame, measures: DataFrame,
     )
     counted = ("columns", "measures", "parents", "children")
     # Terms are hashed before they are gathered, which bounds the set however wide a table is.
-    bucket = F.when(F.isnotnull("term"), F.pmod(F.hash("term"), F.lit(FEATURES)))
+    bucket = F.when(F.isnotnull("term"), F.pmod(F.hash("term"), F.lit(_TERM_BUCKETS)))
     shapes = parts.groupBy(*TABLE).agg(
         F.collect_set(bucket).cast("array<string>").alias("buckets"),
         *(F.expr(f"count_if(part = '{part}') AS {part}") for part in counted),
@@ -58,28 +60,18 @@ def column_examples(columns: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     """Each column with its ``label``, if its known types agree, and terms for its name and its table's."""
     label = classes.type_label("source_type")
     known_type = F.when(classes.is_mapped_type(label, rules), classes.canonical_type(label, rules))
-    return (
-        columns.withColumn("known_type", known_type)
-        .groupBy(*TABLE, "column_name")
-        .agg(_only_value(F.col("known_type")).alias("label"))
-        .withColumns(
-            {"words": stems(declared_name(F.col("column_name"))), "subject": F.get(subject_stems("table_name"), 0)}
-        )
-        .select(
-            *TABLE,
-            "column_name",
-            "label",
-            is_held_out().alias("held_out"),
-            F.concat(
-                "words",
-                F.array(
-                    F.expr("concat_ws(':', 'name', words)"),
-                    F.expr("concat_ws(':', 'first', get(words, 0))"),
-                    F.expr("concat_ws(':', 'first in', subject, get(words, 0))"),
-                    F.expr("concat_ws(':', 'name in', subject, words)"),
-                ),
-            ).alias("terms"),
-        )
+    typed = columns.withColumn("known_type", known_type)
+    labelled = typed.groupBy(*TABLE, "column_name").agg(_only_value(F.col("known_type")).alias("label"))
+    words, subject = stems(declared_name(F.col("column_name"))), F.get(subject_stems("table_name"), 0)
+    # A key is typed like the entity that it belongs to, so the name also counts together with its table.
+    phrases = F.array(
+        F.expr("concat_ws(':', 'name', words)"),
+        F.expr("concat_ws(':', 'first', get(words, 0))"),
+        F.expr("concat_ws(':', 'name in', subject, words)"),
+        F.expr("concat_ws(':', 'first in', subject, get(words, 0))"),
+    )
+    return labelled.withColumns({"words": words, "subject": subject}).select(
+        *labelled.columns, is_held_out().alias("held_out"), F.concat("words", phrases).alias("terms")
     )
 
 
