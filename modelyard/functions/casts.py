@@ -6,6 +6,9 @@ text must first have the plain form of its type.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,8 +16,18 @@ INTEGER_TYPES = ("bigint", "int", "smallint", "tinyint")
 DECIMAL_TYPES = ("decimal(38,10)", "decimal(18,4)")
 TIME_TYPES = ("timestamp", "date")
 
-# The column of `typed_values` that holds each canonical type without loss. Other types stay text.
-VALUE_COLUMNS = {
+# A typed value has one field per family of types.
+VALUE_FIELDS = {
+    "int_value": "bigint",
+    "number_value": "double",
+    "decimal_value": "decimal(38,10)",
+    "bool_value": "boolean",
+    "time_value": "timestamp_ntz",
+    "text_value": "string",
+}
+
+# The field that holds each canonical type without loss. Other types stay text.
+FIELD_OF_TYPE = {
     **dict.fromkeys(INTEGER_TYPES, "int_value"),
     **dict.fromkeys(DECIMAL_TYPES, "decimal_value"),
     **dict.fromkeys(TIME_TYPES, "time_value"),
@@ -38,28 +51,39 @@ def to_time(raw_value: Column) -> Column:
     return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
 
 
-def typed_values(raw_value: Column, target_type: Column) -> dict[str, Column]:
-    """One column per family of types, null unless ``target_type`` belongs to it and the text fits.
+def typed_value(raw_value: Column, target_type: Column, *leading: Column) -> Column:
+    """A struct of the ``leading`` fields, ``target_type`` and the :data:`VALUE_FIELDS`.
 
-    A decimal is given twice: exactly in ``decimal_value`` and as a double in ``number_value``.
+    Only the field of the type's family is filled, and only if the text fits. A decimal is given twice:
+    exactly in ``decimal_value`` and as a double in ``number_value``.
     """
     text = F.trim(raw_value)
+    unfilled = {name: F.expr(f"CAST(NULL AS {kind}) AS {name}") for name, kind in VALUE_FIELDS.items()}
+    leading = (*leading, target_type.alias("target_type"))
+
+    def filling(**values: Column) -> Column:
+        filled = {name: value.cast(VALUE_FIELDS[name]).alias(name) for name, value in values.items()}
+        return F.struct(*leading, *(unfilled | filled).values())
 
-    def fitted(types: tuple[str, ...], widest: str) -> Column:
-        return F.coalesce(*(F.when(target_type == name, text.try_cast(name).cast(widest)) for name in types))
-
-    double = text.try_cast("double")
-    is_double = (target_type == "double") & is_number(text) & (F.abs(double) < float("inf"))
-    is_integer = target_type.isin(*INTEGER_TYPES) & text.rlike(_INTEGER)
-    is_boolean = (target_type == "boolean") & text.rlike(r"(?i)^(?:true|false)\z")
-    decimal = F.when(target_type.isin(*DECIMAL_TYPES) & is_number(text), fitted(DECIMAL_TYPES, "decimal(38,10)"))
-    time = to_time(raw_value)
-    midnight = time.cast("date").cast("timestamp_ntz")
-    return {
-        "int_value": F.when(is_integer, fitted(INTEGER_TYPES, "bigint")),
-        "number_value": F.when(is_double, double).otherwise(decimal.cast("double")),
-        "decimal_value": decimal,
-        "bool_value": F.when(is_boolean, text.try_cast("boolean")),
-        "time_value": F.when(target_type == "timestamp", time).when(target_type == "date", midnight),
-        "text_value": F.when(~target_type.isin(*VALUE_COLUMNS), raw_value),
+    whole, number = F.when(text.rlike(_INTEGER), text), F.when(is_number(text), text)
+    finite = F.when(is_number(text) & (F.abs(text.try_cast("double")) < float("inf")), text)
+    by_type = {
+        "timestamp": filling(time_value=to_time(raw_value)),
+        "date": filling(time_value=to_time(raw_value).cast("date")),
+        "double": filling(number_value=finite),
+        "boolean": filling(bool_value=F.when(text.rlike(r"(?i)^(?:true|false)\z"), text)),
     }
+    for name in INTEGER_TYPES:
+        by_type[name] = filling(int_value=whole.try_cast(name))
+    for name in DECIMAL_TYPES:
+        by_type[name] = filling(decimal_value=number.try_cast(name), number_value=number.try_cast(name))
+
+    chosen = F.when(~target_type.isin(*by_type), filling(text_value=raw_value))
+    for name, value in by_type.items():
+        chosen = chosen.when(target_type == name, value)
+    return chosen
+
+
+def is_empty(value: Column) -> Column:
+    """Whether no field of a :func:`typed_value` is filled."""
+    return reduce(and_, (value[name].isNull() for name in VALUE_FIELDS))

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard import labels
 from modelyard.functions import casts, cells, periods
-from modelyard.functions.arrays import let
 from modelyard.functions.names import canonical_name
 from modelyard.operators.exports import clustered_by_entity, distinct_rows, join_on, with_entity
 from modelyard.operators.grain import ATTRIBUTE, ENTITY, SNAPSHOT
@@ -34,23 +31,23 @@ def typed_rows(exports: DataFrame, target_types: DataFrame) -> DataFrame:
     distinct header is matched to the schema once, and its rows then pick their values by position.
     """
 
-    def typed(slot: Column) -> Column:
-        raw_value = F.col("cells")[slot["index"]]["raw_value"]
-        values = casts.typed_values(raw_value, slot["target_type"])
-        named = {"attribute": slot["attribute"], "target_type": slot["target_type"], **values}
+    def raw_value(slot: Column) -> Column:
+        return F.col("cells")[slot["index"]]["raw_value"]
 
-        def with_verdict(value: Column) -> Column:
-            nothing_fits = reduce(and_, (value[name].isNull() for name in values))
-            return value.withField("cast_failed", raw_value.isNotNull() & nothing_fits)
+    def typed(slot: Column) -> Column:
+        return casts.typed_value(raw_value(slot), slot["target_type"], slot["attribute"].alias("attribute"))
 
-        return let(F.struct(*(value.alias(name) for name, value in named.items())), with_verdict)
+    def failure(slot: Column, value: Column) -> Column:
+        return F.when(casts.is_empty(value) & raw_value(slot).isNotNull(), slot["attribute"])
 
     headed = distinct_rows(exports).withColumn("header_id", _header_id(F.col("cells.field_name")))
     slotted = join_on(exports, _NAMED_TABLE).lookup(headed, _slots(exports, target_types), also_on=["header_id"])
     return (
         clustered_by_entity(with_entity(slotted))
-        .withColumn("values", F.coalesce(F.transform("slots", typed), F.array()))
-        .selectExpr(*_ROW, "values", "filter(values, value -> value.cast_failed).attribute AS failed_attributes")
+        .withColumn("slots", F.coalesce("slots", F.array()))
+        .withColumn("values", F.transform("slots", typed))
+        .withColumn("failed_attributes", F.array_compact(F.zip_with("slots", "values", failure)))
+        .select(*_ROW, "values", "failed_attributes")
     )
 
 
@@ -84,9 +81,9 @@ def entity_table(typed: DataFrame, area: str, entity: str, schema: Mapping[str,
 
     def column(attribute: str, target_type: str) -> Column:
         value = F.try_element_at("by_attribute", F.lit(attribute))
-        if target_type not in casts.VALUE_COLUMNS:
+        if target_type not in casts.FIELD_OF_TYPE:
             return value["text_value"].alias(attribute)
-        return value[casts.VALUE_COLUMNS[target_type]].cast(target_type).alias(attribute)
+        return value[casts.FIELD_OF_TYPE[target_type]].cast(target_type).alias(attribute)
 
     lineage = (F.col(name).alias(f"_{name}") for name in ("row_id", "model", "snapshot_at", "failed_attributes"))
     return (

@@ -41,9 +41,10 @@ def conform_entity_values(spark: SparkSession, data_dir: str, run: Run = DEFAULT
     inputs, workspace = Inputs(spark, data_dir, run), Workspace(spark, run)
     typed = conforming.typed_rows(inputs.table("table_exports"), targets.target_types(inputs.attributes))
     workspace.store(CONFORMED).publish(workspace.run_id, {"rows": typed}, workspace.scope())
-    values = workspace.read(CONFORMED, "rows").select("row_id", *ENTITY, F.inline("values"))
+    values = workspace.read(CONFORMED, "rows").select("row_id", *ENTITY, "failed_attributes", F.inline("values"))
     value_columns = ("int_value", "number_value", "bool_value", "time_value", "text_value")
-    return values.select("row_id", "attribute", *ENTITY, "target_type", *value_columns, "cast_failed")
+    cast_failed = "array_contains(failed_attributes, attribute) AS cast_failed"
+    return values.selectExpr("row_id", "attribute", *ENTITY, "target_type", *value_columns, cast_failed)
 
 
 def write_partitioned_entities(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

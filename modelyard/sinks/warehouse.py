@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions import casts
 from modelyard.operators import exports as export_rows
 from modelyard.operators import landing, snapshots
 from modelyard.operators.grain import ENTITY, SNAPSHOT, TABLE
@@ -19,11 +20,8 @@ from modelyard.sources.store import Layout, Relation, Store
 
 _EXPORT = schemas.INPUT_TABLES["table_exports"]
 _SNAPSHOT = f"{schemas.TABLE}, snapshot_at timestamp_ntz"
-_TYPED_VALUE = (
-    "struct<attribute: string, target_type: string, int_value: bigint, number_value: double, "
-    "decimal_value: decimal(38,10), bool_value: boolean, time_value: timestamp_ntz, text_value: string, "
-    "cast_failed: boolean>"
-)
+_VALUE_FIELDS = ", ".join(f"{name}: {kind}" for name, kind in casts.VALUE_FIELDS.items())
+_TYPED_VALUE = f"struct<attribute: string, target_type: string, {_VALUE_FIELDS}>"
 
 BRONZE = Layout(
     "bronze",
@@ -96,7 +94,7 @@ def load_by_policy(store: Store, batch: DataFrame, load_plans: DataFrame, run_id
     records what each table is loaded by, and ``quarantine`` the rows without a key.
     """
     with store.new_version(run_id, scope=batch.select(*TABLE).distinct()) as draft:
-        draft.replace(tables=_planned_tables(draft.within_scope(store.read("tables")), batch, load_plans))
+        draft.replace(tables=_planned_tables(store.read("tables"), batch, load_plans))
         per_table = export_rows.join_on(batch, TABLE)
         plans = draft.read("tables").where("planned")
         keyless = export_rows.with_key_value(per_table.lookup(batch, plans, "inner")).where("key_value IS NULL")

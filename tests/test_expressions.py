@@ -164,7 +164,7 @@ def test_json_members_keep_their_type_and_the_last_repeat(spark):
 )
 def test_casts_are_strict(spark, target_type, accepted, rejected):
     def cast(raw_value):
-        return casts.typed_values(raw_value, F.lit(target_type))[casts.VALUE_COLUMNS.get(target_type, "text_value")]
+        return casts.typed_value(raw_value, F.lit(target_type))[casts.FIELD_OF_TYPE.get(target_type, "text_value")]
 
     check(spark, cast, {**accepted, **dict.fromkeys(rejected)})
 
