@@ -99,6 +99,16 @@ def test_scratch_data_lies_in_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_result_outlives_everything_that_executors_hold(spark, many_tasks, small_dir):
+    result = JOBS["silver_table_schemas"](spark, small_dir)
+    before = bag(result)
+    context = spark.sparkContext._jsc
+    context.sc().env().mapOutputTracker().removeOutputsOnExecutor(context.sc().env().executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert bag(result) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = MagicMock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
