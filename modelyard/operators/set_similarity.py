@@ -11,7 +11,7 @@ from fractions import Fraction
 from math import ceil, log
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.operators import graphs
@@ -26,6 +26,10 @@ MISS_RATE = 0.003
 # the number of sets so that a set meets about one such stranger per band, not a share of all of them.
 BACKGROUND_SIMILARITY = 0.2
 
+# Near copies meet in most bands. A set carries its buckets of the last few bands, so that a pair that has
+# just met is not proposed, and shuffled, again.
+_EARLIER_BUCKETS = {f"bucket_{back}_back": back for back in range(1, 5)}
+
 # A token that leads more sets than this is searched around one of them before any pairs are formed.
 CROWDED = 64
 
@@ -61,7 +65,9 @@ def similar_owners(sets: Sets, threshold: Fraction, miss_rate: float = MISS_RATE
     """
     owner = F.struct(*(name for name in sets.owners.columns if name not in ("set_id", "size")))
     mates = bucket_mates(checkpoint(_min_hash_buckets(sets, threshold, miss_rate)), ["bucket"], "member")
-    possible = mates.where(_reaches(F.least("left.size", "right.size"), threshold))
+    met_before = " OR ".join(f"left.{name} = right.{name}" for name in _EARLIER_BUCKETS)
+    first_meetings = mates.where(f"({met_before}) IS NOT TRUE")
+    possible = first_meetings.where(_reaches(F.least("left.size", "right.size"), threshold))
     copied = sets.owners.groupBy("set_id").count().where("count > 1")
     similar = _verify(possible, sets.tokens, threshold).unionByName(
         copied.selectExpr("set_id AS source", "set_id AS target", "1D AS similarity")
@@ -107,11 +113,13 @@ def _min_hash_buckets(sets: Sets, threshold: Fraction, miss_rate: float) -> Data
     hashes_per_band = ceil(log(max(sets.n_owners, 2)) / -log(min(BACKGROUND_SIMILARITY, threshold**3)))
     bands = ceil(log(miss_rate) / log(1 - threshold**hashes_per_band))
     minima = ", ".join(f"min(xxhash64(token, band * {hashes_per_band} + {index}))" for index in range(hashes_per_band))
+    by_band = Window.partitionBy("set_id").orderBy("band")
     return (
         sets.tokens.withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
         .groupBy("set_id", "size", "band")
         .agg(F.expr(f"xxhash64({minima}) AS bucket"))
-        .selectExpr("bucket", "struct(set_id, size) AS member")
+        .withColumns({name: F.lag("bucket", back).over(by_band) for name, back in _EARLIER_BUCKETS.items()})
+        .select("bucket", F.struct("set_id", "size", *_EARLIER_BUCKETS).alias("member"))
     )
 
 

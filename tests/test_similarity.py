@@ -48,6 +48,13 @@ def test_similar_owners_against_all_pairs(spark, monkeypatch):
     assert_nearly_all(bag(found), true_pairs(sets, threshold))
 
 
+def test_pairs_right_at_the_threshold_are_rarely_missed(spark):
+    shared_or_own = spark.range(2_000 * 17).selectExpr("id DIV 17 AS pair", "id % 17 AS place")
+    rows = shared_or_own.selectExpr("pair * 2 + place DIV 10 AS owner", "pair * 10 + place % 10 AS token")
+    found = set_similarity.similar_owners(set_similarity.distinct_sets(rows, ["owner"], ["token"]), Fraction(7, 10))
+    assert 1_980 <= bag(found.select("similarity"))[(0.7,)] <= 2_000
+
+
 def test_similar_models_against_all_pairs(spark, medium_dir):
     _, expected = run_sql(medium_dir, sql_text.statement("all_similar_models"))
     assert_nearly_all(bag(similar_models(spark, medium_dir)), set(expected))
