@@ -35,24 +35,26 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+def as_array(values: Any, kind: pa.DataType) -> pa.Array:
+    """An Arrow array of a sequence of values, or for a struct of a dictionary of such sequences."""
+    if isinstance(values, dict):
+        return pa.StructArray.from_arrays([pa.array(values[f.name], f.type) for f in kind], fields=list(kind))
+    return pa.array(values, kind)
+
+
 def over_texts(
     function: Callable[..., Any], result: pa.DataType, text: Column | str, *more: Column, max_rows: int = CHUNK_ROWS
 ) -> Column:
     """The column that ``function`` computes, a chunk at a time.
 
     It gets a list of UTF-8 texts, and a list of values for each further column. It returns one value per
-    text, or for a struct a dictionary of such columns.
+    text, in a form that :func:`as_array` takes.
     """
 
-    def as_array(values: Any) -> pa.Array:
-        if isinstance(values, dict):
-            return pa.StructArray.from_arrays([pa.array(values[f.name], f.type) for f in result], fields=list(result))
-        return pa.array(values, result)
-
     def over_chunks(*columns: pa.Array) -> pa.Array:
         texts, *others = columns
         parts = [
-            as_array(function(utf8(texts[rows]), *(other[rows].to_pylist() for other in others)))
+            as_array(function(utf8(texts[rows]), *(other[rows].to_pylist() for other in others)), result)
             for rows in chunks(texts, max_rows=max_rows)
         ]
         return pa.chunked_array(parts, result).combine_chunks()

@@ -51,9 +51,14 @@ def bigram_hashes(ids: np.ndarray) -> np.ndarray:
 def tally(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """What some distinct bigrams, with their full counts, add to :class:`Smoothing`. Tallies can be summed."""
     contexts, words = _ids_of(hashes)
-    occurrences = np.bincount(contexts, counts, N_IDS).astype(np.int64)
-    followers = (np.bincount(contexts[np.minimum(counts, 3) == count], minlength=N_IDS) for count in (1, 2, 3))
-    return np.concatenate([occurrences, *followers, np.bincount(words, minlength=N_IDS), _counts_of_counts(counts)])
+    result = np.zeros(TALLY_LENGTH, np.int64)
+    occurrences, *followers, continuations = result[:-4].reshape(_TALLIES_PER_ID, N_IDS)
+    np.add.at(occurrences, contexts, counts)
+    np.add.at(continuations, words, 1)
+    for n_followers, is_of_kind in zip(followers, (counts == 1, counts == 2, counts > 2)):
+        np.add.at(n_followers, contexts[is_of_kind], 1)
+    result[-4:] = _counts_of_counts(counts)
+    return result
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:

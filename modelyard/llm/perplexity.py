@@ -15,19 +15,21 @@ from __future__ import annotations
 
 import math
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from modelyard.llm import kneser_ney
-from modelyard.llm.columns import broadcast, chunks, utf8
+from modelyard.llm.columns import as_array, broadcast, chunks, utf8
 from modelyard.llm.kneser_ney import Smoothing
+from modelyard.llm.words import VERBATIM, Words
 from modelyard.scratch import materialize
 
 BLOCK_WORDS = 2_000_000
@@ -37,14 +39,20 @@ MIN_SHARDS = 6
 
 _TALLIES_PER_SUM = 32
 _MAX_EXPONENT = 700
+_BIGRAMS_PER_STEP = 1 << 18
 _HEADER = "<QB"
 
+# A function of a chunk of texts, and the struct that it gives for each.
+Measures = tuple[Callable[[list[bytes]], dict], pa.StructType]
+WORD_COUNT: Measures = lambda texts: {"n_words": Words.of(texts, VERBATIM).counts}, pa.struct({"n_words": pa.int64()})
 
-def perplexities(docs: DataFrame) -> DataFrame:
+
+def perplexities(docs: DataFrame, measures: Measures = WORD_COUNT) -> DataFrame:
     """The rows of ``docs`` with ``perplexity`` in place of ``text``; null for a text without words.
 
     Every word is predicted from the one before it by the model of all other words in the corpus. Punctuation
     that stands alone is predicted too, but the mean is per word, so separators cannot make a list look fluent.
+    The fields of ``measures`` are added as well; taking them here spares each task a second Python worker.
     """
     spark = docs.sparkSession
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -52,7 +60,7 @@ def perplexities(docs: DataFrame) -> DataFrame:
 
     # Both readers must see the same blocks. The cache fixes the partitions, and a partition that is
     # evicted or lost is cut into the same blocks again because it is sorted first.
-    blocks = _blocks(docs.drop("perplexity")).persist(StorageLevel.MEMORY_ONLY)
+    blocks = _blocks(docs.drop("perplexity", *measures[1].names), measures).persist(StorageLevel.MEMORY_ONLY)
     try:
         answers = materialize(_count_bigrams(blocks, n_shards))
         tallies = answers.where("block IS NULL").select("counts")
@@ -62,10 +70,10 @@ def perplexities(docs: DataFrame) -> DataFrame:
             .cogroup(answers.where("block IS NOT NULL").groupBy("block"))
             .applyInArrow(
                 lambda rows, answered: _score_block(rows, answered, smoothing.value),
-                StructType([blocks.schema["record"]]).add("perplexity", "double"),
+                StructType([blocks.schema["record"], blocks.schema["measures"]]).add("perplexity", "double"),
             )
         )
-        return materialize(scored.select("record.*", "perplexity").drop("text"))
+        return materialize(scored.select("record.*", "measures.*", "perplexity").drop("text"))
     finally:
         blocks.unpersist()
 
@@ -87,18 +95,18 @@ def unpack(packed: bytes) -> np.ndarray:
     return values.view("<i8").ravel()
 
 
-def _blocks(docs: DataFrame) -> DataFrame:
-    """A row of ``record, block, place`` per document. The first row of a block holds the words of all."""
+def _blocks(docs: DataFrame, measures: Measures) -> DataFrame:
+    """A row of ``record, measures, block, place`` per document. The first row of a block holds the words of all."""
     others = F.struct("*").withField("text", F.xxhash64("text"))
     rows = docs.select(others.alias("record"), F.col("text").cast("string").alias("text"))
-    schema = StructType(
-        [rows.schema["record"], *StructType.fromDDL("block long, place long, ids binary, ranks binary")]
-    )
-    return rows.sortWithinPartitions(F.xxhash64(F.to_json("record"))).mapInArrow(_encode_blocks, schema)
+    described = StructType([rows.schema["record"]]).add("measures", from_arrow_type(measures[1]))
+    schema = StructType([*described, *StructType.fromDDL("block long, place long, ids binary, ranks binary")])
+    in_order = rows.sortWithinPartitions(F.xxhash64(F.to_json("record")))
+    return in_order.mapInArrow(lambda batches: _encode_blocks(_gather_blocks(batches, measures)), schema)
 
 
-def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, (records, ids) in enumerate(_gather_blocks(batches)):
+def _encode_blocks(blocks: Iterator[tuple[pa.RecordBatch, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for number, (records, ids) in enumerate(blocks):
         # Frequent words get small ranks, which compress well.
         counts = np.bincount(ids)
         present = np.flatnonzero(counts)
@@ -109,7 +117,8 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         rest = [None] * (len(records) - 1)
         yield pa.record_batch(
             {
-                "record": records,
+                "record": records["record"],
+                "measures": records["measures"],
                 "block": np.full(len(records), block),
                 "place": np.arange(len(records)),
                 "ids": [pack(np.diff(by_rank, prepend=0) % kneser_ney.N_IDS), *rest],
@@ -118,17 +127,23 @@ def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _gather_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+def _gather_blocks(batches: Iterator[pa.RecordBatch], measures: Measures) -> Iterator[
+    tuple[pa.RecordBatch, np.ndarray]
+]:
+    measure, measured_type = measures
     records, ids = [], []
     for batch in batches:
         for rows in chunks(batch["text"]):
-            records.append(batch["record"][rows])
-            ids.append(kneser_ney.word_ids(utf8(batch["text"][rows])))
+            texts = utf8(batch["text"][rows])
+            records.append(
+                pa.record_batch({"record": batch["record"][rows], "measures": as_array(measure(texts), measured_type)})
+            )
+            ids.append(kneser_ney.word_ids(texts))
             if sum(map(len, ids)) >= BLOCK_WORDS or sum(map(len, records)) >= BLOCK_ROWS:
-                yield pa.concat_arrays(records), np.concatenate(ids)
+                yield pa.concat_batches(records), np.concatenate(ids)
                 records, ids = [], []
     if records:
-        yield pa.concat_arrays(records), np.concatenate(ids)
+        yield pa.concat_batches(records), np.concatenate(ids)
 
 
 def _decode(rows: pa.RecordBatch | pa.Table, row: int) -> np.ndarray:
@@ -158,13 +173,15 @@ def _count_bigrams(blocks: DataFrame, n_shards: int) -> DataFrame:
     def answer(asked: pa.Table) -> pa.Table:
         shard = asked["shard"][0].as_py()
         parts = [np.cumsum(unpack(gaps)) for gaps in asked["gaps"].to_pylist()]
-        hashes = np.sort(np.concatenate(parts))
+        hashes = np.concatenate(parts)
+        hashes.sort()
         hashes = hashes[np.append(True, hashes[1:] != hashes[:-1])]
         counts = np.zeros_like(hashes)
-        parts = [np.searchsorted(hashes, part) for part in parts]
+        parts = [np.searchsorted(hashes, part).astype(np.int32) for part in parts]
         for places, own_counts in zip(parts, asked["counts"].to_pylist()):
             counts[places] += unpack(own_counts)
-        tally = kneser_ney.tally(hashes + shard * span, counts)
+        hashes += shard * span
+        tally = kneser_ney.tally(hashes, counts)
         return pa.table(
             {
                 "block": [*asked["block"].to_pylist(), None],
@@ -206,10 +223,13 @@ def _score_block(rows: pa.Table, answers: pa.Table, smoothing: Smoothing) -> pa.
     counts = np.concatenate([np.zeros(0, np.int64), *map(unpack, answers.sort_by("shard")["counts"].to_pylist())])
     if len(counts) != len(hashes):
         raise RuntimeError("The documents changed between counting and scoring; write them to a table first.")
-    surprisals = -np.log(smoothing.left_out_probabilities(hashes, counts))
+    surprisals = np.empty(len(hashes))
+    for start in range(0, len(hashes), _BIGRAMS_PER_STEP):
+        step = slice(start, start + _BIGRAMS_PER_STEP)
+        surprisals[step] = -np.log(smoothing.left_out_probabilities(hashes[step], counts[step]))
     text_starts = np.flatnonzero(ids == kneser_ney.TEXT_START)
     n_predicted = np.diff(text_starts, append=len(ids)) - 1
     totals = np.bincount(np.repeat(np.arange(len(rows)), n_predicted), surprisals[bigram_of_word], len(rows))
     n_words = np.add.reduceat(ids >= kneser_ney.FIRST_WORD_ID, text_starts)
     perplexity = pa.array(np.exp(np.minimum(totals / np.maximum(n_words, 1), _MAX_EXPONENT)), mask=n_predicted == 0)
-    return pa.table({"record": rows["record"], "perplexity": perplexity})
+    return pa.table({"record": rows["record"], "measures": rows["measures"], "perplexity": perplexity})

@@ -57,7 +57,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataF
     """
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     too_short = F.col("n_words") < rules.min_words
-    scored = perplexities(measure(docs).withColumn("base_failed", too_short | too_repetitive))
+    scored = perplexities(docs, (_measure, _MEASURES)).withColumn("base_failed", too_short | too_repetitive)
     lang, band = free_name(scored, "lang"), free_name(scored, "band")
     bands = perplexity_bands(scored.where("NOT base_failed"), rules)
     bands = bands.select(F.col("lang").alias(lang), F.struct("min_perplexity", "max_perplexity").alias(band))
