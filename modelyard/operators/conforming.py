@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from modelyard import labels
 from modelyard.functions import casts, cells, periods
 from modelyard.functions.names import canonical_name
-from modelyard.operators.exports import clustered_by_entity, distinct_rows, join_on, with_entity
+from modelyard.operators.exports import clustered_by_entity, join_on, with_entity
 from modelyard.operators.grain import ATTRIBUTE, ENTITY, SNAPSHOT
 from modelyard.operators.joins import lookup
 
@@ -25,7 +25,7 @@ def typed_rows(exports: DataFrame, target_types: DataFrame) -> DataFrame:
     """Each exported row with its ``values`` by attribute, cast, and the names of its ``failed_attributes``.
 
     Fields that the entity's schema lacks are left out. A failed cast gives null and keeps the row. The rows
-    of all sources of an entity come out together.
+    of all sources of an entity come out together, with any other columns that they had.
 
     Rows are never taken apart into cells. The rows of a snapshot nearly all list the same fields, so each
     distinct header is matched to the schema once, and its rows then pick their values by position.
@@ -40,14 +40,15 @@ def typed_rows(exports: DataFrame, target_types: DataFrame) -> DataFrame:
     def failure(slot: Column, value: Column) -> Column:
         return F.when(casts.is_empty(value) & raw_value(slot).isNotNull(), slot["attribute"])
 
-    headed = distinct_rows(exports).withColumn("header_id", _header_id(F.col("cells.field_name")))
-    slotted = join_on(exports, _NAMED_TABLE).lookup(headed, _slots(exports, target_types), also_on=["header_id"])
+    headed = exports.withColumn("header_id", _header_id(F.col("cells.field_name")))
+    slots = _slots(exports, target_types)
+    slotted = join_on(exports, _NAMED_TABLE).lookup(headed, slots, also_on=["header_id"], once=True)
     return (
         clustered_by_entity(with_entity(slotted))
         .withColumn("slots", F.coalesce("slots", F.array()))
         .withColumn("values", F.transform("slots", typed))
         .withColumn("failed_attributes", F.array_compact(F.zip_with("slots", "values", failure)))
-        .select(*_ROW, "values", "failed_attributes")
+        .drop("cells", "header_id", "slots")
     )
 
 
@@ -118,7 +119,8 @@ def with_partition_value(exports: DataFrame, layouts: DataFrame) -> DataFrame:
     )
     named = with_entity(exports)
     return (
-        distinct_rows(join_on(named, ENTITY).lookup(named, layouts, "inner"))
+        join_on(named, ENTITY)
+        .lookup(named, layouts, "inner", once=True)
         .withColumn("time", F.when(layout.isin(labels.MONTHLY, labels.QUARTERLY), raw_time))
         .withColumn("time", casts.to_time(time))
         .select(*_ROW, "cells", "partition_column", "layout", period.alias("partition_value"))

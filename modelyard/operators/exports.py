@@ -66,7 +66,7 @@ def join_on(exports: DataFrame, key: Sequence[str]) -> SaltedJoin:
 def latest_snapshots(exports: DataFrame) -> DataFrame:
     """The distinct rows of each table's newest snapshot."""
     newest = exports.groupBy(*TABLE).agg(F.max("snapshot_at").alias("snapshot_at"))
-    return distinct_rows(join_on(exports, SNAPSHOT).lookup(exports, newest, "inner"))
+    return join_on(exports, SNAPSHOT).lookup(exports, newest, "inner", once=True)
 
 
 def with_key_value(rows: DataFrame) -> DataFrame:

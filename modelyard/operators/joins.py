@@ -1,23 +1,26 @@
 """Equi-joins that stay balanced when one key holds much of the data.
 
-Every table here grows with the corpus, so nothing carries a broadcast hint. Spark broadcasts a side
+The joined tables grow with the corpus, so none carries a broadcast hint. Spark broadcasts a side
 when its size is under the session's threshold and shuffles otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.scratch import measured
+
 # How many rows of one key meet their partners in one task of a many-to-many join.
 ROWS_PER_CHUNK = 256
 
-# Salting is for the few largest keys. Each gets one salt per so many rows, up to a few per shuffle partition.
-MAX_HOT_KEYS = 64
+# A key gets one salt per so many rows, up to a few per shuffle partition. In a table so large that this
+# would hand out more than MAX_SALTS, a salt takes more rows. That bounds the list of salted keys.
 ROWS_PER_SALT = 10_000
+MAX_SALTS = 1_000_000
 _SALTS_PER_PARTITION = 4
 
 
@@ -51,25 +54,46 @@ class SaltedJoin:
 
     on: tuple[str, ...]
     spread_by: str
-    salts: Mapping[int, int]
+    salts: DataFrame | None
 
     @classmethod
     def fitted_to(cls, rows: DataFrame, on: Sequence[str], spread_by: str) -> SaltedJoin:
-        """Find the hot keys of ``rows``. ``spread_by`` is a column that varies within a key."""
-        counts = rows.groupBy(_digest(on)).count().where(F.col("count") > ROWS_PER_SALT)
-        hottest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        """Find all hot keys of ``rows``. ``spread_by`` is a column that varies within a key."""
+        n_rows = F.col("count")
+        counts = rows.groupBy(_digest(on).alias("_hot_key")).count()
+        hot, n_hot_rows = measured(counts.where(n_rows > ROWS_PER_SALT), F.sum(n_rows))
+        if not n_hot_rows:
+            return cls(tuple(on), spread_by, None)
+        per_salt = max(ROWS_PER_SALT, n_hot_rows // MAX_SALTS)
         most = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(tuple(on), spread_by, {digest: min(most, 1 + n_rows // ROWS_PER_SALT) for digest, n_rows in hottest})
-
-    def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left", also_on: Sequence[str] = ()) -> DataFrame:
-        """The result of :func:`lookup` on the key and any further columns, for these or any other ``rows``."""
-        if not self.salts:
-            return lookup(rows, table, [*self.on, *also_on], how)
-        by_digest = F.expr(f"map({', '.join(f'{digest}L, {count}' for digest, count in self.salts.items())})")
-        n_salts = F.coalesce(F.try_element_at(by_digest, _digest(self.on)), F.lit(1))
-        salted = rows.withColumn("_salt", F.pmod(F.hash(self.spread_by), n_salts))
-        repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return lookup(salted, repeated, [*self.on, *also_on, "_salt"], how).drop("_salt")
+        salts = hot.where(n_rows > per_salt).selectExpr(
+            "_hot_key", f"least({most}, 1 + count DIV {per_salt}) AS _salts"
+        )
+        return cls(tuple(on), spread_by, salts)
+
+    def lookup(
+        self, rows: DataFrame, table: DataFrame, how: str = "left", also_on: Sequence[str] = (), once: bool = False
+    ) -> DataFrame:
+        """The result of :func:`lookup` on the key and any further columns, for these or any other ``rows``.
+
+        With ``once``, rows that are equal in ``spread_by`` are copies, of which one is kept. Copies get the
+        same salt, so that takes no shuffle beyond the join's. ``table`` must then have one row per key.
+        """
+        key, own_salt, every_salt = [*self.on, *also_on], F.lit(0), F.lit(0)
+        if self.salts is not None:
+            rows, table = (
+                side.join(F.broadcast(self.salts), _digest(self.on) == F.col("_hot_key"), "left")
+                for side in (rows, table)
+            )
+            own_salt = F.expr(f"pmod(xxhash64({self.spread_by}), coalesce(_salts, 1))")
+            every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            hashed = side.withColumn("_salt", salt).withColumn("_digest", _digest([*key, "_salt"]))
+            return hashed.drop("_hot_key", "_salts", "_salt")
+
+        joined = salted(rows, own_salt).join(salted(table, every_salt), ["_digest", *key], how)
+        return (joined.dropDuplicates(["_digest", *key, self.spread_by]) if once else joined).drop("_digest")
 
 
 def fan_out(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from modelyard.functions import cells
 from modelyard.operators import exports as export_rows
 from modelyard.operators.grain import ENTITY, MODEL, SNAPSHOT
-from modelyard.operators.joins import lookup
+from modelyard.operators.joins import SaltedJoin, lookup
 from modelyard.scratch import checkpoint, materialize
 
 
@@ -51,22 +51,26 @@ def check_exported_primary_keys(exports: DataFrame, primary_keys: DataFrame) ->
 
 def check_exported_foreign_keys(exports: DataFrame, foreign_keys: DataFrame) -> DataFrame:
     """Child values without a parent, in the newest snapshots of each model that exports both entities."""
-    field = [*MODEL, "entity", "attribute"]
+    source = [*MODEL, "entity"]
     present = checkpoint(export_rows.with_entity(exports).select(*MODEL, "entity").distinct())
     tests = materialize(_testable(foreign_keys.dropna().drop("fk_confidence"), present))
     needed = tests.selectExpr(*MODEL, "stack(2, entity, fk_attribute, ref_entity, ref_pk) AS (entity, attribute)")
 
-    fields = F.inline(cells.first_per_field(cells.canonical("cells"))).alias("attribute", "orphan_value")
-    delivered = export_rows.with_entity(export_rows.latest_snapshots(exports)).select(*MODEL, "entity", fields)
+    wanted = needed.groupBy(*source).agg(F.collect_set("attribute").alias("wanted"))
+    per_source = export_rows.join_on(export_rows.with_entity(exports), source)
+    picked = cells.pick(cells.first_per_field(cells.canonical("cells")), "wanted")
     values = checkpoint(
-        lookup(delivered.where("orphan_value IS NOT NULL"), needed, field, "left_semi")
-        .groupBy(*field, "orphan_value")
+        per_source.lookup(export_rows.with_entity(export_rows.latest_snapshots(exports)), wanted, "inner")
+        .select(*source, F.explode_outer(picked).alias("attribute", "orphan_value"))
+        .where("orphan_value IS NOT NULL")
+        .groupBy(*source, "attribute", "orphan_value")
         .agg(F.count("*").alias("n_rows"))
     )
     children = values.withColumnRenamed("attribute", "fk_attribute")
     parents = values.selectExpr(*MODEL, "entity AS ref_entity", "attribute AS ref_pk", "orphan_value")
     return (
-        lookup(children, tests, [*MODEL, "entity", "fk_attribute"], "inner")
+        SaltedJoin.fitted_to(children, [*source, "fk_attribute"], spread_by="orphan_value")
+        .lookup(children, tests, "inner")
         .join(parents, parents.columns, "left_anti")
         .select(*MODEL, "entity", "fk_attribute", "ref_entity", "orphan_value", "ref_pk", "n_rows")
     )

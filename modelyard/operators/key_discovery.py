@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions import cells
-from modelyard.operators.exports import latest_snapshots
+from modelyard.operators.exports import join_on, latest_snapshots
 from modelyard.operators.grain import MODEL, TABLE
-from modelyard.operators.joins import lookup
+from modelyard.operators.joins import SaltedJoin, lookup
 from modelyard.operators.sequences import Sequences, position
 from modelyard.scratch import checkpoint, iterate, materialize
 
@@ -28,7 +28,7 @@ _VALUE = (*MODEL, "raw_value")
 def unique_keys(exports: DataFrame) -> DataFrame:
     """For each table, the lowest field that is a key, else the lowest such pair of fields, else nulls."""
     rows = materialize(_latest_rows(exports))
-    sizes = _sizes(rows)
+    sizes, by_table = _sizes(rows), join_on(rows, TABLE)
     complete = _field_statistics(_value_counts(rows), sizes).where("is_complete")
     # Every row has all the complete fields, so this list is no longer than one row's cells.
     fields = F.sort_array(F.collect_list(F.struct("field_name", "n_values", "most_repeats")))
@@ -49,7 +49,7 @@ def unique_keys(exports: DataFrame) -> DataFrame:
 
     def try_wave(state: DataFrame, step: int) -> DataFrame:
         width = WAVE_GROWTH**step
-        found = _lowest_key_pairs(rows, state.where(is_open), width)
+        found = _lowest_key_pairs(rows, by_table, state.where(is_open), width)
         return state.join(found, list(TABLE), "left").selectExpr(
             *sizes.columns,
             "n_single_keys",
@@ -76,7 +76,8 @@ def inclusion_dependencies(
 
     rows = _latest_rows(exports)
     values = materialize(_value_counts(rows))
-    described = lookup(values, checkpoint(_field_statistics(values, _sizes(rows))), _FIELD, "inner")
+    by_field = SaltedJoin.fitted_to(values, _FIELD, spread_by="raw_value")
+    described = by_field.lookup(values, checkpoint(_field_statistics(values, _sizes(rows))), "inner")
     as_parent = ("table_name AS parent_table", "field_name AS parent_field", "n_values AS n_parent_values")
     parents = checkpoint(described.where("is_unique").selectExpr(*_VALUE, *as_parent))
     spread = parents.groupBy(*_VALUE).agg(F.count("*").alias("n_parents"))
@@ -94,7 +95,7 @@ def inclusion_dependencies(
         .distinct()
     )
     return (
-        lookup(children.rows, candidates, _FIELD, "inner")
+        by_field.lookup(children.rows, candidates, "inner")
         .join(parents, [*_VALUE, "parent_table", "parent_field"])
         .groupBy(*pair, "n_values")
         .agg(F.count("*").alias("n_matched"))
@@ -105,7 +106,8 @@ def inclusion_dependencies(
 
 
 def _latest_rows(exports: DataFrame) -> DataFrame:
-    return latest_snapshots(exports).select(*TABLE, cells.first_per_field(cells.named("cells")).alias("cells"))
+    fields = cells.first_per_field(cells.named("cells"))
+    return latest_snapshots(exports).select("row_id", *TABLE, fields.alias("cells"))
 
 
 def _sizes(rows: DataFrame) -> DataFrame:
@@ -132,7 +134,7 @@ def _tables_with_twin_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*TABLE, digest).count().where("count > 1").select(*TABLE).distinct()
 
 
-def _lowest_key_pairs(rows: DataFrame, tables: DataFrame, width: int) -> DataFrame:
+def _lowest_key_pairs(rows: DataFrame, by_table: SaltedJoin, tables: DataFrame, width: int) -> DataFrame:
     """The lowest ``pair`` that is a key and starts with one of a table's next ``width`` untried fields."""
     # The rows that share a value of one field must all differ in the other. That rules out most pairs
     # from their counts alone, before any row is read.
@@ -144,7 +146,7 @@ def _lowest_key_pairs(rows: DataFrame, tables: DataFrame, width: int) -> DataFra
         .where("size(seconds) > 0")
     )
     return (
-        lookup(rows, candidates, TABLE, "inner")
+        by_table.lookup(rows, candidates, "inner")
         .withColumn("first_value", cells.value_of("cells", F.col("first")))
         .select(
             *TABLE, "first", "first_value", F.explode(cells.pick("cells", "seconds")).alias("second", "second_value")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions import cells
 from modelyard.functions.names import bronze_object, canonical_name, lineage_key
-from modelyard.operators.exports import distinct_rows, join_on
+from modelyard.operators.exports import distinct_rows, join_on, with_key_value
 from modelyard.operators.frames import union_all
 from modelyard.operators.grain import SNAPSHOT, TABLE
 from modelyard.operators.joins import lookup
@@ -33,7 +33,8 @@ def screen(exports: DataFrame, tables: DataFrame) -> DataFrame:
     )
     catalogued = tables.selectExpr(*TABLE, "true AS catalogued").distinct()
     return (
-        distinct_rows(join_on(exports, TABLE).lookup(exports, catalogued))
+        join_on(exports, TABLE)
+        .lookup(exports, catalogued, once=True)
         .withColumn("fields", cells.canonical("cells"))
         .withColumn("reason", reason)
         .select(
@@ -67,6 +68,41 @@ def load_report(screened: DataFrame) -> DataFrame:
     )
 
 
+def account_for_rows(screened: DataFrame, table_plans: DataFrame, refined: DataFrame) -> DataFrame:
+    """Per snapshot of the raw layer, where its rows ended up. Each row counts for the first step that dropped it."""
+    is_landed = F.col("zone") == LANDED
+    planned = join_on(screened, TABLE).lookup(screened, table_plans.select(*TABLE, "pk_attribute"))
+    keyed = with_key_value(planned).withColumn("key_value", F.when(is_landed, F.col("key_value")))
+    delivered = keyed.groupBy(*SNAPSHOT).agg(
+        F.count("*").alias("n_exported"),
+        F.count_if(~is_landed).alias("n_quarantined"),
+        F.count_if(is_landed & F.isnull("pk_attribute")).alias("n_unplanned"),
+        F.count("key_value").alias("n_keyed"),
+        F.count_distinct("key_value").alias("n_keys"),
+    )
+    loaded = refined.groupBy(*SNAPSHOT).agg(
+        F.count("*").alias("n_loaded"),
+        F.sum(F.size("values")).alias("n_values"),
+        F.sum(F.size("failed_attributes")).alias("n_failed_casts"),
+    )
+    return (
+        delivered.join(loaded, list(SNAPSHOT), "left")
+        .fillna(0)
+        .selectExpr(
+            *SNAPSHOT,
+            "n_exported",
+            "n_quarantined",
+            "n_unplanned",
+            "n_exported - n_quarantined - n_unplanned - n_keyed AS n_keyless",
+            "n_keyed - n_keys AS n_duplicates",
+            "n_keys - n_loaded AS n_not_kept",
+            "n_loaded",
+            "n_values",
+            "n_failed_casts",
+        )
+    )
+
+
 def contract_drift(exports: DataFrame, fields: DataFrame) -> DataFrame:
     """The fields of each snapshot that are ``unexpected``, ``missing`` or, if only some rows have them, ``partial``."""
     # Rows are counted per distinct list of fields, so names are made canonical once per list and not per cell.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -85,6 +86,13 @@ def final_plan(rows: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+def shuffles_of(column: str, rows: DataFrame) -> int:
+    """The number of exchanges in a query's plan that carry a column."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", printed.getvalue()))
+
+
 class Stop(Exception):
     """Stands for the death of the process."""
 

@@ -1,6 +1,8 @@
 """What keeps the jobs sound on a cluster: lean plans, hot keys spread over tasks and a shared scratch folder."""
 
+import logging
 import re
+from datetime import datetime
 from itertools import combinations
 from random import Random
 from unittest.mock import MagicMock
@@ -9,11 +11,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from modelyard import Run, scratch
+from modelyard import Run, reporting, scratch
 from modelyard.jobs import JOBS
-from modelyard.operators import joins
+from modelyard.operators import conforming, joins, key_checks, key_discovery, landing
 from modelyard.operators.sequences import Sequences, following, position, previous
-from tests.support import bag, final_plan, frame
+from modelyard.sources.tables import read_table
+from tests.support import bag, final_plan, frame, shuffles_of, write_tables
 
 
 def rows_per_task(rows):
@@ -115,3 +118,70 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session)
+
+
+def test_every_hot_key_is_spread_however_many_there_are(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    rows = spark.range(20_000).selectExpr("id % 200 AS key", "id")
+    joined = joins.SaltedJoin.fitted_to(rows, ["key"], "id").lookup(rows, spark.range(200).toDF("key"), "inner")
+    tasks_per_key = bag(row[:1] for row in set(joined.select("key", F.spark_partition_id()).collect()))
+    assert len(tasks_per_key) == 200 and min(tasks_per_key.values()) > 2
+
+
+@pytest.fixture
+def hot_exports(spark, tmp_path, many_tasks, monkeypatch):
+    """A large table without a single key, which points into a small one."""
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    rows = [("Trips", [("bus", str(number // 2)), ("leg", str(number % 2))]) for number in range(600)]
+    rows += [("Buses", [("id", str(number))]) for number in range(299)]
+    exports = [(row_id, "a", "m", table, datetime(2025, 1, 1), cells) for row_id, (table, cells) in enumerate(rows)]
+    return read_table(spark, write_tables(tmp_path, table_exports=exports), "table_exports")
+
+
+def test_cells_are_shuffled_once_to_land_and_twice_to_conform(spark, hot_exports):
+    types = frame(
+        spark, "area string, entity string, attribute string, target_type string", [("a", "trips", "bus", "int")]
+    )
+    assert shuffles_of(
+        "cells", landing.screen(hot_exports, frame(spark, "dict_tables", [("a", "m", "Trips", None)]))
+    ) == 1
+    assert shuffles_of("cells", conforming.typed_rows(hot_exports, types)) == 2
+
+
+def test_a_sliced_scan_shuffles_its_rows_for_the_window_alone(spark, many_tasks):
+    rows = spark.range(1_000).selectExpr("id % 2 AS key", "id", "string(id) AS payload")
+    assert shuffles_of("payload", Sequences.of(rows, ["key"], ["id"]).scan(place=position()).rows) == 1
+
+
+@pytest.mark.parametrize("search", ["orphans", "unique keys", "inclusions"])
+def test_key_searches_spread_a_hot_table(spark, hot_exports, monkeypatch, search):
+    shares, salted_lookup = [], joins.SaltedJoin.lookup
+
+    def watched(*arguments, **options):
+        joined = salted_lookup(*arguments, **options)
+        sizes = rows_per_task(joined)
+        shares.append(max(sizes) / sum(sizes))
+        return joined
+
+    monkeypatch.setattr(joins.SaltedJoin, "lookup", watched)
+    if search == "orphans":
+        schema = "area string, entity string, fk_attribute string, ref_entity string, ref_pk string"
+        found = key_checks.check_exported_foreign_keys(
+            hot_exports, frame(spark, schema, [("a", "trips", "bus", "buses", "id")])
+        )
+        assert found.select("orphan_value", "n_rows").collect() == [("299", 2)]
+    elif search == "unique keys":
+        assert ("bus", "leg") in key_discovery.unique_keys(hot_exports).select("key_field_1", "key_field_2").collect()
+    else:
+        assert key_discovery.inclusion_dependencies(hot_exports).select("child_field", "n_matched").collect() == [
+            ("bus", 299)
+        ]
+    assert len(shares) > 1 and max(shares) < 0.4
+
+
+def test_a_shortened_warning_gives_the_total_and_the_whole_list(spark, caplog):
+    logger, rows = logging.getLogger("modelyard.test"), spark.range(25)
+    reporting.log_rows(logger, logging.WARNING, "Findings", rows)
+    assert bag(spark.read.parquet(re.search(r"; 25 in all, listed in (\S+)", caplog.text)[1])) == bag(rows)
+    reporting.log_every_row(logger, logging.WARNING, "Totals", rows)
+    assert caplog.text.count("Totals: id=") == 25
