@@ -1,22 +1,25 @@
-"""A classifier of rows that are described by ``terms``, and the split that it is measured on."""
+"""Naive Bayes over rows that are described by ``terms``, and the split that it is measured on.
+
+The predictor is a table of how often each term occurs with each label. It holds every term that was seen,
+and rows are scored by a join, so its size needs no limit.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
-from pyspark.ml.functions import vector_to_array
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Only terms that occur in some share of the examples are learned, which bounds the predictor's size. Other
-# terms are ignored; scoring them as unlikely would favour the rarest label for every new name.
-MIN_TERM_SHARE = 2e-5
-MAX_TERMS = 2**17
+from modelyard.operators.joins import lookup
+
 SMOOTHING = 0.01
 
 _ONE_MODEL_IN = 5
 
+# The row of a label without a term counts the label's examples.
+_COUNTS = "term string, label string, count bigint"
+
 
 def is_held_out() -> Column:
     """Whether a row's model is kept for measuring. Whole models are, since the tables of one are alike."""
@@ -26,31 +29,61 @@ def is_held_out() -> Column:
 def train(examples: DataFrame, path: str) -> bool:
     """Fit a predictor to the labelled rows that are not held out and store it. False if there are none.
 
-    Naive Bayes needs no iterations and no random start. Labels must come from a small, fixed set.
+    Labels must come from a small, fixed set.
     """
     training = examples.where("label IS NOT NULL AND NOT held_out")
-    (labels,) = training.agg(F.sort_array(F.collect_set("label"))).first()
-    if not labels:
+    if training.isEmpty():
         return False
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", minDF=MIN_TERM_SHARE, vocabSize=MAX_TERMS)
-    counting = vocabulary.fit(training)
-    indexed = training.withColumn("label_index", F.array_position(F.lit(labels), F.col("label")) - 1)
-    bayes = NaiveBayes(labelCol="label_index", smoothing=SMOOTHING).fit(counting.transform(indexed))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    PipelineModel([counting, bayes, naming]).save(path)
+    uses = training.selectExpr("explode(array_append(array_compact(terms), string(NULL))) AS term", "label")
+    uses.groupBy("term", "label").count().write.parquet(path)
     return True
 
 
 def predict(examples: DataFrame, path: str) -> DataFrame:
-    """Add the ``predicted`` label and its ``confidence`` from a stored predictor."""
-    # The last digits of a probability depend on the order in which tasks were summed.
-    confidence = F.bround(F.array_max(vector_to_array(F.col("probability"))), 6).alias("confidence")
-    return PipelineModel.load(path).transform(examples).select(*examples.columns, "predicted", confidence)
+    """Replace the ``terms`` of distinct rows by the ``predicted`` label and its ``confidence``.
+
+    A term that was never seen is ignored; scoring it as unlikely would favour the rarest label for every new name.
+    """
+    counts = examples.sparkSession.read.schema(_COUNTS).parquet(path)
+    overall, *classes = (
+        counts.rollup("label")
+        .agg(
+            F.expr("sum(if(term IS NULL, count, 0)) AS n_examples"),
+            F.expr("sum(if(term IS NULL, 0, count)) AS n_uses"),
+            F.count_distinct("term").alias("n_terms"),
+        )
+        .orderBy("label")
+        .collect()
+    )
+
+    def log_likelihood(label: str, n_uses: int) -> Column:
+        seen = F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0))
+        return F.log((seen + SMOOTHING) / (n_uses + SMOOTHING * overall.n_terms))
+
+    evidence = counts.where("term IS NOT NULL").groupBy("term")
+    evidence = evidence.agg(F.array(*(log_likelihood(each.label, each.n_uses) for each in classes)).alias("evidence"))
+    row = [name for name in examples.columns if name != "terms"]
+    # The last digits of a sum depend on the order of its rows, and must not decide a tie.
+    scores = (
+        F.bround(log(each.n_examples) + F.coalesce(F.sum(F.col("evidence")[index]), F.lit(0.0)), 9)
+        for index, each in enumerate(classes)
+    )
+    best = F.expr("int(array_position(scores, array_max(scores)))")
+    return (
+        lookup(examples.select(*row, F.explode_outer("terms").alias("term")), evidence, ["term"])
+        .groupBy(*row)
+        .agg(F.array(*scores).alias("scores"))
+        .select(
+            *row,
+            F.element_at(F.lit([each.label for each in classes]), best).alias("predicted"),
+            F.expr("bround(1 / aggregate(scores, 0D, (sum, x) -> sum + exp(x - array_max(scores))), 6) AS confidence"),
+        )
+    )
 
 
 def without_predictions(examples: DataFrame) -> DataFrame:
     """The columns of :func:`predict` when there was nothing to learn from."""
-    return examples.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
+    return examples.drop("terms").selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
 
 
 def accuracy(scored: DataFrame, *per: str, **guesses: Column) -> DataFrame:

@@ -62,13 +62,13 @@ def column_examples(columns: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     known_type = F.when(classes.is_mapped_type(label, rules), classes.canonical_type(label, rules))
     typed = columns.withColumn("known_type", known_type)
     labelled = typed.groupBy(*TABLE, "column_name").agg(_only_value(F.col("known_type")).alias("label"))
-    words, subject = stems(declared_name(F.col("column_name"))), F.get(subject_stems("table_name"), 0)
-    # A key is typed like the entity that it belongs to, so the name also counts together with its table.
-    phrases = F.array(
-        F.expr("concat_ws(':', 'name', words)"),
-        F.expr("concat_ws(':', 'first', get(words, 0))"),
-        F.expr("concat_ws(':', 'name in', subject, words)"),
-        F.expr("concat_ws(':', 'first in', subject, get(words, 0))"),
+    words, subject = stems(declared_name(F.col("column_name"))), subject_stems("table_name")
+    # A key is typed like the entity that it belongs to, so the name also counts with each word of its table's.
+    phrases = F.concat(
+        F.expr("array(concat_ws(':', 'name', words))"),
+        F.expr("transform(words, (word, place) -> concat_ws(':', 'at', string(place), word))"),
+        F.expr("transform(subject, about -> concat_ws(':', 'name in', about, words))"),
+        F.expr("flatten(transform(subject, about -> transform(words, word -> concat_ws(':', 'in', about, word))))"),
     )
     return labelled.withColumns({"words": words, "subject": subject}).select(
         *labelled.columns, is_held_out().alias("held_out"), F.concat("words", phrases).alias("terms")

@@ -1,9 +1,9 @@
 """Learn from declared links which attributes point at which entities.
 
-An attribute and an entity are each reduced to a subject, the first word that says what they are about.
-The predictor is a table of rules: of the attributes of one name that had an entity of some subject in
-their model, the share that link to it. For a name that was never seen, an attribute is matched to the
-entity of its own subject, with the share learned over all such matches of the same form.
+An entity can be aimed at under several subjects: each word of its name, and all of them together. The
+predictor is a table of rules: of the attributes of one name that a subject led to some entity of their model,
+the share that link to that very entity. For a name that was never seen, an attribute aims at its own
+subjects, with the share learned over all such matches of the same form.
 
 Candidates are thus found by equi-joins on subjects. No model's attributes are paired with all its entities.
 """
@@ -18,28 +18,27 @@ from pyspark.sql import functions as F
 from modelyard.functions.names import declared_name
 from modelyard.functions.words import KEY_STEMS, stems, subject_stems
 from modelyard.learning.classifier import is_held_out
-from modelyard.operators.frames import first_rows
+from modelyard.operators.frames import first_rows, union_all
 from modelyard.operators.grain import MODEL
 from modelyard.operators.joins import flag, lookup
-from modelyard.scratch import checkpoint
+from modelyard.scratch import materialize
 
 MIN_SCORE = 0.5
-MIN_SUPPORT = 0.01
 
 _CHILD = (*MODEL, "from_entity", "from_attribute")
 _LINK = (*_CHILD, "to_entity")
-_OWN_SUBJECT = "="
+_SUBJECTS = "array_union({0}, array(array_join(sort_array({0}), ' ')))"
 
 
 class Subjects(NamedTuple):
-    """The attributes and the entities of every model, described by their subjects."""
+    """The attributes of every model with their cues, and its entities once under each of their subjects."""
 
     children: DataFrame
     parents: DataFrame
 
 
 def subjects(attributes: DataFrame) -> Subjects:
-    """Give each entity its subject, and each attribute two cues: its ``name`` and the ``form`` of that name."""
+    """Give each entity its subjects, and each attribute two cues: its ``name`` and the ``form`` of that name."""
     header = declared_name(F.col("column_name"))
     described = (
         attributes.groupBy(*MODEL, F.col("entity").alias("from_entity"), F.col("attribute").alias("from_attribute"))
@@ -48,41 +47,48 @@ def subjects(attributes: DataFrame) -> Subjects:
             {
                 "words": subject_stems(header),
                 "keyed": F.arrays_overlap(stems(header), F.lit(list(KEY_STEMS))),
-                "home": F.coalesce(F.get(subject_stems("table_name"), 0), "from_entity"),
+                "home": subject_stems("table_name"),
             }
         )
     )
     # An attribute about its own entity is that entity's key, and must not share a rule with foreign keys.
-    at_home = "array_contains(words, home)"
-    children = checkpoint(
+    at_home = "arrays_overlap(words, home), size(array_except(words, home)) = 0, size(array_except(home, words)) = 0"
+    children = materialize(
         described.selectExpr(
             *_CHILD,
-            "home",
-            "get(words, 0) AS own_subject",
+            "words",
+            "if(size(home) = 0, array(from_entity), home) AS home",
             f"concat_ws(':', 'name', {at_home}, words) AS name",
             f"concat_ws(':', 'form', {at_home}, keyed, size(words) = 1) AS form",
         )
     )
-    parents = children.groupBy(*MODEL, F.col("from_entity").alias("to_entity"), F.col("home").alias("subject"))
-    return Subjects(children, checkpoint(parents.agg(F.count("*").alias("width"))))
+    parents = (
+        children.groupBy(*MODEL, F.col("from_entity").alias("to_entity"))
+        .agg(F.min("home").alias("home"), F.count("*").alias("width"))
+        .selectExpr(
+            *MODEL, "to_entity", "struct(size(home), -width) AS fit", f"explode({_SUBJECTS.format('home')}) AS subject"
+        )
+    )
+    return Subjects(children, materialize(parents))
 
 
 def learn_rules(described: Subjects, links: DataFrame) -> DataFrame:
     """``cue, target, score`` from the models that are not held out and declare any link at all."""
-    declared = links.where(~is_held_out()).select(*_LINK).where("from_entity != to_entity").distinct()
-    taught = checkpoint(
-        lookup(declared.join(described.children, list(_CHILD)), described.parents, [*MODEL, "to_entity"], "inner")
-    )
+    declared = materialize(links.where(~is_held_out()).select(*_LINK).where("from_entity != to_entity").distinct())
+    taught = lookup(declared.join(described.children, list(_CHILD)), described.parents, [*MODEL, "to_entity"], "inner")
+    seen = taught.selectExpr("name AS cue", "subject AS target").distinct()
     pupils = lookup(described.children, declared.select(*MODEL).distinct(), MODEL, "left_semi")
-    chances = flag(_candidates(pupils, described.parents, _seen_rules(taught)), taught, [*_CHILD, "subject"], "linked")
+    chances = flag(_candidates(pupils, described.parents, seen), declared, _LINK, "linked")
     # One failure is assumed beforehand, so that a single example does not make a rule.
     return chances.groupBy("cue", "target").agg(F.expr("count_if(linked) / (count(*) + 1) AS score"))
 
 
 def propose(described: Subjects, rules: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Each attribute's best-scoring other entity, if a link to it is likelier than ``min_score``."""
-    candidates = _candidates(described.children, described.parents, rules.where(F.col("score") > min_score))
-    return first_rows(candidates, _CHILD, [F.desc("score"), "to_entity"]).select(*_LINK, "score")
+    likely = rules.where(F.col("score") > min_score)
+    candidates = _candidates(described.children, described.parents, likely.drop("score"))
+    scored = lookup(candidates, likely, ["cue", "target"], "inner")
+    return first_rows(scored, _CHILD, [F.desc("score"), "to_entity"]).select(*_LINK, "score")
 
 
 def mark_declared(proposals: DataFrame, links: DataFrame) -> DataFrame:
@@ -103,31 +109,42 @@ def evaluate(marked: DataFrame, described: Subjects, links: DataFrame) -> DataFr
     )
 
 
-def _seen_rules(taught: DataFrame) -> DataFrame:
-    """The targets that make up at least :data:`MIN_SUPPORT` of the links of each cue."""
-    by_form = f"if(subject = own_subject, '{_OWN_SUBJECT}', NULL)"
-    seen = taught.selectExpr(f"stack(2, name, subject, form, {by_form}) AS (cue, target)").dropna()
-    support = seen.groupBy("cue", "target").count()
-    totals = support.groupBy("cue").agg(F.sum("count").alias("n_links"))
-    return lookup(support, totals, ["cue"]).where(f"count >= n_links * {MIN_SUPPORT}").select("cue", "target")
+def _candidates(children: DataFrame, parents: DataFrame, name_rules: DataFrame) -> DataFrame:
+    """Each attribute with every ``cue, target`` that applies to it and the entity that it leads to.
 
-
-def _candidates(children: DataFrame, parents: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each attribute with every rule that applies to it and the entity that the rule leads to.
-
-    Entities of one subject score the same, and the widest is preferred. Keeping the two widest is
-    therefore exact: the second is needed only by the attributes of the first.
+    Of the entities under one subject, that with the fewest words and then the most attributes is meant.
+    Keeping the best two is therefore exact: the second is needed only by the attributes of the first.
     """
-    widest = first_rows(parents, [*MODEL, "subject"], [F.desc("width"), "to_entity"], limit=2)
-    choices = widest.groupBy(*MODEL, "subject").agg(
-        F.expr("sort_array(collect_list(struct(-width, to_entity))).to_entity AS choices")
+    best = first_rows(parents, [*MODEL, "subject"], ["fit", "to_entity"], limit=2).groupBy(*MODEL, "subject")
+    choices = materialize(best.agg(F.expr("sort_array(collect_list(struct(fit, to_entity))).to_entity AS choices")))
+    by_own_words = children.selectExpr(
+        *_CHILD, "form AS cue", "words", f"explode({_SUBJECTS.format('words')}) AS subject"
     )
-    cued = children.selectExpr(*_CHILD, "own_subject", "explode(array(name, form)) AS cue")
-    aimed = lookup(cued, rules, ["cue"], "inner").withColumn(
-        "subject", F.expr(f"if(target = '{_OWN_SUBJECT}', own_subject, target)")
+    target = F.expr("if(size(words) > 1 AND array_contains(words, subject), '(a word)', '(all words)')")
+    by_form = lookup(by_own_words.withColumn("target", target), choices, [*MODEL, "subject"], "inner")
+    by_name = _apply(
+        name_rules, children.selectExpr(*_CHILD, "name AS cue"), choices.withColumnRenamed("subject", "target")
     )
     return (
-        lookup(aimed, choices, [*MODEL, "subject"], "inner")
-        .withColumn("to_entity", F.expr("get(array_remove(choices, from_entity), 0)"))
+        union_all([by_form, by_name])
+        .selectExpr(*_CHILD, "cue", "target", "get(array_remove(choices, from_entity), 0) AS to_entity")
         .where("to_entity IS NOT NULL")
     )
+
+
+def _apply(rules: DataFrame, cued: DataFrame, aimed_at: DataFrame) -> DataFrame:
+    """Each rule wherever a model has both its ``cue`` and its ``target``.
+
+    A rule is spread over the models of the rarer of the two. So a common name with many rare targets
+    costs little, and no rule has to be dropped.
+    """
+    sides = {"cue": cued, "target": aimed_at}
+    for side, rows in sides.items():
+        rules = lookup(rules, rows.groupBy(side).agg(F.count("*").alias(f"n_{side}")), [side], "inner")
+    rules = materialize(rules.selectExpr(*sides, "if(n_cue <= n_target, 'cue', 'target') AS rarer"))
+
+    def starting_from(rarer: str, commoner: str) -> DataFrame:
+        spread = lookup(sides[rarer], rules.where(F.col("rarer") == rarer), [rarer], "inner")
+        return lookup(spread, sides[commoner], [*MODEL, commoner], "inner")
+
+    return starting_from("cue", "target").unionByName(starting_from("target", "cue"))

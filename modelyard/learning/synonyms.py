@@ -1,31 +1,43 @@
 """Group an area's entities that are one business entity under different names.
 
-The similarity of two entities blends three cosines: of the letter pairs in their names, which forgives a
-typing slip, of their attributes and of their links. Attributes and links count for more the rarer they
-are in the whole corpus. An entity is compared only with the best established entity that shares its name,
-one of its attributes or one of its links, so the work is linear. It joins the closest of those if that is
-close enough.
+The similarity of two entities blends three cosines: of the words and letter pairs in their whole names, which
+forgives a typing slip, of their attributes and of their links. Attributes and links count for more the rarer
+they are in the corpus, and those that only one entity has count against a match.
+
+An entity may join a better established one with which it shares a word of its name, or whose attributes or
+links are by themselves similar enough. It first tries the best established holder of each of its features,
+which settles a crowd of variants in linear work. If none of those will do, it tries all the others, so no
+entity that has a match is left without one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.names import declared_name
+from modelyard.functions.text import Text
 from modelyard.functions.words import subject_stems
 from modelyard.operators import graphs
 from modelyard.operators.entities import business_links
 from modelyard.operators.frames import first_rows, tagged_union
 from modelyard.operators.grain import ENTITY
-from modelyard.operators.joins import lookup
-from modelyard.scratch import checkpoint, measured
+from modelyard.operators.joins import fan_out, lookup
+from modelyard.scratch import checkpoint, materialize, measured
 
 MIN_SIMILARITY = 0.5
 
 # What each kind of evidence contributes to a similarity of 1.
 SHARES = {"name": 0.35, "attributes": 0.45, "links": 0.2}
 
+# A kind of evidence that either entity lacks altogether keeps this much of its share, as doubt.
+DOUBT = 0.15
+
+# The words in which two names differ may be one typing slip apart for every so many letters.
+LETTERS_PER_SLIP = 3
+
+_PAIR = (*ENTITY, "matched_entity")
+
 
 def resolve(
     entities: DataFrame, attributes: DataFrame, links: DataFrame, min_similarity: float = MIN_SIMILARITY
@@ -34,12 +46,23 @@ def resolve(
 
     ``matched_entity`` and ``similarity`` give the evidence, and are null for the shared entity itself.
     """
+    counted = entities.groupBy(*ENTITY).agg(
+        F.count_distinct("model").alias("n_models"), subject_stems(F.min("table_name")).alias("words")
+    )
     standing = F.expr("struct(-n_models, length(entity), entity)")
-    counted = entities.groupBy(*ENTITY).agg(F.count_distinct("model").alias("n_models"))
-    usage, n_entities = measured(counted.withColumn("standing", standing), F.count("*"))
-    links = business_links(links).where("from_entity != to_entity")
-    vectors = checkpoint(_unit_vectors(_features(entities, attributes, links), usage, n_entities))
-    matches = checkpoint(_closest_anchors(vectors, links, min_similarity))
+    usage, n_entities = measured(counted.withColumn("standing", standing), F.count("*"), materialize)
+    links = materialize(business_links(links).where("from_entity != to_entity"))
+    vectors = materialize(_unit_vectors(_features(entities, attributes, links), usage, n_entities))
+    kinds = vectors.groupBy(*ENTITY).agg(F.collect_set("evidence").alias("kinds"))
+    profiles = materialize(usage.join(kinds, list(ENTITY)).select(*ENTITY, "words", "kinds"))
+
+    def closest(candidates: DataFrame) -> DataFrame:
+        scored = _similarities(_compatible(candidates, profiles, links), vectors)
+        close = scored.where(F.col("similarity") >= min_similarity)
+        return materialize(first_rows(close, ENTITY, [F.desc("similarity"), "matched_entity"]))
+
+    matches = closest(_anchors(vectors))
+    matches = matches.unionByName(closest(_all_candidates(vectors, matches, min_similarity)))
 
     # Every match leads to a better established entity, so each group is a tree with one root.
     edges = matches.selectExpr("area", "entity AS source", "matched_entity AS target")
@@ -56,16 +79,17 @@ def resolve(
 def _features(entities: DataFrame, attributes: DataFrame, links: DataFrame) -> DataFrame:
     """Each entity's distinct hashed features. A letter pair is not ``telling`` enough to seek matches by."""
 
-    def subject(name: str) -> Column:
-        return F.get(subject_stems(name), 0)
+    def subject(name: Text) -> Column:
+        return F.array_join(F.sort_array(subject_stems(name)), " ")
 
-    padded = entities.withColumn("padded", F.concat(F.lit(" "), subject("table_name"), F.lit(" ")))
+    words = entities.select(*ENTITY, F.explode(subject_stems("table_name")).alias("word"))
     letter_pairs = "transform(sequence(1, length(padded) - 1), at -> substr(padded, at, 2))"
-    attribute = F.array_join(subject_stems(declared_name(F.col("column_name"))), " ")
     ends = links.withColumns({"parent": subject("to_table"), "key": subject("from_column")})
     found = {
-        "name": padded.selectExpr(*ENTITY, f"explode(array_append({letter_pairs}, padded)) AS text"),
-        "attributes": attributes.select(*ENTITY, attribute.alias("text")),
+        "name": words.withColumn("padded", F.expr("' ' || word || ' '")).selectExpr(
+            *ENTITY, f"explode(array_append({letter_pairs}, padded)) AS text"
+        ),
+        "attributes": attributes.select(*ENTITY, subject(declared_name(F.col("column_name"))).alias("text")),
         "links": ends.selectExpr(
             "area", "stack(2, from_entity, 'to ' || parent, to_entity, 'by ' || key) AS (entity, text)"
         ),
@@ -73,51 +97,82 @@ def _features(entities: DataFrame, attributes: DataFrame, links: DataFrame) -> D
     hashed = tagged_union(found, "evidence").selectExpr(
         *ENTITY, "evidence", "xxhash64(evidence, text) AS feature", "length(text) AS n_letters"
     )
-    return checkpoint(hashed.distinct()).where("n_letters > 0").withColumn("telling", F.col("n_letters") > 2)
+    telling = F.expr("evidence != 'name' OR n_letters > 2")
+    return checkpoint(hashed.distinct()).where("n_letters > 0").withColumn("telling", telling)
 
 
 def _unit_vectors(features: DataFrame, usage: DataFrame, n_entities: int) -> DataFrame:
-    """Scale the features so that each kind of evidence an entity has takes its share of a length of one.
+    """A vector of length one per entity and kind of evidence, with the length ``remaining`` from each feature on.
 
-    A feature that no other entity has can match nothing and is left out as noise.
+    Features are taken in one order for all entities: the telling ones first, and of those the rarest.
     """
     rarity = (
         features.groupBy("evidence", "feature")
         .count()
-        .where("count > 1")
         .selectExpr("feature", f"if(evidence = 'name', 1, ln(1 + {n_entities} / count)) AS rarity")
     )
-    weighted = lookup(features, rarity, ["feature"], "inner")
-    squares = (F.expr(f"sum(rarity * rarity) FILTER (WHERE evidence = '{kind}') AS {kind}") for kind in SHARES)
-    totals = weighted.groupBy(*ENTITY).agg(*squares).join(usage, list(ENTITY))
-    present = " + ".join(f"if({kind} IS NULL, 0, {share}D)" for kind, share in SHARES.items())
-    scale = " ".join(f"WHEN '{kind}' THEN {share}D / {kind}" for kind, share in SHARES.items())
-    weight = f"rarity * sqrt(CASE evidence {scale} END / ({present})) AS weight"
-    return lookup(weighted, totals, ENTITY, "inner").selectExpr(*ENTITY, "standing", "feature", "telling", weight)
+    vector = Window.partitionBy(*ENTITY, "evidence")
+    squares = F.sum(F.col("rarity") ** 2)
+    remaining = squares.over(vector.orderBy("telling", "rarity", "feature")) / squares.over(vector)
+    weighted = lookup(lookup(features, rarity, ["feature"], "inner"), usage, ENTITY, "inner")
+    return weighted.select(
+        *ENTITY,
+        "standing",
+        "evidence",
+        "feature",
+        "telling",
+        (F.col("rarity") / F.sqrt(squares.over(vector))).alias("weight"),
+        F.sqrt(remaining).alias("remaining"),
+    )
 
 
-def _closest_anchors(vectors: DataFrame, links: DataFrame, min_similarity: float) -> DataFrame:
-    pair = [*ENTITY, "matched_entity"]
+def _anchors(vectors: DataFrame) -> DataFrame:
     telling = vectors.where("telling")
     anchors = telling.groupBy("area", "feature").agg(F.expr("min(standing).entity AS matched_entity"))
-    # A child and its parent share names and keys, but a link between them shows that they are two things.
+    return lookup(telling, anchors, ["area", "feature"], "inner").where("entity != matched_entity")
+
+
+def _all_candidates(vectors: DataFrame, matches: DataFrame, min_similarity: float) -> DataFrame:
+    """For the entities without a match. A cosine is at most the product of what remains at the first shared feature."""
+    reach = F.expr("if(evidence = 'name', 1, remaining + 1e-9)")
+    leading = vectors.where("telling").withColumn("reach", reach).where(F.col("reach") >= min_similarity)
+    others = leading.selectExpr(
+        "area", "feature", "entity AS matched_entity", "standing AS rival", "reach AS its_reach"
+    )
+    unmatched = lookup(leading, matches.select(*ENTITY), ENTITY, "left_anti")
+    return fan_out(unmatched, others, ["area", "feature"]).where(
+        f"rival < standing AND reach * its_reach >= {min_similarity}"
+    )
+
+
+def _compatible(candidates: DataFrame, profiles: DataFrame, links: DataFrame) -> DataFrame:
+    """The distinct pairs that nothing shows to be two things, with the ``kinds`` of evidence that both have.
+
+    A link between them shows it. So do names that share a word and go on differently, as ``Tipo Bus`` and
+    ``Tipo Tarifa`` do.
+    """
     linked = links.selectExpr(
         "area", "stack(2, from_entity, to_entity, to_entity, from_entity) AS (entity, matched_entity)"
     )
-    candidates = (
-        lookup(telling, anchors, ["area", "feature"], "inner")
-        .where("entity != matched_entity")
-        .select(*pair)
-        .distinct()
-        .join(linked, pair, "left_anti")
+    pairs = candidates.select(*_PAIR).distinct().join(linked, list(_PAIR), "left_anti")
+    others = profiles.selectExpr("area", "entity AS matched_entity", "words AS its_words", "kinds AS its_kinds")
+    own, its = (F.array_join(F.array_except(*sides), "") for sides in (("words", "its_words"), ("its_words", "words")))
+    n_letters = F.least(F.length(own), F.length(its))
+    differ = (n_letters > 0) & (F.levenshtein(own, its) * LETTERS_PER_SLIP > n_letters)
+    return (
+        lookup(lookup(pairs, profiles, ENTITY, "inner"), others, ["area", "matched_entity"], "inner")
+        .where(~(F.arrays_overlap("words", "its_words") & differ))
+        .select(*_PAIR, F.array_intersect("kinds", "its_kinds").alias("kinds"))
     )
-    others = vectors.selectExpr("area", "entity AS matched_entity", "feature", "weight AS other_weight")
-    own = lookup(candidates, vectors, ENTITY, "inner")
-    # Sums of doubles vary in their last digits with the order of rows; ties must not be broken by that.
-    close = (
-        lookup(own, others, ["area", "matched_entity", "feature"], "inner")
-        .groupBy(*pair)
-        .agg(F.expr("bround(sum(weight * other_weight), 6) AS similarity"))
-        .where(F.col("similarity") >= min_similarity)
+
+
+def _similarities(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    at_stake = sum(
+        F.when(F.array_contains("kinds", kind), share).otherwise(DOUBT * share) for kind, share in SHARES.items()
     )
-    return first_rows(close, ENTITY, [F.desc("similarity"), "matched_entity"])
+    share = F.coalesce(*(F.when(F.col("evidence") == kind, share) for kind, share in SHARES.items()))
+    others = vectors.selectExpr("area", "entity AS matched_entity", "feature", "weight AS its_weight")
+    own = lookup(pairs.select(*_PAIR, at_stake.alias("at_stake")), vectors, ENTITY, "inner")
+    # Sums of doubles vary in their last digits with the order of rows; ties must not be broken by that.
+    similarity = F.bround(F.sum(share * F.expr("weight * its_weight / at_stake")), 6).alias("similarity")
+    return lookup(own, others, ["area", "matched_entity", "feature"], "inner").groupBy(*_PAIR).agg(similarity)

@@ -23,6 +23,7 @@ class Run:
             are reproducible; the command line passes the clock.
         batches: The number of deliveries into which a load or a replayed stream cuts its table.
         rules: The vocabulary for classification and design.
+        topics: The number of main topics to cluster models into. By default it grows with the corpus.
     """
 
     area: str | None = None
@@ -31,10 +32,13 @@ class Run:
     run_time: datetime = datetime(2026, 3, 1)
     batches: int = 3
     rules: Rules = DEFAULT_RULES
+    topics: int | None = None
 
     def __post_init__(self) -> None:
         if self.batches < 1:
             raise ValueError(f"batches must be at least 1, not {self.batches}")
+        if self.topics is not None and self.topics < 1:
+            raise ValueError(f"topics must be at least 1, not {self.topics}")
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows of this run's area. A table that has no areas is left whole."""
