@@ -1,83 +1,32 @@
 """Order the nodes of directed graphs so that each comes after those it depends on, cycles together.
 
-Edges are rows of ``scope..., source, target``, the source depending on the target. Joins can find
-cycles and longest paths only one hop at a time, which is wasteful for the many graphs of a few dozen
-edges. So a graph is solved in one task if it is small, and by joins if it is not.
+Edges are rows of ``scope..., source, target``, the source depending on the target. All graphs are solved
+together by joins. Both searches take shortcuts along chains, so depth costs few steps.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.operators.frames import union_all, unnest
-from modelyard.operators.joins import flag, lookup
-from modelyard.scratch import checkpoint, iterate, materialize, measured
+from modelyard.operators.frames import first_rows, union_all
+from modelyard.operators.joins import lookup
+from modelyard.scratch import checkpoint, iterate, materialize
 
-MAX_EDGES_IN_TASK = 100_000
+# A path is extended through a node that has at most this many paths of its own. Through a wider node that
+# would multiply the rows, so there it waits until enough of them have ended.
+MAX_BRANCHES = 3
 
-_PLACES = "array<struct<node: string, cycle: string, level: int>>"
 
-
-def dependency_levels(edges: DataFrame, scope: Sequence[str], max_edges_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
+def dependency_levels(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Every ``node`` that has an edge to or from another, with its ``cycle`` and ``level``.
 
     Nodes that depend on each other share one of their names as ``cycle``; any other node has its own.
     The level is 0 without dependencies outside the cycle, else one more than the highest among them.
     """
-    edges = checkpoint(edges.where("source != target").select(*scope, "source", "target").distinct())
-    oversized = edges.groupBy(*scope).count().where(F.col("count") > max_edges_in_task).drop("count")
-    oversized, n_oversized = measured(oversized, F.count("*"))
-    if not n_oversized:
-        return _solve_in_tasks(edges, scope)
-    small, large = (lookup(edges, oversized, scope, how) for how in ("left_anti", "left_semi"))
-    return _solve_in_tasks(small, scope).unionByName(_solve_with_joins(materialize(large), scope))
-
-
-def _solve_in_tasks(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    graphs = edges.groupBy(*scope).agg(F.collect_list(F.array("source", "target")).alias("edges"))
-    solved = graphs.withColumn("places", F.udf(place_nodes, _PLACES, useArrow=True)("edges"))
-    return unnest(solved, "places", *scope)
-
-
-def place_nodes(edges: Iterable[Sequence[str]]) -> list[tuple[str, str, int]]:
-    """``(node, cycle, level)`` for one small graph, by Kosaraju's two searches."""
-    targets: dict[str, list[str]] = defaultdict(list)
-    sources: dict[str, list[str]] = defaultdict(list)
-    for source, target in edges:
-        targets[source].append(target)
-        sources[target].append(source)
-
-    seen: set[str] = set()
-    finished = [node for start in sorted({*targets, *sources}) for node in _depth_first(start, sources, seen)]
-
-    # In this order every search yields exactly one cycle, after all the cycles that it depends on.
-    seen, levels, places = set(), {}, []
-    for start in reversed(finished):
-        cycle = sorted(_depth_first(start, targets, seen))
-        level = max((levels.get(target, -1) + 1 for node in cycle for target in targets[node]), default=0)
-        levels.update(dict.fromkeys(cycle, level))
-        places.extend((node, cycle[0], level) for node in cycle)
-    return places
-
-
-def _depth_first(start: str, neighbours: dict[str, list[str]], seen: set[str]) -> Iterator[str]:
-    """The unseen nodes that ``start`` reaches, each after those first reached through it."""
-    stack = [] if start in seen else [(start, iter(neighbours[start]))]
-    seen.add(start)
-    while stack:
-        following = next((node for node in stack[-1][1] if node not in seen), None)
-        if following is None:
-            yield stack.pop()[0]
-        else:
-            seen.add(following)
-            stack.append((following, iter(neighbours[following])))
-
-
-def _solve_with_joins(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    edges = materialize(edges.where("source != target").select(*scope, "source", "target").distinct())
     nodes = edges.selectExpr(*scope, "explode(array(source, target)) AS node")
     cycles = materialize(
         union_all([nodes, *_find_cycles(edges, scope)])
@@ -87,7 +36,7 @@ def _solve_with_joins(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     condensed = _label_ends(edges, cycles, scope, "cycle").selectExpr(
         *scope, "source_cycle AS source", "target_cycle AS target"
     )
-    levels = _peel(condensed.where("source != target").distinct(), scope).withColumnRenamed("source", "cycle")
+    levels = _longest_paths(condensed.where("source != target").distinct(), scope).withColumnRenamed("source", "cycle")
     return lookup(cycles, levels, [*scope, "cycle"]).fillna(0, ["level"])
 
 
@@ -120,8 +69,11 @@ def _first_nodes(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     def pass_on(state: DataFrame, _: int) -> DataFrame:
         improved = lookup(both_ways, state.where("improved"), key, "inner")
         offers = improved.selectExpr(*scope, "down", "heir AS node", "first")
+        # What a node's first has found so far lies on the node's way too.
+        beyond = state.selectExpr(*scope, "down", "node AS via", "first")
+        shortcuts = lookup(state.selectExpr(*key, "first.node AS via"), beyond, [*scope, "down", "via"], "inner")
         return (
-            union_all([offers, state.withColumn("held", F.col("first"))])
+            union_all([offers, shortcuts, state.withColumn("held", F.col("first"))])
             .groupBy(*key)
             .agg(F.min("first").alias("first"), F.expr("min(first) < min(held) AS improved"))
         )
@@ -132,19 +84,31 @@ def _first_nodes(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     return iterate(start, pass_on, F.count_if("improved")).groupBy(*scope, "node").agg(F.expr(firsts))
 
 
-def _peel(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The ``level`` of each source of an acyclic graph: the step that settles the last of its edges."""
+def _longest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The ``level`` of each source of an acyclic graph: the length of its longest path.
+
+    A row is the longest known path from a source to a target, which becomes null once the path has ended.
+    Each step appends the target's own paths, so lengths along a chain double.
+    """
 
-    def settle(state: DataFrame, step: int) -> DataFrame:
-        waiting = state.where("target IS NOT NULL").selectExpr(*scope, "source AS target")
+    def extend(paths: DataFrame, _: int) -> DataFrame:
+        own_paths = (
+            first_rows(paths, [*scope, "source"], ["target"], limit=MAX_BRANCHES + 1)
+            .groupBy(*scope, F.col("source").alias("via"))
+            .agg(F.collect_list(F.struct("target", "level")).alias("onward"))
+        )
+        stay = "array(struct(if(onward IS NULL, NULL, via) AS target, 0 AS level))"
+        unfinished = paths.where("target IS NOT NULL").withColumnRenamed("target", "via")
         return (
-            flag(state, waiting, [*scope, "target"], "blocked")
-            .withColumn("level", F.expr(f"if(target IS NULL, level, {step})"))
-            .groupBy(*scope, "source", F.expr("if(blocked, target, NULL) AS target"))
+            lookup(unfinished, own_paths, [*scope, "via"])
+            .selectExpr("*", f"explode(if(array_size(onward) <= {MAX_BRANCHES}, onward, {stay})) AS step")
+            .selectExpr(*scope, "source", "step.target", "level + step.level AS level")
+            .unionByName(paths.where("target IS NULL"))
+            .groupBy(*scope, "source", "target")
             .agg(F.max("level").alias("level"))
         )
 
-    return iterate(edges.withColumn("level", F.lit(0)), settle, F.count("target")).drop("target")
+    return iterate(edges.withColumn("level", F.lit(1)), extend, F.count("target")).drop("target")
 
 
 def _label_ends(edges: DataFrame, nodes: DataFrame, scope: Sequence[str], label: str) -> DataFrame:

@@ -4,12 +4,9 @@ from collections import Counter, defaultdict
 from functools import cache
 from random import Random
 
-import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
-
+from modelyard import scratch
 from modelyard.operators import graphs
-from modelyard.operators.dependencies import dependency_levels, place_nodes
+from modelyard.operators.dependencies import dependency_levels
 from tests.support import bag, frame
 
 
@@ -98,21 +95,17 @@ def test_roots_of_a_forest(spark):
     assert bag(graphs.roots(edges, []).select("target")) == {("009",): 10, ("b",): 1}
 
 
-@pytest.mark.parametrize(
-    "named_graphs, max_edges_in_task", [(ALL, 1_000), ({**SHALLOW, "pair": chain(1)}, 1)], ids=["in tasks", "by joins"]
-)
-def test_dependency_levels(spark, named_graphs, max_edges_in_task):
-    found = dependency_levels(edge_frame(spark, named_graphs), ["graph"], max_edges_in_task)
+def test_dependency_levels(spark):
+    named_graphs = {**ALL, **{f"small {seed}": random_edges(seed, 8, seed % 17) for seed in range(200)}}
+    named_graphs["wide"] = [(str(high), str(low)) for high in range(7) for low in range(high)]
+    found = dependency_levels(edge_frame(spark, named_graphs), ["graph"])
     expected = {(*place, name) for name, edges in named_graphs.items() for place in groups_and_levels(edges)}
     assert grouped(found.select("node", "cycle", "level", "graph").collect()) == expected
 
 
-@settings(database=None)
-@given(st.lists(st.tuples(st.sampled_from("abcdefgh"), st.sampled_from("abcdefgh")), max_size=16))
-def test_placing_the_nodes_of_any_small_graph(edges):
-    edges = [(source, target) for source, target in edges if source != target]
-    assert grouped(place_nodes(edges)) == groups_and_levels(edges)
-
-
-def test_depth_is_unlimited():
-    assert max(level for _, _, level in place_nodes(chain(20_000))) == 20_000
+def test_depth_costs_few_steps(spark, monkeypatch):
+    steps, measured = [], scratch.measured
+    monkeypatch.setattr(scratch, "measured", lambda *arguments: steps.append(1) or measured(*arguments))
+    levels = dependency_levels(spark.range(1_000).selectExpr("id + 1 AS source", "id AS target"), [])
+    assert bag(levels.select("node", "cycle", "level")) == bag((node, node, node) for node in range(1_001))
+    assert len(steps) < 150
