@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from modelyard.operators import graphs
 from modelyard.operators.joins import bucket_mates, fan_out, lookup
 from modelyard.operators.sequences import Sequences, position
-from modelyard.scratch import checkpoint, measured
+from modelyard.scratch import checkpoint, materialize, measured
 
 # The chance that MinHash misses a pair right at the threshold. It falls quickly for more similar pairs.
 MISS_RATE = 0.003
@@ -85,7 +85,8 @@ def families(sets: Sets, threshold: Fraction, crowded: int = CROWDED) -> DataFra
 
     The search is exact. Two similar sets share one of their rarest tokens (prefix filtering). Under a
     crowded token each set is first compared with a single anchor, which unites a crowd of near copies
-    in linear work. Afterwards only sets that are still in different families are paired.
+    in linear work. Afterwards only sets that are still in different families are paired: first with one set
+    of the rival family, and only if the two families stay apart with all of them.
     """
     leading = _leading_tokens(sets.tokens, threshold)
     crowds = leading.groupBy("token").agg(F.count("*").alias("n_sets"), F.min("member").alias("anchor"))
@@ -103,8 +104,17 @@ def families(sets: Sets, threshold: Fraction, crowded: int = CROWDED) -> DataFra
         return with_family(sets.owners, merges(bucket_mates(leading, ["token"], "member")))
 
     around_anchors = lookup(leading, anchors, ["token"], "inner").selectExpr("anchor AS left", "member AS right")
-    united = checkpoint(merges(around_anchors.where("left < right")))
-    return with_family(sets.owners, united.unionByName(merges(_pairs_across_families(with_family(leading, united)))))
+    united = materialize(merges(around_anchors.where("left < right")))
+    for whole_family in (False, True):
+        placed = materialize(with_family(leading, united))
+        hopeful, n_hopeful = measured(_hopeful_members(placed, sets.tokens, threshold), F.count("*"), materialize)
+        if not n_hopeful:
+            break
+        rivals = placed.selectExpr("token", "family AS rival", "member AS right")
+        if not whole_family:
+            rivals = rivals.groupBy("token", "rival").agg(F.min("right").alias("right"))
+        united = materialize(united.unionByName(merges(fan_out(hopeful, rivals, ["token", "rival"]))))
+    return with_family(sets.owners, united)
 
 
 def _min_hash_buckets(sets: Sets, threshold: Fraction, miss_rate: float) -> DataFrame:
@@ -135,13 +145,27 @@ def _leading_tokens(tokens: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _pairs_across_families(leading: DataFrame) -> DataFrame:
-    """Pair the families under each token, and only then their sets, so that no family is paired within."""
-    leading = checkpoint(leading)
-    rivals = bucket_mates(leading.select("token", "family").distinct(), ["token"], "family")
+def _hopeful_members(placed: DataFrame, tokens: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set as ``left`` under each ``token`` that it shares with a ``rival`` family in which it could have a match.
+
+    No set of a family can share more tokens with it than all of them together do.
+    """
+    rivals = bucket_mates(placed.select("token", "family").distinct(), ["token"], "family")
     rivals = rivals.withColumnsRenamed({"left": "family", "right": "rival"})
-    half = lookup(leading.selectExpr("token", "family", "member AS left"), rivals, ["token", "family"], "inner")
-    return fan_out(half, leading.selectExpr("token", "family AS rival", "member AS right"), ["token", "rival"])
+    facing = materialize(lookup(placed.withColumnRenamed("member", "left"), rivals, ["token", "family"], "inner"))
+    pooled = (
+        lookup(tokens, placed.selectExpr("set_id", "family AS rival").distinct(), ["set_id"], "inner")
+        .groupBy("rival", "token")
+        .agg(F.min("size").alias("smallest"))
+    )
+    own = lookup(facing.select("set_id", "rival").distinct(), tokens, ["set_id"], "inner")
+    within_reach = (
+        lookup(own, pooled, ["rival", "token"], "inner")
+        .groupBy("set_id", "rival", F.struct("size").alias("left"))
+        .agg(F.count("*").alias("shared"), F.expr("struct(greatest(min(smallest), count(*)) AS size) AS right"))
+        .where(_reaches(F.col("shared"), threshold))
+    )
+    return facing.join(within_reach, ["set_id", "rival"], "left_semi").select("token", "rival", "left")
 
 
 def _verify(pairs: DataFrame, tokens: DataFrame, threshold: Fraction) -> DataFrame:
