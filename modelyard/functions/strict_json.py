@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Members are read as text, which never fails. A mark at the start of every string keeps their type.
+_MARK = "'"
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+")'
+
 
 def is_object(text: Column) -> Column:
     """Whether the text is exactly one JSON object. Never null.
@@ -31,29 +35,22 @@ def members(text: Column, keys: Iterable[str]) -> Column:
 
     Of repeated keys the last one wins.
     """
-    keys = tuple(keys)
-
-    def read_as(data_type: str) -> Column:
-        return F.from_json(text, ", ".join(f"`{key}` {data_type}" for key in keys), _STRICT)
-
-    return F.when(is_object(text), F.struct(read_as("variant").alias("typed"), read_as("string").alias("raw")))
+    marked = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
+    return F.when(is_object(text), F.from_json(marked, ", ".join(f"`{_MARK}{key}` string" for key in keys), _STRICT))
 
 
 def string_member(parsed: Column, key: str) -> Column:
     """The member if it is a JSON string, else null."""
-    return F.when(_is_string(parsed, key), parsed["raw"][key])
+    member = parsed[_MARK + key]
+    return F.when(member.startswith(_MARK), F.substr(member, F.lit(2)))
 
 
 def integer_member(parsed: Column, key: str) -> Column:
     """The member if it is a JSON integer of at most 64 bits, else null."""
-    return F.when(F.schema_of_variant(parsed["typed"][key]) == "BIGINT", parsed["raw"][key].try_cast("bigint"))
+    return parsed[_MARK + key].try_cast("bigint")
 
 
 def nested_text(parsed: Column, key: str) -> Column:
     """The JSON text of a member that is not a string, to be read with :func:`members` in turn."""
-    return F.when(~_is_string(parsed, key), parsed["raw"][key])
-
-
-def _is_string(parsed: Column, key: str) -> Column:
-    typed = parsed["typed"][key]
-    return F.schema_of_variant(typed).eqNullSafe("STRING") & typed.cast("string").eqNullSafe(parsed["raw"][key])
+    member = parsed[_MARK + key]
+    return F.when(~member.startswith(_MARK), F.regexp_replace(member, f'"{_MARK}{_REST_OF_STRING}', '"$1'))

@@ -146,6 +146,10 @@ def test_json_members_keep_their_type_and_the_last_repeat(spark):
         '{"A": 7}': (None, None),
         '{"a": 1, "a": "x\\ty"}': ("x\ty", None),
         '{"a": "x", "a": {"b": 1, "b": 2}}': (None, None),
+        '{"a": {"b": 1, "b": 2}, "a": "\'\\"\\\\"}': ("'\"\\", None),
+        '{"\\u0061": ""}': ("", None),
+        '{"a": 1e2}': (None, None),
+        '{"a": true}': (None, None),
     }
     check(spark, read, expected)
 
