@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from modelyard.operators import conforming, landing, policies, snapshots, targets
 from modelyard.operators import exports as export_rows
-from modelyard.operators.grain import ENTITY, TABLE
+from modelyard.operators.grain import ENTITY, SNAPSHOT, TABLE
 from modelyard.plans.inputs import Inputs
 from modelyard.reporting import log_rows
 from modelyard.run import DEFAULT_RUN, Run
 from modelyard.scratch import materialize
 from modelyard.sinks import warehouse
-from modelyard.sinks.warehouse import BRONZE, CONFORMED, PARTITIONED, SILVER
+from modelyard.sinks.warehouse import BRONZE, CONFORMED, PARTITIONED, REFINED, SILVER
 from modelyard.sinks.workspace import Workspace
 from modelyard.sources import batches
 
@@ -60,7 +60,7 @@ def write_partitioned_entities(spark: SparkSession, data_dir: str, run: Run = DE
         rows = conforming.with_partition_value(inputs.table("table_exports"), layouts)
         draft.replace(rows=rows.hint("rebalance", "layout", "partition_value"))
         unusable = layouts.where(F.col("layout") == conforming.NOT_TEMPORAL).drop("layout")
-        log_rows(logger, logging.WARNING, "Partition columns that hold no dates", unusable)
+        log_rows(logger, logging.WARNING, "Partition columns that hold no dates", unusable, draft.path("layouts"))
     return (
         workspace.read(PARTITIONED, "rows")
         .groupBy(*ENTITY, "partition_value", "partition_column", "layout")
@@ -87,6 +87,28 @@ def load_entities_by_plan(spark: SparkSession, data_dir: str, run: Run = DEFAULT
     )
 
 
+def load_warehouse_end_to_end(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Carry the exports through the raw layer into typed tables with their history, and account for every row.
+
+    The result has one row per exported snapshot. Each layer is published whole or not at all. Called again
+    with the same ``run_id`` and ``output_dir``, the job reuses a finished layer and does the rest.
+    """
+    inputs, workspace = Inputs(spark, data_dir, run), Workspace(spark, run)
+    exports, raw, refined = inputs.table("table_exports"), workspace.store(BRONZE), workspace.store(REFINED)
+    if not (run.run_id and raw.version_of(workspace.run_id)):
+        warehouse.land_snapshots(raw, exports, inputs.table("dict_tables"), workspace.run_id)
+    screened = workspace.read(BRONZE, "rows")
+    if not (run.run_id and refined.version_of(workspace.run_id)):
+        landed, tables = screened.where(F.col("zone") == landing.LANDED), exports.select(*TABLE).distinct()
+        target_types = targets.target_types(inputs.attributes)
+        warehouse.refine(refined, landed, tables, _load_plans(inputs), target_types, workspace.run_id)
+
+    plans = workspace.read(REFINED, "tables")
+    log_rows(logger, logging.WARNING, "Exported tables without a plan", plans.where("NOT planned").select(*TABLE))
+    accounts = landing.account_for_rows(screened, plans, workspace.read(REFINED, "rows"))
+    return accounts.join(exports.select(*SNAPSHOT).distinct(), list(SNAPSHOT), "left_semi")
+
+
 def _load_plans(inputs: Inputs) -> DataFrame:
     """The plans of the entities that have exports, which are few of all."""
     exported = export_rows.with_entity(inputs.table("table_exports")).select(*ENTITY).distinct()

@@ -39,7 +39,7 @@ def merge_latest_states(store: Store, batch: DataFrame, feed: ChangeFeed, run_id
     """Bring ``states`` up to date for the keys of the batch. A late change never replaces a newer one."""
     with store.new_version(run_id, _keys_of(batch, feed)) as draft:
         _quarantine(store, draft, batch, feed)
-        draft.replace(states=history.latest_states(draft.within_scope(store.read("states")).unionByName(batch), feed))
+        draft.replace(states=history.latest_states(draft.stored("states").unionByName(batch), feed))
 
 
 def merge_versions(store: Store, batch: DataFrame, feed: ChangeFeed, run_id: str) -> None:
@@ -50,7 +50,7 @@ def merge_versions(store: Store, batch: DataFrame, feed: ChangeFeed, run_id: str
     """
     with store.new_version(run_id, _keys_of(batch, feed)) as draft:
         _quarantine(store, draft, batch, feed)
-        logged = draft.within_scope(store.read("changes"))
+        logged = draft.stored("changes")
         draft.append(changes=_not_yet_in(logged, history.usable(batch, feed), feed))
         draft.replace(versions=history.versions(logged.unionByName(batch), feed))
 

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard import labels
 from modelyard.functions import casts
+from modelyard.operators import conforming, landing, snapshots
 from modelyard.operators import exports as export_rows
-from modelyard.operators import landing, snapshots
 from modelyard.operators.grain import ENTITY, SNAPSHOT, TABLE
 from modelyard.operators.joins import lookup
+from modelyard.scratch import materialize
 from modelyard.sinks.increments import stored_ids
 from modelyard.sources import schemas
 from modelyard.sources.store import Layout, Relation, Store
@@ -58,22 +60,34 @@ PARTITIONED = Layout(
     },
 )
 
+_VALIDITY = "history_strategy string, key_value string, valid_to timestamp_ntz"
+_TABLE_PLANS = Relation(
+    f"{schemas.TABLE}, last_snapshot_at timestamp_ntz, pk_attribute string, history_strategy string, planned boolean"
+)
+
 SILVER = Layout(
     "silver",
     {
-        "rows": Relation(
-            f"{_EXPORT}, history_strategy string, key_value string, valid_to timestamp_ntz", sort_by=TABLE
-        ),
-        "tables": Relation(
-            f"{schemas.TABLE}, last_snapshot_at timestamp_ntz, pk_attribute string, history_strategy string, "
-            "planned boolean"
-        ),
+        "rows": Relation(f"{_EXPORT}, {_VALIDITY}", sort_by=TABLE),
+        "snapshot_log": Relation(_EXPORT, sort_by=("snapshot_at",)),
+        "tables": _TABLE_PLANS,
         "quarantine": Relation(f"{_EXPORT}, pk_attribute string"),
     },
     key_schema=schemas.TABLE,
     incremental=True,
 )
 
+REFINED = Layout(
+    "refined",
+    {
+        "rows": Relation(f"{CONFORMED.relations['rows'].schema}, lineage_key string, {_VALIDITY}", sort_by=ENTITY),
+        "tables": _TABLE_PLANS,
+        "quarantine": Relation(f"{_EXPORT}, pk_attribute string, reason string"),
+    },
+    key_schema=schemas.TABLE,
+    incremental=True,
+)
+
 
 def land_snapshots(store: Store, exports: DataFrame, tables: DataFrame, run_id: str) -> None:
     """Land whole snapshots in :data:`BRONZE`. One that was landed before is replaced; others are left alone."""
@@ -90,19 +104,48 @@ def land_new_rows(store: Store, batch: DataFrame, tables: DataFrame, run_id: str
 def load_by_policy(store: Store, batch: DataFrame, load_plans: DataFrame, run_id: str) -> None:
     """Merge snapshots into :data:`SILVER`, rewriting only the tables that the batch holds.
 
-    A table's snapshots must come in time order; replaying earlier ones changes nothing. ``tables``
-    records what each table is loaded by, and ``quarantine`` the rows without a key.
+    Snapshots may come in any order, and replaying one changes nothing. ``tables`` records what each table
+    is loaded by, and ``quarantine`` the rows without a key. Versioned tables also keep a ``snapshot_log``: a row
+    that alters nothing opens no version today, but does once a late snapshot slips in before it. Only the log
+    from the batch's first snapshot on is read, which for a batch that comes in time is nothing.
     """
     with store.new_version(run_id, scope=batch.select(*TABLE).distinct()) as draft:
-        draft.replace(tables=_planned_tables(store.read("tables"), batch, load_plans))
-        per_table = export_rows.join_on(batch, TABLE)
+        draft.replace(tables=_planned_tables(draft.stored("tables"), batch, load_plans))
+        (first_snapshot,) = batch.selectExpr("string(min(snapshot_at))").first()
+        logged = draft.stored("snapshot_log").where(F.col("snapshot_at") >= F.lit(first_snapshot).cast("timestamp_ntz"))
+        arrived = snapshots.comparable(batch)
+        rows = draft.stored("rows").select(*batch.columns).unionByName(logged).unionByName(arrived)
+        per_table = export_rows.join_on(rows, TABLE)
         plans = draft.read("tables").where("planned")
+        draft.replace(rows=snapshots.apply_history(per_table.lookup(rows, plans, "inner")))
+
+        versioned = plans.where(F.col("history_strategy") == labels.VERSIONED)
+        to_log = per_table.lookup(arrived, versioned, "inner", once=True)
         keyless = export_rows.with_key_value(per_table.lookup(batch, plans, "inner")).where("key_value IS NULL")
-        known = store.read("quarantine").select("row_id")
-        draft.append(quarantine=export_rows.distinct_rows(keyless).join(known, "row_id", "left_anti"))
+        draft.append(
+            snapshot_log=to_log.join(logged, "row_id", "left_anti"),
+            quarantine=export_rows.distinct_rows(keyless).join(draft.stored("quarantine"), "row_id", "left_anti"),
+        )
 
-        rows = store.read("rows").select(*batch.columns).unionByName(snapshots.comparable(batch))
-        draft.replace(rows=snapshots.apply_history(per_table.lookup(rows, plans, "inner")))
+
+def refine(
+    store: Store, landed: DataFrame, tables: DataFrame, load_plans: DataFrame, target_types: DataFrame, run_id: str
+) -> None:
+    """Rebuild some ``tables`` of :data:`REFINED` from all their ``landed`` rows: the kept rows, typed.
+
+    The raw layer holds every snapshot, so late and corrected ones need no special care. Keys and changes are
+    compared as raw text, and a failed cast rejects no row.
+    """
+    per_table = export_rows.join_on(landed, TABLE)
+    with store.new_version(run_id, scope=tables) as draft:
+        delivered = landed.select(*SNAPSHOT).distinct().join(tables, list(TABLE), "left_semi")
+        draft.replace(tables=_planned_tables(draft.stored("tables"), delivered, load_plans))
+        planned = per_table.lookup(landed, draft.read("tables").where("planned"), "inner")
+        keyless = export_rows.with_key_value(planned).where("key_value IS NULL")
+        draft.replace(quarantine=keyless.withColumn("reason", F.lit("no_key")))
+        kept = snapshots.apply_history(snapshots.comparable(planned.withColumn("raw_cells", F.col("cells"))))
+        kept = materialize(kept.drop("cells").withColumnRenamed("raw_cells", "cells"))
+        draft.replace(rows=conforming.typed_rows(kept, target_types))
 
 
 def _planned_tables(stored: DataFrame, batch: DataFrame, load_plans: DataFrame) -> DataFrame:

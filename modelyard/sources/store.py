@@ -9,12 +9,15 @@ A version is written to a folder of its own and counts only once its small recor
 ``published``. A stop at any point thus leaves the earlier state readable, and nothing is ever
 overwritten or removed. A version may replace just some keys, such as one area or the routes of one
 batch, so that a small change costs a small write. A store expects one writer at a time.
+
+A record also lists the versions that still count, so opening a store does not replay its history.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -23,23 +26,32 @@ from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
-from modelyard.operators.joins import lookup
+from modelyard.operators.frames import union_all
+from modelyard.operators.joins import SaltedJoin
 from modelyard.sources.filesystem import FileSystem
 from modelyard.sources.formats import PARQUET, Format
 from modelyard.sources.tables import empty
 
 logger = logging.getLogger(__name__)
 
-# An incremental store is not compacted before readers have to put this many versions together.
+# Readers of an incremental store never have to put more versions together than this.
 MAX_LIVE_VERSIONS = 32
 
+# An incremental store cuts a larger version into folders of about this size, by a hash of the key.
+BUCKET_BYTES = 128 << 20
+
+# Lists of keys within both limits are broadcast. With longer ones, hot keys are salted.
+MAX_BROADCAST_KEYS = 200_000
+MAX_BROADCAST_KEY_BYTES = 8 << 20
+
 _VERSION = "store_version"
 _DATASET = "dataset"
 _SCOPE = "scope"
+_BUCKET = "key_bucket"
 
 
 @dataclass(frozen=True)
@@ -60,7 +72,8 @@ class Relation:
 class Layout:
     """The relations that are published together, and the key by which a version may replace rows.
 
-    An ``incremental`` store takes an endless series of small versions, and compacts itself when that pays.
+    An ``incremental`` store takes an endless series of versions. It merges small ones with each other and
+    buckets large ones, so that a batch reads what it touches and not the whole store.
     """
 
     name: str
@@ -71,7 +84,14 @@ class Layout:
 
 @dataclass(frozen=True)
 class Version:
-    """The record of a complete version."""
+    """The record of a complete version.
+
+    Attributes:
+        replaced: The relations whose earlier rows it supersedes: all, or if ``scoped`` those of some keys.
+        scope_size: The number and the bytes of those keys.
+        n_buckets: The folders into which its rows are cut by key.
+        live: For each relation of the store, the numbers of the versions that count from now on.
+    """
 
     number: int
     folder: str
@@ -81,6 +101,9 @@ class Version:
     size_bytes: dict[str, int]
     replaced: list[str]
     scoped: bool
+    scope_size: list[int] | None = None
+    n_buckets: int = 1
+    live: dict[str, list[int]] | None = None
 
 
 class Store:
@@ -92,21 +115,38 @@ class Store:
         self.root = f"{parent.rstrip('/')}/{layout.name}"
         self._relations = {**layout.relations, _SCOPE: Relation(layout.key_schema)}
         self._files = FileSystem(spark, self.root)
-        self._versions: list[Version] = []
+        self._versions: dict[int, Version] = {}
+
+    def newest(self) -> Version | None:
+        """The last published version, if any. It is found in a logarithmic number of probes."""
+        number, stride = max(self._versions, default=0), 1
+        while self._files.exists(self._record_path(number + stride)):
+            number, stride = number + stride, 2 * stride
+        while stride := stride // 2:
+            if self._files.exists(self._record_path(number + stride)):
+                number += stride
+        return self._version(number) if number else None
+
+    def next_number(self) -> int:
+        """The number that the next version will get."""
+        return newest.number + 1 if (newest := self.newest()) else 1
 
     def versions(self) -> list[Version]:
-        """All published versions, oldest first."""
-        while self._files.exists(record := self._record_path(len(self._versions) + 1)):
-            self._versions.append(Version(**json.loads(self._files.read_text(record))))
-        return list(self._versions)
+        """The whole history, oldest first."""
+        return list(map(self._version, range(1, self.next_number())))
 
-    def version_of(self, run_id: str) -> Version | None:
-        """The newest version that a run published, if any."""
-        return next((version for version in reversed(self.versions()) if version.run_id == run_id), None)
+    def version_of(self, run_id: str, since: int = 1) -> Version | None:
+        """The newest version, numbered ``since`` or higher, that a run published."""
+        newest_first = map(self._version, reversed(range(since, self.next_number())))
+        return next((version for version in newest_first if version.run_id == run_id), None)
+
+    def live_versions(self, relation: str) -> list[Version]:
+        """The versions that the current rows of a relation come from, oldest first."""
+        return list(map(self._version, self._live().get(relation, [])))
 
     def holds(self, relation: str, key: Mapping[str, str] | None = None) -> bool:
         """Whether the relation was ever published, if only empty; with ``key``, for that key."""
-        versions = self._live_versions(relation)
+        versions = self.live_versions(relation)
         if not key or not versions or not all(version.scoped for version in versions):
             return bool(versions)
         scopes = self._scan(_SCOPE, [version.folder for version in versions])
@@ -119,20 +159,12 @@ class Store:
 
         ``version_column`` names an extra column for the number of the version that wrote each row.
         """
-        versions = self._live_versions(relation)
-        rows = self._scan(relation, [version.folder for version in versions])
-        patches = [version.folder for version in versions[1:] if relation in version.replaced]
-        if patches:
-            scopes = self._scan(_SCOPE, patches)
-            key = [column for column in scopes.columns if column != _VERSION]
-            newest = scopes.groupBy(*key).agg(F.max(_VERSION).alias("replaced_in"))
-            is_current = f"replaced_in IS NULL OR replaced_in <= {_VERSION}"
-            rows = lookup(rows, newest, key).where(is_current).selectExpr(*rows.columns)
+        rows = self._merge(relation, self.live_versions(relation))
         return rows.withColumnRenamed(_VERSION, version_column) if version_column else rows.drop(_VERSION)
 
     def read_version(self, relation: str, version: Version) -> DataFrame:
         """Only the rows that one version wrote."""
-        return self._scan(relation, [version.folder] if relation in version.rows else []).drop(_VERSION)
+        return self._merge(relation, [version] if relation in version.rows else []).drop(_VERSION)
 
     def newest_version_by_key(self, keys: DataFrame, among: Sequence[Version]) -> DataFrame:
         """Each key that one of the versions covers, with the ``number`` of the newest that does."""
@@ -149,14 +181,11 @@ class Store:
         ``scope`` lists the keys whose earlier rows :meth:`Draft.replace` supersedes, also where the
         version has no new rows for them. Without it, all earlier rows are superseded.
         """
-        with ThreadPoolExecutor(len(self._relations)) as pool:
-            draft = Draft(self, len(self.versions()) + 1, pool, scope)
+        with self._drafting(run_id, scope) as draft:
             yield draft
-            version = draft.finish(run_id)
-        self._files.write_text(self._record_path(version.number), json.dumps(asdict(version)))
-        logger.info("Published %s version %d with rows %s", self.layout.name, version.number, version.rows)
-        if self.layout.incremental and (fragmented := list(filter(self._is_fragmented, version.rows))):
-            self.compact(f"{run_id}-compaction", fragmented)
+        if self.layout.incremental:
+            for relation in self.newest().rows:
+                self._tidy(relation, f"{run_id}-compaction")
 
     def publish(self, run_id: str, relations: Mapping[str, DataFrame], scope: DataFrame | None = None) -> Version:
         """Replace some relations in one new version."""
@@ -176,50 +205,138 @@ class Store:
     def _record_path(self, number: int) -> str:
         return f"{self.root}/published/{number:06d}.json"
 
-    def _live_versions(self, relation: str) -> list[Version]:
-        """The versions of a relation from its last whole replacement on."""
-        live: list[Version] = []
+    def _version(self, number: int) -> Version:
+        if number not in self._versions:
+            self._versions[number] = Version(**json.loads(self._files.read_text(self._record_path(number))))
+        return self._versions[number]
+
+    def _live(self) -> dict[str, list[int]]:
+        """What the newest record lists. Records of releases that kept no list are replayed."""
+        if (newest := self.newest()) and newest.live is not None:
+            return newest.live
+        live: dict[str, list[int]] = {}
         for version in self.versions():
-            if relation in version.replaced and not version.scoped:
-                live.clear()
-            if relation in version.rows:
-                live.append(version)
+            live = _live_after(live, version)
         return live
 
-    def _is_fragmented(self, relation: str) -> bool:
-        """Waiting until the later versions outweigh the first keeps the total rewriting in proportion to the data."""
-        sizes = [version.size_bytes[relation] for version in self._live_versions(relation)]
-        return len(sizes) > MAX_LIVE_VERSIONS and sum(sizes[1:]) >= sizes[0]
+    @contextmanager
+    def _drafting(
+        self, run_id: str, scope: DataFrame | None, n_buckets: int = 1, merged: Sequence[Version] = ()
+    ) -> Iterator[Draft]:
+        with ThreadPoolExecutor(len(self._relations)) as pool:
+            draft = Draft(self, self.next_number(), pool, scope, n_buckets)
+            yield draft
+            version = draft.finish(run_id)
+        record = {**asdict(version), "live": _live_after(self._live(), version, merged)}
+        self._files.write_text(self._record_path(version.number), json.dumps(record))
+        logger.info("Published %s version %d with rows %s", self.layout.name, version.number, version.rows)
 
-    def _scan(self, relation: str, folders: Sequence[str]) -> DataFrame:
+    def _tidy(self, relation: str, run_id: str) -> None:
+        """Rewrite the newest versions as one if there are too many, or the last alone if it needs buckets.
+
+        A version is merged once the later ones together outweigh it. Sizes thus fall off geometrically, and
+        a row is rewritten a logarithmic number of times however small the batches are.
+        """
+        live = self.live_versions(relation)
+        sizes = [version.size_bytes[relation] for version in live]
+        if len(live) > MAX_LIVE_VERSIONS:
+            first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(live) - 2)
+        elif self._n_buckets(relation, sizes[-1]) > 1:
+            first = len(live) - 1
+        else:
+            return
+        merged, n_buckets = live[first:], self._n_buckets(relation, sum(sizes[first:]))
+        patches = [version.folder for version in merged if first and relation in version.replaced]
+        scope = self._scan(_SCOPE, patches).drop(_VERSION).distinct() if patches else None
+        with self._drafting(run_id, scope, n_buckets, merged) as draft:
+            (draft.replace if patches else draft.append)(**{relation: self._merge(relation, merged)})
+
+    def _n_buckets(self, relation: str, size: int) -> int:
+        """A power of two. A relation with folders of its own is read by those, and gets no others."""
+        if self._relations[relation].partition_by or size <= BUCKET_BYTES:
+            return 1
+        return 2 ** math.ceil(math.log2(size / BUCKET_BYTES))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        """A key's bucket, from ``n_buckets`` on, so that versions with other numbers of buckets use other values."""
+        return F.pmod(F.xxhash64(*StructType.fromDDL(self.layout.key_schema).names), F.lit(n_buckets)) + n_buckets
+
+    def _merge(self, relation: str, versions: Sequence[Version], near: DataFrame | None = None) -> DataFrame:
+        """The rows that no later one of the versions replaces; with ``near``, only in the buckets of those keys."""
+        parts = [self._scan(relation, [version.folder for version in versions if version.n_buckets == 1])]
+        if bucketed := [version for version in versions if version.n_buckets > 1]:
+            rows = self._scan(relation, [version.folder for version in bucketed], bucketed=True)
+            if near is not None:
+                of_key = F.array(*map(self._bucket, {version.n_buckets for version in bucketed}))
+                touched = near.select(F.explode(of_key)).distinct().collect()
+                rows = rows.where(F.col(_BUCKET).isin([bucket for (bucket,) in touched]))
+            parts.append(rows.drop(_BUCKET))
+        rows = union_all(parts)
+        if patches := [version for version in versions[1:] if relation in version.replaced]:
+            scopes = self._scan(_SCOPE, [version.folder for version in patches])
+            newest = scopes.groupBy(*scopes.drop(_VERSION).columns).agg(F.max(_VERSION).alias("replaced_in"))
+            marked = self._join_keys(rows, newest, [version.scope_size for version in patches], "left")
+            return marked.where(f"replaced_in IS NULL OR replaced_in <= {_VERSION}").select(*rows.columns)
+        return rows
+
+    def _join_keys(
+        self, rows: DataFrame, keys: DataFrame, sizes: Sequence[Sequence[int] | None], how: str
+    ) -> DataFrame:
+        """Join rows, of which one key may hold most, to keys from scopes of the given sizes."""
+        key = StructType.fromDDL(self.layout.key_schema).names
+        n_keys, n_bytes = map(sum, zip(*(size or (math.inf, math.inf) for size in sizes)))
+        if n_keys <= MAX_BROADCAST_KEYS and n_bytes <= MAX_BROADCAST_KEY_BYTES:
+            return rows.join(F.broadcast(keys), key, how)
+        plain = (field.name for field in rows.schema if isinstance(field.dataType, AtomicType))
+        spread = rows.withColumn("_spread", F.xxhash64(*plain))
+        return SaltedJoin.fitted_to(rows, key, "_spread").lookup(spread, keys, how).drop("_spread")
+
+    def _scan(self, relation: str, folders: Sequence[str], bucketed: bool = False) -> DataFrame:
         declared = self._relations[relation]
+        schema = f"{declared.schema}, {_BUCKET} bigint" if bucketed else declared.schema
         if not folders:
-            return empty(self.spark, f"{declared.schema}, {_VERSION} int")
-        reader = declared.format.reader(self.spark, f"{declared.schema}, {_VERSION} string, {_DATASET} string")
+            return empty(self.spark, f"{schema}, {_VERSION} int")
+        reader = declared.format.reader(self.spark, f"{schema}, {_VERSION} string, {_DATASET} string")
         rows = reader.load([self.dataset_path(relation, folder) for folder in folders], basePath=self.root)
-        names = StructType.fromDDL(declared.schema).names
+        names = StructType.fromDDL(schema).names
         return rows.selectExpr(*names, f"int(substring_index({_VERSION}, '-', 1)) AS {_VERSION}")
 
-    def _write(self, relation: str, folder: str, rows: DataFrame) -> tuple[int, int]:
+    def _write(self, relation: str, folder: str, rows: DataFrame, n_buckets: int) -> tuple[int, int]:
         """Write one dataset and return its rows and bytes."""
         declared = self._relations[relation]
-        schema = StructType.fromDDL(declared.schema)
+        schema, folders = StructType.fromDDL(declared.schema), declared.partition_by
         rows = rows.selectExpr(*schema.names).to(schema)
+        if n_buckets > 1 and relation != _SCOPE:
+            rows, folders = rows.withColumn(_BUCKET, self._bucket(n_buckets)).hint("rebalance", _BUCKET), (_BUCKET,)
         if declared.sort_by:
-            rows = rows.sortWithinPartitions(*declared.partition_by, *declared.sort_by)
+            rows = rows.sortWithinPartitions(*folders, *declared.sort_by)
         observation, path = Observation(), self.dataset_path(relation, folder)
-        declared.format.write(rows.observe(observation, F.expr("count(*) AS n_rows")), path, declared.partition_by)
+        declared.format.write(rows.observe(observation, F.expr("count(*) AS n_rows")), path, folders)
         return observation.get["n_rows"], self._files.size(path)
 
 
+def _live_after(
+    live: Mapping[str, list[int]], version: Version, merged: Sequence[Version] = ()
+) -> dict[str, list[int]]:
+    """The versions that count for each relation once ``version`` is published in place of ``merged``."""
+    gone, after = {earlier.number for earlier in merged}, dict(live)
+    for relation in version.rows:
+        earlier = [] if relation in version.replaced and not version.scoped else live.get(relation, [])
+        after[relation] = [*(number for number in earlier if number not in gone), version.number]
+    return after
+
+
 class Draft:
     """A version that is being written. Its writes run as concurrent Spark jobs."""
 
-    def __init__(self, store: Store, number: int, pool: ThreadPoolExecutor, scope: DataFrame | None) -> None:
+    def __init__(
+        self, store: Store, number: int, pool: ThreadPoolExecutor, scope: DataFrame | None, n_buckets: int
+    ) -> None:
         self._store = store
         self._number = number
         self._folder = f"{_VERSION}={number:06d}-{uuid.uuid4().hex[:8]}"
         self._pool = pool
+        self._n_buckets = n_buckets
         self._writes: dict[str, Future[tuple[int, int]]] = {}
         self._replaced: list[str] = []
         if scope is not None:
@@ -229,7 +346,7 @@ class Draft:
         """Add rows to what the relations already hold."""
         for name, rows in relations.items():
             write = inheritable_thread_target(rows.sparkSession)(self._store._write)
-            self._writes[name] = self._pool.submit(write, name, self._folder, rows)
+            self._writes[name] = self._pool.submit(write, name, self._folder, rows, self._n_buckets)
 
     def replace(self, **relations: DataFrame) -> None:
         """Supersede what the relations hold within the version's scope."""
@@ -241,15 +358,20 @@ class Draft:
         self._writes[relation].result()
         return self._store._scan(relation, [self._folder]).drop(_VERSION)
 
-    def within_scope(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key this version replaces."""
-        scope = self.read(_SCOPE)
-        return lookup(rows, scope, scope.columns, "left_semi")
+    def path(self, relation: str) -> str:
+        """Where this draft writes a relation."""
+        return self._store.dataset_path(relation, self._folder)
+
+    def stored(self, relation: str) -> DataFrame:
+        """What a relation holds so far for the keys of this version. Only their buckets are read."""
+        store, scope = self._store, self.read(_SCOPE)
+        rows = store._merge(relation, store.live_versions(relation), near=scope).drop(_VERSION)
+        return store._join_keys(rows, scope, [self._writes[_SCOPE].result()], "left_semi").select(*rows.columns)
 
     def finish(self, run_id: str) -> Version:
         """Wait for every write and describe the result."""
         written = {name: write.result() for name, write in self._writes.items()}
-        scoped = written.pop(_SCOPE, None) is not None
+        scope_size = written.pop(_SCOPE, None)
         return Version(
             number=self._number,
             folder=self._folder,
@@ -258,5 +380,7 @@ class Draft:
             rows={name: n_rows for name, (n_rows, _) in written.items()},
             size_bytes={name: size for name, (_, size) in written.items()},
             replaced=self._replaced,
-            scoped=scoped,
+            scoped=scope_size is not None,
+            scope_size=scope_size and list(scope_size),
+            n_buckets=self._n_buckets,
         )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from modelyard.scratch import materialize
 from modelyard.sinks.workspace import Workspace
 from modelyard.sources.batches import ordered_ranges
 from modelyard.sources.filesystem import FileSystem
@@ -21,28 +22,37 @@ def replay(rows: DataFrame, workspace: Workspace, name: str, attach: Attach, ord
 
     The deliveries wait in ``feeds/<name>/outbox`` and move to the inbox one at a time while the stream
     is idle, so each is one batch of any number of files. With ``ordered_by`` they are consecutive ranges
-    of that column; otherwise rows are dealt out by hash. A workspace replays a feed once: a second call
-    resumes after a stop, and does nothing if there was none.
+    of that column; otherwise rows are dealt out by hash. A later call first finishes what a stop left
+    undone, and then delivers the rows that the table has gained since.
     """
-    feed = f"{workspace.root}/feeds/{workspace.own(name)}"
+    spark, feed = workspace.spark, f"{workspace.root}/feeds/{workspace.own(name)}"
     outbox, inbox = f"{feed}/outbox", f"{feed}/inbox"
-    files = FileSystem(workspace.spark, feed)
-    stream_reader = workspace.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    files = FileSystem(spark, feed)
 
     def drain() -> None:
-        attach(stream_reader.parquet(inbox), workspace).trigger(availableNow=True).start().awaitTermination()
-
-    if not files.exists(outbox):
-        pending = f"{feed}/pending-{uuid.uuid4().hex}"
-        deliveries = rows.withColumn("delivery", _delivery(rows, ordered_by, workspace.run.batches))
-        deliveries.write.parquet(pending, partitionBy="delivery")
-        files.make_folder(inbox)
-        files.rename(pending, outbox)
+        stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+        attach(stream, workspace).trigger(availableNow=True).start().awaitTermination()
+
+    def deliver(lot: str) -> None:
+        for delivery in files.names(f"{outbox}/{lot}"):
+            files.rename(f"{outbox}/{lot}/{delivery}", f"{inbox}/{lot}-{delivery}")
+            drain()
+
     if files.names(inbox):
         drain()
-    for delivery in files.names(outbox):
-        files.rename(f"{outbox}/{delivery}", f"{inbox}/{delivery}")
-        drain()
+    for lot in files.names(outbox):
+        deliver(lot)
+
+    new = rows
+    if files.names(inbox):
+        new = materialize(rows.exceptAll(spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)))
+    lot = uuid.uuid4().hex
+    deliveries = new.withColumn("delivery", _delivery(new, ordered_by, workspace.run.batches))
+    deliveries.write.parquet(f"{feed}/pending-{lot}", partitionBy="delivery")
+    files.make_folder(inbox)
+    files.make_folder(outbox)
+    files.rename(f"{feed}/pending-{lot}", f"{outbox}/{lot}")
+    deliver(lot)
 
 
 def _delivery(rows: DataFrame, ordered_by: str | None, batches: int) -> Column:

@@ -47,6 +47,7 @@ LIVE_DESIGN = Layout(
     incremental=True,
 )
 
+_QUERY_ID = "sql.streaming.queryId"
 _UNPACK_QUEUE = "unpack_queue"
 _QUEUE_SCHEMA = f"{schemas.MODEL}, state string, file_path string, size_bytes bigint, mtime_ns bigint"
 
@@ -137,12 +138,12 @@ def _queue_path(workspace: Workspace) -> str:
 
 def _merge_signals(store: Store, batch: DataFrame, batch_id: str) -> None:
     combined = policies.combined_signals()
-    known = store.read("attributes").withColumn("n_attributes", F.lit(0))
-    per_attribute = batch.groupBy(*ATTRIBUTE).agg(*combined)
-    arrived = checkpoint(per_attribute.join(known, list(ATTRIBUTE), "left").fillna(1, ["n_attributes"]))
-    with store.new_version(batch_id, scope=arrived.select(*ENTITY).distinct()) as draft:
+    per_attribute = checkpoint(batch.groupBy(*ATTRIBUTE).agg(*combined))
+    with store.new_version(batch_id, scope=per_attribute.select(*ENTITY).distinct()) as draft:
+        known = draft.stored("attributes").withColumn("n_attributes", F.lit(0))
+        arrived = per_attribute.join(known, list(ATTRIBUTE), "left").fillna(1, ["n_attributes"])
         draft.append(attributes=arrived.where("n_attributes = 1"))
-        both = draft.within_scope(store.read("signals")).unionByName(arrived.drop("attribute"))
+        both = draft.stored("signals").unionByName(arrived.drop("attribute"))
         draft.replace(signals=both.groupBy(*ENTITY).agg(F.sum("n_attributes").alias("n_attributes"), *combined))
 
 
@@ -153,12 +154,23 @@ def _writer(stream: DataFrame, workspace: Workspace, name: str) -> DataStreamWri
 def _each_batch_once(
     stream: DataFrame, workspace: Workspace, layout: Layout, publish: Callable[[Store, DataFrame, str], None]
 ) -> DataStreamWriter:
-    """After a stop Spark repeats its last batch. Versions carry their batch's id, so a published one is skipped."""
+    """After a stop Spark repeats its last batch. Versions carry their batch's id, so a published one is skipped.
+
+    The id includes that of the query, because a new checkpoint numbers its batches from zero again. A batch
+    notes where the store stood when it was first tried, so only the versions since then are searched.
+    """
     store = workspace.store(layout)
+    files = FileSystem(workspace.spark, store.root)
 
     def publish_once(batch: DataFrame, number: int) -> None:
-        batch_id = workspace.own(f"stream-batch-{number}")
-        if store.version_of(batch_id) is None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
+        if query_id is None:
+            raise RuntimeError("The id of the streaming query is out of reach; leave PYSPARK_PIN_THREAD on.")
+        batch_id = f"stream-{query_id}-batch-{number}"
+        first_attempt = f"{store.root}/attempts/{batch_id}"
+        if not files.exists(first_attempt):
+            files.write_text(first_attempt, str(store.next_number()))
+        if store.version_of(batch_id, since=int(files.read_text(first_attempt))) is None:
             publish(store, batch, batch_id)
 
     return _writer(stream, workspace, layout.name).foreachBatch(publish_once)

@@ -8,13 +8,13 @@ from pathlib import Path
 
 import pytest
 
-from modelyard import Run
+from modelyard import Run, sql_text
 from modelyard.operators import conforming, key_checks, key_discovery
 from modelyard.operators.exports import from_table
 from modelyard.plans import warehouse
-from modelyard.sinks.warehouse import BRONZE, CONFORMED, land_snapshots
+from modelyard.sinks.warehouse import BRONZE, CONFORMED, REFINED, land_snapshots
 from modelyard.sinks.workspace import Workspace
-from tests.support import bag, frame, write_tables
+from tests.support import bag, frame, run_sql, stopping_at, write_tables
 
 MAY, JUNE = datetime(2025, 5, 1), datetime(2025, 6, 1)
 
@@ -155,3 +155,73 @@ def test_a_foreign_key_needs_nine_of_ten_values_in_a_unique_field(spark):
     ]
     found = key_discovery.inclusion_dependencies(frame(spark, "table_exports", rows))
     assert found.collect() == [("a", "m", "Trips", "near", "Bus", "id", 10, 9, 0.9)]
+
+
+VERSIONED_BUS = {
+    "dict_tables": [("a", "m", "Bus", "DIMENSION"), ("a", "m", "Stray", None)],
+    "dict_columns": [("a", "m", "Bus", "Id", "int64"), ("a", "m", "Bus", "Version", "string")],
+}
+JULY = datetime(2025, 7, 1)
+
+
+def test_a_late_snapshot_splits_a_version(spark, run, tmp_path):
+    a, b = ({"Id": "7", "Version": version} for version in "AB")
+    deliveries = {"early": [export(1, a), export(3, a, snapshot_at=JULY)], "late": [export(2, b, snapshot_at=JUNE)]}
+    for name, exports in deliveries.items():
+        data_dir = write_tables(tmp_path / name, **VERSIONED_BUS, table_exports=exports)
+        kept = warehouse.load_entities_by_plan(spark, data_dir, replace(run, batches=1))
+    assert bag(kept.select("row_id", "valid_from", "valid_to")) == bag(
+        [(1, MAY, JUNE), (2, JUNE, JULY), (3, JULY, None)]
+    )
+
+
+def test_the_whole_load_accounts_for_every_row_and_resumes(spark, run, tmp_path):
+    exports = [
+        export(1, {"Id": "7", "Version": "superseded"}),
+        *[export(2, {"Id": "7", "Version": "A"})] * 2,
+        export(3, {"Id": "N/D", "Version": None, "Extra": "x"}),
+        export(4, {"Version": "no key"}),
+        export(5, None),
+        export(6, {"ID": "7", "version": "A"}, snapshot_at=JUNE),
+        export(7, {"Id": "N/D", "Version": "B"}, snapshot_at=JUNE),
+        export(8, {"Id": "1"}, "Stray"),
+        export(9, {"Id": "1"}, "Unknown"),
+    ]
+    data_dir, run = write_tables(tmp_path, **VERSIONED_BUS, table_exports=exports), replace(run, run_id="may")
+    with stopping_at(REFINED.name, 1):
+        warehouse.load_warehouse_end_to_end(spark, data_dir, run)
+    assert bag(warehouse.load_warehouse_end_to_end(spark, data_dir, run).drop("area", "model")) == bag(
+        [
+            ("Bus", MAY, 5, 1, 0, 1, 1, 0, 2, 4, 1),
+            ("Bus", JUNE, 2, 0, 0, 0, 0, 1, 1, 2, 1),
+            ("Stray", MAY, 1, 0, 1, 0, 0, 0, 0, 0, 0),
+            ("Unknown", MAY, 1, 1, 0, 0, 0, 0, 0, 0, 0),
+        ]
+    )
+    workspace = Workspace(spark, run)
+    assert len(workspace.store(BRONZE).versions()) == 1
+    assert workspace.read(REFINED, "quarantine").select("row_id", "reason").collect() == [(4, "no_key")]
+    stored = (
+        workspace.read(REFINED, "rows")
+        .orderBy("row_id")
+        .select("row_id", "lineage_key", "valid_to", "failed_attributes")
+    )
+    assert stored.collect() == [(2, "m::Bus", None, []), (3, "m::Bus", JUNE, ["id"]), (7, "m::Bus", None, ["id"])]
+
+
+def test_the_whole_load_keeps_what_the_sql_of_its_steps_keeps(spark, small_dir):
+    def over_landed(name):
+        cells = sql_text.statement("land_bronze_snapshots")
+        landed = f"SELECT * FROM main.table_exports SEMI JOIN ({cells}) USING (row_id)"
+        return f"(WITH table_exports AS ({landed}) SELECT * FROM ({sql_text.statement(name)}))"
+
+    _, expected = run_sql(
+        small_dir,
+        f"""SELECT kept.area, model, table_name, valid_from,
+            count(DISTINCT row_id), count(attribute), count(*) FILTER (cast_failed)
+        FROM {over_landed("load_entities_by_plan")} AS kept
+        LEFT JOIN {over_landed("conform_entity_values")} USING (row_id)
+        GROUP BY ALL""",
+    )
+    loaded = warehouse.load_warehouse_end_to_end(spark, small_dir).where("n_loaded > 0").collect()
+    assert expected and bag((*row[:4], *row[-3:]) for row in loaded) == bag(expected)

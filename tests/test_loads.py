@@ -120,3 +120,23 @@ def test_batches_cover_all_rows_and_never_split_equal_times(spark):
     times = [(datetime(2025, 1, 1, microsecond=tick),) for tick in (1, 2, 2, 2, 2, 3, 4, 5, 6)]
     cut = [batch.collect() for batch in batches.in_order(frame(spark, "at timestamp_ntz", times), "at", 3)]
     assert cut == [times[:5], times[5:6], times[6:]]
+
+
+def payment(usage_id):
+    return usage_id, 1, None, datetime(2025, 1, 1), 1, None, datetime(2025, 1, usage_id)
+
+
+def test_a_second_replay_delivers_what_the_table_has_gained(spark, run, tmp_path):
+    for name, ids in (("first", [1]), ("grown", [1, 2, 3])):
+        totals = JOBS["stream_usage_append"](spark, write_tables(tmp_path / name, route_usage=map(payment, ids)), run)
+        assert totals.first().n_payments == len(ids)
+
+
+def test_a_stream_with_a_new_checkpoint_adds_to_an_existing_store(spark, run, tmp_path):
+    workspace = Workspace(spark, run)
+    for usage_id in (1, 2):
+        feed, checkpoint = (str(tmp_path / f"{name}-{usage_id}") for name in ("feed", "checkpoint"))
+        frame(spark, "route_usage", [payment(usage_id)]).write.parquet(feed)
+        writer = writers.append_payments(spark.readStream.schema(INPUT_TABLES["route_usage"]).parquet(feed), workspace)
+        writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    assert bag(workspace.read(USAGE, "facts").select("usage_id")) == bag([(1,), (2,)])

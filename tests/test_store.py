@@ -3,8 +3,10 @@ from datetime import datetime
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
+from modelyard.sources.filesystem import FileSystem
 from modelyard.sources.formats import CSV, JSON
 from modelyard.sources.store import Layout, Relation, Store
 from modelyard.sources.tables import conform, read_table, read_what_is_readable
@@ -121,3 +123,46 @@ def test_a_damaged_file_costs_only_its_own_rows(spark, tmp_path, caplog):
     assert "cannot be read in full" in caplog.text and "dict_columns is missing" in caplog.text
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         read_table(spark, str(tmp_path), "dict_columns")
+
+
+def test_small_batches_on_a_large_base_merge_with_each_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("modelyard.sources.store.MAX_LIVE_VERSIONS", 3)
+    store = Store(spark, str(tmp_path), replace(LAYOUT, incremental=True))
+    expected = {str(number): number for number in range(20_000)}
+    publish(store, expected.items())
+    for number in range(0, 12, 2):
+        publish(store, [(str(number), -1)], areas=[str(number), str(number + 1)])
+        expected[str(number)] = -1
+        del expected[str(number + 1)]
+        live = store.live_versions("things")
+        assert len(live) <= 3 and live[0].number == 1
+
+    opened, read_text = [], FileSystem.read_text
+    monkeypatch.setattr(FileSystem, "read_text", lambda files, path: opened.append(path) or read_text(files, path))
+    assert bag(Store(spark, str(tmp_path), LAYOUT).read("things")) == bag(expected.items())
+    assert len(opened) <= 3 < store.newest().number
+
+
+def test_a_batch_of_one_key_reads_only_its_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("modelyard.sources.store.BUCKET_BYTES", 10_000)
+    store = Store(spark, str(tmp_path), replace(LAYOUT, incremental=True))
+    publish(store, [(str(number), number) for number in range(5_000)])
+    publish(store, [("8", -8)], areas=["8"])
+    assert bag(store.read("things").where("abs(value) < 9").select("value")) == bag(zip([*range(8), -8]))
+
+    files = list(tmp_path.rglob("key_bucket=*/*.parquet"))
+    others = [file for file in files if "7" not in pq.ParquetFile(file).read()["area"].to_pylist()]
+    assert len(others) == len(files) - 1 >= 3
+    for file in others:
+        file.write_bytes(b"spoilt on purpose, so that reading it would fail")
+    with store.new_version("run", frame(spark, "area string", [("7",)])) as draft:
+        assert draft.stored("things").collect() == [("7", 7)]
+
+
+def test_a_hot_key_is_spread_when_versions_are_merged(spark, store, many_tasks, monkeypatch):
+    monkeypatch.setattr("modelyard.sources.store.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("modelyard.operators.joins.ROWS_PER_SALT", 20)
+    publish(store, [("cold", 0), *(("hot", number) for number in range(1_000))])
+    publish(store, [("cold", 1)], areas=["cold"])
+    tasks = bag(store.read("things").selectExpr("spark_partition_id()"))
+    assert tasks.total() == 1_001 and max(tasks.values()) < 400
