@@ -14,8 +14,7 @@ from pyspark.sql import SparkSession
 
 from modelyard.jobs import JOBS
 from modelyard.plans import delivery, stages
-from modelyard.plans.extraction import AreaError
-from modelyard.plans.inputs import Inputs
+from modelyard.plans.inputs import AreaError, Inputs
 from modelyard.plans.inventory import ingest_areas
 from modelyard.rules import DEFAULT_RULES, Rules
 from modelyard.run import DEFAULT_RUN, Run
@@ -87,6 +86,7 @@ def _run_options(arguments: argparse.Namespace) -> Run:
         run_time=arguments.run_time or datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0),
         batches=arguments.batches,
         rules=Rules.from_json(arguments.rules.read_text("utf-8")) if arguments.rules else DEFAULT_RULES,
+        topics=arguments.topics,
     )
 
 
@@ -96,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--run-id", help="recorded with what is stored; repeat it to resume a full build")
     options.add_argument("--run-time", type=datetime.fromisoformat, help="stamp of signatures and manifests (now, UTC)")
     options.add_argument("--batches", type=int, default=DEFAULT_RUN.batches, help="deliveries per load or stream")
+    options.add_argument("--topics", type=int, help="main topics to cluster models into (grows with the corpus)")
     options.add_argument("--rules", type=Path, help="JSON file that replaces some of the default rules")
     options.add_argument("--master", help="Spark master, unless spark-submit sets it")
 

@@ -81,8 +81,27 @@ def classify_relationships(relationships: DataFrame, rules: Rules = DEFAULT_RULE
 
 
 def attach_table_class(columns: DataFrame, tables: DataFrame) -> DataFrame:
-    """Copy each table's stored class onto its columns: null without a table, one row per class with several."""
-    return lookup(columns, tables.select(*TABLE, "table_class").distinct(), TABLE)
+    """Copy each table's stored class onto its columns, neither adding nor dropping a row.
+
+    Blank labels do not count, and without a label the class is null. Of several labels the lowest canonical
+    one is taken, and ``class_conflict`` says whether they differ in more than case and spacing.
+    """
+    labels = (
+        tables.withColumn("class_canon", classes.canonical_class("table_class"))
+        .groupBy(*TABLE)
+        .agg(
+            F.expr("min(if(class_canon IS NULL, NULL, struct(class_canon, table_class))).table_class AS table_class"),
+            F.expr("min(class_canon) != max(class_canon) AS class_conflict"),
+        )
+    )
+    return lookup(columns, labels, TABLE).fillna(False, ["class_conflict"])
+
+
+def with_classed_columns(catalog: Catalog) -> Catalog:
+    """The catalog with the ``table_class`` on its columns, as freshly extracted ones have it already."""
+    if "table_class" in catalog.columns.columns:
+        return catalog
+    return catalog._replace(columns=attach_table_class(catalog.columns, catalog.tables).drop("class_conflict"))
 
 
 def compare_classes(tables: DataFrame, columns: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -117,12 +136,12 @@ def replace_models(stored: DataFrame, extracted: DataFrame, models: DataFrame) -
 
 
 def consolidate(dictionaries: Catalog, sources: DataFrame) -> Catalog:
-    """The catalog of the models that still have a source, with empty strings as nulls."""
+    """The catalog of the models that still have a source, with classed columns and empty strings as nulls."""
 
     def without_empty_strings(rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: empty_to_null(name) for name in rows.columns if name not in MODEL})
 
-    return of_models(dictionaries, sources).map(without_empty_strings)
+    return of_models(with_classed_columns(dictionaries.map(without_empty_strings)), sources)
 
 
 def orphan_models(dictionaries: Catalog, sources: DataFrame) -> DataFrame:

@@ -52,8 +52,10 @@ def business_links(links: DataFrame) -> DataFrame:
     return links.where(F.col("rel_class") == labels.BUSINESS_LINK)
 
 
-def summarize(entities: DataFrame, attributes: DataFrame, links: DataFrame) -> DataFrame:
-    """Five row counts per area, zeros included."""
+def summarize(
+    entities: DataFrame, attributes: DataFrame, links: DataFrame, areas: DataFrame | None = None
+) -> DataFrame:
+    """Five row counts per area that has any such row or is among ``areas``, zeros included."""
     # The names of the metrics, and the rows that each one counts.
     metrics = {
         "entidades": F.col("part") == "entities",
@@ -66,6 +68,7 @@ def summarize(entities: DataFrame, attributes: DataFrame, links: DataFrame) -> D
         "entities": entities.select("area", "entity_kind"),
         "attributes": attributes.select("area"),
         "links": links.select("area"),
+        **({} if areas is None else {"areas": areas}),
     }
     return (
         tagged_union(parts, "part")

@@ -10,7 +10,7 @@ from modelyard.operators import catalog, extraction, inventory
 from modelyard.operators.frames import tagged_union
 from modelyard.operators.grain import MODEL
 from modelyard.operators.joins import flag
-from modelyard.plans.inputs import Inputs
+from modelyard.plans.inputs import AreaError, Inputs
 from modelyard.run import DEFAULT_RUN, Run
 from modelyard.scratch import materialize
 from modelyard.sinks import dictionaries
@@ -18,10 +18,6 @@ from modelyard.sinks.dictionaries import DICTIONARIES, SIGNATURES
 from modelyard.sinks.workspace import Workspace
 
 
-class AreaError(ValueError):
-    """The area that a run names is unknown or has no settings."""
-
-
 def extract_tables(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """List and classify the tables of all unpacked models, leaving out those that the tool generates."""
     return extraction.tables(Inputs(spark, data_dir, run).parsed_files, run.rules)
@@ -84,7 +80,7 @@ def refresh_catalog(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
     ``outcomes`` list the models that failed or must be unpacked again.
     """
     inputs, workspace = Inputs(spark, data_dir, run), Workspace(spark, run)
-    if not workspace.store(DICTIONARIES).versions():
+    if not workspace.store(DICTIONARIES).newest():
         dictionaries.import_dictionaries(workspace, inputs.of_all_areas().dictionaries)
 
     plan = _plan_refresh(inputs, workspace)
@@ -110,7 +106,7 @@ def save_signatures(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
 
 
 def _plan_refresh(inputs: Inputs, workspace: Workspace) -> DataFrame:
-    if not workspace.store(SIGNATURES).versions():
+    if not workspace.store(SIGNATURES).newest():
         dictionaries.import_signatures(workspace, inputs.of_all_areas().signed_folders)
     signed = inventory.with_stored_signatures(inputs.table("model_folders"), workspace.read(SIGNATURES, "signatures"))
     return materialize(inventory.refresh_plan(inputs.sources, signed, inputs.table("model_files")))

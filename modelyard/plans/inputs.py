@@ -13,6 +13,10 @@ from modelyard.run import Run
 from modelyard.sources.tables import read_table, read_what_is_readable
 
 
+class AreaError(ValueError):
+    """The area that a run names is unknown or has no settings."""
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Everything here is lazy and limited to the run's area. A table is opened only when it is asked for."""
@@ -29,6 +33,11 @@ class Inputs:
         """The same inputs without the limit to one area."""
         return replace(self, run=replace(self.run, area=None))
 
+    def require_source(self) -> None:
+        """Raise :class:`AreaError` if the run names an area without any source, as a mistyped one is."""
+        if self.run.area is not None and self.sources.isEmpty():
+            raise AreaError(f"Area {self.run.area!r} has no source")
+
     @cached_property
     def sources(self) -> DataFrame:
         """One row per source model."""

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.periods import moment
 from modelyard.operators import extraction
-from modelyard.operators.catalog import Catalog, classify_relationships
+from modelyard.operators.catalog import Catalog, classify_relationships, with_classed_columns
 from modelyard.operators.grain import MODEL
-from modelyard.reporting import log_rows
+from modelyard.reporting import log_every_row, log_rows
 from modelyard.scratch import materialize
 from modelyard.sinks.workspace import Workspace
 from modelyard.sources import schemas
@@ -55,7 +55,7 @@ SIGNATURES = Layout(
 def import_dictionaries(workspace: Workspace, dictionaries: Catalog) -> None:
     """Start the store from dictionaries that were kept elsewhere."""
     relationships = classify_relationships(dictionaries.relationships, workspace.run.rules)
-    relations = dictionaries._replace(relationships=relationships)._asdict()
+    relations = with_classed_columns(dictionaries)._replace(relationships=relationships)._asdict()
     workspace.store(DICTIONARIES).publish(
         workspace.run_id, {name: conform(rows, EXTRACTED_RELATIONS[name].schema) for name, rows in relations.items()}
     )
@@ -73,8 +73,9 @@ def extract_models(workspace: Workspace, outcomes: DataFrame, files: DataFrame)
         draft.append(outcomes=outcomes, area_totals=totals)
         parsed = materialize(extraction.parse_models(files, chosen, rules).drop("n_measure_headers"))
         draft.replace(**extraction.catalog(parsed, rules)._asdict())
-        log_rows(logger, logging.INFO, "Models per area", draft.read("area_totals").orderBy(F.desc("n_failed")))
-        log_rows(logger, logging.WARNING, "Models not extracted", draft.read("outcomes").where("NOT ok").drop("ok"))
+        log_every_row(logger, logging.INFO, "Models per area", draft.read("area_totals"))
+        failed = draft.read("outcomes").where("NOT ok").drop("ok")
+        log_rows(logger, logging.WARNING, "Models not extracted", failed, draft.path("outcomes"))
     return store.version_of(workspace.run_id)
 
 
@@ -87,7 +88,7 @@ def stored_catalog(workspace: Workspace, version: Version | None = None) -> Cata
 
 def export_dictionaries(workspace: Workspace, data_dir: str) -> bool:
     """Write the current dictionaries as the four input tables that audits and views read. False if there are none."""
-    if not workspace.store(DICTIONARIES).versions():
+    if not workspace.store(DICTIONARIES).newest():
         logger.warning("No %s version in %s; nothing is exported", DICTIONARIES.name, workspace.root)
         return False
     for name, rows in stored_catalog(workspace)._asdict().items():

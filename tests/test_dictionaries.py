@@ -6,7 +6,8 @@ from datetime import datetime
 import pytest
 
 from modelyard import Run
-from modelyard.plans.extraction import AreaError, extract_area_catalogs, refresh_catalog, save_signatures
+from modelyard.plans.extraction import extract_area_catalogs, refresh_catalog, save_signatures
+from modelyard.plans.inputs import AreaError
 from modelyard.plans.inventory import detect_model_changes, load_signatures, resolve_area_settings
 from modelyard.sinks.dictionaries import DICTIONARIES, SIGNATURES, stored_catalog
 from modelyard.sinks.workspace import Workspace

@@ -1,5 +1,7 @@
 """The stored design stages: one by one, per area, all together and after a stop."""
 
+import csv
+import json
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -9,7 +11,7 @@ import pytest
 from modelyard import Rules, Run
 from modelyard.operators import artifacts, catalog
 from modelyard.plans import builds, delivery, design, stages
-from modelyard.plans.inputs import Inputs
+from modelyard.plans.inputs import AreaError, Inputs
 from modelyard.plans.quality import QUALITY_GATE, catalog_quality_gate
 from modelyard.plans.stages import STAGES
 from modelyard.sinks.workspace import Workspace
@@ -126,3 +128,75 @@ def test_the_gate_puts_every_row_in_the_zone_of_its_model(spark, small_dir, run)
         assert bag(workspace.read(QUALITY_GATE, name)) == bag(expected)
     violators = {row[:2] for row in workspace.read(QUALITY_GATE, "violations").collect()}
     assert violators == {model for model, has_passed in passed.items() if not has_passed}
+
+
+def three_areas(folder):
+    """One area with a live and an orphaned model, one with only a measure, and one with only an orphan."""
+    live, orphan, bare = ("007", "m"), ("007", "gone"), ("Año/2", "m")
+    return write_tables(
+        folder,
+        source_files=[(area, f"{model}.pbix", "/", 1, 1) for area, model in (live, bare)],
+        dict_tables=[(*live, "Bus", "HECHO"), (*live, "Bus", "OTRO"), (*orphan, "Old", None), ("lost", "m", "T", None)],
+        dict_columns=[(*live, "Bus", "Id", "int64"), (*live, "Ruta", 'a,"b"\nc', None), (*orphan, "Old", "Id", None)],
+        dict_measures=[(*bare, "T", "Total", "1")],
+        dict_relationships=[(*live, "Ruta", "Id", "Bus", "Id")],
+    )
+
+
+def test_single_stage_jobs_read_the_stage_before_them_and_leave_it_alone(spark, run, tmp_path):
+    data_dir = three_areas(tmp_path)
+    for job in (
+        builds.consolidate_dictionaries,
+        builds.normalize_dictionary,
+        builds.build_canonical_model,
+        builds.define_keys,
+        builds.recommend_partitioning,
+        builds.recommend_history,
+        builds.build_bronze_contract,
+    ):
+        assert not {"gone", "old", "lost"} & {value for row in job(spark, data_dir, run).collect() for value in row}
+
+    workspace = Workspace(spark, run)
+    for layout in (stages.CONSOLIDATED, *(stage.target for stage in STAGES.values())):
+        (version,) = workspace.store(layout).versions()
+        assert set(version.rows) == set(layout.relations)
+    assert bag(workspace.read(stages.NORMALIZED, "columns").select("table_class")) == bag([("HECHO",), (None,)])
+
+    delivery.package_stages(workspace)
+    manifests = dict(
+        workspace.read(delivery.package_layout(run.run_time), "manifests").select("area", "artifacts").collect()
+    )
+    assert {area: [entry.n_rows for entry in entries] for area, entries in manifests.items()} == {
+        "007": [5, 5, 10, 5, 2, 2, 3, 2],
+        "Año/2": [1, 1, 0, 0, 0, 0, 0, 0],
+    }
+    assert all((entry.size_bytes > 0) == (entry.n_rows > 0) for entries in manifests.values() for entry in entries)
+
+
+def test_each_area_gets_a_package_that_can_be_read_alone(spark, run, tmp_path):
+    def packages():
+        return dict(Workspace(spark, run).read(delivery.handover_layout(run.run_time), "packages").collect())
+
+    data_dir = three_areas(tmp_path)
+    entries = sorted(builds.deliver_area_packages(spark, data_dir, run).collect())
+    assert [entry[:2] for entry in entries] == [(area, kind) for area in ("007", "Año/2") for kind in range(1, 9)]
+    assert [entry.n_rows for entry in entries] == [5, 5, 10, 5, 2, 2, 3, 2, 1, 1, 5, 0, 0, 0, 0, 0]
+    assert [entry.n_classed_columns for entry in entries] == [1, 1, *[None] * 6, 0, 0, *[None] * 6]
+    first = packages()
+    for entry in entries:
+        (file,) = Path(first[entry.area], entry.rel_path).glob("part-*")
+        assert file.stat().st_size == entry.size_bytes
+        with file.open(encoding="utf-8", newline="") as lines:
+            records = list(csv.DictReader(lines) if entry.kind == 8 else map(json.loads, lines))
+        assert [record["area"] for record in records] == [entry.area] * (entry.n_rows + (entry.kind < 8))
+
+    again = sorted(builds.deliver_area_packages(spark, data_dir, replace(run, area="007")).collect())
+    assert [entry[:4] for entry in again] == [entry[:4] for entry in entries[:8]]
+    assert {area: path == first[area] for area, path in packages().items()} == {"007": False, "Año/2": True}
+
+
+@pytest.mark.parametrize("job", [builds.design_warehouse_end_to_end, builds.deliver_area_packages])
+def test_an_area_without_a_source_is_refused(spark, run, tmp_path, job):
+    with pytest.raises(AreaError, match="lost"):
+        job(spark, three_areas(tmp_path), replace(run, area="lost"))
+    assert not Path(run.output_dir).exists()
