@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import string
 from collections import defaultdict
 from dataclasses import dataclass, field
 
@@ -60,7 +61,7 @@ class Block:
 
     Attributes:
         tag: The innermost block-level element around it.
-        path: A number for the tags and classes of all such elements. Paragraphs of one article share it.
+        path: A number for the tags and names of all such elements. Paragraphs of one article share it.
         shared_depth: How many elements enclose both this block and the one before.
     """
 
@@ -168,7 +169,10 @@ class _Reader:
             in_listing = self._depth_of("pre") or self._depth_of("code")
             unread |= role == FURNITURE and not in_listing
             return _Element(tag, parent.block_tag, parent.path, in_link=in_link, unread=unread)
-        path = self._paths.setdefault((parent.path, tag, attributes.get("class")), len(self._paths) + 1)
+        step = parent.path, tag, attributes.get("class"), attributes.get("id", "").rstrip(
+            string.digits
+        ) if tag == "div" else ""
+        path = self._paths.setdefault(step, len(self._paths) + 1)
         return _Element(tag, tag, path, role, len(self._page.blocks), in_link, unread)
 
     def _close_from(self, depth: int) -> None:

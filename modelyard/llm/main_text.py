@@ -8,6 +8,7 @@ part of the page that holds the article, without what the markup names as menus,
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -29,6 +30,12 @@ STOP_WORDS = frozenset(
     al como con del el ha las lo los más no o para pero por su sus una y""".split()
 )
 
+# The headings of comment sections in the same languages.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|replies|responses|leave a (comment|reply)|kommentare|commentaires|comentarios)\W*\d*\W*",
+    re.IGNORECASE,
+)
+
 GOOD, BAD, IN_DOUBT = True, False, None
 
 
@@ -58,8 +65,6 @@ class BlockRules:
             return GOOD if in_article or not block.link_density else BAD
         if block.link_density > (self.max_article_link_density if in_article else self.max_link_density):
             return BAD
-        if not in_article and "©" in block.text:
-            return BAD
         if len(block.text) < self.short_length:
             return IN_DOUBT
         words = block.text.lower().split()
@@ -139,8 +144,17 @@ def _article_part(page: Page, rules: BlockRules) -> tuple[list[int], bool, int |
         if rank(region)[0] or 4 * _within(weight, region) > weight[-1]:
             title_above = region.start > 0 and blocks[region.start - 1].tag == "h1" and not rank(region)[0]
             return [n for n in range(region.start - title_above, region.stop) if not furniture[n]], True, None
-    region, path = _unmarked_article(blocks, weights)
-    return [number for number in region if not furniture[number]], False, path
+
+    # Without markup to go by, the wording gives comments and copyright lines away.
+    def opens_comments(number: int) -> bool:
+        text = blocks[number].text
+        return weight[number] >= rules.long_length > len(text) and bool(
+            weights[number] and _COMMENTS_HEADING.fullmatch(text)
+        )
+
+    end = next(filter(opens_comments, range(len(blocks))), len(blocks))
+    region, path = _unmarked_article(blocks[:end], weights[:end])
+    return [number for number in region if not furniture[number] and "©" not in blocks[number].text], False, path
 
 
 def _furniture(page: Page, weight: list[int], titles: list[int]) -> list[bool]:

@@ -32,6 +32,8 @@ LAYOUTS = {
     "<div class=sidebar>Weather</div></div>",
     "nameless": f"<div class=a>{NOTICE}</div><div class=b>{MENU}</div><div class=c>{BODY}</div>"
     f"<div class=d>{COMMENTS}</div><div class=e>Imprint</div>",
+    "classless": f"<div>{MENU}</div><div>{BODY}</div><div><p>&copy; Somebody</div><h3>4 Comments</h3>{COMMENTS}",
+    "only ids": f"<div id=top><p>{NOTICE}</div><div id=mid>{BODY}</div><div id=low><p>{NOTICE}</div>",
     "table": f"<table><tr><td class=l>{MENU}<td class=m>{BODY}<tr><td>&copy; Somebody</table>",
     "flat": f"<div>Welcome</div>{MENU}{BODY}{MENU}<div>Imprint</div>",
     "in a form": f"<form><input value='a>b'>{MENU}<div>{BODY}</div><button>Send</button></form>",
