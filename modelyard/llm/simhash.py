@@ -89,7 +89,9 @@ def drop_near_copies(docs: DataFrame, simhash: SimHash = DEFAULT_SIMHASH) -> Dat
     firsts = _first_of_component(prints, "identity", simhash.radius)
     keepers = firsts.where("own = first").select(F.col("first").alias(key))
 
-    # Spark keeps the first row of a key in every partition before it shuffles, and the join reuses that shuffle.
+    # Spark keeps the first row of a key in every partition before it shuffles. The join reuses that shuffle
+    # as long as it needs no cast, so the key gets the very type of the stored one.
+    identity = identity.cast(keepers.schema[key].dataType)
     among_repeats = F.row_number().over(Window.partitionBy(key).orderBy(key))
     numbered = docs.withColumn(key, identity).withColumn(place, among_repeats)
     return numbered.where(F.col(place) == 1).join(keepers, key, "left_semi").drop(key, place)

@@ -17,7 +17,7 @@ from tests.llm.corpus import (
     texts_frame,
     with_clashing_columns,
 )
-from tests.support import bag, frame
+from tests.support import bag, frame, shuffles_of
 
 
 def fingerprint(text):
@@ -104,7 +104,7 @@ def test_exactly_one_row_of_each_group_stays(spark, many_tasks):
     ]
     docs = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows), "fingerprint", "component_id")
     kept = drop_near_copies(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and shuffles_of("text", kept) == 1
     survivors = kept.collect()
     assert keeps_clashing_columns(survivors)
     assert bag(row[:2] for row in survivors) == bag([(3, "A  b c"), (3, "other text"), (None, "no id"), (7, "")])
