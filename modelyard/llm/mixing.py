@@ -111,6 +111,8 @@ def _with_draw(docs: DataFrame, mixture: Mixture, name: str) -> DataFrame:
     )
     key, order = free_name(docs, "cell"), free_name(docs, "lot")
     cells = _place_cells(materialize(docs.select(cell.alias("cell")).groupBy("cell").count()), mixture)
+    # With the very type of the stored key, the join needs no cast and the window can reuse its shuffle.
+    cell = cell.cast(cells.schema["cell"].dataType)
     placed = docs.withColumns({key: cell, order: lot}).join(cells.toDF(key, name), key)
 
     # Decimals keep the running sum exact, so no rounding ever adds a copy.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.mixing import Mixture, mix, plan_mixture, source_targets
 from tests.llm.corpus import ODD_TEXTS, keeps_clashing_columns, spaced_words, with_clashing_columns
-from tests.support import bag, frame
+from tests.support import bag, frame, shuffles_of
 
 DOCS = "doc_id bigint, source string, text string"
 
@@ -64,7 +64,7 @@ def test_every_stretch_of_a_source_gets_its_expected_copies(spark, many_tasks):
 def test_the_mix_repeats_whole_rows_and_spreads_a_crowd_of_copies(spark, many_tasks):
     docs = with_clashing_columns(frame(spark, DOCS, [(n, "hot", "one text") for n in range(1000)]), "size", "copies")
     mixed = mix(docs, Mixture({"hot": 1}, budget=1.5))
-    assert mixed.schema == docs.schema
+    assert mixed.schema == docs.schema and shuffles_of("text", mixed) == 1
     rows = mixed.withColumn("task", F.spark_partition_id()).collect()
     assert Counter(Counter(row.doc_id for row in rows).values()) == {1: 500, 2: 500}
     assert keeps_clashing_columns(rows)
