@@ -32,7 +32,8 @@ STOP_WORDS = frozenset(
 
 # The headings of comment sections in the same languages.
 _COMMENTS_HEADING = re.compile(
-    r"(\d+ |reader )?(comments?|replies|responses|leave a (comment|reply)|kommentare|commentaires|comentarios)\W*\d*\W*",
+    r"(\d+ |reader )?(comments?|replies|responses|leave a (comment|reply)"
+    r"|kommentare|commentaires|comentarios)\W*\d*\W*",
     re.IGNORECASE,
 )
 
