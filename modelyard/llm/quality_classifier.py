@@ -8,6 +8,7 @@ with all of them, in blocks, and its nearest ones vote with weights that grow wi
 from __future__ import annotations
 
 import string
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,29 +85,31 @@ def fit(
     """Learn from ``labels``, which holds ``doc_id`` and a ``label`` of 1 for good and 0 for bad.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id. That bounds what is
-    collected, at 3 KB each, and what is broadcast. Null labels and labels without a document are ignored,
-    several labels of one id are averaged, and an id with several texts is one example.
+    collected, at about 3 KB each at most, and what is broadcast. Null labels and labels without a document are
+    ignored, several labels of one id are averaged, and an id with several texts is one example.
     """
     known = labels.where("label IS NOT NULL").groupBy("doc_id").agg(F.avg("label").alias("label"))
     sample = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    terms = over_texts(lambda texts: [row.tobytes() for row in term_frequencies(texts)], pa.binary(), "text")
+    terms = over_texts(lambda texts: [zlib.compress(row, 1) for row in term_frequencies(texts)], pa.binary(), "text")
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .select("doc_id", "label", terms.alias("terms"))
         .groupBy("doc_id", "label")
         .agg(F.max("terms").alias("terms"))
-        .toArrow()
-        .sort_by("doc_id")
+        .collect()
     )
-    frequencies = np.frombuffer(b"".join(examples["terms"].to_pylist()), np.float16).reshape(-1, _TERMS)
+    examples.sort()
+    frequencies = np.empty((len(examples), _TERMS), np.float16)
+    for row, example in zip(frequencies, examples):
+        row[:] = np.frombuffer(zlib.decompress(example.terms), np.float16)
     idf = 1 + np.log((1 + len(frequencies)) / (1 + np.count_nonzero(frequencies, axis=0)), dtype=np.float32)
     weighted = _weigh(frequencies, idf)
     basis = _leading_directions(weighted, n_dimensions)
     vectors = np.concatenate(
         [_project(block, basis) for block in np.array_split(weighted, 1 + len(weighted) // BLOCK_ROWS)]
     )
-    return QualityModel(idf, basis, vectors, examples["label"].to_numpy(), n_neighbours, sharpness)
+    return QualityModel(idf, basis, vectors, np.array([example.label for example in examples]), n_neighbours, sharpness)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
