@@ -5,5 +5,6 @@ Every operator takes a DataFrame and returns one. They share these rules:
 * A null text is an empty text, and every text is read to its end.
 * Each input row counts by itself, so repeated rows give repeated results. Only deduplication merges them.
 * An empty table gives an empty result with the usual columns.
-* Other columns are carried along. One that has the name of a result column is replaced by it.
+* Other columns are carried along unless a docstring says otherwise. One that has the name of a result column
+  is replaced by it.
 """
