@@ -46,9 +46,9 @@ def resolve(
 
     ``matched_entity`` and ``similarity`` give the evidence, and are null for the shared entity itself.
     """
-    counted = entities.groupBy(*ENTITY).agg(
-        F.count_distinct("model").alias("n_models"), subject_stems(F.min("table_name")).alias("words")
-    )
+    name = F.min("table_name")
+    words = F.array_union(subject_stems(name), F.regexp_extract_all(name, F.lit(r"\p{L}([0-9]+)")))
+    counted = entities.groupBy(*ENTITY).agg(F.count_distinct("model").alias("n_models"), words.alias("words"))
     standing = F.expr("struct(-n_models, length(entity), entity)")
     usage, n_entities = measured(counted.withColumn("standing", standing), F.count("*"), materialize)
     links = materialize(business_links(links).where("from_entity != to_entity"))
@@ -149,7 +149,7 @@ def _compatible(candidates: DataFrame, profiles: DataFrame, links: DataFrame) ->
     """The distinct pairs that nothing shows to be two things, with the ``kinds`` of evidence that both have.
 
     A link between them shows it. So do names that share a word and go on differently, as ``Tipo Bus`` and
-    ``Tipo Tarifa`` do.
+    ``Tipo Tarifa`` or ``Nivel1`` and ``Nivel2`` do.
     """
     linked = links.selectExpr(
         "area", "stack(2, from_entity, to_entity, to_entity, from_entity) AS (entity, matched_entity)"
