@@ -364,6 +364,8 @@ class Draft:
 
     def stored(self, relation: str) -> DataFrame:
         """What a relation holds so far for the keys of this version. Only their buckets are read."""
+        if not self._store.holds(relation):
+            return self._store.read(relation)
         store, scope = self._store, self.read(_SCOPE)
         rows = store._merge(relation, store.live_versions(relation), near=scope).drop(_VERSION)
         return store._join_keys(rows, scope, [self._writes[_SCOPE].result()], "left_semi").select(*rows.columns)
