@@ -15,6 +15,7 @@ from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
     keeps_clashing_columns,
+    plain_words,
     prose,
     spaced_words,
     texts_frame,
