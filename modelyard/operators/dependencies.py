@@ -29,7 +29,7 @@ def dependency_levels(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     edges = materialize(edges.where("source != target").select(*scope, "source", "target").distinct())
     nodes = edges.selectExpr(*scope, "explode(array(source, target)) AS node")
     cycles = materialize(
-        union_all([nodes, *_find_cycles(edges, scope)])
+        union_all([nodes.withColumn("cycle", F.lit(None)), *_find_cycles(edges, scope)])
         .groupBy(*scope, "node")
         .agg(F.expr("coalesce(max(cycle), node) AS cycle"))
     )

@@ -109,3 +109,8 @@ def test_depth_costs_few_steps(spark, monkeypatch):
     levels = dependency_levels(spark.range(1_000).selectExpr("id + 1 AS source", "id AS target"), [])
     assert bag(levels.select("node", "cycle", "level")) == bag((node, node, node) for node in range(1_001))
     assert len(steps) < 150
+
+
+def test_a_star_has_no_cycle_to_search_for(spark):
+    levels = dependency_levels(frame(spark, "source string, target string", [("fact", "a"), ("fact", "b")]), [])
+    assert bag(levels.select("node", "cycle", "level")) == bag([("fact", "fact", 1), ("a", "a", 0), ("b", "b", 0)])
