@@ -33,6 +33,9 @@ SHARES = {"name": 0.35, "attributes": 0.45, "links": 0.2}
 # A kind of evidence that either entity lacks altogether keeps this much of its share, as doubt.
 DOUBT = 0.15
 
+# One attribute alone, such as a name, says little about an entity. Its vector is only this long.
+LONE_ATTRIBUTE = 0.7
+
 # The words in which two names differ may be one typing slip apart for every so many letters.
 LETTERS_PER_SLIP = 3
 
@@ -102,7 +105,7 @@ def _features(entities: DataFrame, attributes: DataFrame, links: DataFrame) -> D
 
 
 def _unit_vectors(features: DataFrame, usage: DataFrame, n_entities: int) -> DataFrame:
-    """A vector of length one per entity and kind of evidence, with the length ``remaining`` from each feature on.
+    """A unit vector per entity and kind of evidence, with the length ``remaining`` from each feature on.
 
     Features are taken in one order for all entities: the telling ones first, and of those the rarest.
     """
@@ -114,6 +117,8 @@ def _unit_vectors(features: DataFrame, usage: DataFrame, n_entities: int) -> Dat
     vector = Window.partitionBy(*ENTITY, "evidence")
     squares = F.sum(F.col("rarity") ** 2)
     remaining = squares.over(vector.orderBy("telling", "rarity", "feature")) / squares.over(vector)
+    is_lone = (F.col("evidence") == "attributes") & (F.count("*").over(vector) == 1)
+    length = F.when(is_lone, LONE_ATTRIBUTE).otherwise(1)
     weighted = lookup(lookup(features, rarity, ["feature"], "inner"), usage, ENTITY, "inner")
     return weighted.select(
         *ENTITY,
@@ -121,7 +126,7 @@ def _unit_vectors(features: DataFrame, usage: DataFrame, n_entities: int) -> Dat
         "evidence",
         "feature",
         "telling",
-        (F.col("rarity") / F.sqrt(squares.over(vector))).alias("weight"),
+        (length * F.col("rarity") / F.sqrt(squares.over(vector))).alias("weight"),
         F.sqrt(remaining).alias("remaining"),
     )
 
