@@ -182,6 +182,6 @@ def test_key_searches_spread_a_hot_table(spark, hot_exports, monkeypatch, search
 def test_a_shortened_warning_gives_the_total_and_the_whole_list(spark, caplog):
     logger, rows = logging.getLogger("modelyard.test"), spark.range(25)
     reporting.log_rows(logger, logging.WARNING, "Findings", rows)
-    assert bag(spark.read.parquet(re.search(r"; 25 in all, listed in (\S+)", caplog.text)[1])) == bag(rows)
+    assert bag(spark.read.parquet(re.search(r"; 25 in all, listed in (\S+)", caplog.messages[-1])[1])) == bag(rows)
     reporting.log_every_row(logger, logging.WARNING, "Totals", rows)
-    assert caplog.text.count("Totals: id=") == 25
+    assert caplog.messages[-25:] == [f"Totals: id={number}" for number in range(25)]
