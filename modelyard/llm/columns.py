@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
 # Array code needs many times the size of its text, so an Arrow batch is worked off in small chunks.
 CHUNK_BYTES = 1 << 19
@@ -68,6 +68,12 @@ def over_strings(function: Callable[[str], Any], result: pa.DataType, text: str)
     return over_texts(lambda texts: [function(encoded.decode()) for encoded in texts], result, F.make_valid_utf8(text))
 
 
+def returned_type(rows: DataFrame, column: str) -> pa.DataType:
+    """The type in which a column must go back to Spark. Timestamps arrive in the session's zone but return in UTC."""
+    large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes").lower() == "true"
+    return to_arrow_type(rows.schema[column].dataType, prefers_large_types=large)
+
+
 def free_name(rows: DataFrame, wish: str) -> str:
     """A name for a working column that ``rows`` does not have, in any case."""
     taken = {name.lower() for name in rows.columns}

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from modelyard.llm import kneser_ney
-from modelyard.llm.columns import as_array, broadcast, chunks, utf8
+from modelyard.llm.columns import as_array, broadcast, chunks, returned_type, utf8
 from modelyard.llm.kneser_ney import Smoothing
 from modelyard.llm.words import VERBATIM, Words
 from modelyard.scratch import materialize
@@ -65,11 +65,12 @@ def perplexities(docs: DataFrame, measures: Measures = WORD_COUNT) -> DataFrame:
         answers = materialize(_count_bigrams(blocks, n_shards))
         tallies = answers.where("block IS NULL").select("counts")
         smoothing = broadcast(spark, Smoothing.of(_sum_of(tallies, n_shards)))
+        record_type = returned_type(blocks, "record")
         scored = (
             blocks.groupBy("block")
             .cogroup(answers.where("block IS NOT NULL").groupBy("block"))
             .applyInArrow(
-                lambda rows, answered: _score_block(rows, answered, smoothing.value),
+                lambda rows, answered: _score_block(rows, answered, smoothing.value, record_type),
                 StructType([blocks.schema["record"], blocks.schema["measures"]]).add("perplexity", "double"),
             )
         )
@@ -216,7 +217,7 @@ def _sum_of(tallies: DataFrame, n_tallies: int) -> np.ndarray:
     return total(row["counts"] for row in sums.collect())
 
 
-def _score_block(rows: pa.Table, answers: pa.Table, smoothing: Smoothing) -> pa.Table:
+def _score_block(rows: pa.Table, answers: pa.Table, smoothing: Smoothing, record_type: pa.DataType) -> pa.Table:
     rows = rows.sort_by("place")
     ids = _decode(rows, 0)
     hashes, bigram_of_word = np.unique(kneser_ney.bigram_hashes(ids), return_inverse=True)
@@ -232,4 +233,5 @@ def _score_block(rows: pa.Table, answers: pa.Table, smoothing: Smoothing) -> pa.
     totals = np.bincount(np.repeat(np.arange(len(rows)), n_predicted), surprisals[bigram_of_word], len(rows))
     n_words = np.add.reduceat(ids >= kneser_ney.FIRST_WORD_ID, text_starts)
     perplexity = pa.array(np.exp(np.minimum(totals / np.maximum(n_words, 1), _MAX_EXPONENT)), mask=n_predicted == 0)
-    return pa.table({"record": rows["record"], "measures": rows["measures"], "perplexity": perplexity})
+    records = rows["record"].cast(record_type)
+    return pa.table({"record": records, "measures": rows["measures"], "perplexity": perplexity})

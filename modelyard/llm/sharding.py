@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from modelyard.llm.columns import returned_type
 from modelyard.scratch import materialize
 
 BUCKET_BYTES = 32 << 20
@@ -59,12 +60,13 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, bucket_by
     scattered = numbered.select(bucket, "digest", "repeat", "record")
     rows_before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
     starts = _number_repeats(census, most_equal).groupBy(bucket).count().select("bucket", rows_before.alias("start"))
+    record_type = returned_type(scattered, "record")
 
     def shuffle_bucket(members: pa.Table, start: pa.Table) -> pa.Table:
         canonical = pc.sort_indices(members, [("digest", "ascending"), ("repeat", "ascending")])
         order = canonical.take(fisher_yates(len(members), [seed % 2**64, start["bucket"][0].as_py()]))
         positions = start["start"][0].as_py() + np.arange(len(members))
-        return pa.table({"record": members["record"].take(order), "position": positions})
+        return pa.table({"record": members["record"].take(order).cast(record_type), "position": positions})
 
     schema = StructType([scattered.schema["record"], StructField("position", LongType())])
     shuffled = scattered.groupBy("bucket").cogroup(starts.groupBy("bucket")).applyInArrow(shuffle_bucket, schema)

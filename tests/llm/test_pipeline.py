@@ -13,6 +13,8 @@ import pytest
 
 import corpus_pipeline
 from modelyard.llm import recipe, reports
+from modelyard.llm.quality_rules import judge_quality
+from modelyard.llm.sharding import shuffle_into_shards
 from modelyard.llm.sql_text import BENCHMARK_OVERLAPS_SQL
 from modelyard.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, keeps_clashing_columns, prose, with_clashing_columns, write_corpus
@@ -146,3 +148,23 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     taken = Counter(row.source for row in rows)
     assert taken["a"] == 40 and taken["b"] in (33, 34) and taken["c"] in (16, 17)
     assert len({(row.shard, row.slot) for row in rows}) == len(rows)
+
+
+@pytest.mark.parametrize(
+    "operator", [judge_quality, lambda docs: shuffle_into_shards(docs, 2)], ids=["rules", "shards"]
+)
+def test_columns_of_any_type_survive_the_way_through_python(spark, operator):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    extras = {
+        "at": "timestamp_micros(id)",
+        "nested": "map('k', array(named_struct('at', timestamp_micros(id))))",
+        "exact": "CAST(id AS decimal(20,3))",
+        "raw": "X'00FF'",
+        "nothing": "NULL",
+    }
+    docs = session.range(3).selectExpr(
+        "'a b' AS text", "'en' AS lang", *map("{1} AS {0}".format, extras, extras.values())
+    )
+    shown = [f"string({name})" for name in extras]
+    assert bag(operator(docs).selectExpr(*shown)) == bag(docs.selectExpr(*shown))
