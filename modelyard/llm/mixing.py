@@ -8,8 +8,10 @@ target by less than its longest document.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -66,30 +68,54 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
     """Add a ``target`` to a table with one row of ``source, source_size`` per source.
 
-    Resharing ends with one number of words per unit of weight for all sources below their ceiling. Supposing
-    that the first k sources to fill up are full gives a candidate for each k, and the right one is the largest.
+    There may be as many sources as a crawl has hosts: they are never gathered in one place.
     """
-    weight, ceiling = F.col("weight"), F.col("source_size") * float(mixture.max_epochs)
-    filling_up = Window.orderBy(F.try_divide(ceiling, weight).asc_nulls_last(), "source")
-    overall = filling_up.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = F.sum("source_size").over(overall) * float(mixture.budget) - _sum_before(ceiling, filling_up)
-    weight_left = F.greatest(F.sum(weight).over(overall) - _sum_before(weight, filling_up), weight)
-    return (
-        sources.withColumn("weight", _weight(mixture.weights))
-        .withColumn("level", F.when(weight > 0, words_left / weight_left).otherwise(0.0))
-        .withColumn("target", F.least(ceiling, weight * F.max("level").over(overall)))
-        .drop("weight", "level")
-    )
+    ceiling = F.col("source_size") * float(mixture.max_epochs)
+    weighed = _with_weight(sources, mixture.weights).withColumn("ceiling", ceiling)
+    target = F.least("ceiling", F.col("weight") * _words_per_weight(weighed, mixture))
+    return weighed.withColumn("target", target).drop("weight", "ceiling")
+
 
+def _words_per_weight(weighed: DataFrame, mixture: Mixture) -> float:
+    """What a unit of weight gets in the sources that stay below their ceiling, once nothing is left to reshare.
 
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+    Each pass collects one row of whole numbers per weight of the mixture, so the result is the same under any
+    partitioning. The passes are Newton steps: each one halves the words to reshare or the weight that takes them.
+    """
+    level, n_open_before = 0.0, None
+    while True:
+        is_open = F.col("ceiling") > F.col("weight") * level
+        by_weight = weighed.groupBy("weight").agg(
+            F.sum("source_size").alias("size"),
+            F.sum(F.when(is_open, 0).otherwise(F.col("source_size"))).alias("full_size"),
+            F.count_if(is_open).alias("n_open"),
+        )
+        totals = by_weight.collect()
+        n_open, open_weight = sum(row.n_open for row in totals), math.fsum(row.weight * row.n_open for row in totals)
+        if n_open == n_open_before or not open_weight:
+            return level
+        wanted = mixture.budget * sum(row.size for row in totals)
+        given = mixture.max_epochs * sum(row.full_size for row in totals)
+        level, n_open_before = max(level, (wanted - given) / open_weight), n_open
+
+
+def _with_weight(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
+    """The sources, computed once, each with its ``weight``."""
     if isinstance(weights, Mapping):
         named = {source: float(weight) for source, weight in weights.items() if source is not None}
         by_name = F.map_from_arrays(F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())))
         of_null = F.when(F.isnull("source"), float(weights.get(None, 0)))
-        return F.coalesce(of_null, F.try_element_at(by_name, "source"), F.lit(0.0))
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.get(F.lit([float(weight) for weight in weights]), turn % len(weights))
+        weight = F.coalesce(of_null, F.try_element_at(by_name, "source"), F.lit(0.0))
+        return materialize(sources).withColumn("weight", weight)
+
+    # Each range of names is numbered by itself. Only the size of each range is collected.
+    order = F.asc_nulls_last("source")
+    ranged = materialize(sources.repartitionByRange(order).withColumn("range", F.spark_partition_id()))
+    sizes = dict(ranged.groupBy("range").count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    turn = F.get(F.lit(starts), "range") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    weight = F.get(F.lit([float(weight) for weight in weights]), (turn % len(weights)).cast("int"))
+    return materialize(ranged.withColumn("weight", weight).drop("range"))
 
 
 def _sum_before(value: Column | str, order: WindowSpec) -> Column:

@@ -1,5 +1,6 @@
 import math
 from collections import Counter, defaultdict
+from itertools import cycle
 from random import Random
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.mixing import Mixture, mix, plan_mixture, source_targets
 from tests.llm.corpus import ODD_TEXTS, keeps_clashing_columns, spaced_words, with_clashing_columns
-from tests.support import bag, frame, shuffles_of
+from tests.support import bag, final_plan, frame, shuffles_of
 
 DOCS = "doc_id bigint, source string, text string"
 
@@ -36,6 +37,18 @@ def test_targets_equal_stepwise_resharing(spark, budget):
         assert targets == pytest.approx(reshared(sizes, expected, budget, 2))
 
 
+def test_many_sources_get_their_targets_in_many_tasks(spark, many_tasks):
+    random = Random(2)
+    sizes = {source: int(random.paretovariate(0.6)) - 1 for source in [*(f"host{n:05}" for n in range(5000)), None]}
+    sources = frame(spark, "source string, source_size bigint", sizes.items())
+    mixture = Mixture((5, 0.1, 0, 1), budget=0.3)
+    targets = source_targets(sources, mixture).select("source", "target")
+    expected = reshared(sizes, dict(zip(sizes, cycle(mixture.weights))), mixture.budget, 2)
+    assert dict(targets.collect()) == pytest.approx(expected)
+    assert bag(targets) == bag(source_targets(sources.repartition(3), mixture).select("source", "target"))
+    assert "SinglePartition" not in final_plan(targets) and len(targets.inputFiles()) > 1
+
+
 def test_every_stretch_of_a_source_gets_its_expected_copies(spark, many_tasks):
     random = Random(1)
     texts = [*ODD_TEXTS, *("w " * int(random.paretovariate(1.2) * 3) for _ in range(900))]
