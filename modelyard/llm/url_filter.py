@@ -1,16 +1,19 @@
 """Allow or block pages by their address.
 
-Site rules are decisions about particular hosts and paths, and the longest one that fits wins. Where none
-fits, a list of wildcard patterns blocks unwanted kinds of sites. Both run on the Shift-And automaton of
-:mod:`modelyard.llm.globs`. It reads host and path behind a dot, so ``*.example.com/**`` covers that host
-as well as its subdomains.
+Site rules are decisions about particular hosts and paths, and the longest one that fits the address as it is
+written wins. Where none fits, the address is made canonical. Wildcard patterns then block unwanted kinds of
+sites, and the rules are tried once more, so that a port or an escaped letter dodges none. All run on the
+Shift-And automaton of :mod:`modelyard.llm.globs`. It reads host and path behind a dot, so ``*.example.com/**``
+covers that host as well as its subdomains.
 """
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -36,6 +39,7 @@ BLOCKED_PATTERNS = (
 )
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_PORT = re.compile(rb":[0-9]*+\Z")
 _JUDGEMENT = pa.struct([("rule", pa.string()), ("pattern", pa.string()), ("verdict", pa.string())])
 
 
@@ -56,6 +60,11 @@ class SiteRule:
         """Host and path, as in ``example.org/docs/``."""
         return self.host + self.path
 
+    @property
+    def glob(self) -> str:
+        """The rule as a wildcard pattern."""
+        return f"*.{escape(self.name)}**"
+
 
 def judge_urls(
     pages: DataFrame, rules: Sequence[SiteRule] = (), blocked: Sequence[str] = BLOCKED_PATTERNS
@@ -64,6 +73,7 @@ def judge_urls(
 
     The host follows the first ``://`` and has A to Z in lower case; the path ends before ``?`` or ``#``. Rules
     see both as they are, and of two equally long ones a block wins. Patterns see the :func:`canonical` form.
+    A rule that fits only that form yields to the ``blocked`` patterns, and is reported as a pattern itself.
     A url that is null or has no ``://`` has an empty host and path. What nothing fits is allowed. Nothing is
     shuffled.
     """
@@ -78,11 +88,19 @@ def drop_blocked(
     return pages.where(_judgement(rules, blocked)["verdict"].eqNullSafe(ALLOW))
 
 
-def canonical(host: Column, path: Column) -> Column:
-    """Host and path in lower case, without login, port, final dot, percent escapes and doubled slashes."""
-    bare_host = F.regexp_replace(host, r"(?s)^.*@|\.?(:[0-9]*)?\z", "")
-    decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
-    return F.lower(F.concat(bare_host, F.regexp_replace(F.concat(F.lit("/"), decoded), "//+", "/")))
+def canonical(address: bytes) -> bytes:
+    """Host and path in lower case, without login, port, final dot, percent escapes, dot segments and empty ones."""
+    host, _, path = address.replace(b"\\", b"/").partition(b"/")
+    host = unquote_to_bytes(_PORT.sub(b"", host.rpartition(b"@")[2])).removesuffix(b".")
+    segments = []
+    for segment in unquote_to_bytes(path).split(b"/"):
+        if segment == b"..":
+            del segments[-1:]
+        elif segment not in (b"", b"."):
+            segments.append(segment)
+    if segment in (b"", b".", b".."):
+        segments.append(b"")
+    return b"/".join([host, *segments]).decode(errors="replace").lower().encode()
 
 
 def _host_and_path() -> tuple[Column, Column]:
@@ -92,13 +110,15 @@ def _host_and_path() -> tuple[Column, Column]:
 
 def _judgement(rules: Sequence[SiteRule], blocked: Sequence[str]) -> Column:
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
-    of_rules, of_patterns = GlobAutomaton([f"*.{escape(rule.name)}**" for rule in ranked]), GlobAutomaton(blocked)
+    patterns = [*((glob, BLOCK) for glob in blocked), *((rule.glob.lower(), rule.verdict) for rule in ranked)]
+    of_rules, of_patterns = GlobAutomaton([rule.glob for rule in ranked]), GlobAutomaton([glob for glob, _ in patterns])
     by_rule = [(rule.name, None, rule.verdict) for rule in ranked]
-    by_pattern = [*((None, pattern, BLOCK) for pattern in blocked), (None, None, ALLOW)]
+    by_pattern = [*((None, glob, verdict) for glob, verdict in patterns), (None, None, ALLOW)]
 
-    def judge(as_written: list[bytes], canonical_forms: list[bytes]) -> list[tuple]:
-        matches = zip(of_rules.first_match(as_written), of_patterns.first_match(canonical_forms))
-        return [by_rule[rule] if rule >= 0 else by_pattern[pattern] for rule, pattern in matches]
+    def judge(addresses: list[bytes]) -> list[tuple]:
+        fitting = of_rules.first_match([b"." + address for address in addresses])
+        undecided = [b"." + canonical(address) for address, rule in zip(addresses, fitting) if rule < 0]
+        matching = iter(of_patterns.first_match(undecided))
+        return [by_rule[rule] if rule >= 0 else by_pattern[next(matching)] for rule in fitting]
 
-    dot, (host, path) = F.lit("."), _host_and_path()
-    return over_texts(judge, _JUDGEMENT, F.concat(dot, host, path), F.concat(dot, canonical(host, path)).cast("binary"))
+    return over_texts(judge, _JUDGEMENT, F.concat(*_host_and_path()))

@@ -7,7 +7,7 @@ import pytest
 
 from modelyard.llm.globs import GlobAutomaton, escape
 from modelyard.llm.recipe import SITE_RULES
-from modelyard.llm.url_filter import SiteRule, drop_blocked, judge_urls
+from modelyard.llm.url_filter import SiteRule, canonical, drop_blocked, judge_urls
 from tests.llm.corpus import keeps_clashing_columns, with_clashing_columns
 from tests.support import bag, final_plan, frame
 
@@ -35,13 +35,31 @@ def test_a_pattern_may_span_several_machine_words():
     assert GlobAutomaton([escape(text)]).first_match([text.encode(), text[1:].encode(), b""]).tolist() == [0, -1, -1]
 
 
+@pytest.mark.parametrize(
+    "written, plain",
+    [
+        (b"", "/"),
+        (b"jo:pw@Example.ORG.:8080", "example.org/"),
+        (b"[::1]:80/a//b/./c", "[::1]/a/b/c"),
+        (b"%65xample.org/../a/b/%2e%2E", "example.org/a/"),
+        (rb"example.org\@other.org/", "example.org/@other.org/"),
+        (b"example.org/100%/a+%C3%89%FF", "example.org/100%/a+é\ufffd"),
+    ],
+)
+def test_spellings_of_an_address_become_one(written, plain):
+    assert canonical(written).decode() == plain
+
+
 CASES = {
     "https://A.Example.NET/en/1?x=/de/": ("a.example.net", "/en/1", "example.net/en/", "allow"),
     "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
     "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
     "http://net/": ("net", "/", "net/", "block"),
-    "http://example.net#/en/": ("example.net", "", None, "allow"),
-    "http://example.net:80/": ("example.net:80", "/", None, "allow"),
+    "http://example.net#/en/": ("example.net", "", None, "block"),
+    "http://example.net:80/": ("example.net:80", "/", None, "block"),
+    "http://example.net:80/en/": ("example.net:80", "/en/", None, "allow"),
+    "http://example.com/x/../%64E/": ("example.com", "/x/../%64E/", None, "block"),
+    "http://casino.example.org/FR/": ("casino.example.org", "/FR/", None, "block"),
     "http://planet/a.net/": ("planet", "/a.net/", None, "allow"),
     "x://É.example.com/de/://org/fr/": ("É.example.com", "/de/://org/fr/", "example.com/de/", "block"),
     "http://casino.example.org/fr/": ("casino.example.org", "/fr/", "org/fr/", "allow"),
