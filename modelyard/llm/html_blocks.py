@@ -25,6 +25,9 @@ _FURNITURE_WORDS = frozenset(
     newsletter subscribe signup popup modal dialog""".split()
 )
 
+# A name that begins so tells what an element has or is about, as "has-sidebar" and "tag-cookies" do, not what it is.
+_QUALIFYING_NAME = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category|topic)[-_]\S*", re.IGNORECASE)
+
 _BLOCK_TAGS = TEXT_TAGS.union(
     _TAG_ROLES,
     "html body div section ul ol dl table thead tbody tfoot tr td th figure address center details summary hr".split(),
@@ -169,9 +172,8 @@ class _Reader:
             in_listing = self._depth_of("pre") or self._depth_of("code")
             unread |= role == FURNITURE and not in_listing
             return _Element(tag, parent.block_tag, parent.path, in_link=in_link, unread=unread)
-        step = parent.path, tag, attributes.get("class"), attributes.get("id", "").rstrip(
-            string.digits
-        ) if tag == "div" else ""
+        stem_of_id = attributes.get("id", "").rstrip(string.digits) if tag == "div" else ""
+        step = parent.path, tag, attributes.get("class"), stem_of_id
         path = self._paths.setdefault(step, len(self._paths) + 1)
         return _Element(tag, tag, path, role, len(self._page.blocks), in_link, unread)
 
@@ -198,7 +200,7 @@ class _Reader:
 def _role(tag: str, attributes: dict[str, str]) -> str | None:
     if attributes and tag not in ("html", "body", "main"):
         names = " ".join(attributes.get(name, "") for name in ("class", "role", *(() if tag in HEADINGS else ("id",))))
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        words = {word.lower() for word in _NAME_WORD.findall(_QUALIFYING_NAME.sub("", names))}
         if words & _FURNITURE_WORDS:
             return FURNITURE
         if words & _HEADER_WORDS:

@@ -146,7 +146,7 @@ def _article_part(page: Page, rules: BlockRules) -> tuple[list[int], bool, int |
             title_above = region.start > 0 and blocks[region.start - 1].tag == "h1" and not rank(region)[0]
             return [n for n in range(region.start - title_above, region.stop) if not furniture[n]], True, None
 
-    # Without markup to go by, the wording gives comments and copyright lines away.
+    # Without markup to go by, comments are told by their heading and copyright lines by an early sign.
     def opens_comments(number: int) -> bool:
         text = blocks[number].text
         return weight[number] >= rules.long_length > len(text) and bool(
@@ -155,7 +155,7 @@ def _article_part(page: Page, rules: BlockRules) -> tuple[list[int], bool, int |
 
     end = next(filter(opens_comments, range(len(blocks))), len(blocks))
     region, path = _unmarked_article(blocks[:end], weights[:end])
-    return [number for number in region if not furniture[number] and "©" not in blocks[number].text], False, path
+    return [n for n in region if not furniture[n] and "©" not in blocks[n].text[: rules.short_length]], False, path
 
 
 def _furniture(page: Page, weight: list[int], titles: list[int]) -> list[bool]:
@@ -168,9 +168,12 @@ def _furniture(page: Page, weight: list[int], titles: list[int]) -> list[bool]:
             steps[region.stop] -= 1
         return list(accumulate(steps))
 
-    # A wrapper of the whole page may be a form, or have a class such as "with-sidebar".
+    main = max(page.regions[MAIN], key=lambda region: _within(weight, region), default=range(0))
+
+    # A wrapper of the whole page may be a form, or have a class such as "content-sidebar-wrap".
     def is_wrapper(region: range) -> bool:
-        return _within(titles, region) == titles[-1] > 0 and 2 * _within(weight, region) > weight[-1]
+        holds_main = region != main and region.start <= main.start < main.stop <= region.stop
+        return holds_main or _within(titles, region) == titles[-1] > 0 and 2 * _within(weight, region) > weight[-1]
 
     in_furniture, in_header = (
         covered(r for r in page.regions[role] if not is_wrapper(r)) for role in (FURNITURE, HEADER)

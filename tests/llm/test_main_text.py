@@ -38,6 +38,9 @@ LAYOUTS = {
     "flat": f"<div>Welcome</div>{MENU}{BODY}{MENU}<div>Imprint</div>",
     "in a form": f"<form><input value='a>b'>{MENU}<div>{BODY}</div><button>Send</button></form>",
     "interrupted": f"<article>{BODY.replace('<p>', ADVERT + '<p>')}<h3>More</h3>{MENU}</article>",
+    "tagged": f"<header><h1>Site</h1></header><article class='post tag-cookies has-comments'>{BODY}</article>",
+    "wrapped": f"<header><h1>Site</h1></header><div class=content-sidebar-wrap><main>{BODY}</main>"
+    f"<aside>{NOTICE}</aside></div>",
     "article header": "<article><header>" + BODY.replace("</h1>", "</h1><p>By somebody</header>") + "</article>",
 }
 
@@ -49,6 +52,11 @@ def test_only_the_article_is_kept(layout):
     assert main_text(page).split("\n") == BLOCKS
 
 
+def test_a_paragraph_that_mentions_a_copyright_stays():
+    credited = paragraph("river") + " Its picture is © a neighbour."
+    assert main_text(f"<div><p>{credited}<p>Copyright © Somebody</div>") == credited
+
+
 def test_a_short_block_follows_its_neighbours():
     good = f"<div>{paragraph('river')}</div>"
     keywords = "<div>" + "cheap flights hotels " * 9 + "</div>"
