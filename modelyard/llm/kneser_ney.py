@@ -50,6 +50,8 @@ def bigram_hashes(ids: np.ndarray) -> np.ndarray:
 
 def tally(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """What some distinct bigrams, with their full counts, add to :class:`Smoothing`. Tallies can be summed."""
+    if not counts.all():
+        hashes, counts = hashes[counts > 0], counts[counts > 0]
     contexts, words = _ids_of(hashes)
     result = np.zeros(TALLY_LENGTH, np.int64)
     occurrences, *followers, continuations = result[:-4].reshape(_TALLIES_PER_ID, N_IDS)
@@ -95,19 +97,20 @@ class Smoothing:
         reserves = sum(discount * n for discount, n in zip(of_bigrams[1:], followers))
         return cls(occurrences, reserves, continuations, of_bigrams, discounts(_counts_of_counts(continuations)))
 
-    def left_out_probabilities(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The probability of each counted bigram's second word, had the bigram been seen once less.
+    def probabilities(self, hashes: np.ndarray, counts: np.ndarray, leave_out: bool = False) -> np.ndarray:
+        """The probability of each bigram's second word; with ``leave_out``, had the bigram been seen once less.
 
-        Without this, a model that scores its own corpus would know every nonsense word by heart.
+        Without that, a model that scores its own corpus would know every nonsense word by heart.
         """
         contexts, words = _ids_of(hashes)
         n_bigrams = self.continuations.sum()
         reserve = self.unigram_discounts.take(self.continuations, mode="clip").sum()
+        vanishes = (counts == 1) & leave_out
         unigram = _interpolate(
-            self.continuations[words], counts == 1, n_bigrams, reserve, self.unigram_discounts, 1 / N_IDS
+            self.continuations[words], vanishes, n_bigrams, reserve, self.unigram_discounts, 1 / N_IDS
         )
         return _interpolate(
-            counts, 1, self.occurrences[contexts], self.reserves[contexts], self.bigram_discounts, unigram
+            counts, int(leave_out), self.occurrences[contexts], self.reserves[contexts], self.bigram_discounts, unigram
         )
 
 

@@ -1,4 +1,4 @@
-"""The perplexity of every document under a Kneser-Ney model of the whole corpus.
+"""The perplexity of every document under a Kneser-Ney model of the whole corpus, or of a trusted one.
 
 The bigram counts grow with the corpus, so they are neither pruned nor broadcast:
 
@@ -8,19 +8,20 @@ The bigram counts grow with the corpus, so they are neither pruned nor broadcast
    with the corpus counts of its bigrams. It also tallies the figures per word, which are summed and broadcast.
 3. Each block meets its answers and scores its documents.
 
-Arrays travel compressed, at about five bytes per word in all. The text itself is never shuffled.
+Arrays travel compressed, and :mod:`modelyard.llm.sharded_counts` keeps them long however many shards there
+are. The text itself is never shuffled. A stored model is the shards' sorted arrays. To score by it, these are
+sent to the shards beside the blocks, whose own counts are then zero.
 """
 
 from __future__ import annotations
 
 import math
-import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
@@ -29,6 +30,7 @@ from xxhash import xxh64_intdigest
 from modelyard.llm import kneser_ney
 from modelyard.llm.columns import as_array, broadcast, chunks, returned_type, utf8
 from modelyard.llm.kneser_ney import Smoothing
+from modelyard.llm.sharded_counts import QUESTIONS, TOTALS, CountingTree, counts_of, pack, unpack
 from modelyard.llm.words import VERBATIM, Words
 from modelyard.scratch import materialize
 
@@ -38,39 +40,56 @@ TEXT_BYTES_PER_SHARD = 32 << 20
 MIN_SHARDS = 6
 
 _TALLIES_PER_SUM = 32
+_STORED_MODEL = -1
+_TEXT_BYTES_PER_STORED_BYTE = 4
 _MAX_EXPONENT = 700
 _BIGRAMS_PER_STEP = 1 << 18
-_HEADER = "<QB"
 
 # A function of a chunk of texts, and the struct that it gives for each.
 Measures = tuple[Callable[[list[bytes]], dict], pa.StructType]
 WORD_COUNT: Measures = lambda texts: {"n_words": Words.of(texts, VERBATIM).counts}, pa.struct({"n_words": pa.int64()})
 
 
-def perplexities(docs: DataFrame, measures: Measures = WORD_COUNT) -> DataFrame:
+def train_model(docs: DataFrame, path: str) -> DataFrame:
+    """Count every bigram of every ``text``, store the sorted hash arrays in a new folder, and return that model."""
+    tree = _tree_for(_text_bytes(docs))
+    tree.totals(_questions(_blocks(docs.select("text"), WORD_COUNT), tree, weight=1)).write.parquet(path)
+    return load_model(docs.sparkSession, path)
+
+
+def load_model(spark: SparkSession, path: str) -> DataFrame:
+    """A model that :func:`train_model` has stored. One of an empty corpus finds all words equally likely."""
+    return spark.read.schema(TOTALS).parquet(path)
+
+
+def perplexities(docs: DataFrame, measures: Measures = WORD_COUNT, model: DataFrame | None = None) -> DataFrame:
     """The rows of ``docs`` with ``perplexity`` in place of ``text``; null for a text without words.
 
-    Every word is predicted from the one before it by the model of all other words in the corpus. Punctuation
-    that stands alone is predicted too, but the mean is per word, so separators cannot make a list look fluent.
+    Every word is predicted from the one before it, by a stored ``model`` or else by that of all other words in the
+    corpus. Punctuation that stands alone is predicted too, but the mean is per word, so separators cannot make a
+    list look fluent.
+
     The fields of ``measures`` are added as well; taking them here spares each task a second Python worker.
     """
     spark = docs.sparkSession
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = max(MIN_SHARDS, math.ceil(n_bytes / TEXT_BYTES_PER_SHARD))
+    own_model = model is None
+    tree = _tree_for(_text_bytes(docs) + (0 if own_model else _equivalent_text_bytes(model)))
 
     # Both readers must see the same blocks. The cache fixes the partitions, and a partition that is
     # evicted or lost is cut into the same blocks again because it is sorted first.
     blocks = _blocks(docs.drop("perplexity", *measures[1].names), measures).persist(StorageLevel.MEMORY_ONLY)
     try:
-        answers = materialize(_count_bigrams(blocks, n_shards))
-        tallies = answers.where("block IS NULL").select("counts")
-        smoothing = broadcast(spark, Smoothing.of(_sum_of(tallies, n_shards)))
+        questions = _questions(blocks, tree, weight=int(own_model))
+        if not own_model:
+            questions = questions.union(_stored_counts(model, tree))
+        answers, tallies = tree.answer(questions, kneser_ney.tally)
+        smoothing = broadcast(spark, Smoothing.of(_sum_of(tallies, tree.n_shards)))
         record_type = returned_type(blocks, "record")
         scored = (
             blocks.groupBy("block")
-            .cogroup(answers.where("block IS NOT NULL").groupBy("block"))
+            .cogroup(answers.where(F.col("sender") != _STORED_MODEL).groupBy("sender"))
             .applyInArrow(
-                lambda rows, answered: _score_block(rows, answered, smoothing.value, record_type),
+                lambda rows, answered: _score_block(rows, answered, smoothing.value, own_model, record_type),
                 StructType([blocks.schema["record"], blocks.schema["measures"]]).add("perplexity", "double"),
             )
         )
@@ -79,21 +98,17 @@ def perplexities(docs: DataFrame, measures: Measures = WORD_COUNT) -> DataFrame:
         blocks.unpersist()
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Compress non-negative integers, byte plane by byte plane."""
-    width = (int(values.max(initial=0)).bit_length() + 7) // 8
-    planes = values.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T[:width].tobytes()
-    return struct.pack(_HEADER, len(values), width) + pa.compress(planes, "zstd", asbytes=True)
+def _text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
 
+def _equivalent_text_bytes(model: DataFrame) -> int:
+    """About how much text would put the same load on the shards."""
+    return _TEXT_BYTES_PER_STORED_BYTE * _text_bytes(model.withColumnRenamed("gaps", "text"))
 
-def unpack(packed: bytes) -> np.ndarray:
-    """The inverse of :func:`pack`."""
-    length, width = struct.unpack_from(_HEADER, packed)
-    planes = pa.decompress(packed[struct.calcsize(_HEADER) :], length * width, "zstd", asbytes=True)
-    values = np.zeros((length, 8), np.uint8)
-    for byte, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, length)):
-        values[:, byte] = plane
-    return values.view("<i8").ravel()
+
+def _tree_for(n_bytes: int) -> CountingTree:
+    return CountingTree.of(kneser_ney.N_HASHES, max(MIN_SHARDS, math.ceil(n_bytes / TEXT_BYTES_PER_SHARD)))
 
 
 def _blocks(docs: DataFrame, measures: Measures) -> DataFrame:
@@ -128,9 +143,9 @@ def _encode_blocks(blocks: Iterator[tuple[pa.RecordBatch, np.ndarray]]) -> Itera
         )
 
 
-def _gather_blocks(batches: Iterator[pa.RecordBatch], measures: Measures) -> Iterator[
-    tuple[pa.RecordBatch, np.ndarray]
-]:
+def _gather_blocks(
+    batches: Iterator[pa.RecordBatch], measures: Measures
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     measure, measured_type = measures
     records, ids = [], []
     for batch in batches:
@@ -152,48 +167,28 @@ def _decode(rows: pa.RecordBatch | pa.Table, row: int) -> np.ndarray:
     return by_rank.astype(np.int32)[unpack(rows["ranks"][row].as_py())]
 
 
-def _count_bigrams(blocks: DataFrame, n_shards: int) -> DataFrame:
-    """Per ``block`` and ``shard``, the corpus ``counts`` of its bigrams; under a null block, the shard's tally."""
-    span = math.ceil(kneser_ney.N_HASHES / n_shards)
+def _questions(blocks: DataFrame, tree: CountingTree, weight: int) -> DataFrame:
+    """Every block's distinct bigrams, with its own counts of them times ``weight``."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, block in enumerate(batch["block"].to_pylist()):
                 hashes, counts = np.unique(kneser_ney.bigram_hashes(_decode(batch, row)), return_counts=True)
                 if len(hashes):
-                    shards, starts = np.unique(hashes // span, return_index=True)
-                    yield pa.record_batch(
-                        {
-                            "block": np.full(len(shards), block),
-                            "shard": shards,
-                            "gaps": [pack(np.diff(part, prepend=0)) for part in np.split(hashes % span, starts[1:])],
-                            "counts": [pack(part) for part in np.split(counts, starts[1:])],
-                        }
-                    )
-
-    def answer(asked: pa.Table) -> pa.Table:
-        shard = asked["shard"][0].as_py()
-        parts = [np.cumsum(unpack(gaps)) for gaps in asked["gaps"].to_pylist()]
-        hashes = np.concatenate(parts)
-        hashes.sort()
-        hashes = hashes[np.append(True, hashes[1:] != hashes[:-1])]
-        counts = np.zeros_like(hashes)
-        parts = [np.searchsorted(hashes, part).astype(np.int32) for part in parts]
-        for places, own_counts in zip(parts, asked["counts"].to_pylist()):
-            counts[places] += unpack(own_counts)
-        hashes += shard * span
-        tally = kneser_ney.tally(hashes, counts)
-        return pa.table(
-            {
-                "block": [*asked["block"].to_pylist(), None],
-                "shard": np.full(len(asked) + 1, shard),
-                "counts": [*(pack(counts[places]) for places in parts), pack(tally)],
-            }
-        )
+                    yield from tree.ask(block, hashes, counts * weight).to_batches()
+
+    return blocks.where("place = 0").select("block", "ids", "ranks").mapInArrow(ask, QUESTIONS)
+
+
+def _stored_counts(model: DataFrame, tree: CountingTree) -> DataFrame:
+    """A model's arrays as questions whose answers nobody reads."""
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for gaps, counts in zip(batch["gaps"], batch["counts"]):
+                yield from tree.ask(_STORED_MODEL, np.cumsum(unpack(gaps.as_py())), unpack(counts.as_py())).to_batches()
 
-    words = blocks.where("place = 0").select("block", "ids", "ranks")
-    questions = words.mapInArrow(ask, "block long, shard long, gaps binary, counts binary")
-    return questions.groupBy("shard").applyInArrow(answer, "block long, shard long, counts binary")
+    return model.mapInArrow(tell, QUESTIONS)
 
 
 def _sum_of(tallies: DataFrame, n_tallies: int) -> np.ndarray:
@@ -217,17 +212,19 @@ def _sum_of(tallies: DataFrame, n_tallies: int) -> np.ndarray:
     return total(row["counts"] for row in sums.collect())
 
 
-def _score_block(rows: pa.Table, answers: pa.Table, smoothing: Smoothing, record_type: pa.DataType) -> pa.Table:
+def _score_block(
+    rows: pa.Table, answers: pa.Table, smoothing: Smoothing, leave_out: bool, record_type: pa.DataType
+) -> pa.Table:
     rows = rows.sort_by("place")
     ids = _decode(rows, 0)
     hashes, bigram_of_word = np.unique(kneser_ney.bigram_hashes(ids), return_inverse=True)
-    counts = np.concatenate([np.zeros(0, np.int64), *map(unpack, answers.sort_by("shard")["counts"].to_pylist())])
+    counts = counts_of(answers)
     if len(counts) != len(hashes):
         raise RuntimeError("The documents changed between counting and scoring; write them to a table first.")
     surprisals = np.empty(len(hashes))
     for start in range(0, len(hashes), _BIGRAMS_PER_STEP):
         step = slice(start, start + _BIGRAMS_PER_STEP)
-        surprisals[step] = -np.log(smoothing.left_out_probabilities(hashes[step], counts[step]))
+        surprisals[step] = -np.log(smoothing.probabilities(hashes[step], counts[step], leave_out))
     text_starts = np.flatnonzero(ids == kneser_ney.TEXT_START)
     n_predicted = np.diff(text_starts, append=len(ids)) - 1
     totals = np.bincount(np.repeat(np.arange(len(rows)), n_predicted), surprisals[bigram_of_word], len(rows))

@@ -48,16 +48,17 @@ class QualityRules:
 DEFAULT_RULES = QualityRules()
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+def judge_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES, model: DataFrame | None = None) -> DataFrame:
     """A verdict for every row of ``docs``, which needs ``text`` and ``lang``. The text is not carried along.
 
     Adds the columns of :func:`measure`, ``base_failed``, ``perplexity``, the band from ``min_perplexity`` to
     ``max_perplexity``, both included, and ``kept``. A band is set by all documents of the language that pass
     the base rules; without any it is null. Null is a language of its own. A text without words is not kept.
+    Perplexity is that under a stored ``model`` of trusted text, or without one under the model of ``docs`` itself.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     too_short = F.col("n_words") < rules.min_words
-    scored = perplexities(docs, (_measure, _MEASURES)).withColumn("base_failed", too_short | too_repetitive)
+    scored = perplexities(docs, (_measure, _MEASURES), model).withColumn("base_failed", too_short | too_repetitive)
     lang, band = free_name(scored, "lang"), free_name(scored, "band")
     bands = perplexity_bands(scored.where("NOT base_failed"), rules)
     bands = bands.select(F.col("lang").alias(lang), F.struct("min_perplexity", "max_perplexity").alias(band))

@@ -8,9 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from modelyard.llm import kneser_ney, perplexity
-from modelyard.llm.perplexity import pack, perplexities, unpack
+from modelyard.llm import kneser_ney, perplexity, sharded_counts
+from modelyard.llm.perplexity import perplexities, train_model
 from modelyard.llm.quality_rules import judge_quality, measure
+from modelyard.llm.sharded_counts import pack, unpack
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -71,6 +72,36 @@ def test_sharded_counts_give_the_perplexities_of_a_retrained_model(spark, many_t
     assert [row.perplexity for row in rows] == pytest.approx(perplexities_by_retraining(texts))
 
 
+def test_a_stored_model_scores_other_texts_and_learns_nothing_from_them(spark, monkeypatch, tmp_path, texts):
+    monkeypatch.setattr(sharded_counts, "MAX_FAN_OUT", 3)
+
+    def bigrams(some_texts):
+        return kneser_ney.bigram_hashes(kneser_ney.word_ids([(text or "").encode() for text in some_texts]))
+
+    hashes, counts = np.unique(bigrams(texts), return_counts=True)
+    smoothing, known = kneser_ney.Smoothing.of(kneser_ney.tally(hashes, counts)), Counter(bigrams(texts))
+
+    def expected(text):
+        probabilities = smoothing.probabilities(bigrams([text]), np.array([known[h] for h in bigrams([text])]))
+        return math.exp(-np.log(probabilities).mean())
+
+    others = [texts[-1], "0 1 2 0 399", *["never seen before"] * 50]
+    model = train_model(texts_frame(spark, texts), str(tmp_path / "model"))
+    found = [row.perplexity for row in by_id(perplexities(texts_frame(spark, [*others, None]), model=model))]
+    assert found == pytest.approx([*map(expected, others), None])
+    assert found[2] > 100 * found[0]
+
+
+def test_the_probabilities_of_all_words_after_one_sum_to_one(texts):
+    ids = kneser_ney.word_ids([(text or "").encode() for text in texts])
+    hashes, counts = np.unique(kneser_ney.bigram_hashes(ids), return_counts=True)
+    smoothing = kneser_ney.Smoothing.of(kneser_ney.tally(hashes, counts))
+    words = np.arange(1, kneser_ney.N_IDS)
+    after_one = kneser_ney.bigram_hashes(np.stack([np.full_like(words, ids[-2]), words], axis=1).ravel())[::2]
+    seen = np.where(np.isin(after_one, hashes), counts.take(np.searchsorted(hashes, after_one), mode="clip"), 0)
+    assert seen.any() and smoothing.probabilities(after_one, seen).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_blocks_that_are_lost_after_counting_are_rebuilt_alike(spark, monkeypatch, texts):
     docs = texts_frame(spark, texts).repartition(3)
     expected = by_id(perplexities(docs))
