@@ -7,6 +7,10 @@ tables. All but the last return rows of their input, with no column added or cha
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.llm import recipe
@@ -15,7 +19,9 @@ from modelyard.llm.mixing import mix
 from modelyard.llm.quality_classifier import drop_low_quality
 from modelyard.llm.sharding import shuffle_into_shards
 from modelyard.llm.simhash import drop_near_copies
-from modelyard.scratch import materialize
+from modelyard.llm.stage_runs import run_stages
+from modelyard.scratch import new_folder
+from modelyard.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +61,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and read again.
+
+    The results go to a new part of the shared folder, or to ``output_dir``. Naming that again resumes the run
+    after its last finished stage.
+    """
     docs = recipe.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(docs, STAGES, sf_dir, output_dir or new_folder(spark, "corpus"))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, logging what each stage keeps and where."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into shuffled training shards.")
+    parser.add_argument("--data", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the results; repeat it to resume a stopped run")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("modelyard").setLevel(logging.INFO)
+    run(SparkSession.getActiveSession() or build_session(arguments.master), arguments.data, arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -78,13 +78,17 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, bucket_by
 def write_shards(
     rows: DataFrame, path: str, n_shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
-    """Write :func:`shuffle_into_shards` to the new folder ``path``, as ``shard=N``, and return what is stored.
+    """Write :func:`shuffle_into_shards` to the new folder ``path``, as ``shard=N``, and return what is stored."""
+    return store_shards(shuffle_into_shards(rows, n_shards, seed, bucket_bytes), path)
+
+
+def store_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """The writing half of :func:`write_shards`, for rows that have their ``shard`` and ``slot``.
 
     The task that shuffles a bucket also writes it, so a shard is many files, each in the order of its slots.
     """
-    sharded = shuffle_into_shards(rows, n_shards, seed, bucket_bytes)
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(sharded.schema).parquet(path)
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
 def fisher_yates(n: int, seed: list[int]) -> np.ndarray:
