@@ -1,8 +1,8 @@
 SELECT
     own.*,
-    attribute = pk_attribute AS is_pk,
+    coalesce(attribute = pk_attribute, false) AS is_pk,
     EXISTS (
         SELECT 1 FROM build_entity_links AS links
         WHERE links.area = own.area AND from_entity = own.entity AND from_attribute = own.attribute
     ) AS is_fk
-FROM build_attributes AS own JOIN infer_primary_keys USING (area, entity)
+FROM build_attributes AS own LEFT JOIN infer_primary_keys USING (area, entity)

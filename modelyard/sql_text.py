@@ -2,6 +2,7 @@
 
 The files lie in ``sql`` folders beside the jobs and are named after them. They share no code with the
 jobs, so tests can hold one against the other. A file may select from input tables and from other files.
+A name in braces stands for that file's whole statement, which then reads the tables as they are defined there.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from importlib.resources import files
 
 _PACKAGES = ("modelyard.plans", "modelyard.streaming")
 _SELECTED_FROM = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_EMBEDDED = re.compile(r"\{([a-z]+(?:_[a-z]+)+)\}")
 
 
 @cache
@@ -32,4 +34,5 @@ def statement(name: str) -> str:
         needs[current] = [other for other in _SELECTED_FROM.findall(texts[current]) if other in texts]
         waiting.extend(other for other in needs[current] if other not in needs)
     parts = ",\n".join(f"{part} AS (\n{texts[part]})" for part in TopologicalSorter(needs).static_order())
+    parts = _EMBEDDED.sub(lambda embedded: f"({statement(embedded[1])})", parts)
     return f"WITH {parts}\nSELECT * FROM {name}"
