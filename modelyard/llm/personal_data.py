@@ -31,11 +31,12 @@ class Parser:
     """How one kind of personal data is read around its anchors.
 
     Attributes:
-        anchors: The strings that set the parser off.
+        anchors: The strings that set the parser off, with A to Z in either case.
         pattern: Matched once, at the left boundary. Its first group is the span. The parser goes on behind
             whatever the pattern consumed, also if there is no valid span, so spans of a kind never overlap.
         is_valid: The test of the span's text.
         reach_back: The characters over which an anchor expands to the left.
+        may_overshoot: Whether an invalid span is tried again without its last word, and so on.
     """
 
     kind: str
@@ -43,6 +44,18 @@ class Parser:
     pattern: str
     is_valid: Callable[[str], bool] = bool
     reach_back: str = ""
+    may_overshoot: bool = False
+
+    def valid_part(self, candidate: str) -> str:
+        """The beginning of a matched span that passes the test; empty if none does."""
+        while candidate and not self.is_valid(candidate):
+            candidate = candidate.rpartition(" ")[0] if self.may_overshoot else ""
+        return candidate
+
+
+def _fold(text: str) -> str:
+    """A to Z in lower case. Unlike ``str.lower``, this moves no character from its place."""
+    return text.encode().lower().decode()
 
 
 def _digits(text: str) -> str:
@@ -74,9 +87,9 @@ def _is_iban(text: str) -> bool:
 
 
 def _after_cue(kind: str, cues: Sequence[str], value: str, is_valid: Callable[[str], bool]) -> Parser:
-    """A parser for a value that is told from other text only by the word before it."""
-    anchors = sorted({spelling for cue in cues for spelling in (cue, cue.upper(), cue.capitalize(), cue.title())})
-    return Parser(kind, anchors, rf"(?<![^\W_])(?i:{'|'.join(map(re.escape, cues))}){value}", is_valid)
+    """A parser for a value that is told from other text only by the word before it, also within camel case."""
+    word_start = r"(?:(?<![^\W_])|(?<=[a-z])(?=[A-Z]))"
+    return Parser(kind, cues, rf"{word_start}(?i:{'|'.join(map(re.escape, cues))}){value}", is_valid)
 
 
 _NUMBER_SIGN = r"(?i: ?(?:number|no\b\.?|id\b))?(?: is)?[ :=#]{0,4}"
@@ -93,7 +106,7 @@ PARSERS = (
     *BASE_PARSERS,
     Parser(
         "masked_email",
-        [f"{space}{at}" for space in ("", " ") for at in ("[at]", "(at)", "[AT]", "(AT)")],
+        [f"{space}{at}" for space in ("", " ") for at in ("[at]", "(at)")],
         r"(?i)([a-z0-9._%+-]++ ?[\[(]at[\])] ?[a-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]++)+)",
         reach_back=_MAILBOX_CHARACTERS,
     ),
@@ -105,6 +118,7 @@ PARSERS = (
         r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b|[A-Z]*[0-9]+",
         _is_iban,
         string.ascii_uppercase,
+        may_overshoot=True,
     ),
     Parser("ssn", string.digits, r"(?<![\w-])((?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4})(?![\w-])|[0-9]+"),
     Parser(
@@ -126,10 +140,16 @@ PARSERS = (
     ),
     _after_cue(
         "secret",
-        ("password", "passwd", "secret", "token", "api_key", "api key", "apikey"),
+        ("password", "passwd", "secret", "token", "api_key", "api-key", "api key", "apikey", "secret_key"),
         r"""["']? ?[:=] ?["']?([^\s"',;]{8,})""",
         lambda text: bool(_digits(text)),
     ),
+    _after_cue("bearer_token", ("bearer ",), r"([A-Za-z0-9._~+/-]{20,}+=*)", lambda text: bool(_digits(text))),
+    Parser(
+        "private_key",
+        ["-----BEGIN "],
+        r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----)",
+    ),
 )
 
 
@@ -154,7 +174,7 @@ class _Scanner:
         self._patterns = [re.compile(parser.pattern) for parser in parsers]
         listeners = defaultdict(list)
         for number, parser in enumerate(parsers):
-            for anchor in parser.anchors:
+            for anchor in set(map(_fold, parser.anchors)):
                 listeners[anchor].append(number)
         if not listeners:
             raise ValueError("At least one parser with an anchor is needed")
@@ -166,7 +186,7 @@ class _Scanner:
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         found = []
         consumed = [0] * len(self._parsers)
-        for last, (length, numbers) in self._automaton.iter(text):
+        for last, (length, numbers) in self._automaton.iter(_fold(text)):
             for number in numbers:
                 start = last + 1 - length
                 if start < consumed[number]:
@@ -176,8 +196,8 @@ class _Scanner:
                     start -= 1
                 match = self._patterns[number].match(text, start)
                 consumed[number] = max(last + 1, match.end() if match else 0)
-                if match and match[1] and parser.is_valid(match[1]):
-                    found.append((match.start(1), number, match.end(1)))
+                if match and (span := parser.valid_part(match[1] or "")):
+                    found.append((match.start(1), number, match.start(1) + len(span)))
         return [(self._parsers[number].kind, start, end) for start, number, end in sorted(found)]
 
     def redact(self, text: str) -> str:

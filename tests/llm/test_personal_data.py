@@ -7,6 +7,8 @@ from random import Random
 from modelyard.llm.personal_data import BASE_PARSERS, find_personal_data, redact
 from tests.llm.corpus import ODD_TEXTS, by_id, keeps_clashing_columns, texts_frame, with_clashing_columns
 
+PRIVATE_KEY = "-----BEGIN RSA PRIVATE KEY-----\nmade-up\n-----END RSA PRIVATE KEY-----"
+
 
 def digits_of(text):
     return [int(digit) for digit in re.findall("[0-9]", text)]
@@ -67,6 +69,13 @@ def test_cues_and_check_digits(spark):
         "Tel: (030) 555-0100, saxophone 5550100": [("local_phone", "(030) 555-0100")],
         "Passport no. X1234567 and an account of 1999": [("account", "X1234567")],
         'db_password = "made-up-42"; a token = something': [("secret", "made-up-42")],
+        "İ to BE68 5390 0754 7034 EUR 20": [("iban", "BE68 5390 0754 7034")],
+        "apiKey: made-up-43, accessToken=made-up-44, betoken=made-up-45": [
+            ("secret", "made-up-43"),
+            ("secret", "made-up-44"),
+        ],
+        "BEARER made-up.made-up.made-up-46, the bearer of news": [("bearer_token", "made-up.made-up.made-up-46")],
+        f"-----BEGIN PUBLIC KEY----- is harmless, {PRIVATE_KEY} is not": [("private_key", PRIVATE_KEY)],
         "Version 2.0 costs 1,200 + 5% @ 3 shops.": [],
     }
     rows = find_personal_data(with_clashing_columns(texts_frame(spark, expected), "spans")).collect()
@@ -78,6 +87,7 @@ def test_long_runs_of_anchors_take_linear_time_and_hide_nothing(spark):
     texts = [
         run * 100_000 + " jo@example.org" for run in ("1", "1.", "a@", "a", "+1", "A1", "f:", "1 ", "://", "token=")
     ]
+    texts.append("-----BEGIN PRIVATE KEY-----" * 50_000 + " jo@example.org")
     texts.append("1.2.3." + "9" * 10_000 + " jo@example.org")
     assert all(
         row.spans[-1] == ("email", len(row.text) - 14, len(row.text))
