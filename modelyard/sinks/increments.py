@@ -38,8 +38,8 @@ def append_facts(store: Store, batch: DataFrame, feed: FactFeed, run_id: str) ->
 def merge_latest_states(store: Store, batch: DataFrame, feed: ChangeFeed, run_id: str) -> None:
     """Bring ``states`` up to date for the keys of the batch. A late change never replaces a newer one."""
     with store.new_version(run_id, _keys_of(batch, feed)) as draft:
-        _quarantine(store, draft, batch, feed)
         draft.replace(states=history.latest_states(draft.stored("states").unionByName(batch), feed))
+        _quarantine(store, draft, batch, feed)
 
 
 def merge_versions(store: Store, batch: DataFrame, feed: ChangeFeed, run_id: str) -> None:
@@ -49,10 +49,10 @@ def merge_versions(store: Store, batch: DataFrame, feed: ChangeFeed, run_id: str
     a late change slips in before it.
     """
     with store.new_version(run_id, _keys_of(batch, feed)) as draft:
-        _quarantine(store, draft, batch, feed)
         logged = draft.stored("changes")
         draft.append(changes=_not_yet_in(logged, history.usable(batch, feed), feed))
         draft.replace(versions=history.versions(logged.unionByName(batch), feed))
+        _quarantine(store, draft, batch, feed)
 
 
 def _keys_of(batch: DataFrame, feed: ChangeFeed) -> DataFrame:
@@ -61,7 +61,8 @@ def _keys_of(batch: DataFrame, feed: ChangeFeed) -> DataFrame:
 
 def _quarantine(store: Store, draft: Draft, batch: DataFrame, feed: ChangeFeed) -> None:
     rejected = batch.withColumn("reason", history.rejection(feed)).where("reason IS NOT NULL")
-    draft.append(quarantine=_not_yet_in(store.read("quarantine"), rejected, feed))
+    known = stored_ids(store, "quarantine", rejected, feed.change_id)
+    draft.append(quarantine=_not_yet_in(known, rejected, feed))
 
 
 def _not_yet_in(stored: DataFrame, changes: DataFrame, feed: ChangeFeed) -> DataFrame:

@@ -20,7 +20,7 @@ ROUTE_CHANGES = ChangeFeed(
 
 _ROUTE_KEY = "route_id bigint"
 _CHANGES = Relation(INPUT_TABLES["route_changes"], sort_by=ROUTE_CHANGES.key)
-_QUARANTINE = Relation(f"{INPUT_TABLES['route_changes']}, reason string")
+_QUARANTINE = Relation(f"{INPUT_TABLES['route_changes']}, reason string", sort_by=(ROUTE_CHANGES.change_id,))
 _VERSIONS = Relation(
     f"{_ROUTE_KEY}, version_no int, change_id bigint, {ROUTE_STATE}, "
     "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"

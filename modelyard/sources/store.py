@@ -4,13 +4,15 @@
 
     <root>/store_version=000002-5c1e07aa/dataset=<relation>/part-...
     <root>/published/000002.json
+    <root>/runs/<digest of a run id>
 
 A version is written to a folder of its own and counts only once its small record is in
 ``published``. A stop at any point thus leaves the earlier state readable, and nothing is ever
 overwritten or removed. A version may replace just some keys, such as one area or the routes of one
 batch, so that a small change costs a small write. A store expects one writer at a time.
 
-A record also lists the versions that still count, so opening a store does not replay its history.
+A record also lists the versions that still count, so opening a store does not replay its history. Nor does
+asking what a run has published: before its first record, a run notes the number at which it began.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
+from hashlib import sha256
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -137,7 +140,8 @@ class Store:
 
     def version_of(self, run_id: str, since: int = 1) -> Version | None:
         """The newest version, numbered ``since`` or higher, that a run published."""
-        newest_first = map(self._version, reversed(range(since, self.next_number())))
+        numbers = range(max(since, self._first_number_of(run_id)), self.next_number())
+        newest_first = map(self._version, reversed(numbers))
         return next((version for version in newest_first if version.run_id == run_id), None)
 
     def live_versions(self, relation: str) -> list[Version]:
@@ -205,6 +209,19 @@ class Store:
     def _record_path(self, number: int) -> str:
         return f"{self.root}/published/{number:06d}.json"
 
+    def _run_path(self, run_id: str) -> str:
+        return f"{self.root}/runs/{sha256(run_id.encode()).hexdigest()}"
+
+    def _noted_start(self, run_id: str) -> int | None:
+        path = self._run_path(run_id)
+        return int(self._files.read_text(path)) if self._files.exists(path) else None
+
+    def _first_number_of(self, run_id: str) -> int:
+        """A number below which a run has no version. It is 1 in a store begun by a release that noted no starts."""
+        if self.newest() and self._noted_start(self._version(1).run_id) == 1:
+            return self._noted_start(run_id) or self.next_number()
+        return 1
+
     def _version(self, number: int) -> Version:
         if number not in self._versions:
             self._versions[number] = Version(**json.loads(self._files.read_text(self._record_path(number))))
@@ -228,6 +245,8 @@ class Store:
             yield draft
             version = draft.finish(run_id)
         record = {**asdict(version), "live": _live_after(self._live(), version, merged)}
+        if not self._files.exists(self._run_path(run_id)):
+            self._files.write_text(self._run_path(run_id), str(version.number))
         self._files.write_text(self._record_path(version.number), json.dumps(record))
         logger.info("Published %s version %d with rows %s", self.layout.name, version.number, version.rows)
 

@@ -166,3 +166,27 @@ def test_a_hot_key_is_spread_when_versions_are_merged(spark, store, many_tasks,
     publish(store, [("cold", 1)], areas=["cold"])
     tasks = bag(store.read("things").selectExpr("spark_partition_id()"))
     assert tasks.total() == 1_001 and max(tasks.values()) < 400
+
+
+def test_asking_for_a_run_does_not_read_the_history_before_it(spark, tmp_path, monkeypatch):
+    layout = Layout("ledger", {})
+    store = Store(spark, str(tmp_path), layout)
+    for number in range(1, 41):
+        store.publish(f"run {number // 2}", {})
+
+    read, read_text = [], FileSystem.read_text
+    monkeypatch.setattr(FileSystem, "read_text", lambda files, path: read.append(path) or read_text(files, path))
+    reopened = Store(spark, str(tmp_path), layout)
+    assert reopened.version_of("new run") is None and reopened.version_of("run 19").number == 39
+    assert len(read) < 10
+    assert reopened.version_of("run 0").number == 1
+
+
+def test_runs_are_found_in_a_store_that_noted_no_starts(spark, tmp_path, monkeypatch):
+    store, write_text = Store(spark, str(tmp_path), Layout("ledger", {})), FileSystem.write_text
+    with monkeypatch.context() as patch:
+        patch.setattr(FileSystem, "write_text", lambda *arguments: "/runs/" in arguments[1] or write_text(*arguments))
+        for run_id in "ab":
+            store.publish(run_id, {})
+    store.publish("a", {})
+    assert [store.version_of(run_id).number for run_id in "ab"] == [3, 2]
