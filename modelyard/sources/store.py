@@ -138,10 +138,9 @@ class Store:
         """The whole history, oldest first."""
         return list(map(self._version, range(1, self.next_number())))
 
-    def version_of(self, run_id: str, since: int = 1) -> Version | None:
-        """The newest version, numbered ``since`` or higher, that a run published."""
-        numbers = range(max(since, self._first_number_of(run_id)), self.next_number())
-        newest_first = map(self._version, reversed(numbers))
+    def version_of(self, run_id: str) -> Version | None:
+        """The newest version that a run published."""
+        newest_first = map(self._version, reversed(range(self._first_number_of(run_id), self.next_number())))
         return next((version for version in newest_first if version.run_id == run_id), None)
 
     def live_versions(self, relation: str) -> list[Version]:

@@ -156,21 +156,16 @@ def _each_batch_once(
 ) -> DataStreamWriter:
     """After a stop Spark repeats its last batch. Versions carry their batch's id, so a published one is skipped.
 
-    The id includes that of the query, because a new checkpoint numbers its batches from zero again. A batch
-    notes where the store stood when it was first tried, so only the versions since then are searched.
+    The id includes that of the query, because a new checkpoint numbers its batches from zero again.
     """
     store = workspace.store(layout)
-    files = FileSystem(workspace.spark, store.root)
 
     def publish_once(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
         if query_id is None:
             raise RuntimeError("The id of the streaming query is out of reach; leave PYSPARK_PIN_THREAD on.")
         batch_id = f"stream-{query_id}-batch-{number}"
-        first_attempt = f"{store.root}/attempts/{batch_id}"
-        if not files.exists(first_attempt):
-            files.write_text(first_attempt, str(store.next_number()))
-        if store.version_of(batch_id, since=int(files.read_text(first_attempt))) is None:
+        if store.version_of(batch_id) is None:
             publish(store, batch, batch_id)
 
     return _writer(stream, workspace, layout.name).foreachBatch(publish_once)
