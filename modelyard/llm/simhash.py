@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations, islice, pairwise, repeat
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from modelyard.llm.columns import free_name, over_texts
 from modelyard.llm.hamming import close_pairs
+from modelyard.llm.span_hashes import span_hashes
+from modelyard.llm.words import VERBATIM, Words, expand_ranges
 from modelyard.operators.graphs import connected_components
 from modelyard.operators.joins import lookup
 from modelyard.scratch import materialize
@@ -26,7 +27,7 @@ from modelyard.scratch import materialize
 # A larger bucket is cut into slices of about this size, and every two slices are compared as a tile.
 SLICE_ROWS = 4096
 
-_SHINGLES_PER_STEP = 65_535
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)).reshape(256, 8).astype(float)
 
 
 @dataclass(frozen=True)
@@ -47,20 +48,29 @@ class SimHash:
         if self.shingle_words < 1 or not 0 <= self.radius <= 16:
             raise ValueError("A shingle needs a word, and the radius must be from 0 to 16")
 
-    def fingerprint(self, text: bytes) -> int:
-        """The bits that are set in more than half of the shingles' hashes, as a signed number.
+    def fingerprints(self, texts: list[bytes]) -> np.ndarray:
+        """For each text, the bits that are set in more than half of its shingles' hashes, as a signed number.
 
         Words are cut at ASCII white space, with A to Z in lower case. A text without words gives zero.
         """
-        words = text.lower().split()
-        width = min(self.shingle_words, len(words))
-        shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(self.seed)), "<u8")
-        ones = np.zeros(64, np.int64)
-        for step in range(0, len(hashes), _SHINGLES_PER_STEP):
-            bits = np.unpackbits(hashes[step : step + _SHINGLES_PER_STEP].view(np.uint8))
-            ones += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-        return int(np.packbits(2 * ones > len(hashes)).view("<i8")[0])
+        owners, hashes = self._shingles(Words.of(texts, VERBATIM.lower()))
+        # Counting the values of a byte per text gives the counts of eight bits at once.
+        first_bin, n_bins = 256 * owners, 256 * len(texts)
+        bytes_by_place = hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T
+        ones = [np.bincount(first_bin + byte, minlength=n_bins).reshape(-1, 256) @ _BITS for byte in bytes_by_place]
+        majority = 2 * np.hstack(ones) > np.bincount(owners, minlength=len(texts))[:, None]
+        return np.packbits(majority).view("<i8")
+
+    def _shingles(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the hash of every shingle. With one space after each word, a shingle is a span of bytes."""
+        data, lengths = np.frombuffer(words.data, np.uint8), words.ends - words.starts
+        kept = data != ord(" ")
+        kept[words.ends] = True
+        ends = np.cumsum(lengths + 1) - 1
+        widths = np.clip(words.counts, 1, self.shingle_words)
+        owners, firsts = expand_ranges(words.bounds[:-1], words.bounds[1:] - widths + 1)
+        lasts = firsts + widths[owners] - 1
+        return owners, span_hashes(data[kept].tobytes(), (ends - lengths)[firsts], ends[lasts], self.seed)
 
 
 DEFAULT_SIMHASH = SimHash()
@@ -128,7 +138,7 @@ def links(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 
 def _fingerprint(simhash: SimHash) -> Column:
-    return over_texts(lambda texts: list(map(simhash.fingerprint, texts)), pa.int64(), "text").alias("fingerprint")
+    return over_texts(simhash.fingerprints, pa.int64(), "text").alias("fingerprint")
 
 
 def _first_of_component(prints: DataFrame, name: str, radius: int) -> DataFrame:

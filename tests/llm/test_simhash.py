@@ -3,11 +3,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
 from modelyard.llm import simhash
 from modelyard.llm.hamming import close_pairs
-from modelyard.llm.simhash import drop_near_copies, links, near_copy_groups
+from modelyard.llm.simhash import SimHash, drop_near_copies, links, near_copy_groups
 from tests.llm.corpus import (
     ODD_TEXTS,
     ascii_lower,
@@ -20,9 +22,9 @@ from tests.llm.corpus import (
 from tests.support import bag, frame, shuffles_of
 
 
-def fingerprint(text):
+def fingerprint(text, width=3):
     words = spaced_words(ascii_lower(text))
-    shingles = [" ".join(words[n : n + 3]) for n in range(max(1, len(words) - 2))] if words else []
+    shingles = [" ".join(words[n : n + width]) for n in range(max(1, len(words) - width + 1))] if words else []
     hashes = np.array([xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> np.uint64(bit) & np.uint64(1)).sum() > len(hashes))
 
@@ -44,6 +46,13 @@ def walk(random, n, bits):
     return prints
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("abZÉé\x00\xa0\U0001f600  \t\n\x0b", max_size=80), max_size=6), st.integers(1, 5))
+def test_fingerprints_of_a_batch_equal_those_of_each_text(texts, width):
+    prints = SimHash(shingle_words=width).fingerprints([text.encode() for text in texts])
+    assert prints.view(np.uint64).tolist() == [fingerprint(text, width) for text in texts]
+
+
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 7, 8])
 def test_bit_sliced_comparison_equals_counting_bits(radius):
     prints = walk(Random(radius), 400, range(64))
