@@ -1,8 +1,7 @@
 """An interpolated bigram model with modified Kneser-Ney smoothing (Chen and Goodman, 1998), on arrays.
 
-Words are hashed into a fixed number of ids, so the figures per word have a known size. No word is dropped;
-rare ones share an id. A bigram is a one-to-one hash of its two ids, and bigram counts are kept in arrays
-sorted by that hash.
+Words and bigrams are keyed by 64-bit hashes. The counts of bigrams and the figures of words are kept in arrays
+sorted by those hashes, which grow with the corpus. Some texts can be scored from their own part of both.
 """
 
 from __future__ import annotations
@@ -11,56 +10,83 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from modelyard.llm.words import ALPHANUMERIC, VERBATIM, Words
+from modelyard.llm.words import ALPHANUMERIC, VERBATIM, Words, scramble
 
-ID_BITS = 20
-N_IDS = 1 << ID_BITS
-N_HASHES = N_IDS * N_IDS
+N_HASHES = 1 << 64
+
+# The least hash, so it is also the first id of every sorted vocabulary.
 TEXT_START = 0
 
-# The ids between the two are for punctuation that stands alone, without a letter or a digit.
-FIRST_WORD_ID = 1 << 12
+# The lowest order is uniform over all words that the model knows and so many that it has yet to see.
+UNSEEN_WORDS = 1 << 20
 
-# An odd number near N_HASHES over the golden ratio, and its inverse.
-_SPREAD = 0x9E3779B97F
-_GATHER = pow(_SPREAD, -1, N_HASHES)
+# Of a word: how often a word follows it, how many different ones do so once, twice and more often, and how
+# many different ones stand before it.
+N_FIGURES = 5
+TALLY_LENGTH = 6
 
 # For counts of 0, 1, 2 and more, where a corpus is too small or too odd to estimate them.
 _DEFAULT_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
-_TALLIES_PER_ID = 5
-TALLY_LENGTH = _TALLIES_PER_ID * N_IDS + 4
 
 
-def word_ids(texts: list[bytes]) -> np.ndarray:
-    """The ids of all words, cut at white space, with ``TEXT_START`` before each text."""
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, cut at white space, with ``TEXT_START`` before each text.
+
+    With them comes each text's number of words that have a letter or a digit.
+    """
     words = Words.of(texts, VERBATIM)
-    hashes = (words.hashes() >> np.uint64(33)).astype(np.int32)
     is_word = np.logical_or.reduceat(
         np.frombuffer(words.data.translate(ALPHANUMERIC), np.uint8) != ord(" "), words.starts
     )
-    ids = np.where(is_word, FIRST_WORD_ID + hashes % (N_IDS - FIRST_WORD_ID), 1 + hashes % (FIRST_WORD_ID - 1))
-    return np.insert(ids, words.bounds[:-1], TEXT_START)
+    hashes = np.insert(np.maximum(words.hashes(), np.uint64(1)), words.bounds[:-1], TEXT_START)
+    return hashes, np.bincount(words.owners()[is_word], minlength=len(texts))
 
 
-def bigram_hashes(ids: np.ndarray) -> np.ndarray:
-    """For each word of :func:`word_ids`, the hash of it and the id before it."""
-    pairs = (ids[:-1].astype(np.int64) << ID_BITS | ids[1:])[ids[1:] != TEXT_START]
-    return pairs * _SPREAD & N_HASHES - 1
+def bigram_hashes(hashes: np.ndarray) -> np.ndarray:
+    """For each word of :func:`word_hashes`, the hash of it and the one before it."""
+    return (scramble(~hashes[:-1]) + hashes[1:])[hashes[1:] != TEXT_START]
 
 
-def tally(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """What some distinct bigrams, with their full counts, add to :class:`Smoothing`. Tallies can be summed."""
-    if not counts.all():
-        hashes, counts = hashes[counts > 0], counts[counts > 0]
-    contexts, words = _ids_of(hashes)
-    result = np.zeros(TALLY_LENGTH, np.int64)
-    occurrences, *followers, continuations = result[:-4].reshape(_TALLIES_PER_ID, N_IDS)
-    np.add.at(occurrences, contexts, counts)
-    np.add.at(continuations, words, 1)
-    for n_followers, is_of_kind in zip(followers, (counts == 1, counts == 2, counts > 2)):
-        np.add.at(n_followers, contexts[is_of_kind], 1)
-    result[-4:] = _counts_of_counts(counts)
-    return result
+@dataclass(frozen=True)
+class Bigrams:
+    """The distinct bigrams of consecutive texts.
+
+    Attributes:
+        vocabulary: The sorted hashes of the words. An id is a place in it.
+        contexts, words: The two ids of each bigram, in the order of the bigrams' hashes.
+        sequence: The bigram that ends at each word of the texts.
+        bounds: Text ``i`` is the ``sequence`` from ``bounds[i]`` up to ``bounds[i + 1]``.
+    """
+
+    vocabulary: np.ndarray
+    contexts: np.ndarray
+    words: np.ndarray
+    sequence: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, vocabulary: np.ndarray, ids: np.ndarray) -> Bigrams:
+        """From the distinct :func:`word_hashes`, and the place of every hash among them."""
+        hashes, sequence = np.unique(bigram_hashes(vocabulary[ids]), return_inverse=True)
+        contexts, words = np.empty((2, len(hashes)), np.int32)
+        is_word = ids[1:] != TEXT_START
+        contexts[sequence], words[sequence] = ids[:-1][is_word], ids[1:][is_word]
+        starts = np.append(np.flatnonzero(ids == TEXT_START), len(ids))
+        return cls(vocabulary, contexts, words, sequence.astype(np.int32), starts - np.arange(len(starts)))
+
+    def figures(self, counts: np.ndarray) -> np.ndarray:
+        """What the bigrams, with their full counts or else zero, add to the figures of each word."""
+        size = len(self.vocabulary)
+        occurrences = np.zeros(size, np.int64)
+        np.add.at(occurrences, self.contexts, counts)
+        kinds = (counts == 1, counts == 2, counts > 2)
+        followers = [np.bincount(self.contexts[is_of_kind], minlength=size) for is_of_kind in kinds]
+        return np.stack([occurrences, *followers, np.bincount(self.words[counts > 0], minlength=size)])
+
+
+def tally(counts: np.ndarray) -> np.ndarray:
+    """How many of the counts are 1, 2, 3, 4 and more, and their sum. Tallies can be summed."""
+    return np.append(np.bincount(np.minimum(counts, 5), minlength=6)[1:], counts.sum())
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -75,43 +101,40 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Smoothing:
-    """All of the model but its bigram counts: three numbers per id, 24 MB whatever the corpus.
+    """The few numbers of the model that belong to no one word or bigram.
 
     Attributes:
-        occurrences: How often each id is followed by a word.
-        reserves: The discounts of all bigrams that each id begins, summed.
-        continuations: How many different ids stand before each id.
+        n_words, n_bigrams: How many different ones the model knows.
+        unigram_reserve: The discounts of all words, summed.
     """
 
-    occurrences: np.ndarray
-    reserves: np.ndarray
-    continuations: np.ndarray
+    n_words: int
+    n_bigrams: int
+    unigram_reserve: float
     bigram_discounts: np.ndarray
     unigram_discounts: np.ndarray
 
     @classmethod
-    def of(cls, total: np.ndarray) -> Smoothing:
-        """From the sum of the tallies of all bigrams."""
-        occurrences, *followers, continuations = total[:-4].reshape(_TALLIES_PER_ID, N_IDS)
-        of_bigrams = discounts(total[-4:])
-        reserves = sum(discount * n for discount, n in zip(of_bigrams[1:], followers))
-        return cls(occurrences, reserves, continuations, of_bigrams, discounts(_counts_of_counts(continuations)))
-
-    def probabilities(self, hashes: np.ndarray, counts: np.ndarray, leave_out: bool = False) -> np.ndarray:
-        """The probability of each bigram's second word; with ``leave_out``, had the bigram been seen once less.
-
-        Without that, a model that scores its own corpus would know every nonsense word by heart.
+    def of(cls, bigrams: np.ndarray, words: np.ndarray) -> Smoothing:
+        """From the :func:`tally` of all bigram counts, and that of the last figure of all words."""
+        of_words = discounts(words[:4])
+        reserve = words[:5] @ of_words.take(np.arange(1, 6), mode="clip")
+        return cls(int(words[:5].sum()), int(words[5]), float(reserve), discounts(bigrams[:4]), of_words)
+
+    def probabilities(
+        self, counts: np.ndarray, of_contexts: np.ndarray, of_words: np.ndarray, leave_out: bool = False
+    ) -> np.ndarray:
+        """The probability of each bigram's second word, given its count and the figures of its two words.
+
+        With ``leave_out`` it is that had the bigram been seen once less. Without that, a model that scores its
+        own corpus would know every nonsense word by heart.
         """
-        contexts, words = _ids_of(hashes)
-        n_bigrams = self.continuations.sum()
-        reserve = self.unigram_discounts.take(self.continuations, mode="clip").sum()
-        vanishes = (counts == 1) & leave_out
+        uniform, vanishes = 1 / (self.n_words + UNSEEN_WORDS), (counts == 1) & leave_out
         unigram = _interpolate(
-            self.continuations[words], vanishes, n_bigrams, reserve, self.unigram_discounts, 1 / N_IDS
-        )
-        return _interpolate(
-            counts, int(leave_out), self.occurrences[contexts], self.reserves[contexts], self.bigram_discounts, unigram
+            of_words[-1], vanishes, self.n_bigrams, self.unigram_reserve, self.unigram_discounts, uniform
         )
+        reserves = sum(discount * n for discount, n in zip(self.bigram_discounts[1:], of_contexts[1:-1]))
+        return _interpolate(counts, int(leave_out), of_contexts[0], reserves, self.bigram_discounts, unigram)
 
 
 def _interpolate(count, left_out, total, reserve, discount: np.ndarray, lower_order) -> np.ndarray:
@@ -120,12 +143,3 @@ def _interpolate(count, left_out, total, reserve, discount: np.ndarray, lower_or
     taken = discount.take(remaining, mode="clip")
     reserve = reserve - discount.take(count, mode="clip") + taken
     return np.where(total > 0, (remaining - taken + reserve * lower_order) / np.maximum(total, 1), lower_order)
-
-
-def _ids_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = hashes * _GATHER & N_HASHES - 1
-    return pairs >> ID_BITS, pairs & N_IDS - 1
-
-
-def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
-    return np.bincount(np.minimum(counts, 5), minlength=5)[1:5]

@@ -1,12 +1,14 @@
 """The perplexity of every document under a Kneser-Ney model of the whole corpus, or of a trusted one.
 
-The bigram counts grow with the corpus, so they are neither pruned nor broadcast:
+The counts of bigrams and the figures of words grow with the corpus, so they are neither pruned nor broadcast:
 
 1. Documents become blocks of word ids. A block counts its own bigrams and sends each distinct one, once,
    to the shard that owns its range of hashes. So a frequent bigram is no hot key.
 2. A shard merges what it gets into one sorted array of hashes with their counts, and answers every block
-   with the corpus counts of its bigrams. It also tallies the figures per word, which are summed and broadcast.
-3. Each block meets its answers and scores its documents.
+   with the corpus counts of its bigrams. It elects one of the blocks to speak for each bigram.
+3. A block adds up what the bigrams that it speaks for mean for their words. These figures are sent to shards,
+   merged and answered in the same way.
+4. Each block meets both kinds of answers and scores its documents.
 
 Arrays travel compressed, and :mod:`modelyard.llm.sharded_counts` keeps them long however many shards there
 are. The text itself is never shuffled. A stored model is the shards' sorted arrays. To score by it, these are
@@ -17,20 +19,31 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from modelyard.llm import kneser_ney
-from modelyard.llm.columns import as_array, broadcast, chunks, returned_type, utf8
-from modelyard.llm.kneser_ney import Smoothing
-from modelyard.llm.sharded_counts import QUESTIONS, TOTALS, CountingTree, counts_of, pack, unpack
+from modelyard.llm.columns import as_array, chunks, returned_type, utf8
+from modelyard.llm.kneser_ney import N_FIGURES, Bigrams, Smoothing
+from modelyard.llm.sharded_counts import (
+    QUESTIONS,
+    TOTALS,
+    CountingTree,
+    counts_of,
+    pack,
+    pack_sorted,
+    unpack,
+    unpack_sorted,
+)
 from modelyard.llm.words import VERBATIM, Words
 from modelyard.scratch import materialize
 
@@ -45,6 +58,9 @@ _TEXT_BYTES_PER_STORED_BYTE = 4
 _MAX_EXPONENT = 700
 _BIGRAMS_PER_STEP = 1 << 18
 
+# The two orders of the model.
+_WORDS, _BIGRAMS = 1, 2
+
 # A function of a chunk of texts, and the struct that it gives for each.
 Measures = tuple[Callable[[list[bytes]], dict], pa.StructType]
 WORD_COUNT: Measures = lambda texts: {"n_words": Words.of(texts, VERBATIM).counts}, pa.struct({"n_words": pa.int64()})
@@ -52,14 +68,24 @@ WORD_COUNT: Measures = lambda texts: {"n_words": Words.of(texts, VERBATIM).count
 
 def train_model(docs: DataFrame, path: str) -> DataFrame:
     """Count every bigram of every ``text``, store the sorted hash arrays in a new folder, and return that model."""
-    tree = _tree_for(_text_bytes(docs))
-    tree.totals(_questions(_blocks(docs.select("text"), WORD_COUNT), tree, weight=1)).write.parquet(path)
+    bigram_tree, word_tree = _trees_for(_text_bytes(docs))
+    blocks = _blocks(docs.select("text"), WORD_COUNT).persist(StorageLevel.MEMORY_ONLY)
+    try:
+        questions = _bigram_questions(blocks, bigram_tree, weight=1)
+        counts, _ = bigram_tree.answer(questions, _bigram_tally)
+        figures = word_tree.totals(_word_questions(blocks, counts, word_tree, weight=1))
+        _by_order(figures, bigram_tree.totals(questions)).write.parquet(path)
+    finally:
+        blocks.unpersist()
     return load_model(docs.sparkSession, path)
 
 
 def load_model(spark: SparkSession, path: str) -> DataFrame:
     """A model that :func:`train_model` has stored. One of an empty corpus finds all words equally likely."""
-    return spark.read.schema(TOTALS).parquet(path)
+    model = spark.read.schema(f"{TOTALS}, order int").parquet(path)
+    if not model.where(F.isnull("order")).isEmpty():
+        raise ValueError(f"The model in {path} is not keyed by 64-bit hashes; train it again.")
+    return model
 
 
 def perplexities(docs: DataFrame, measures: Measures = WORD_COUNT, model: DataFrame | None = None) -> DataFrame:
@@ -73,23 +99,28 @@ def perplexities(docs: DataFrame, measures: Measures = WORD_COUNT, model: DataFr
     """
     spark = docs.sparkSession
     own_model = model is None
-    tree = _tree_for(_text_bytes(docs) + (0 if own_model else _equivalent_text_bytes(model)))
+    bigram_tree, word_tree = _trees_for(_text_bytes(docs) + (0 if own_model else _equivalent_text_bytes(model)))
 
-    # Both readers must see the same blocks. The cache fixes the partitions, and a partition that is
+    # All readers must see the same blocks. The cache fixes the partitions, and a partition that is
     # evicted or lost is cut into the same blocks again because it is sorted first.
     blocks = _blocks(docs.drop("perplexity", *measures[1].names), measures).persist(StorageLevel.MEMORY_ONLY)
     try:
-        questions = _questions(blocks, tree, weight=int(own_model))
-        if not own_model:
-            questions = questions.union(_stored_counts(model, tree))
-        answers, tallies = tree.answer(questions, kneser_ney.tally)
-        smoothing = broadcast(spark, Smoothing.of(_sum_of(tallies, tree.n_shards)))
+        counts, bigram_tallies = bigram_tree.answer(
+            _with_stored(_bigram_questions(blocks, bigram_tree, int(own_model)), model, _BIGRAMS, bigram_tree),
+            _bigram_tally,
+        )
+        of_bigrams = _sum_of(bigram_tallies, bigram_tree.n_shards)
+        figures, word_tallies = word_tree.answer(
+            _with_stored(_word_questions(blocks, counts, word_tree, int(own_model)), model, _WORDS, word_tree),
+            _word_tally,
+        )
+        smoothing = Smoothing.of(of_bigrams, _sum_of(word_tallies, word_tree.n_shards))
         record_type = returned_type(blocks, "record")
         scored = (
             blocks.groupBy("block")
-            .cogroup(answers.where(F.col("sender") != _STORED_MODEL).groupBy("sender"))
+            .cogroup(_by_block(_by_order(figures, counts)))
             .applyInArrow(
-                lambda rows, answered: _score_block(rows, answered, smoothing.value, own_model, record_type),
+                lambda rows, answered: _score_block(rows, answered, smoothing, own_model, record_type),
                 StructType([blocks.schema["record"], blocks.schema["measures"]]).add("perplexity", "double"),
             )
         )
@@ -107,8 +138,18 @@ def _equivalent_text_bytes(model: DataFrame) -> int:
     return _TEXT_BYTES_PER_STORED_BYTE * _text_bytes(model.withColumnRenamed("gaps", "text"))
 
 
-def _tree_for(n_bytes: int) -> CountingTree:
-    return CountingTree.of(kneser_ney.N_HASHES, max(MIN_SHARDS, math.ceil(n_bytes / TEXT_BYTES_PER_SHARD)))
+def _trees_for(n_bytes: int) -> tuple[CountingTree, CountingTree]:
+    """The trees for the counts of bigrams and for the figures of words."""
+    tree = CountingTree.of(kneser_ney.N_HASHES, max(MIN_SHARDS, math.ceil(n_bytes / TEXT_BYTES_PER_SHARD)))
+    return replace(tree, elects=True), replace(tree, width=N_FIGURES)
+
+
+def _by_order(of_words: DataFrame, of_bigrams: DataFrame) -> DataFrame:
+    return of_words.withColumn("order", F.lit(_WORDS)).union(of_bigrams.withColumn("order", F.lit(_BIGRAMS)))
+
+
+def _by_block(answers: DataFrame) -> GroupedData:
+    return answers.where(F.col("sender") != _STORED_MODEL).groupBy("sender")
 
 
 def _blocks(docs: DataFrame, measures: Measures) -> DataFrame:
@@ -116,29 +157,25 @@ def _blocks(docs: DataFrame, measures: Measures) -> DataFrame:
     others = F.struct("*").withField("text", F.xxhash64("text"))
     rows = docs.select(others.alias("record"), F.col("text").cast("string").alias("text"))
     described = StructType([rows.schema["record"]]).add("measures", from_arrow_type(measures[1]))
-    schema = StructType([*described, *StructType.fromDDL("block long, place long, ids binary, ranks binary")])
+    encoded = "n_words long, block long, place long, vocabulary binary, classes binary, ranks binary"
+    schema = StructType([*described, *StructType.fromDDL(encoded)])
     in_order = rows.sortWithinPartitions(F.xxhash64(F.to_json("record")))
     return in_order.mapInArrow(lambda batches: _encode_blocks(_gather_blocks(batches, measures)), schema)
 
 
 def _encode_blocks(blocks: Iterator[tuple[pa.RecordBatch, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    for number, (records, ids) in enumerate(blocks):
-        # Frequent words get small ranks, which compress well.
-        counts = np.bincount(ids)
-        present = np.flatnonzero(counts)
-        by_rank = present[np.argsort(-counts[present], kind="stable")]
-        ranks = np.zeros_like(counts)
-        ranks[by_rank] = np.arange(len(by_rank))
-        block = xxh64_intdigest(ids.tobytes(), seed=TaskContext.get().partitionId() << 32 | number) >> 1
+    for number, (records, hashes) in enumerate(blocks):
+        vocabulary, classes, ranks = _encode(hashes)
+        block = xxh64_intdigest(hashes, seed=TaskContext.get().partitionId() << 32 | number) >> 1
         rest = [None] * (len(records) - 1)
         yield pa.record_batch(
             {
-                "record": records["record"],
-                "measures": records["measures"],
+                **dict(zip(records.schema.names, records.columns)),
                 "block": np.full(len(records), block),
                 "place": np.arange(len(records)),
-                "ids": [pack(np.diff(by_rank, prepend=0) % kneser_ney.N_IDS), *rest],
-                "ranks": [pack(ranks[ids]), *rest],
+                "vocabulary": [vocabulary, *rest],
+                "classes": [classes, *rest],
+                "ranks": [ranks, *rest],
             }
         )
 
@@ -147,48 +184,99 @@ def _gather_blocks(
     batches: Iterator[pa.RecordBatch], measures: Measures
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     measure, measured_type = measures
-    records, ids = [], []
+    records, hashes = [], []
     for batch in batches:
         for rows in chunks(batch["text"]):
             texts = utf8(batch["text"][rows])
-            records.append(
-                pa.record_batch({"record": batch["record"][rows], "measures": as_array(measure(texts), measured_type)})
-            )
-            ids.append(kneser_ney.word_ids(texts))
-            if sum(map(len, ids)) >= BLOCK_WORDS or sum(map(len, records)) >= BLOCK_ROWS:
-                yield pa.concat_batches(records), np.concatenate(ids)
-                records, ids = [], []
+            of_texts, n_words = kneser_ney.word_hashes(texts)
+            measured = as_array(measure(texts), measured_type)
+            records.append(pa.record_batch({"record": batch["record"][rows], "measures": measured, "n_words": n_words}))
+            hashes.append(of_texts)
+            if sum(map(len, hashes)) >= BLOCK_WORDS or sum(map(len, records)) >= BLOCK_ROWS:
+                block = pa.concat_batches(records), np.concatenate(hashes)
+                records, hashes = [], []
+                yield block
     if records:
-        yield pa.concat_batches(records), np.concatenate(ids)
+        yield pa.concat_batches(records), np.concatenate(hashes)
+
+
+def _encode(hashes: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """The sorted vocabulary, the frequency class of each entry, and the words as ranks by class.
+
+    Frequent words get small ranks, which compress well.
+    """
+    found = pc.dictionary_encode(pa.array(hashes))
+    distinct, entries = found.dictionary.to_numpy(), found.indices.to_numpy()
+    by_hash = np.argsort(distinct)
+    classes = np.log2(np.bincount(entries)[by_hash]).astype(np.int64)
+    ranks = np.empty_like(by_hash)
+    ranks[by_hash[np.argsort(-classes, kind="stable")]] = np.arange(len(ranks))
+    return pack_sorted(distinct[by_hash]), pack(classes), pack(ranks[entries])
+
 
+def _decode(rows: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted vocabulary of a block, and its words as places in that."""
+    by_rank = np.argsort(-unpack(rows["classes"][row].as_py()), kind="stable").astype(np.int32)
+    return unpack_sorted(rows["vocabulary"][row].as_py()), by_rank[unpack(rows["ranks"][row].as_py())]
 
-def _decode(rows: pa.RecordBatch | pa.Table, row: int) -> np.ndarray:
-    by_rank = np.cumsum(unpack(rows["ids"][row].as_py())) % kneser_ney.N_IDS
-    return by_rank.astype(np.int32)[unpack(rows["ranks"][row].as_py())]
 
+def _words_of(blocks: DataFrame) -> DataFrame:
+    return blocks.where("place = 0").select("block", "vocabulary", "classes", "ranks")
 
-def _questions(blocks: DataFrame, tree: CountingTree, weight: int) -> DataFrame:
+
+def _bigram_questions(blocks: DataFrame, tree: CountingTree, weight: int) -> DataFrame:
     """Every block's distinct bigrams, with its own counts of them times ``weight``."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, block in enumerate(batch["block"].to_pylist()):
-                hashes, counts = np.unique(kneser_ney.bigram_hashes(_decode(batch, row)), return_counts=True)
+                vocabulary, ids = _decode(batch, row)
+                hashes, counts = np.unique(kneser_ney.bigram_hashes(vocabulary[ids]), return_counts=True)
                 if len(hashes):
                     yield from tree.ask(block, hashes, counts * weight).to_batches()
 
-    return blocks.where("place = 0").select("block", "ids", "ranks").mapInArrow(ask, QUESTIONS)
+    return _words_of(blocks).mapInArrow(ask, QUESTIONS)
+
+
+def _word_questions(blocks: DataFrame, answers: DataFrame, tree: CountingTree, weight: int) -> DataFrame:
+    """Every block's distinct words, with the figures of the bigrams that it speaks for times ``weight``."""
+
+    def ask(rows: pa.Table, answered: pa.Table) -> pa.Table:
+        bigrams, counts, elected = _answered_bigrams(rows, answered)
+        return tree.ask(rows["block"][0].as_py(), bigrams.vocabulary, bigrams.figures(counts * elected) * weight)
 
+    return _words_of(blocks).groupBy("block").cogroup(_by_block(answers)).applyInArrow(ask, QUESTIONS)
+
+
+def _answered_bigrams(rows: pa.Table, answers: pa.Table) -> tuple[Bigrams, np.ndarray, np.ndarray]:
+    """The bigrams of a block, their counts in the model, and whether the block speaks for them."""
+    bigrams = Bigrams.of(*_decode(rows, 0)) if len(rows) else None
+    counts = counts_of(answers)
+    if bigrams is None or len(counts) != len(bigrams.words):
+        raise RuntimeError("The documents changed between counting and scoring; write them to a table first.")
+    return bigrams, counts >> 1, (counts & 1).astype(bool)
 
-def _stored_counts(model: DataFrame, tree: CountingTree) -> DataFrame:
-    """A model's arrays as questions whose answers nobody reads."""
+
+def _with_stored(questions: DataFrame, model: DataFrame | None, order: int, tree: CountingTree) -> DataFrame:
+    """Add a model's arrays of one order as questions whose answers nobody reads."""
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for gaps, counts in zip(batch["gaps"], batch["counts"]):
-                yield from tree.ask(_STORED_MODEL, np.cumsum(unpack(gaps.as_py())), unpack(counts.as_py())).to_batches()
+                stored = unpack_sorted(gaps.as_py()), unpack(counts.as_py(), tree.width)
+                yield from tree.ask(_STORED_MODEL, *stored).to_batches()
+
+    if model is None:
+        return questions
+    return questions.union(model.where(F.col("order") == order).mapInArrow(tell, QUESTIONS))
+
+
+def _bigram_tally(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return kneser_ney.tally(counts)
 
-    return model.mapInArrow(tell, QUESTIONS)
+
+def _word_tally(hashes: np.ndarray, figures: np.ndarray) -> np.ndarray:
+    return kneser_ney.tally(figures[-1])
 
 
 def _sum_of(tallies: DataFrame, n_tallies: int) -> np.ndarray:
@@ -216,19 +304,15 @@ def _score_block(
     rows: pa.Table, answers: pa.Table, smoothing: Smoothing, leave_out: bool, record_type: pa.DataType
 ) -> pa.Table:
     rows = rows.sort_by("place")
-    ids = _decode(rows, 0)
-    hashes, bigram_of_word = np.unique(kneser_ney.bigram_hashes(ids), return_inverse=True)
-    counts = counts_of(answers)
-    if len(counts) != len(hashes):
-        raise RuntimeError("The documents changed between counting and scoring; write them to a table first.")
-    surprisals = np.empty(len(hashes))
-    for start in range(0, len(hashes), _BIGRAMS_PER_STEP):
+    bigrams, counts, _ = _answered_bigrams(rows, answers.filter(pc.equal(answers["order"], _BIGRAMS)))
+    figures = counts_of(answers.filter(pc.equal(answers["order"], _WORDS)), N_FIGURES)
+    surprisals = np.empty(len(counts))
+    for start in range(0, len(counts), _BIGRAMS_PER_STEP):
         step = slice(start, start + _BIGRAMS_PER_STEP)
-        surprisals[step] = -np.log(smoothing.probabilities(hashes[step], counts[step], leave_out))
-    text_starts = np.flatnonzero(ids == kneser_ney.TEXT_START)
-    n_predicted = np.diff(text_starts, append=len(ids)) - 1
-    totals = np.bincount(np.repeat(np.arange(len(rows)), n_predicted), surprisals[bigram_of_word], len(rows))
-    n_words = np.add.reduceat(ids >= kneser_ney.FIRST_WORD_ID, text_starts)
+        of_contexts, of_words = figures[:, bigrams.contexts[step]], figures[:, bigrams.words[step]]
+        surprisals[step] = -np.log(smoothing.probabilities(counts[step], of_contexts, of_words, leave_out))
+    n_predicted, n_words = np.diff(bigrams.bounds), rows["n_words"].to_numpy()
+    totals = np.bincount(np.repeat(np.arange(len(rows)), n_predicted), surprisals[bigrams.sequence], len(rows))
     perplexity = pa.array(np.exp(np.minimum(totals / np.maximum(n_words, 1), _MAX_EXPONENT)), mask=n_predicted == 0)
     records = rows["record"].cast(record_type)
     return pa.table({"record": records, "measures": rows["measures"], "perplexity": perplexity})

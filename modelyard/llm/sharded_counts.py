@@ -9,7 +9,6 @@ answers back. Every relay has about the load of a shard, and the counts are exac
 
 from __future__ import annotations
 
-import math
 import struct
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -38,18 +37,22 @@ class CountingTree:
         shard_span: The hashes that one shard owns.
         fan_out: The most messages that a block or a relay sends.
         n_relay_levels: The relays that a hash passes.
+        width: How many counts a hash has. Several are the rows of an array with a column per hash.
+        elects: Whether an answer is twice the total, plus one for exactly one of the blocks that asked.
     """
 
     shard_span: int
     fan_out: int
     n_relay_levels: int
+    width: int = 1
+    elects: bool = False
 
     @classmethod
     def of(cls, n_hashes: int, min_shards: int) -> CountingTree:
         """The flattest tree that cuts the hashes below ``n_hashes`` into at least so many shards."""
         depth = next(depth for depth in count(1) if MAX_FAN_OUT**depth >= min_shards)
         fan_out = next(fan_out for fan_out in count(1) if fan_out**depth >= min_shards)
-        return cls(math.ceil(n_hashes / fan_out**depth), fan_out, depth - 1)
+        return cls(-(-n_hashes // fan_out**depth), fan_out, depth - 1)
 
     @property
     def n_shards(self) -> int:
@@ -66,14 +69,15 @@ class CountingTree:
 
     def ask(self, sender: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
         """The :data:`QUESTIONS` for one or more distinct, ascending hashes."""
-        ranges, offsets = np.divmod(hashes, self.shard_span * self._shards_per_range)
-        ranges, starts = np.unique(ranges, return_index=True)
+        span = np.uint64(self.shard_span * self._shards_per_range)
+        ranges, offsets = np.divmod(hashes.astype(np.uint64, copy=False), span)
+        ranges, starts = np.unique(ranges.view(np.int64), return_index=True)
         return pa.table(
             {
                 "sender": np.full(len(ranges), sender),
                 "range": ranges,
-                "gaps": [pack(np.diff(part, prepend=0)) for part in np.split(offsets, starts[1:])],
-                "counts": [pack(part) for part in np.split(counts, starts[1:])],
+                "gaps": [pack_sorted(part) for part in np.split(offsets, starts[1:])],
+                "counts": [pack(part) for part in np.split(counts, starts[1:], axis=-1)],
             }
         )
 
@@ -90,7 +94,7 @@ class CountingTree:
             return replies.where("sender IS NOT NULL"), replies.where("sender IS NULL").select("counts")
 
         def hand_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
-            return _replies(asked, counts_of(answered), self._merge(asked)[2])
+            return self._replies(asked, counts_of(answered, self.width), self._merge(asked)[2])
 
         relayed = materialize(self._with_relay(questions)).groupBy("relay")
         answers, summaries = self._below.answer(relayed.applyInArrow(self._pass_on(), QUESTIONS), summarize)
@@ -104,7 +108,7 @@ class CountingTree:
 
         def merged(asked: pa.Table) -> pa.Table:
             hashes, counts, _ = self._merge(asked)
-            return pa.table({"gaps": [pack(np.diff(hashes, prepend=0))], "counts": [pack(counts)]})
+            return pa.table({"gaps": [pack_sorted(hashes)], "counts": [pack(counts)]})
 
         return questions.groupBy("range").applyInArrow(merged, TOTALS)
 
@@ -117,45 +121,65 @@ class CountingTree:
 
     def _count(self, asked: pa.Table, summarize: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
         hashes, counts, places = self._merge(asked)
-        replies = _replies(asked, counts, places)
+        replies = self._replies(asked, 2 * counts + 1 if self.elects else counts, places)
         summary = pa.Table.from_pylist([{"counts": pack(summarize(hashes, counts))}], replies.schema)
         return pa.concat_tables([replies, summary])
 
     def _merge(self, asked: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """The sorted hashes of all questions about one range, their summed counts, and each question's places."""
-        parts = [np.cumsum(unpack(gaps)) for gaps in asked["gaps"].to_pylist()]
+        parts = [unpack_sorted(gaps) for gaps in asked["gaps"].to_pylist()]
         hashes = np.concatenate(parts)
         hashes.sort()
         hashes = hashes[np.append(True, hashes[1:] != hashes[:-1])]
-        counts = np.zeros_like(hashes)
+        counts = _in_rows(np.zeros(self.width * len(hashes), np.int64), self.width)
         parts = [np.searchsorted(hashes, part).astype(np.int32) for part in parts]
         for places, own_counts in zip(parts, asked["counts"].to_pylist()):
-            counts[places] += unpack(own_counts)
-        hashes += asked["range"][0].as_py() * self.shard_span * self._shards_per_range
+            counts[..., places] += unpack(own_counts, self.width)
+        hashes += np.uint64(asked["range"][0].as_py() * self.shard_span * self._shards_per_range)
         return hashes, counts, parts
 
+    def _replies(self, asked: pa.Table, counts: np.ndarray, places: list[np.ndarray]) -> pa.Table:
+        packed = []
+        for own_places in places:
+            packed.append(pack(counts[..., own_places]))
+            if self.elects:
+                counts[..., own_places] &= ~1
+        return pa.table({"sender": asked["sender"], "range": asked["range"], "counts": packed})
 
-def counts_of(answers: pa.Table) -> np.ndarray:
+
+def counts_of(answers: pa.Table, width: int = 1) -> np.ndarray:
     """From all answers to one sender, the total of each hash that it asked about, in ascending order of hashes."""
-    return np.concatenate([np.zeros(0, np.int64), *map(unpack, answers.sort_by("range")["counts"].to_pylist())])
+    parts = [unpack(counts, width) for counts in answers.sort_by("range")["counts"].to_pylist()]
+    return np.concatenate([_in_rows(np.zeros(0, np.int64), width), *parts], axis=-1)
 
 
 def pack(values: np.ndarray) -> bytes:
     """Compress non-negative integers, byte plane by byte plane."""
+    values = values.ravel()
     width = (int(values.max(initial=0)).bit_length() + 7) // 8
     planes = values.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T[:width].tobytes()
     return struct.pack(_HEADER, len(values), width) + pa.compress(planes, "zstd", asbytes=True)
 
 
-def unpack(packed: bytes) -> np.ndarray:
-    """The inverse of :func:`pack`."""
+def unpack(packed: bytes, n_rows: int = 1) -> np.ndarray:
+    """The inverse of :func:`pack`, for a flat array or one of several rows."""
     length, width = struct.unpack_from(_HEADER, packed)
     planes = pa.decompress(packed[struct.calcsize(_HEADER) :], length * width, "zstd", asbytes=True)
     values = np.zeros((length, 8), np.uint8)
     for byte, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, length)):
         values[:, byte] = plane
-    return values.view("<i8").ravel()
+    return _in_rows(values.view("<i8").ravel(), n_rows)
+
+
+def pack_sorted(hashes: np.ndarray) -> bytes:
+    """Compress ascending unsigned hashes as the gaps between them, from zero."""
+    return pack(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def unpack_sorted(gaps: bytes) -> np.ndarray:
+    """The inverse of :func:`pack_sorted`."""
+    return np.cumsum(unpack(gaps).view(np.uint64))
 
 
-def _replies(asked: pa.Table, counts: np.ndarray, places: list[np.ndarray]) -> pa.Table:
-    return pa.table({"sender": asked["sender"], "range": asked["range"], "counts": [pack(counts[p]) for p in places]})
+def _in_rows(values: np.ndarray, n_rows: int) -> np.ndarray:
+    return values if n_rows == 1 else values.reshape(n_rows, -1)

@@ -31,8 +31,18 @@ def textbook_discounts(counts):
     return [0, 1 - 2 * y * n[2] / n[1], 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3]]
 
 
-def textbook_probability(bigrams, discounts, context, word):
-    probability = 1 / kneser_ney.N_IDS
+def textbook_pairs(text):
+    return list(pairwise(["", *spaced_words(text)]))
+
+
+def textbook_smoothing(bigrams):
+    continuations = Counter(word for _, word in bigrams)
+    discounts = [textbook_discounts(continuations.values()), textbook_discounts(bigrams.values())]
+    return 1 / (len(continuations) + kneser_ney.UNSEEN_WORDS), discounts
+
+
+def textbook_probability(bigrams, smoothing, context, word):
+    probability, discounts = smoothing
     followers = {second: n for (first, second), n in bigrams.items() if first == context}
     for counts, discount in zip((Counter(second for _, second in bigrams), followers), discounts):
         if counts:
@@ -43,13 +53,10 @@ def textbook_probability(bigrams, discounts, context, word):
 
 def perplexities_by_retraining(texts):
     """Count the model anew for every bigram, without one of its occurrences."""
-    pairs = [list(pairwise(kneser_ney.word_ids([(text or "").encode()]).tolist())) for text in texts]
+    pairs = list(map(textbook_pairs, texts))
     bigrams = Counter(pair for of_text in pairs for pair in of_text)
-    discounts = [
-        textbook_discounts(Counter(word for _, word in bigrams).values()),
-        textbook_discounts(bigrams.values()),
-    ]
-    surprisal = {pair: -math.log(textbook_probability(bigrams - Counter([pair]), discounts, *pair)) for pair in bigrams}
+    smoothing = textbook_smoothing(bigrams)
+    surprisal = {pair: -math.log(textbook_probability(bigrams - Counter([pair]), smoothing, *pair)) for pair in bigrams}
     n_words = [max(1, sum(bool(plain_words(word)) for word in spaced_words(text))) for text in texts]
     return [math.exp(sum(map(surprisal.get, of_text)) / n) if of_text else None for of_text, n in zip(pairs, n_words)]
 
@@ -74,15 +81,11 @@ def test_sharded_counts_give_the_perplexities_of_a_retrained_model(spark, many_t
 
 def test_a_stored_model_scores_other_texts_and_learns_nothing_from_them(spark, monkeypatch, tmp_path, texts):
     monkeypatch.setattr(sharded_counts, "MAX_FAN_OUT", 3)
-
-    def bigrams(some_texts):
-        return kneser_ney.bigram_hashes(kneser_ney.word_ids([(text or "").encode() for text in some_texts]))
-
-    hashes, counts = np.unique(bigrams(texts), return_counts=True)
-    smoothing, known = kneser_ney.Smoothing.of(kneser_ney.tally(hashes, counts)), Counter(bigrams(texts))
+    bigrams = Counter(pair for text in texts for pair in textbook_pairs(text))
+    smoothing = textbook_smoothing(bigrams)
 
     def expected(text):
-        probabilities = smoothing.probabilities(bigrams([text]), np.array([known[h] for h in bigrams([text])]))
+        probabilities = [textbook_probability(bigrams, smoothing, *pair) for pair in textbook_pairs(text)]
         return math.exp(-np.log(probabilities).mean())
 
     others = [texts[-1], "0 1 2 0 399", *["never seen before"] * 50]
@@ -93,13 +96,32 @@ def test_a_stored_model_scores_other_texts_and_learns_nothing_from_them(spark, m
 
 
 def test_the_probabilities_of_all_words_after_one_sum_to_one(texts):
-    ids = kneser_ney.word_ids([(text or "").encode() for text in texts])
-    hashes, counts = np.unique(kneser_ney.bigram_hashes(ids), return_counts=True)
-    smoothing = kneser_ney.Smoothing.of(kneser_ney.tally(hashes, counts))
-    words = np.arange(1, kneser_ney.N_IDS)
-    after_one = kneser_ney.bigram_hashes(np.stack([np.full_like(words, ids[-2]), words], axis=1).ravel())[::2]
-    seen = np.where(np.isin(after_one, hashes), counts.take(np.searchsorted(hashes, after_one), mode="clip"), 0)
-    assert seen.any() and smoothing.probabilities(after_one, seen).sum() == pytest.approx(1, abs=1e-5)
+    hashes, _ = kneser_ney.word_hashes([(text or "").encode() for text in texts])
+    vocabulary, ids = np.unique(hashes, return_inverse=True)
+    bigrams = kneser_ney.Bigrams.of(vocabulary, ids)
+    counts = np.bincount(bigrams.sequence)
+    figures = bigrams.figures(counts)
+    smoothing = kneser_ney.Smoothing.of(kneser_ney.tally(counts), kneser_ney.tally(figures[-1]))
+    figures = np.pad(figures, [(0, 0), (0, kneser_ney.UNSEEN_WORDS)])
+    seen, after_one = np.zeros_like(figures[0]), bigrams.contexts == ids[-2]
+    seen[bigrams.words[after_one]] = counts[after_one]
+    probabilities = smoothing.probabilities(seen[1:], figures[:, [ids[-2]]], figures[:, 1:])
+    assert seen.any() and probabilities.sum() == pytest.approx(1, abs=1e-9)
+
+
+def test_unknown_words_never_take_on_the_counts_of_a_large_vocabulary(spark, tmp_path):
+    known = [" ".join(f"known{n}" for n in range(start, start + 100_000)) for start in range(0, 1_200_000, 100_000)]
+    model = train_model(texts_frame(spark, known), str(tmp_path / "model"))
+    words = [f"{stem}{n}" for stem in ("known", "other") for n in range(1, 201)]
+    found = [row.perplexity for row in by_id(perplexities(texts_frame(spark, words), model=model))]
+    assert found == pytest.approx([found[0]] * 200 + [found[-1]] * 200) and found[-1] > 2 * found[0]
+
+
+def test_a_stored_model_without_figures_of_words_is_refused(spark, tmp_path):
+    path, one = str(tmp_path / "model"), pack(np.array([1]))
+    spark.createDataFrame([(one, one)], sharded_counts.TOTALS).write.parquet(path)
+    with pytest.raises(ValueError, match="train it again"):
+        perplexity.load_model(spark, path)
 
 
 def test_blocks_that_are_lost_after_counting_are_rebuilt_alike(spark, monkeypatch, texts):
