@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from modelyard.llm.words import ALPHANUMERIC, VERBATIM, Words, scramble
+from modelyard.llm.words import ALPHANUMERIC, VERBATIM, Words, expand_ranges, scramble
 
 N_HASHES = 1 << 64
 
@@ -74,6 +74,12 @@ class Bigrams:
         starts = np.append(np.flatnonzero(ids == TEXT_START), len(ids))
         return cls(vocabulary, contexts, words, sequence.astype(np.int32), starts - np.arange(len(starts)))
 
+    def of_texts(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every distinct pair of a place in ``texts`` and a bigram of that text, and how often it occurs there."""
+        owners, places = expand_ranges(self.bounds[texts], self.bounds[texts + 1])
+        pairs, counts = np.unique(owners << 32 | self.sequence[places], return_counts=True)
+        return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
     def figures(self, counts: np.ndarray) -> np.ndarray:
         """What the bigrams, with their full counts or else zero, add to the figures of each word."""
         size = len(self.vocabulary)
@@ -122,24 +128,56 @@ class Smoothing:
         return cls(int(words[:5].sum()), int(words[5]), float(reserve), discounts(bigrams[:4]), of_words)
 
     def probabilities(
-        self, counts: np.ndarray, of_contexts: np.ndarray, of_words: np.ndarray, leave_out: bool = False
+        self,
+        counts: np.ndarray,
+        of_contexts: np.ndarray,
+        of_words: np.ndarray,
+        lost_bigrams: np.ndarray | int = 0,
+        lost_reserve: np.ndarray | int = 0,
     ) -> np.ndarray:
         """The probability of each bigram's second word, given its count and the figures of its two words.
 
-        With ``leave_out`` it is that had the bigram been seen once less. Without that, a model that scores its
-        own corpus would know every nonsense word by heart.
+        Where a text is left out of the model, the last two say what ``n_bigrams`` and ``unigram_reserve`` lose.
         """
-        uniform, vanishes = 1 / (self.n_words + UNSEEN_WORDS), (counts == 1) & leave_out
-        unigram = _interpolate(
-            of_words[-1], vanishes, self.n_bigrams, self.unigram_reserve, self.unigram_discounts, uniform
-        )
+        total, reserve = self.n_bigrams - lost_bigrams, self.unigram_reserve - lost_reserve
+        unigram = _interpolate(of_words[-1], total, reserve, self.unigram_discounts, 1 / (self.n_words + UNSEEN_WORDS))
         reserves = sum(discount * n for discount, n in zip(self.bigram_discounts[1:], of_contexts[1:-1]))
-        return _interpolate(counts, int(leave_out), of_contexts[0], reserves, self.bigram_discounts, unigram)
+        return _interpolate(counts, of_contexts[0], reserves, self.bigram_discounts, unigram)
 
+    def surprisals(
+        self, bigrams: Bigrams, counts: np.ndarray, figures: np.ndarray, texts: np.ndarray, left_out: np.ndarray
+    ) -> np.ndarray:
+        """The negative log probability of each of ``texts``, had the model never counted its text of ``left_out``.
 
-def _interpolate(count, left_out, total, reserve, discount: np.ndarray, lower_order) -> np.ndarray:
-    """One order of the model, with ``left_out`` occurrences taken from the count and from all that it feeds."""
-    remaining, total = count - left_out, total - left_out
-    taken = discount.take(remaining, mode="clip")
-    reserve = reserve - discount.take(count, mode="clip") + taken
-    return np.where(total > 0, (remaining - taken + reserve * lower_order) / np.maximum(total, 1), lower_order)
+        Without that, a model that scores its own corpus would know every nonsense word by heart. For a model of
+        another corpus ``left_out`` is empty. The discounts and the uniform order stay those of the whole model.
+        """
+        losers, lost, n_lost = bigrams.of_texts(left_out)
+        before, after = counts[lost], counts[lost] - n_lost
+        owners, asked, n_asked = bigrams.of_texts(texts)
+
+        def losses(lost_keys: np.ndarray, keys: np.ndarray, *amounts: np.ndarray) -> np.ndarray:
+            """For each asked key, the sums of the amounts that its text loses under that key."""
+            pairs = np.concatenate([losers << 32 | lost_keys, owners << 32 | keys])
+            distinct, places = np.unique(pairs, return_inverse=True)
+            losing, asking = np.split(places, [len(losers)])
+            return np.array([np.bincount(losing, amount, len(distinct))[asking] for amount in amounts], np.int64)
+
+        followers = [(np.minimum(before, 3) == kind).astype(int) - (np.minimum(after, 3) == kind) for kind in (1, 2, 3)]
+        contexts, words = bigrams.contexts[asked], bigrams.words[asked]
+        remaining = counts[asked] - losses(lost, asked, n_lost)[0]
+        of_contexts = figures[:, contexts] - losses(bigrams.contexts[lost], contexts, n_lost, *followers, 0 * n_lost)
+        of_words = figures[-1:, words] - losses(bigrams.words[lost], words, after == 0)
+
+        pairs, n_vanished = np.unique((losers << 32 | bigrams.words[lost])[after == 0], return_counts=True)
+        continuations, discount = figures[-1, pairs & 0xFFFFFFFF], self.unigram_discounts
+        freed = discount.take(continuations, mode="clip") - discount.take(continuations - n_vanished, mode="clip")
+        totals = (np.bincount(pairs >> 32, amount, len(texts))[owners] for amount in (n_vanished, freed))
+        probabilities = self.probabilities(remaining, of_contexts, of_words, *totals)
+        return np.bincount(owners, -n_asked * np.log(probabilities), len(texts))
+
+
+def _interpolate(count, total, reserve, discount: np.ndarray, lower_order) -> np.ndarray:
+    """One order of the model."""
+    kept = count - discount.take(count, mode="clip")
+    return np.where(total > 0, (kept + reserve * lower_order) / np.maximum(total, 1), lower_order)

@@ -10,6 +10,9 @@ The counts of bigrams and the figures of words grow with the corpus, so they are
    merged and answered in the same way.
 4. Each block meets both kinds of answers and scores its documents.
 
+Of a group of copies only one original counts, so blocks take the bigrams of the other rows back. Exact copies
+share a score. An edited copy is scored in a block of pairs, where it lies beside the original to be left out.
+
 Arrays travel compressed, and :mod:`modelyard.llm.sharded_counts` keeps them long however many shards there
 are. The text itself is never shuffled. A stored model is the shards' sorted arrays. To score by it, these are
 sent to the shards beside the blocks, whose own counts are then zero.
@@ -19,20 +22,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import StorageLevel, TaskContext
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from modelyard.llm import kneser_ney
-from modelyard.llm.columns import as_array, chunks, returned_type, utf8
+from modelyard.llm.columns import as_array, chunks, utf8
+from modelyard.llm.copies import copy_groups, signatures
 from modelyard.llm.kneser_ney import N_FIGURES, Bigrams, Smoothing
 from modelyard.llm.sharded_counts import (
     QUESTIONS,
@@ -44,7 +49,8 @@ from modelyard.llm.sharded_counts import (
     unpack,
     unpack_sorted,
 )
-from modelyard.llm.words import VERBATIM, Words
+from modelyard.llm.words import VERBATIM, Words, run_starts
+from modelyard.operators.joins import lookup
 from modelyard.scratch import materialize
 
 BLOCK_WORDS = 2_000_000
@@ -56,11 +62,17 @@ _TALLIES_PER_SUM = 32
 _STORED_MODEL = -1
 _TEXT_BYTES_PER_STORED_BYTE = 4
 _MAX_EXPONENT = 700
-_BIGRAMS_PER_STEP = 1 << 18
+_WORDS_PER_STEP = 1 << 15
+_CHANGED = "The documents changed between counting and scoring; write them to a table first."
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The two orders of the model.
 _WORDS, _BIGRAMS = 1, 2
 
+# Some documents with the hashes of their words, and the columns in which a block holds them.
+_Texts = tuple[pa.RecordBatch, np.ndarray]
+_ENCODED = "keys binary, vocabulary binary, classes binary, ranks binary"
+
 # A function of a chunk of texts, and the struct that it gives for each.
 Measures = tuple[Callable[[list[bytes]], dict], pa.StructType]
 WORD_COUNT: Measures = lambda texts: {"n_words": Words.of(texts, VERBATIM).counts}, pa.struct({"n_words": pa.int64()})
@@ -71,9 +83,9 @@ def train_model(docs: DataFrame, path: str) -> DataFrame:
     bigram_tree, word_tree = _trees_for(_text_bytes(docs))
     blocks = _blocks(docs.select("text"), WORD_COUNT).persist(StorageLevel.MEMORY_ONLY)
     try:
-        questions = _bigram_questions(blocks, bigram_tree, weight=1)
+        questions = _bigram_questions(_words_of(blocks), bigram_tree, weight=1)
         counts, _ = bigram_tree.answer(questions, _bigram_tally)
-        figures = word_tree.totals(_word_questions(blocks, counts, word_tree, weight=1))
+        figures = word_tree.totals(_word_questions(_words_of(blocks), counts, word_tree, weight=1))
         _by_order(figures, bigram_tree.totals(questions)).write.parquet(path)
     finally:
         blocks.unpersist()
@@ -91,40 +103,65 @@ def load_model(spark: SparkSession, path: str) -> DataFrame:
 def perplexities(docs: DataFrame, measures: Measures = WORD_COUNT, model: DataFrame | None = None) -> DataFrame:
     """The rows of ``docs`` with ``perplexity`` in place of ``text``; null for a text without words.
 
-    Every word is predicted from the one before it, by a stored ``model`` or else by that of all other words in the
-    corpus. Punctuation that stands alone is predicted too, but the mean is per word, so separators cannot make a
-    list look fluent.
+    Every word is predicted from the one before it, by a stored ``model`` or else by that of the rest of the corpus:
+    each group of copies counts once, and the text's own group not at all. Punctuation that stands alone is predicted
+    too, but the mean is per word, so separators cannot make a list look fluent.
 
+    ``n_copies`` is the number of rows in the text's group, itself included.
     The fields of ``measures`` are added as well; taking them here spares each task a second Python worker.
     """
-    spark = docs.sparkSession
+    with _shuffles_freed(docs.sparkSession):
+        return _perplexities(docs.drop("perplexity", "n_copies", *measures[1].names), measures, model)
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffles of each step when its table is written, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _perplexities(docs: DataFrame, measures: Measures, model: DataFrame | None) -> DataFrame:
     own_model = model is None
     bigram_tree, word_tree = _trees_for(_text_bytes(docs) + (0 if own_model else _equivalent_text_bytes(model)))
 
     # All readers must see the same blocks. The cache fixes the partitions, and a partition that is
     # evicted or lost is cut into the same blocks again because it is sorted first.
-    blocks = _blocks(docs.drop("perplexity", *measures[1].names), measures).persist(StorageLevel.MEMORY_ONLY)
+    blocks = _blocks(docs, measures).persist(StorageLevel.MEMORY_ONLY)
     try:
-        counts, bigram_tallies = bigram_tree.answer(
-            _with_stored(_bigram_questions(blocks, bigram_tree, int(own_model)), model, _BIGRAMS, bigram_tree),
-            _bigram_tally,
-        )
-        of_bigrams = _sum_of(bigram_tallies, bigram_tree.n_shards)
-        figures, word_tallies = word_tree.answer(
-            _with_stored(_word_questions(blocks, counts, word_tree, int(own_model)), model, _WORDS, word_tree),
-            _word_tally,
-        )
-        smoothing = Smoothing.of(of_bigrams, _sum_of(word_tallies, word_tree.n_shards))
-        record_type = returned_type(blocks, "record")
-        scored = (
-            blocks.groupBy("block")
-            .cogroup(_by_block(_by_order(figures, counts)))
+        copies = copy_groups(blocks.selectExpr("struct(block, place) AS row", "key", "bands")).select("row.*", "*")
+        taken_back, pairs = _set_copies_apart(_words_of(blocks), copies, bigram_tree)
+        words = _words_of(blocks).unionByName(pairs)
+
+        told = taken_back if own_model else _stored(model, _BIGRAMS, bigram_tree)
+        questions = _bigram_questions(words, bigram_tree, int(own_model)).union(told)
+        counts, tallies = bigram_tree.answer(questions, _bigram_tally)
+        of_bigrams = _sum_of(tallies, bigram_tree.n_shards)
+
+        questions = _word_questions(words, counts, word_tree, int(own_model))
+        if not own_model:
+            questions = questions.union(_stored(model, _WORDS, word_tree))
+        figures, tallies = word_tree.answer(questions, _word_tally)
+        smoothing = Smoothing.of(of_bigrams, _sum_of(tallies, word_tree.n_shards))
+
+        skipped = copies.where("NOT stands OR key != first").selectExpr("block AS sender", "place AS skipped")
+        answers = _by_order(figures, counts).unionByName(skipped, allowMissingColumns=True)
+        scores = (
+            words.groupBy("block")
+            .cogroup(answers.groupBy("sender"))
             .applyInArrow(
-                lambda rows, answered: _score_block(rows, answered, smoothing, own_model, record_type),
-                StructType([blocks.schema["record"], blocks.schema["measures"]]).add("perplexity", "double"),
+                lambda rows, answered: _score_block(rows, answered, smoothing, own_model), "key long, surprisal double"
             )
         )
-        return materialize(scored.select("record.*", "measures.*", "perplexity").drop("text"))
+        scored = lookup(blocks.select("record", "measures", "n_words", "key"), scores, ["key"])
+        scored = lookup(scored, copies.where("stands").select("key", "n_copies"), ["key"]).fillna(1, ["n_copies"])
+        exponent = F.expr(f"least(surprisal / greatest(n_words, 1), {_MAX_EXPONENT})")
+        scored = scored.withColumn("perplexity", F.when(F.isnotnull("surprisal"), F.exp(exponent)))
+        return materialize(scored.select("record.*", "measures.*", "n_copies", "perplexity").drop("text"))
     finally:
         blocks.unpersist()
 
@@ -148,24 +185,20 @@ def _by_order(of_words: DataFrame, of_bigrams: DataFrame) -> DataFrame:
     return of_words.withColumn("order", F.lit(_WORDS)).union(of_bigrams.withColumn("order", F.lit(_BIGRAMS)))
 
 
-def _by_block(answers: DataFrame) -> GroupedData:
-    return answers.where(F.col("sender") != _STORED_MODEL).groupBy("sender")
-
-
 def _blocks(docs: DataFrame, measures: Measures) -> DataFrame:
     """A row of ``record, measures, block, place`` per document. The first row of a block holds the words of all."""
     others = F.struct("*").withField("text", F.xxhash64("text"))
-    rows = docs.select(others.alias("record"), F.col("text").cast("string").alias("text"))
+    text = F.col("text").cast("string")
+    rows = docs.select(others.alias("record"), text.alias("text"), F.xxhash64(text).alias("key"))
     described = StructType([rows.schema["record"]]).add("measures", from_arrow_type(measures[1]))
-    encoded = "n_words long, block long, place long, vocabulary binary, classes binary, ranks binary"
-    schema = StructType([*described, *StructType.fromDDL(encoded)])
+    placed = StructType.fromDDL(f"n_words long, key long, bands array<long>, block long, place long, {_ENCODED}")
+    schema = StructType([*described, *placed])
     in_order = rows.sortWithinPartitions(F.xxhash64(F.to_json("record")))
-    return in_order.mapInArrow(lambda batches: _encode_blocks(_gather_blocks(batches, measures)), schema)
+    return in_order.mapInArrow(lambda batches: _encode_blocks(_gather_blocks(_read_chunks(batches, measures))), schema)
 
 
-def _encode_blocks(blocks: Iterator[tuple[pa.RecordBatch, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+def _encode_blocks(blocks: Iterator[_Texts]) -> Iterator[pa.RecordBatch]:
     for number, (records, hashes) in enumerate(blocks):
-        vocabulary, classes, ranks = _encode(hashes)
         block = xxh64_intdigest(hashes, seed=TaskContext.get().partitionId() << 32 | number) >> 1
         rest = [None] * (len(records) - 1)
         yield pa.record_batch(
@@ -173,35 +206,42 @@ def _encode_blocks(blocks: Iterator[tuple[pa.RecordBatch, np.ndarray]]) -> Itera
                 **dict(zip(records.schema.names, records.columns)),
                 "block": np.full(len(records), block),
                 "place": np.arange(len(records)),
-                "vocabulary": [vocabulary, *rest],
-                "classes": [classes, *rest],
-                "ranks": [ranks, *rest],
+                **{name: [packed, *rest] for name, packed in _encode(records, hashes).items()},
             }
         )
 
 
-def _gather_blocks(
-    batches: Iterator[pa.RecordBatch], measures: Measures
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _read_chunks(batches: Iterator[pa.RecordBatch], measures: Measures) -> Iterator[_Texts]:
     measure, measured_type = measures
-    records, hashes = [], []
     for batch in batches:
         for rows in chunks(batch["text"]):
             texts = utf8(batch["text"][rows])
-            of_texts, n_words = kneser_ney.word_hashes(texts)
-            measured = as_array(measure(texts), measured_type)
-            records.append(pa.record_batch({"record": batch["record"][rows], "measures": measured, "n_words": n_words}))
-            hashes.append(of_texts)
-            if sum(map(len, hashes)) >= BLOCK_WORDS or sum(map(len, records)) >= BLOCK_ROWS:
-                block = pa.concat_batches(records), np.concatenate(hashes)
-                records, hashes = [], []
-                yield block
+            hashes, n_words = kneser_ney.word_hashes(texts)
+            records = {
+                "record": batch["record"][rows],
+                "measures": as_array(measure(texts), measured_type),
+                "n_words": n_words,
+                "key": batch["key"][rows],
+                "bands": signatures(texts),
+            }
+            yield pa.record_batch(records), hashes
+
+
+def _gather_blocks(parts: Iterator[_Texts]) -> Iterator[_Texts]:
+    records, hashes = [], []
+    for more_records, more_hashes in parts:
+        records.append(more_records)
+        hashes.append(more_hashes)
+        if sum(map(len, hashes)) >= BLOCK_WORDS or sum(map(len, records)) >= BLOCK_ROWS:
+            block = pa.concat_batches(records), np.concatenate(hashes)
+            records, hashes = [], []
+            yield block
     if records:
         yield pa.concat_batches(records), np.concatenate(hashes)
 
 
-def _encode(hashes: np.ndarray) -> tuple[bytes, bytes, bytes]:
-    """The sorted vocabulary, the frequency class of each entry, and the words as ranks by class.
+def _encode(records: pa.RecordBatch, hashes: np.ndarray) -> dict[str, bytes]:
+    """The texts' keys, the sorted vocabulary, the frequency class of each entry, and the words as ranks by class.
 
     Frequent words get small ranks, which compress well.
     """
@@ -211,7 +251,12 @@ def _encode(hashes: np.ndarray) -> tuple[bytes, bytes, bytes]:
     classes = np.log2(np.bincount(entries)[by_hash]).astype(np.int64)
     ranks = np.empty_like(by_hash)
     ranks[by_hash[np.argsort(-classes, kind="stable")]] = np.arange(len(ranks))
-    return pack_sorted(distinct[by_hash]), pack(classes), pack(ranks[entries])
+    return {
+        "keys": pack(records["key"].to_numpy()),
+        "vocabulary": pack_sorted(distinct[by_hash]),
+        "classes": pack(classes),
+        "ranks": pack(ranks[entries]),
+    }
 
 
 def _decode(rows: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray, np.ndarray]:
@@ -221,31 +266,70 @@ def _decode(rows: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray, np.n
 
 
 def _words_of(blocks: DataFrame) -> DataFrame:
-    return blocks.where("place = 0").select("block", "vocabulary", "classes", "ranks")
-
-
-def _bigram_questions(blocks: DataFrame, tree: CountingTree, weight: int) -> DataFrame:
-    """Every block's distinct bigrams, with its own counts of them times ``weight``."""
+    return blocks.where("place = 0").selectExpr("block", "keys", "vocabulary", "classes", "ranks", "false AS paired")
+
+
+def _set_copies_apart(words: DataFrame, copies: DataFrame, tree: CountingTree) -> tuple[DataFrame, DataFrame]:
+    """The questions that take back the bigrams of all copies but the originals, and the blocks of pairs."""
+    schema = StructType.fromDDL(f"{QUESTIONS}, key long, first long, hashes binary")
+    arrow_schema = to_arrow_schema(schema)
+
+    def extract(rows: pa.Table, members: pa.Table) -> pa.Table:
+        if not len(rows):
+            raise RuntimeError(_CHANGED)
+        vocabulary, ids = _decode(rows, 0)
+        texts = np.split(vocabulary[ids], np.flatnonzero(ids == kneser_ney.TEXT_START)[1:])
+        copied, edited = [np.zeros(0, np.uint64)], []
+        for member in members.to_pylist():
+            if not member["stands"] or member["key"] != member["first"]:
+                copied.append(texts[member["place"]])
+            if member["stands"] and member["n_texts"] > 1:
+                edited.append({**member, "hashes": texts[member["place"]].tobytes()})
+        hashes, counts = np.unique(kneser_ney.bigram_hashes(np.concatenate(copied)), return_counts=True)
+        told = tree.ask(~rows["block"][0].as_py(), hashes, -counts).to_pylist() if len(hashes) else []
+        return pa.Table.from_pylist([*told, *edited], arrow_schema)
+
+    extracts = materialize(words.groupBy("block").cogroup(copies.groupBy("block")).applyInArrow(extract, schema))
+    originals = extracts.where("key = first").selectExpr("first", "hashes AS original")
+    pairs = lookup(extracts.where("key != first"), originals, ["first"], "inner")
+    pairs = pairs.selectExpr("key", "hashes || original AS hashes").mapInArrow(_pair_blocks, f"block long, {_ENCODED}")
+    taken_back = extracts.where("sender IS NOT NULL").drop("key", "first", "hashes")
+    return taken_back, materialize(pairs).withColumn("paired", F.lit(True))
+
+
+def _pair_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (
+        (batch.select(["key"])[rows], np.frombuffer(b"".join(batch["hashes"][rows].to_pylist()), np.uint64))
+        for batch in batches
+        for rows in chunks(batch["hashes"])
+    )
+    for records, hashes in _gather_blocks(parts):
+        encoded = _encode(records, hashes)
+        yield pa.RecordBatch.from_pylist([{"block": xxh64_intdigest(encoded["keys"]) >> 1, **encoded}])
+
+
+def _bigram_questions(words: DataFrame, tree: CountingTree, weight: int) -> DataFrame:
+    """Every block's distinct bigrams, with its own counts of them times ``weight``. Pairs count for nothing."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, block in enumerate(batch["block"].to_pylist()):
+            for row, (block, paired) in enumerate(zip(batch["block"].to_pylist(), batch["paired"].to_pylist())):
                 vocabulary, ids = _decode(batch, row)
                 hashes, counts = np.unique(kneser_ney.bigram_hashes(vocabulary[ids]), return_counts=True)
                 if len(hashes):
-                    yield from tree.ask(block, hashes, counts * weight).to_batches()
+                    yield from tree.ask(block, hashes, counts * (0 if paired else weight)).to_batches()
 
-    return _words_of(blocks).mapInArrow(ask, QUESTIONS)
+    return words.mapInArrow(ask, QUESTIONS)
 
 
-def _word_questions(blocks: DataFrame, answers: DataFrame, tree: CountingTree, weight: int) -> DataFrame:
+def _word_questions(words: DataFrame, answers: DataFrame, tree: CountingTree, weight: int) -> DataFrame:
     """Every block's distinct words, with the figures of the bigrams that it speaks for times ``weight``."""
 
     def ask(rows: pa.Table, answered: pa.Table) -> pa.Table:
         bigrams, counts, elected = _answered_bigrams(rows, answered)
         return tree.ask(rows["block"][0].as_py(), bigrams.vocabulary, bigrams.figures(counts * elected) * weight)
 
-    return _words_of(blocks).groupBy("block").cogroup(_by_block(answers)).applyInArrow(ask, QUESTIONS)
+    return words.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(ask, QUESTIONS)
 
 
 def _answered_bigrams(rows: pa.Table, answers: pa.Table) -> tuple[Bigrams, np.ndarray, np.ndarray]:
@@ -253,12 +337,12 @@ def _answered_bigrams(rows: pa.Table, answers: pa.Table) -> tuple[Bigrams, np.nd
     bigrams = Bigrams.of(*_decode(rows, 0)) if len(rows) else None
     counts = counts_of(answers)
     if bigrams is None or len(counts) != len(bigrams.words):
-        raise RuntimeError("The documents changed between counting and scoring; write them to a table first.")
+        raise RuntimeError(_CHANGED)
     return bigrams, counts >> 1, (counts & 1).astype(bool)
 
 
-def _with_stored(questions: DataFrame, model: DataFrame | None, order: int, tree: CountingTree) -> DataFrame:
-    """Add a model's arrays of one order as questions whose answers nobody reads."""
+def _stored(model: DataFrame, order: int, tree: CountingTree) -> DataFrame:
+    """A model's arrays of one order, as questions that get no answer."""
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -266,9 +350,7 @@ def _with_stored(questions: DataFrame, model: DataFrame | None, order: int, tree
                 stored = unpack_sorted(gaps.as_py()), unpack(counts.as_py(), tree.width)
                 yield from tree.ask(_STORED_MODEL, *stored).to_batches()
 
-    if model is None:
-        return questions
-    return questions.union(model.where(F.col("order") == order).mapInArrow(tell, QUESTIONS))
+    return model.where(F.col("order") == order).mapInArrow(tell, QUESTIONS)
 
 
 def _bigram_tally(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -300,19 +382,14 @@ def _sum_of(tallies: DataFrame, n_tallies: int) -> np.ndarray:
     return total(row["counts"] for row in sums.collect())
 
 
-def _score_block(
-    rows: pa.Table, answers: pa.Table, smoothing: Smoothing, leave_out: bool, record_type: pa.DataType
-) -> pa.Table:
-    rows = rows.sort_by("place")
+def _score_block(rows: pa.Table, answers: pa.Table, smoothing: Smoothing, leave_out: bool) -> pa.Table:
+    """The ``key`` and the ``surprisal`` of each text that is scored in this block; null for one without words."""
     bigrams, counts, _ = _answered_bigrams(rows, answers.filter(pc.equal(answers["order"], _BIGRAMS)))
     figures = counts_of(answers.filter(pc.equal(answers["order"], _WORDS)), N_FIGURES)
-    surprisals = np.empty(len(counts))
-    for start in range(0, len(counts), _BIGRAMS_PER_STEP):
-        step = slice(start, start + _BIGRAMS_PER_STEP)
-        of_contexts, of_words = figures[:, bigrams.contexts[step]], figures[:, bigrams.words[step]]
-        surprisals[step] = -np.log(smoothing.probabilities(counts[step], of_contexts, of_words, leave_out))
-    n_predicted, n_words = np.diff(bigrams.bounds), rows["n_words"].to_numpy()
-    totals = np.bincount(np.repeat(np.arange(len(rows)), n_predicted), surprisals[bigrams.sequence], len(rows))
-    perplexity = pa.array(np.exp(np.minimum(totals / np.maximum(n_words, 1), _MAX_EXPONENT)), mask=n_predicted == 0)
-    records = rows["record"].cast(record_type)
-    return pa.table({"record": records, "measures": rows["measures"], "perplexity": perplexity})
+    keys, paired = unpack(rows["keys"][0].as_py()), rows["paired"][0].as_py()
+    places = np.delete(np.arange(len(keys)), answers["skipped"].drop_null().to_numpy())
+    texts = 2 * places if paired else places
+    steps = np.split(texts, run_starts(bigrams.bounds[texts] // _WORDS_PER_STEP)[1:])
+    totals = [smoothing.surprisals(bigrams, counts, figures, s, s + paired if leave_out else s[:0]) for s in steps]
+    surprisals = pa.array(np.concatenate(totals, dtype=float), mask=np.diff(bigrams.bounds)[texts] == 0)
+    return pa.table({"key": keys[places], "surprisal": surprisals})

@@ -32,17 +32,18 @@ class QualityRules:
         max_repeat_percent: So does a larger share of words within windows that recur in the text.
         upper_fence: A language's band ends this many spreads above the upper quartile of its log perplexities.
             Above it lie noise and text in the wrong language. A spread is the distance from the median to that
-            quartile; the lower quartile is no guide, because copies pull it down.
+            quartile.
         min_spread: The least spread that is assumed, for languages with few or uniform documents.
-        lower_share: The band begins at this share of the median log perplexity. Below it lies text that
-            all but predicts itself. Sound documents with many copies score low too, so it is set well down.
+        lower_fence: The band begins this many spreads below the lowest decile, a spread being the distance from
+            there to the median. Below it lies text that the rest of the corpus all but dictates. The quartile
+            would be too near, because a stock line or two give sound documents a long tail on this side.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     upper_fence: float = 2.5
     min_spread: float = 0.25
-    lower_share: float = 0.2
+    lower_fence: float = 2.5
 
 
 DEFAULT_RULES = QualityRules()
@@ -51,10 +52,11 @@ DEFAULT_RULES = QualityRules()
 def judge_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES, model: DataFrame | None = None) -> DataFrame:
     """A verdict for every row of ``docs``, which needs ``text`` and ``lang``. The text is not carried along.
 
-    Adds the columns of :func:`measure`, ``base_failed``, ``perplexity``, the band from ``min_perplexity`` to
-    ``max_perplexity``, both included, and ``kept``. A band is set by all documents of the language that pass
-    the base rules; without any it is null. Null is a language of its own. A text without words is not kept.
-    Perplexity is that under a stored ``model`` of trusted text, or without one under the model of ``docs`` itself.
+    Adds the columns of :func:`measure`, ``base_failed``, ``n_copies``, ``perplexity``, the band from
+    ``min_perplexity`` to ``max_perplexity``, both included, and ``kept``. A band is set by all documents of the
+    language that pass the base rules; without any it is null. Null is a language of its own. A text without words
+    is not kept. Perplexity is that under a stored ``model`` of trusted text, or without one under the model of
+    ``docs`` less the document and its copies.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     too_short = F.col("n_words") < rules.min_words
@@ -79,16 +81,21 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def perplexity_bands(scored: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
-    """``min_perplexity`` and ``max_perplexity`` for each ``lang``, from a histogram of every ``perplexity``."""
+    """``min_perplexity`` and ``max_perplexity`` for each ``lang``, from a histogram of every ``perplexity``.
+
+    The ``n_copies`` rows of a group weigh as much as one document.
+    """
     binned = (F.round(F.log("perplexity") * _BINS_PER_NAT) / _BINS_PER_NAT).alias("nats")
-    histogram = scored.where("perplexity IS NOT NULL").select("lang", binned).groupBy("lang", "nats").count()
+    # Sums of decimals do not vary with the order of rows.
+    weight = (1 / F.col("n_copies")).cast("decimal(16,15)")
+    histogram = scored.where("perplexity IS NOT NULL").groupBy("lang", binned).agg(F.sum(weight).alias("count"))
     language = Window.partitionBy("lang")
     shares = histogram.withColumn(
         "share", F.sum("count").over(language.orderBy("nats")) / F.sum("count").over(language)
     )
-    median, high = (F.min(F.when(F.col("share") >= share, F.col("nats"))) for share in (0.5, 0.75))
+    low, median, high = (F.min(F.when(F.col("share") >= share, F.col("nats"))) for share in (0.1, 0.5, 0.75))
     return shares.groupBy("lang").agg(
-        F.exp(rules.lower_share * median).alias("min_perplexity"),
+        F.exp(low - rules.lower_fence * F.greatest(median - low, F.lit(rules.min_spread))).alias("min_perplexity"),
         F.exp(high + rules.upper_fence * F.greatest(high - median, F.lit(rules.min_spread))).alias("max_perplexity"),
     )
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from itertools import count
+from itertools import compress, count
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +68,10 @@ class CountingTree:
         return replace(self, n_relay_levels=self.n_relay_levels - 1)
 
     def ask(self, sender: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
-        """The :data:`QUESTIONS` for one or more distinct, ascending hashes."""
+        """The :data:`QUESTIONS` for one or more distinct, ascending hashes.
+
+        A negative sender only tells and gets no answer. As ``~sender``, a block can take back counts that it sent.
+        """
         span = np.uint64(self.shard_span * self._shards_per_range)
         ranges, offsets = np.divmod(hashes.astype(np.uint64, copy=False), span)
         ranges, starts = np.unique(ranges.view(np.int64), return_index=True)
@@ -114,7 +117,8 @@ class CountingTree:
 
     def _with_relay(self, questions: DataFrame) -> DataFrame:
         n_relays = self._shards_per_range
-        return questions.withColumn("relay", F.col("range") * n_relays + F.pmod(F.xxhash64("sender"), F.lit(n_relays)))
+        block = F.expr("greatest(sender, ~sender)")
+        return questions.withColumn("relay", F.col("range") * n_relays + F.pmod(F.xxhash64(block), F.lit(n_relays)))
 
     def _pass_on(self) -> Callable[[pa.Table], pa.Table]:
         return lambda asked: self._below.ask(asked["relay"][0].as_py(), *self._merge(asked)[:2])
@@ -139,12 +143,13 @@ class CountingTree:
         return hashes, counts, parts
 
     def _replies(self, asked: pa.Table, counts: np.ndarray, places: list[np.ndarray]) -> pa.Table:
-        packed = []
-        for own_places in places:
+        listens = asked["sender"].to_numpy() >= 0
+        asked, packed = asked.select(["sender", "range"]).filter(listens), []
+        for own_places in compress(places, listens):
             packed.append(pack(counts[..., own_places]))
             if self.elects:
                 counts[..., own_places] &= ~1
-        return pa.table({"sender": asked["sender"], "range": asked["range"], "counts": packed})
+        return asked.append_column("counts", pa.array(packed, pa.binary()))
 
 
 def counts_of(answers: pa.Table, width: int = 1) -> np.ndarray:
@@ -154,10 +159,10 @@ def counts_of(answers: pa.Table, width: int = 1) -> np.ndarray:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress non-negative integers, byte plane by byte plane."""
-    values = values.ravel()
+    """Compress integers, byte plane by byte plane."""
+    values = values.ravel().astype("<u8", copy=False)
     width = (int(values.max(initial=0)).bit_length() + 7) // 8
-    planes = values.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+    planes = values.view(np.uint8).reshape(-1, 8).T[:width].tobytes()
     return struct.pack(_HEADER, len(values), width) + pa.compress(planes, "zstd", asbytes=True)
 
 

@@ -51,14 +51,17 @@ def textbook_probability(bigrams, smoothing, context, word):
     return probability
 
 
+def perplexity_by_retraining(text, original, counted):
+    """Count the model anew, without the original of the text."""
+    bigrams = Counter(pair for other in counted for pair in textbook_pairs(other))
+    smoothing, rest = textbook_smoothing(bigrams), bigrams - Counter(textbook_pairs(original))
+    surprisals = [-math.log(textbook_probability(rest, smoothing, *pair)) for pair in textbook_pairs(text)]
+    n_words = max(1, sum(bool(plain_words(word)) for word in spaced_words(text)))
+    return math.exp(sum(surprisals) / n_words) if surprisals else None
+
+
 def perplexities_by_retraining(texts):
-    """Count the model anew for every bigram, without one of its occurrences."""
-    pairs = list(map(textbook_pairs, texts))
-    bigrams = Counter(pair for of_text in pairs for pair in of_text)
-    smoothing = textbook_smoothing(bigrams)
-    surprisal = {pair: -math.log(textbook_probability(bigrams - Counter([pair]), smoothing, *pair)) for pair in bigrams}
-    n_words = [max(1, sum(bool(plain_words(word)) for word in spaced_words(text))) for text in texts]
-    return [math.exp(sum(map(surprisal.get, of_text)) / n) if of_text else None for of_text, n in zip(pairs, n_words)]
+    return [perplexity_by_retraining(text, text, set(texts)) for text in texts]
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +82,20 @@ def test_sharded_counts_give_the_perplexities_of_a_retrained_model(spark, many_t
     assert [row.perplexity for row in rows] == pytest.approx(perplexities_by_retraining(texts))
 
 
+def test_edited_copies_are_scored_by_their_own_words_without_their_original(spark, monkeypatch, texts):
+    monkeypatch.setattr(sharded_counts, "MAX_FAN_OUT", 3)
+    first = prose(Random(7), 120)
+    pair = [first, f"{first} 1 2 3"]
+    docs = [*texts, *pair, *pair]
+    rows = by_id(perplexities(texts_frame(spark, docs)))
+    assert [row.n_copies for row in rows[-4:]] == [4] * 4
+
+    def expected(original):
+        return [perplexity_by_retraining(text, original if text in pair else text, {*texts, original}) for text in docs]
+
+    assert [row.perplexity for row in rows] in [pytest.approx(expected(original)) for original in pair]
+
+
 def test_a_stored_model_scores_other_texts_and_learns_nothing_from_them(spark, monkeypatch, tmp_path, texts):
     monkeypatch.setattr(sharded_counts, "MAX_FAN_OUT", 3)
     bigrams = Counter(pair for text in texts for pair in textbook_pairs(text))
@@ -185,3 +202,25 @@ def test_each_language_has_a_band_with_two_ends(spark):
     ).collect()
     assert len(judged) == len(rows) and keeps_clashing_columns(judged)
     assert [row for row in judged if row.kept != row.wanted] == []
+
+
+def test_copies_neither_save_junk_nor_sink_sound_text_and_stock_phrases_fall_below_the_band(spark):
+    random = Random(8)
+
+    def edited(text):
+        return " ".join("ba" if n % 50 == 49 else word for n, word in enumerate(text.split()))
+
+    # The jumbled junk and the stock phrases are made up for the test.
+    sound = [prose(random, 100) for _ in range(400)]
+    junk = [" ".join(random.sample(prose(random, 400).split(), 100)) for _ in range(3)]
+    phrases = [" ".join(f"stock{phrase}x{n}" for n in range(40)) for phrase in range(12)]
+    texts = {
+        "sound": [*sound, sound[0], edited(sound[1]), *[sound[2]] * 40],
+        "above": [*junk, junk[0], edited(junk[1]), *[junk[2]] * 300],
+        "below": [f"{phrases[n]} {phrases[n - step]}" for n in range(12) for step in (1, 2, 3)],
+    }
+    rows = [("en", text, kind) for kind, of_kind in texts.items() for text in of_kind]
+    judged = judge_quality(frame(spark, "lang string, text string, kind string", rows)).collect()
+    assert Counter((row.kind, row.kept, row.perplexity < row.min_perplexity) for row in judged) == {
+        (kind, kind == "sound", kind == "below"): len(of_kind) for kind, of_kind in texts.items()
+    }
