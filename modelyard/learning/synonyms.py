@@ -6,12 +6,13 @@ they are in the corpus, and those that only one entity has count against a match
 
 An entity may join a better established one with which it shares a word of its name, or whose attributes or
 links are by themselves similar enough. It first tries the best established holder of each of its features,
-which settles a crowd of variants in linear work. If none of those will do, it tries all the others, so no
-entity that has a match is left without one.
+which gives it a similarity to beat. Then it tries all the others that could reach that, and joins the closest.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,8 +65,8 @@ def resolve(
         close = scored.where(F.col("similarity") >= min_similarity)
         return materialize(first_rows(close, ENTITY, [F.desc("similarity"), "matched_entity"]))
 
-    matches = closest(_anchors(vectors))
-    matches = matches.unionByName(closest(_all_candidates(vectors, matches, min_similarity)))
+    anchored = closest(_anchors(vectors))
+    matches = closest(_all_candidates(vectors, anchored, min_similarity).select(*_PAIR).union(anchored.select(*_PAIR)))
 
     # Every match leads to a better established entity, so each group is a tree with one root.
     edges = matches.selectExpr("area", "entity AS source", "matched_entity AS target")
@@ -137,19 +138,31 @@ def _anchors(vectors: DataFrame) -> DataFrame:
     return lookup(telling, anchors, ["area", "feature"], "inner").where("entity != matched_entity")
 
 
-def _all_candidates(vectors: DataFrame, matches: DataFrame, min_similarity: float) -> DataFrame:
-    """For the entities without a match. A cosine is at most the product of what remains at the first shared feature."""
+def _all_candidates(vectors: DataFrame, anchored: DataFrame, min_similarity: float) -> DataFrame:
+    """All that could be as close as the anchor.
+
+    A cosine is at most the product of what remains at the first shared feature.
+    """
     reach = F.expr("if(evidence = 'name', 1, remaining + 1e-9)")
     leading = vectors.where("telling").withColumn("reach", reach).where(F.col("reach") >= min_similarity)
     others = leading.selectExpr(
         "area", "feature", "entity AS matched_entity", "standing AS rival", "reach AS its_reach"
     )
-    unmatched = lookup(leading, matches.select(*ENTITY), ENTITY, "left_anti")
-    return fan_out(unmatched, others, ["area", "feature"]).where(
-        f"rival < standing AND reach * its_reach >= {min_similarity}"
+    needed = F.greatest(F.lit(min_similarity), _least_cosine(F.col("similarity") - 1e-6))
+    seeking = lookup(leading, anchored.select(*ENTITY, "similarity"), ENTITY).withColumn("needed", needed)
+    return fan_out(seeking.where("reach >= needed"), others, ["area", "feature"]).where(
+        "rival < standing AND reach * its_reach >= needed"
     )
 
 
+def _least_cosine(similarity: Column) -> Column:
+    """What attributes or links must reach for this similarity, even with equal names and whichever both have."""
+    shapes = [share for kind, share in SHARES.items() if kind != "name"]
+    held = [sum(some) for n in range(len(shapes)) for some in combinations(shapes, n + 1)]
+    name = SHARES["name"]
+    return F.least(*((similarity * (name + share + DOUBT * (sum(shapes) - share)) - name) / share for share in held))
+
+
 def _compatible(candidates: DataFrame, profiles: DataFrame, links: DataFrame) -> DataFrame:
     """The distinct pairs that nothing shows to be two things, with the ``kinds`` of evidence that both have.
 
