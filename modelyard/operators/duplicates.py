@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from modelyard.functions.names import folded_name
 from modelyard.operators import set_similarity
 from modelyard.operators.grain import ATTRIBUTE, ENTITY, MODEL
-from modelyard.operators.joins import lookup
-from modelyard.scratch import checkpoint
+from modelyard.operators.joins import lookup, shuffled
+from modelyard.scratch import materialize
 
 SIMILAR_MODELS = Fraction(7, 10)
 COPIED_MODELS = Fraction(4, 5)
@@ -40,27 +40,32 @@ def copy_families(attributes: DataFrame, threshold: Fraction = COPIED_MODELS) ->
 
 def merge_candidates(entities: DataFrame) -> DataFrame:
     """Pairs of an area's entities whose folded names are equal or one typing slip apart."""
-    spellings = checkpoint(
+    usage = entities.groupBy(*ENTITY).agg(F.count_distinct("model").alias("n_models"))
+    spellings = materialize(
         entities.select(*ENTITY, "table_name")
         .distinct()
         .select(*ENTITY, folded_name("table_name").alias("name"))
         .where(F.length("name") >= MIN_NAME_LENGTH)
         .distinct()
+        .join(shuffled(usage), list(ENTITY))
     )
     pairs = _close_names(spellings.groupBy("area", "name").agg(F.count("*").alias("n_entities")))
     for side in ("one", "other"):
-        named = spellings.selectExpr("area", f"name AS {side}_name", f"entity AS {side}")
-        pairs = lookup(pairs, named, ["area", f"{side}_name"], "inner")
-    candidates = (
+        named = spellings.selectExpr("area", f"name AS {side}_name", f"struct(entity, n_models) AS {side}")
+        pairs = lookup(pairs, shuffled(named), ["area", f"{side}_name"], "inner")
+    return (
         pairs.where("one != other")
-        .groupBy("area", F.least("one", "other").alias("entity_a"), F.greatest("one", "other").alias("entity_b"))
+        .groupBy("area", F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
         .agg(F.min("distance").alias("distance"))
+        .selectExpr(
+            "area",
+            "a.entity AS entity_a",
+            "b.entity AS entity_b",
+            "distance",
+            "a.n_models AS n_models_a",
+            "b.n_models AS n_models_b",
+        )
     )
-    usage = entities.groupBy(*ENTITY).agg(F.count_distinct("model").alias("n_models"))
-    for side in ("a", "b"):
-        counted = usage.withColumnsRenamed({"entity": f"entity_{side}", "n_models": f"n_models_{side}"})
-        candidates = lookup(candidates, counted, ["area", f"entity_{side}"])
-    return candidates.select("area", "entity_a", "entity_b", "distance", "n_models_a", "n_models_b")
 
 
 def _close_names(names: DataFrame) -> DataFrame:
@@ -75,7 +80,7 @@ def _close_names(names: DataFrame) -> DataFrame:
     filed = names.selectExpr("area", "name", f"explode(concat({replaced}, {inserted})) AS pattern")
     slips = (
         filed.withColumnRenamed("name", "one_name")
-        .join(filed.withColumnRenamed("name", "other_name"), ["area", "pattern"])
+        .join(shuffled(filed.withColumnRenamed("name", "other_name")), ["area", "pattern"])
         .where("one_name < other_name")
         .selectExpr("area", "one_name", "other_name", "1 AS distance")
     )

@@ -37,6 +37,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return hashed_rows.join(hashed_table, ["_digest", *on], how).drop("_digest")
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Keep the next join of ``rows`` from broadcasting either side.
+
+    Spark estimates a size from the compressed files below it and ignores what ``explode`` adds. So it takes
+    millions of rows that derive from repetitive names for a small table, and would gather them in one heap.
+    """
+    return rows.hint("merge")
+
+
 def flag(rows: DataFrame, members: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Add a boolean column that says whether ``members`` has the row's key. No row is added or lost."""
     marks = members.select(*on).distinct().withColumn(name, F.lit(True))

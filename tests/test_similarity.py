@@ -8,7 +8,7 @@ import pytest
 from modelyard import sql_text
 from modelyard.operators import set_similarity
 from modelyard.plans.duplicates import entity_merge_candidates, similar_models
-from tests.support import bag, frame, run_sql, write_tables
+from tests.support import bag, final_plan, frame, run_sql, write_tables
 
 
 def edited_copies(seed):
@@ -97,3 +97,10 @@ def test_merge_candidates_are_one_slip_apart(spark, tmp_path):
             ("paradas", "parados", 1),
         ]
     )
+
+
+def test_the_search_for_slips_broadcasts_nothing_however_small_the_files_are(spark, tmp_path):
+    tables = [("a", "m1", "Paradas", None), ("a", "m2", "Paradas", None), ("a", "m1", "Pardas", None)]
+    candidates = entity_merge_candidates(spark, write_tables(tmp_path, dict_tables=tables))
+    assert "Broadcast" not in final_plan(candidates)
+    assert candidates.collect() == [("a", "paradas", "pardas", 1, 2, 1)]
