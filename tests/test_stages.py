@@ -14,9 +14,12 @@ from modelyard.plans import builds, delivery, design, stages
 from modelyard.plans.inputs import AreaError, Inputs
 from modelyard.plans.quality import QUALITY_GATE, catalog_quality_gate
 from modelyard.plans.stages import STAGES
+from modelyard.sinks import text_files
+from modelyard.sinks.packages import check_packages, write_packages
 from modelyard.sinks.workspace import Workspace
+from modelyard.sources.formats import CSV
 from tests.corpus import TWO_AREAS, tables_of
-from tests.support import bag, stopping_at, write_tables
+from tests.support import bag, frame, stopping_at, write_tables
 
 BLUEPRINT = [
     (
@@ -200,3 +203,25 @@ def test_an_area_without_a_source_is_refused(spark, run, tmp_path, job):
     with pytest.raises(AreaError, match="lost"):
         job(spark, three_areas(tmp_path), replace(run, area="lost"))
     assert not Path(run.output_dir).exists()
+
+
+def test_tasks_write_and_read_packages_and_split_large_artifacts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "LINES_PER_FILE", 8)
+    schema = "area string, table_class string"
+    odd = [None, "", " padded ", 'a "quote", too', "two\nlines", "return\r", "back\\", "Año"]
+    rows = frame(spark, schema, [("large", value) for value in [*odd, *map(str, range(32))]])
+    areas = frame(spark, "area string", [("large",), ("empty",)])
+    written = write_packages(str(tmp_path), areas, {"catalog": {"columns": rows}}, rows, datetime(2026, 3, 1))
+    paths = dict(written.collect())
+    assert set(map(str, tmp_path.iterdir())) == set(paths.values())
+
+    checked = check_packages(spark, str(tmp_path), schema)
+    assert not checked.inputFiles()
+    entries = sorted(checked.collect())
+    expected = [("empty", 1, 0, 0), ("empty", 2, 0, 0), ("large", 1, 40, 39), ("large", 2, 40, 0)]
+    assert [entry[:4] for entry in entries] == expected
+    for entry in entries:
+        sizes = [file.stat().st_size for file in Path(paths[entry.area], entry.rel_path).iterdir()]
+        assert sum(sizes) == entry.size_bytes and (len(sizes) > 1) == (entry.area == "large")
+    assert bag(CSV.reader(spark, schema).load(f"{paths['large']}/{entries[-1].rel_path}")) == bag(rows)
+    assert sorted(check_packages(spark, paths["large"], schema).collect()) == entries[2:]
