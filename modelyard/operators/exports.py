@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ from modelyard.operators.joins import SaltedJoin
 
 ROWS_PER_BLOCK = 4_096
 
+# A task that sorts whole rows gets about this much of them. In memory they are tens of times larger than on disk.
+BYTES_PER_TASK = 64 << 20
+_BYTES_PER_ROW = 160
+_BYTES_PER_CELL = 56
+
 
 def from_table(
     rows: DataFrame, area: str, model: str, table_name: str, snapshot_at: datetime, row_id: Column
@@ -58,15 +64,23 @@ def clustered_by_entity(rows: DataFrame) -> DataFrame:
     return blocks.hint("rebalance", *ENTITY, "_block").drop("_block")
 
 
-def join_on(exports: DataFrame, key: Sequence[str]) -> SaltedJoin:
+def tasks_for(exports: DataFrame) -> int | None:
+    """How many tasks must share these rows for each to sort its part in memory; None if one could hold all."""
+    row_bytes = f"{_BYTES_PER_ROW} + {_BYTES_PER_CELL} * greatest(size(cells), 0)"
+    (n_bytes,) = exports.selectExpr(f"sum({row_bytes} + octet_length(concat_ws('', cells.raw_value)))").first()
+    needed = ceil((n_bytes or 0) / BYTES_PER_TASK)
+    return max(needed, exports.sparkSession.sparkContext.defaultParallelism) if needed > 1 else None
+
+
+def join_on(exports: DataFrame, key: Sequence[str], n_tasks: int | None = None) -> SaltedJoin:
     """A join that spreads the rows of the largest tables by their ids."""
-    return SaltedJoin.fitted_to(exports, key, spread_by="row_id")
+    return SaltedJoin.fitted_to(exports, key, spread_by="row_id", n_tasks=n_tasks)
 
 
 def latest_snapshots(exports: DataFrame) -> DataFrame:
     """The distinct rows of each table's newest snapshot."""
     newest = exports.groupBy(*TABLE).agg(F.max("snapshot_at").alias("snapshot_at"))
-    return join_on(exports, SNAPSHOT).lookup(exports, newest, "inner", once=True)
+    return join_on(exports, SNAPSHOT, tasks_for(exports)).lookup(exports, newest, "inner", once=True)
 
 
 def with_key_value(rows: DataFrame) -> DataFrame:

@@ -59,26 +59,30 @@ class SaltedJoin:
     Adaptive execution goes by compressed bytes. It overlooks a hot key whose rows compress well but are
     costly to process, as the data rows of one large table are. Counting the keys first takes a pass over
     their columns, so this suits rows that come straight from a scan.
+
+    For the same reason it can leave a task more of such rows than fit its memory. With ``n_tasks``, the join
+    runs in exactly so many tasks, and so does all that follows it without a shuffle.
     """
 
     on: tuple[str, ...]
     spread_by: str
     salts: DataFrame | None
+    n_tasks: int | None = None
 
     @classmethod
-    def fitted_to(cls, rows: DataFrame, on: Sequence[str], spread_by: str) -> SaltedJoin:
+    def fitted_to(cls, rows: DataFrame, on: Sequence[str], spread_by: str, n_tasks: int | None = None) -> SaltedJoin:
         """Find all hot keys of ``rows``. ``spread_by`` is a column that varies within a key."""
         n_rows = F.col("count")
         counts = rows.groupBy(_digest(on).alias("_hot_key")).count()
         hot, n_hot_rows = measured(counts.where(n_rows > ROWS_PER_SALT), F.sum(n_rows))
         if not n_hot_rows:
-            return cls(tuple(on), spread_by, None)
+            return cls(tuple(on), spread_by, None, n_tasks)
         per_salt = max(ROWS_PER_SALT, n_hot_rows // MAX_SALTS)
-        most = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        most = _SALTS_PER_PARTITION * max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_tasks or 0)
         salts = hot.where(n_rows > per_salt).selectExpr(
             "_hot_key", f"least({most}, 1 + count DIV {per_salt}) AS _salts"
         )
-        return cls(tuple(on), spread_by, salts)
+        return cls(tuple(on), spread_by, salts, n_tasks)
 
     def lookup(
         self, rows: DataFrame, table: DataFrame, how: str = "left", also_on: Sequence[str] = (), once: bool = False
@@ -99,7 +103,8 @@ class SaltedJoin:
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
             hashed = side.withColumn("_salt", salt).withColumn("_digest", _digest([*key, "_salt"]))
-            return hashed.drop("_hot_key", "_salts", "_salt")
+            hashed = hashed.drop("_hot_key", "_salts", "_salt")
+            return shuffled(hashed.repartition(self.n_tasks, "_digest", *key)) if self.n_tasks else hashed
 
         joined = salted(rows, own_salt).join(salted(table, every_salt), ["_digest", *key], how)
         return (joined.dropDuplicates(["_digest", *key, self.spread_by]) if once else joined).drop("_digest")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions import cells
 from modelyard.functions.names import bronze_object, canonical_name, lineage_key
-from modelyard.operators.exports import distinct_rows, join_on, with_key_value
+from modelyard.operators.exports import distinct_rows, join_on, tasks_for, with_key_value
 from modelyard.operators.frames import union_all
 from modelyard.operators.grain import SNAPSHOT, TABLE
 from modelyard.operators.joins import lookup
@@ -33,7 +33,7 @@ def screen(exports: DataFrame, tables: DataFrame) -> DataFrame:
     )
     catalogued = tables.selectExpr(*TABLE, "true AS catalogued").distinct()
     return (
-        join_on(exports, TABLE)
+        join_on(exports, TABLE, tasks_for(exports))
         .lookup(exports, catalogued, once=True)
         .withColumn("fields", cells.canonical("cells"))
         .withColumn("reason", reason)

@@ -185,3 +185,24 @@ def test_a_shortened_warning_gives_the_total_and_the_whole_list(spark, caplog):
     assert bag(spark.read.parquet(re.search(r"; 25 in all, listed in (\S+)", caplog.messages[-1])[1])) == bag(rows)
     reporting.log_every_row(logger, logging.WARNING, "Totals", rows)
     assert caplog.messages[-25:] == [f"Totals: id={number}" for number in range(25)]
+
+
+@pytest.mark.parametrize("n_rows", [1_000, 4_000])
+def test_more_exports_are_landed_by_more_tasks_and_not_by_larger_ones(spark, trips, n_rows):
+    landed = landing.screen(trips(n_rows), frame(spark, "dict_tables", [("a", "m", "Trips", None)]))
+    sizes = rows_per_task(landed)
+    assert sum(sizes) == n_rows and max(sizes) < 400
+
+
+@pytest.fixture
+def trips(spark, tmp_path, monkeypatch):
+    """Exports of one table, each row delivered twice, of which about a hundred fill a task."""
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr("modelyard.operators.exports.ROWS_PER_BLOCK", 10)
+    monkeypatch.setattr("modelyard.operators.exports.BYTES_PER_TASK", 64_000)
+
+    def exports(n_rows):
+        rows = [(n, "a", "m", "Trips", datetime(2025, 1, 1), [("note", "x" * 100)]) for n in range(n_rows)]
+        return read_table(spark, write_tables(tmp_path, table_exports=rows * 2), "table_exports")
+
+    return exports
