@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from modelyard import labels
 from modelyard.functions import casts, cells, periods
 from modelyard.functions.names import canonical_name
-from modelyard.operators.exports import clustered_by_entity, join_on, with_entity
+from modelyard.operators.exports import clustered_by_entity, join_on, tasks_for, with_entity
 from modelyard.operators.grain import ATTRIBUTE, ENTITY, SNAPSHOT
-from modelyard.operators.joins import lookup
+from modelyard.operators.joins import lookup, shuffled
 
 UNPARTITIONED = "unpartitioned"
 NOT_TEMPORAL = "not_temporal"
@@ -41,10 +41,10 @@ def typed_rows(exports: DataFrame, target_types: DataFrame) -> DataFrame:
         return F.when(casts.is_empty(value) & raw_value(slot).isNotNull(), slot["attribute"])
 
     headed = exports.withColumn("header_id", _header_id(F.col("cells.field_name")))
-    slots = _slots(exports, target_types)
-    slotted = join_on(exports, _NAMED_TABLE).lookup(headed, slots, also_on=["header_id"], once=True)
+    slots, n_tasks = _slots(exports, target_types), tasks_for(exports)
+    slotted = join_on(exports, _NAMED_TABLE, n_tasks).lookup(headed, slots, also_on=["header_id"], once=True)
     return (
-        clustered_by_entity(with_entity(slotted))
+        clustered_by_entity(with_entity(slotted), n_tasks)
         .withColumn("slots", F.coalesce("slots", F.array()))
         .withColumn("values", F.transform("slots", typed))
         .withColumn("failed_attributes", F.array_compact(F.zip_with("slots", "values", failure)))
@@ -66,7 +66,7 @@ def _slots(exports: DataFrame, target_types: DataFrame) -> DataFrame:
         .withColumn("attribute", canonical_name("field_name"))
     )
     return (
-        lookup(named, target_types, ATTRIBUTE, "inner")
+        lookup(named, shuffled(target_types), ATTRIBUTE, "inner")
         .groupBy(*_NAMED_TABLE, "header_id", "attribute", "target_type")
         .agg(F.min("index").alias("index"))
         .groupBy(*_NAMED_TABLE, "header_id")
@@ -119,7 +119,7 @@ def with_partition_value(exports: DataFrame, layouts: DataFrame) -> DataFrame:
     )
     named = with_entity(exports)
     return (
-        join_on(named, ENTITY)
+        join_on(named, ENTITY, tasks_for(exports))
         .lookup(named, layouts, "inner", once=True)
         .withColumn("time", F.when(layout.isin(labels.MONTHLY, labels.QUARTERLY), raw_time))
         .withColumn("time", casts.to_time(time))

@@ -58,10 +58,11 @@ def with_entity(rows: DataFrame) -> DataFrame:
     return rows.withColumn("entity", canonical_name("table_name"))
 
 
-def clustered_by_entity(rows: DataFrame) -> DataFrame:
+def clustered_by_entity(rows: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """Bring each entity's rows together in blocks of neighbouring ids, so that a large one stays spread out."""
     blocks = rows.withColumn("_block", F.expr(f"row_id DIV {ROWS_PER_BLOCK}"))
-    return blocks.hint("rebalance", *ENTITY, "_block").drop("_block")
+    key = (*ENTITY, "_block")
+    return (blocks.repartition(n_tasks, *key) if n_tasks else blocks.hint("rebalance", *key)).drop("_block")
 
 
 def tasks_for(exports: DataFrame) -> int | None:

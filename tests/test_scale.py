@@ -206,3 +206,10 @@ def trips(spark, tmp_path, monkeypatch):
         return read_table(spark, write_tables(tmp_path, table_exports=rows * 2), "table_exports")
 
     return exports
+
+
+@pytest.mark.parametrize("n_rows", [1_000, 4_000])
+def test_more_exports_are_typed_by_more_tasks_and_not_by_larger_ones(spark, trips, n_rows):
+    schema = "area string, entity string, attribute string, target_type string"
+    sizes = rows_per_task(conforming.typed_rows(trips(n_rows), frame(spark, schema, [("a", "trips", "note", "int")])))
+    assert sum(sizes) == n_rows and max(sizes) < 400
