@@ -11,7 +11,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.operators.joins import lookup
+from modelyard.operators.joins import lookup, shuffled
 
 SMOOTHING = 0.01
 
@@ -43,6 +43,8 @@ def predict(examples: DataFrame, path: str) -> DataFrame:
     """Replace the ``terms`` of distinct rows by the ``predicted`` label and its ``confidence``.
 
     A term that was never seen is ignored; scoring it as unlikely would favour the rarest label for every new name.
+    Each distinct list of terms is scored once. Its terms travel under a 128-bit digest of the list, not with the
+    columns of its rows, and come back with plain counts, which are mostly zero and compress well.
     """
     counts = examples.sparkSession.read.schema(_COUNTS).parquet(path)
     overall, *classes = (
@@ -56,29 +58,33 @@ def predict(examples: DataFrame, path: str) -> DataFrame:
         .collect()
     )
 
-    def log_likelihood(label: str, n_uses: int) -> Column:
-        seen = F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0))
-        return F.log((seen + SMOOTHING) / (n_uses + SMOOTHING * overall.n_terms))
-
-    evidence = counts.where("term IS NOT NULL").groupBy("term")
-    evidence = evidence.agg(F.array(*(log_likelihood(each.label, each.n_uses) for each in classes)).alias("evidence"))
-    row = [name for name in examples.columns if name != "terms"]
-    # The last digits of a sum depend on the order of its rows, and must not decide a tie.
-    scores = (
-        F.bround(log(each.n_examples) + F.coalesce(F.sum(F.col("evidence")[index]), F.lit(0.0)), 9)
-        for index, each in enumerate(classes)
-    )
+    def score(index: int, n_examples: int, n_uses: int) -> Column:
+        log_likelihood = F.log((F.col("seen")[index] + SMOOTHING) / (n_uses + SMOOTHING * overall.n_terms))
+        # The last digits of a sum depend on the order of its rows, and must not decide a tie.
+        return F.bround(log(n_examples) + F.coalesce(F.sum(log_likelihood), F.lit(0.0)), 9)
+
+    seen = (F.sum(F.when(F.col("label") == each.label, F.col("count")).otherwise(0)) for each in classes)
+    evidence = counts.where("term IS NOT NULL").groupBy("term").agg(F.array(*seen).alias("seen"))
+    described = examples.withColumn("terms", F.coalesce(F.array_compact("terms"), F.array()))
+    digest = {f"_terms_{half}": F.xxhash64(F.lit(half), "terms") for half in (0, 1)}
+    uses = described.select("terms").distinct().withColumns(digest)
+    uses = uses.select(*digest, F.explode_outer("terms").alias("term"))
+    scores = (score(index, each.n_examples, each.n_uses) for index, each in enumerate(classes))
     best = F.expr("int(array_position(scores, array_max(scores)))")
-    return (
-        lookup(examples.select(*row, F.explode_outer("terms").alias("term")), evidence, ["term"])
-        .groupBy(*row)
+    # The terms of one list lie in different tasks, so summing before the shuffle would only fill memory.
+    verdicts = (
+        lookup(uses, shuffled(evidence), ["term"])
+        .select(*digest, "seen")
+        .repartition(*digest)
+        .groupBy(*digest)
         .agg(F.array(*scores).alias("scores"))
         .select(
-            *row,
+            *digest,
             F.element_at(F.lit([each.label for each in classes]), best).alias("predicted"),
             F.expr("bround(1 / aggregate(scores, 0D, (sum, x) -> sum + exp(x - array_max(scores))), 6) AS confidence"),
         )
     )
+    return lookup(described.withColumns(digest).drop("terms"), shuffled(verdicts), list(digest)).drop(*digest)
 
 
 def without_predictions(examples: DataFrame) -> DataFrame:

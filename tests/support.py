@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -93,6 +94,22 @@ def shuffles_of(column: str, rows: DataFrame) -> int:
     return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", printed.getvalue()))
 
 
+def shuffle_volume(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[list[Row], int, int]:
+    """The rows of a job, and the records and the bytes that all its steps write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        rows = job().collect()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    known = filter(context.statusTracker().getStageInfo, {stage for each in jobs for stage in each.stageIds})
+    stages = list(map(core.statusStore().lastStageAttempt, known))
+    return rows, sum(each.shuffleWriteRecords() for each in stages), sum(each.shuffleWriteBytes() for each in stages)
+
+
 class Stop(Exception):
     """Stands for the death of the process."""
 
