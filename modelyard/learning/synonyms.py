@@ -7,6 +7,9 @@ they are in the corpus, and those that only one entity has count against a match
 An entity may join a better established one with which it shares a word of its name, or whose attributes or
 links are by themselves similar enough. It first tries the best established holder of each of its features,
 which gives it a similarity to beat. Then it tries all the others that could reach that, and joins the closest.
+
+Entities travel as numbers, and a pair is scored from two packed vectors. Pairs whose names rule a match out are
+dropped where they are formed, so a crowd that shares a word is never shuffled pair by pair.
 """
 
 from __future__ import annotations
@@ -23,8 +26,8 @@ from modelyard.operators import graphs
 from modelyard.operators.entities import business_links
 from modelyard.operators.frames import first_rows, tagged_union
 from modelyard.operators.grain import ENTITY
-from modelyard.operators.joins import fan_out, lookup
-from modelyard.scratch import checkpoint, materialize, measured
+from modelyard.operators.joins import fan_out, lookup, shuffled
+from modelyard.scratch import materialize, measured
 
 MIN_SIMILARITY = 0.5
 
@@ -40,7 +43,10 @@ LONE_ATTRIBUTE = 0.7
 # The words in which two names differ may be one typing slip apart for every so many letters.
 LETTERS_PER_SLIP = 3
 
-_PAIR = (*ENTITY, "matched_entity")
+_SHAPES = ("attributes", "links")
+
+# An entity's standing is a unique number. Within an area, the better established entity has the lower one.
+_PAIR = ("standing", "rival")
 
 
 def resolve(
@@ -53,20 +59,26 @@ def resolve(
     name = F.min("table_name")
     words = F.array_union(subject_stems(name), F.regexp_extract_all(name, F.lit(r"\p{L}([0-9]+)")))
     counted = entities.groupBy(*ENTITY).agg(F.count_distinct("model").alias("n_models"), words.alias("words"))
-    standing = F.expr("struct(-n_models, length(entity), entity)")
-    usage, n_entities = measured(counted.withColumn("standing", standing), F.count("*"), materialize)
-    links = materialize(business_links(links).where("from_entity != to_entity"))
-    vectors = materialize(_unit_vectors(_features(entities, attributes, links), usage, n_entities))
-    kinds = vectors.groupBy(*ENTITY).agg(F.collect_set("evidence").alias("kinds"))
-    profiles = materialize(usage.join(kinds, list(ENTITY)).select(*ENTITY, "words", "kinds"))
-
-    def closest(candidates: DataFrame) -> DataFrame:
-        scored = _similarities(_compatible(candidates, profiles, links), vectors)
-        close = scored.where(F.col("similarity") >= min_similarity)
-        return materialize(first_rows(close, ENTITY, [F.desc("similarity"), "matched_entity"]))
-
-    anchored = closest(_anchors(vectors))
-    matches = closest(_all_candidates(vectors, anchored, min_similarity).select(*_PAIR).union(anchored.select(*_PAIR)))
+    ranked = materialize(counted).orderBy("area", F.desc("n_models"), F.length("entity"), "entity")
+    numbered = ranked.withColumn("standing", F.monotonically_increasing_id())
+    usage, n_entities = measured(numbered, F.count("*"), materialize)
+    links = business_links(links).where("from_entity != to_entity")
+    links = materialize(links.select("area", "from_entity", "to_entity", "from_column", "to_table"))
+    features = materialize(_features(entities, attributes, links).join(shuffled(usage), list(ENTITY), "left"))
+    profiles = materialize(_profiles(features, n_entities))
+
+    def close(candidates: DataFrame, but: DataFrame) -> DataFrame:
+        pairs = candidates.select(*_PAIR).distinct().join(shuffled(but), list(_PAIR), "left_anti")
+        return _similarities(pairs, profiles).where(F.col("similarity") >= min_similarity)
+
+    def closest(scored: DataFrame) -> DataFrame:
+        return materialize(first_rows(scored, ["standing"], [F.desc("similarity"), "matched_entity"]))
+
+    # A link between two entities shows that they are two things.
+    linked, anchors = materialize(_linked(links, usage)), materialize(_anchors(profiles))
+    anchored = closest(close(anchors, but=linked))
+    others = close(_all_candidates(profiles, anchored, min_similarity), but=linked.union(anchors))
+    matches = closest(others.unionByName(anchored))
 
     # Every match leads to a better established entity, so each group is a tree with one root.
     edges = matches.selectExpr("area", "entity AS source", "matched_entity AS target")
@@ -81,7 +93,7 @@ def resolve(
 
 
 def _features(entities: DataFrame, attributes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each entity's distinct hashed features. A letter pair is not ``telling`` enough to seek matches by."""
+    """Each entity's sets of hashed features by kind. Of its name, only ``whole_words`` serve to seek matches by."""
 
     def subject(name: Text) -> Column:
         return F.array_join(F.sort_array(subject_stems(name)), " ")
@@ -99,60 +111,86 @@ def _features(entities: DataFrame, attributes: DataFrame, links: DataFrame) -> D
         ),
     }
     hashed = tagged_union(found, "evidence").selectExpr(
-        *ENTITY, "evidence", "xxhash64(evidence, text) AS feature", "length(text) AS n_letters"
+        *ENTITY, "evidence", "if(text != '', xxhash64(evidence, text), NULL) AS feature", "length(text) AS n_letters"
+    )
+    sets = {kind: f"evidence = '{kind}'" for kind in SHARES} | {"whole_words": "evidence = 'name' AND n_letters > 2"}
+    return hashed.groupBy(*ENTITY).agg(
+        *(F.expr(f"collect_set(feature) FILTER (WHERE {belongs}) AS {name}") for name, belongs in sets.items())
     )
-    telling = F.expr("evidence != 'name' OR n_letters > 2")
-    return checkpoint(hashed.distinct()).where("n_letters > 0").withColumn("telling", telling)
 
 
-def _unit_vectors(features: DataFrame, usage: DataFrame, n_entities: int) -> DataFrame:
-    """A unit vector per entity and kind of evidence, with the length ``remaining`` from each feature on.
+def _profiles(features: DataFrame, n_entities: int) -> DataFrame:
+    """Each catalogued entity with a unit vector, as a map, per kind of evidence, and the ``leads`` to seek it by.
 
-    Features are taken in one order for all entities: the telling ones first, and of those the rarest.
+    A lead is a feature with its ``reach``: the length that remains of the vector from that feature on, when
+    features are taken in one order for all entities, the rarest first. A word of the name always reaches 1.
     """
-    rarity = (
-        features.groupBy("evidence", "feature")
-        .count()
-        .selectExpr("feature", f"if(evidence = 'name', 1, ln(1 + {n_entities} / count)) AS rarity")
+    held = features.select("standing", F.posexplode(F.array(*_SHAPES)).alias("shape", "features"))
+    held = held.select("standing", "shape", F.explode("features").alias("feature"))
+    counted = lookup(held.where("standing IS NOT NULL"), shuffled(held.groupBy("feature").count()), ["feature"])
+    vector = Window.partitionBy("standing", "shape")
+    rarity = F.log(1 + n_entities / F.col("count"))
+    squares = F.sum(rarity**2)
+    is_lone = (F.col("shape") == _SHAPES.index("attributes")) & (F.count("*").over(vector) == 1)
+    weighted = counted.repartition("standing").withColumns(
+        {
+            "weight": F.when(is_lone, LONE_ATTRIBUTE).otherwise(1) * rarity / F.sqrt(squares.over(vector)),
+            "reach": F.sqrt(squares.over(vector.orderBy(rarity, "feature")) / squares.over(vector)) + 1e-9,
+        }
     )
-    vector = Window.partitionBy(*ENTITY, "evidence")
-    squares = F.sum(F.col("rarity") ** 2)
-    remaining = squares.over(vector.orderBy("telling", "rarity", "feature")) / squares.over(vector)
-    is_lone = (F.col("evidence") == "attributes") & (F.count("*").over(vector) == 1)
-    length = F.when(is_lone, LONE_ATTRIBUTE).otherwise(1)
-    weighted = lookup(lookup(features, rarity, ["feature"], "inner"), usage, ENTITY, "inner")
-    return weighted.select(
-        *ENTITY,
-        "standing",
-        "evidence",
-        "feature",
-        "telling",
-        (length * F.col("rarity") / F.sqrt(squares.over(vector))).alias("weight"),
-        F.sqrt(remaining).alias("remaining"),
+    as_map = "map_from_entries(collect_list(struct(feature, weight)) FILTER (WHERE shape = {})) AS {}"
+    shapes = weighted.groupBy("standing").agg(
+        *(F.expr(as_map.format(*shape)) for shape in enumerate(_SHAPES)),
+        F.expr("collect_list(struct(feature, reach)) AS leads"),
     )
+    word_leads = "transform(whole_words, word -> struct(word AS feature, 1D AS reach))"
+    return (
+        features.where("standing IS NOT NULL")
+        .drop(*_SHAPES)
+        .join(shuffled(shapes), "standing", "left")
+        .selectExpr(
+            *ENTITY,
+            "standing",
+            "words",
+            "map_from_arrays(name, array_repeat(try_divide(1, sqrt(size(name))), size(name))) AS name",
+            *_SHAPES,
+            f"concat({word_leads}, coalesce(leads, array())) AS leads",
+        )
+    )
+
+
+def _leads(profiles: DataFrame, *keep: str) -> DataFrame:
+    """A row per lead. Its ``feature`` now stands for the area as well."""
+    leads = profiles.select("area", "standing", *keep, F.inline("leads"))
+    return leads.withColumn("feature", F.xxhash64("area", "feature")).drop("area")
 
 
-def _anchors(vectors: DataFrame) -> DataFrame:
-    telling = vectors.where("telling")
-    anchors = telling.groupBy("area", "feature").agg(F.expr("min(standing).entity AS matched_entity"))
-    return lookup(telling, anchors, ["area", "feature"], "inner").where("entity != matched_entity")
+def _linked(links: DataFrame, usage: DataFrame) -> DataFrame:
+    ends = links.select("area", "from_entity", "to_entity").distinct()
+    for end in ("from", "to"):
+        numbers = usage.selectExpr("area", f"entity AS {end}_entity", f"standing AS {end}_end")
+        ends = lookup(ends, shuffled(numbers), ["area", f"{end}_entity"], "inner")
+    return ends.selectExpr("stack(2, from_end, to_end, to_end, from_end) AS (standing, rival)")
 
 
-def _all_candidates(vectors: DataFrame, anchored: DataFrame, min_similarity: float) -> DataFrame:
+def _anchors(profiles: DataFrame) -> DataFrame:
+    leads = _leads(profiles)
+    anchors = leads.groupBy("feature").agg(F.min("standing").alias("rival"))
+    return lookup(leads, shuffled(anchors), ["feature"], "inner").where("rival < standing").select(*_PAIR).distinct()
+
+
+def _all_candidates(profiles: DataFrame, anchored: DataFrame, min_similarity: float) -> DataFrame:
     """All that could be as close as the anchor.
 
     A cosine is at most the product of what remains at the first shared feature.
     """
-    reach = F.expr("if(evidence = 'name', 1, remaining + 1e-9)")
-    leading = vectors.where("telling").withColumn("reach", reach).where(F.col("reach") >= min_similarity)
-    others = leading.selectExpr(
-        "area", "feature", "entity AS matched_entity", "standing AS rival", "reach AS its_reach"
-    )
+    others = _leads(profiles, "words").where(F.col("reach") >= min_similarity)
+    others = others.selectExpr("feature", "standing AS rival", "words AS its_words", "reach AS its_reach")
     needed = F.greatest(F.lit(min_similarity), _least_cosine(F.col("similarity") - 1e-6))
-    seeking = lookup(leading, anchored.select(*ENTITY, "similarity"), ENTITY).withColumn("needed", needed)
-    return fan_out(seeking.where("reach >= needed"), others, ["area", "feature"]).where(
-        "rival < standing AND reach * its_reach >= needed"
-    )
+    bounded = profiles.join(shuffled(anchored.select("standing", "similarity")), "standing", "left")
+    seeking = _leads(bounded.withColumn("needed", needed), "words", "needed").where("reach >= needed")
+    pairs = fan_out(shuffled(seeking), shuffled(others), ["feature"])
+    return pairs.where(F.expr("rival < standing AND reach * its_reach >= needed") & ~_named_apart())
 
 
 def _least_cosine(similarity: Column) -> Column:
@@ -163,34 +201,33 @@ def _least_cosine(similarity: Column) -> Column:
     return F.least(*((similarity * (name + share + DOUBT * (sum(shapes) - share)) - name) / share for share in held))
 
 
-def _compatible(candidates: DataFrame, profiles: DataFrame, links: DataFrame) -> DataFrame:
-    """The distinct pairs that nothing shows to be two things, with the ``kinds`` of evidence that both have.
+def _named_apart() -> Column:
+    """Whether two names share a word and go on differently, which shows them to be two things.
 
-    A link between them shows it. So do names that share a word and go on differently, as ``Tipo Bus`` and
-    ``Tipo Tarifa`` or ``Nivel1`` and ``Nivel2`` do.
+    ``Tipo Bus`` and ``Tipo Tarifa`` do, and so do ``Nivel1`` and ``Nivel2``.
     """
-    linked = links.selectExpr(
-        "area", "stack(2, from_entity, to_entity, to_entity, from_entity) AS (entity, matched_entity)"
-    )
-    pairs = candidates.select(*_PAIR).distinct().join(linked, list(_PAIR), "left_anti")
-    others = profiles.selectExpr("area", "entity AS matched_entity", "words AS its_words", "kinds AS its_kinds")
     own, its = (F.array_join(F.array_except(*sides), "") for sides in (("words", "its_words"), ("its_words", "words")))
     n_letters = F.least(F.length(own), F.length(its))
     differ = (n_letters > 0) & (F.levenshtein(own, its) * LETTERS_PER_SLIP > n_letters)
-    return (
-        lookup(lookup(pairs, profiles, ENTITY, "inner"), others, ["area", "matched_entity"], "inner")
-        .where(~(F.arrays_overlap("words", "its_words") & differ))
-        .select(*_PAIR, F.array_intersect("kinds", "its_kinds").alias("kinds"))
-    )
+    return F.arrays_overlap("words", "its_words") & differ
+
+
+def _similarities(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pairs that are not named apart, with the names of both entities and their ``similarity``."""
 
+    def cosine(kind: str) -> Column:
+        products = f"map_values(map_zip_with({kind}, its_{kind}, (feature, own, its) -> coalesce(own * its, 0D)))"
+        return F.expr(f"coalesce(aggregate({products}, 0D, (sum, product) -> sum + product), 0D)")
 
-def _similarities(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     at_stake = sum(
-        F.when(F.array_contains("kinds", kind), share).otherwise(DOUBT * share) for kind, share in SHARES.items()
+        F.when(F.expr(f"size({kind}) > 0 AND size(its_{kind}) > 0"), share).otherwise(DOUBT * share)
+        for kind, share in SHARES.items()
     )
-    share = F.coalesce(*(F.when(F.col("evidence") == kind, share) for kind, share in SHARES.items()))
-    others = vectors.selectExpr("area", "entity AS matched_entity", "feature", "weight AS its_weight")
-    own = lookup(pairs.select(*_PAIR, at_stake.alias("at_stake")), vectors, ENTITY, "inner")
-    # Sums of doubles vary in their last digits with the order of rows; ties must not be broken by that.
-    similarity = F.bround(F.sum(share * F.expr("weight * its_weight / at_stake")), 6).alias("similarity")
-    return lookup(own, others, ["area", "matched_entity", "feature"], "inner").groupBy(*_PAIR).agg(similarity)
+    described = (*ENTITY, "words", *SHARES)
+    others = profiles.selectExpr("standing AS rival", *(f"{name} AS its_{name}" for name in described))
+    own = lookup(pairs, shuffled(profiles.select("standing", *described)), ["standing"], "inner")
+    both = lookup(own, shuffled(others), ["rival"], "inner").where(F.expr("area = its_area") & ~_named_apart())
+    # Sums of doubles vary in their last digits with the order of terms; ties must not be broken by that.
+    similarity = F.bround(sum(share * cosine(kind) for kind, share in SHARES.items()) / at_stake, 6)
+    scored = both.withColumns({"matched_entity": F.col("its_entity"), "similarity": similarity})
+    return materialize(scored.select("standing", *ENTITY, "matched_entity", "similarity"))
