@@ -6,6 +6,7 @@ the share that link to that very entity. For a name that was never seen, an attr
 subjects, with the share learned over all such matches of the same form.
 
 Candidates are thus found by equi-joins on subjects. No model's attributes are paired with all its entities.
+Models travel as numbers, and the joins that need every attribute are made once for learning and proposing.
 """
 
 from __future__ import annotations
@@ -20,28 +21,44 @@ from modelyard.functions.words import KEY_STEMS, stems, subject_stems
 from modelyard.learning.classifier import is_held_out
 from modelyard.operators.frames import first_rows, union_all
 from modelyard.operators.grain import MODEL
-from modelyard.operators.joins import flag, lookup
+from modelyard.operators.joins import flag, lookup, shuffled
 from modelyard.scratch import materialize
 
 MIN_SCORE = 0.5
 
-_CHILD = (*MODEL, "from_entity", "from_attribute")
+_CHILD = ("model_id", "from_entity", "from_attribute")
 _LINK = (*_CHILD, "to_entity")
+_NAMED_LINK = (*MODEL, *_LINK[1:])
 _SUBJECTS = "array_union({0}, array(array_join(sort_array({0}), ' ')))"
 
 
 class Subjects(NamedTuple):
-    """The attributes of every model with their cues, and its entities once under each of their subjects."""
+    """What the names in every model say, before any link is looked at.
+
+    Attributes:
+        models: The ``model_id`` by which the other frames know each model.
+        children: The attributes with their cues.
+        parents: The entities, once under each of their subjects.
+        choices: The entities that each subject can mean.
+        by_form: Where the own subjects of each attribute lead.
+    """
 
+    models: DataFrame
     children: DataFrame
     parents: DataFrame
+    choices: DataFrame
+    by_form: DataFrame
 
 
 def subjects(attributes: DataFrame) -> Subjects:
     """Give each entity its subjects, and each attribute two cues: its ``name`` and the ``form`` of that name."""
+    models = materialize(attributes.select(*MODEL).distinct().withColumn("model_id", F.monotonically_increasing_id()))
     header = declared_name(F.col("column_name"))
     described = (
-        attributes.groupBy(*MODEL, F.col("entity").alias("from_entity"), F.col("attribute").alias("from_attribute"))
+        _numbered(attributes, models)
+        .selectExpr("model_id", "entity AS from_entity", "attribute AS from_attribute", "table_name", "column_name")
+        .repartition("model_id", "from_entity")
+        .groupBy(*_CHILD)
         .agg(F.min("table_name").alias("table_name"), F.min("column_name").alias("column_name"))
         .withColumns(
             {
@@ -62,23 +79,25 @@ def subjects(attributes: DataFrame) -> Subjects:
             f"concat_ws(':', 'form', {at_home}, keyed, size(words) = 1) AS form",
         )
     )
-    parents = (
-        children.groupBy(*MODEL, F.col("from_entity").alias("to_entity"))
+    parents = materialize(
+        children.groupBy("model_id", F.col("from_entity").alias("to_entity"))
         .agg(F.min("home").alias("home"), F.count("*").alias("width"))
-        .selectExpr(
-            *MODEL, "to_entity", "struct(size(home), -width) AS fit", f"explode({_SUBJECTS.format('home')}) AS subject"
-        )
+        .withColumn("fit", F.expr("struct(size(home), -width)"))
+        .selectExpr("model_id", "to_entity", "fit", f"explode({_SUBJECTS.format('home')}) AS subject")
     )
-    return Subjects(children, materialize(parents))
+    choices = materialize(_choices(parents))
+    return Subjects(models, children, parents, choices, materialize(_by_form(children, choices)))
 
 
 def learn_rules(described: Subjects, links: DataFrame) -> DataFrame:
     """``cue, target, score`` from the models that are not held out and declare any link at all."""
-    declared = materialize(links.where(~is_held_out()).select(*_LINK).where("from_entity != to_entity").distinct())
-    taught = lookup(declared.join(described.children, list(_CHILD)), described.parents, [*MODEL, "to_entity"], "inner")
+    declared = materialize(_declared(links.where(~is_held_out()), described.models))
+    taught = declared.join(shuffled(described.children), list(_CHILD))
+    taught = lookup(taught, shuffled(described.parents), ["model_id", "to_entity"], "inner")
     seen = taught.selectExpr("name AS cue", "subject AS target").distinct()
-    pupils = lookup(described.children, declared.select(*MODEL).distinct(), MODEL, "left_semi")
-    chances = flag(_candidates(pupils, described.parents, seen), declared, _LINK, "linked")
+    pupils = shuffled(declared.select("model_id").distinct())
+    candidates = lookup(_candidates(described, seen), pupils, ["model_id"], "left_semi")
+    chances = flag(shuffled(candidates), declared, _LINK, "linked")
     # One failure is assumed beforehand, so that a single example does not make a rule.
     return chances.groupBy("cue", "target").agg(F.expr("count_if(linked) / (count(*) + 1) AS score"))
 
@@ -86,22 +105,22 @@ def learn_rules(described: Subjects, links: DataFrame) -> DataFrame:
 def propose(described: Subjects, rules: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Each attribute's best-scoring other entity, if a link to it is likelier than ``min_score``."""
     likely = rules.where(F.col("score") > min_score)
-    candidates = _candidates(described.children, described.parents, likely.drop("score"))
-    scored = lookup(candidates, likely, ["cue", "target"], "inner")
-    return first_rows(scored, _CHILD, [F.desc("score"), "to_entity"]).select(*_LINK, "score")
+    scored = lookup(_candidates(described, likely.drop("score")), likely, ["cue", "target"], "inner")
+    best = first_rows(scored, _CHILD, [F.desc("score"), "to_entity"])
+    return lookup(best, shuffled(described.models), ["model_id"], "inner").select(*_NAMED_LINK, "score")
 
 
 def mark_declared(proposals: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``held_out``, and ``declared`` for the proposals that their model already has."""
-    marked = flag(proposals, links, _LINK, "declared").withColumn("held_out", is_held_out())
-    return marked.select(*_LINK, "held_out", "score", "declared")
+    marked = flag(shuffled(proposals), links, _NAMED_LINK, "declared").withColumn("held_out", is_held_out())
+    return marked.select(*_NAMED_LINK, "held_out", "score", "declared")
 
 
 def evaluate(marked: DataFrame, described: Subjects, links: DataFrame) -> DataFrame:
     """Precision and recall on the held-out models, over the links whose two ends are catalogued."""
-    findable = links.where(is_held_out()).select(*_LINK).where("from_entity != to_entity").distinct()
-    findable = findable.join(described.children, list(_CHILD), "left_semi")
-    findable = lookup(findable, described.parents, [*MODEL, "to_entity"], "left_semi")
+    findable = _declared(links.where(is_held_out()), described.models)
+    findable = findable.join(shuffled(described.children), list(_CHILD), "left_semi")
+    findable = lookup(findable, shuffled(described.parents), ["model_id", "to_entity"], "left_semi")
     both = marked.where("held_out").select("declared").unionByName(findable.selectExpr("boolean(NULL) AS declared"))
     return both.selectExpr(
         "try_divide(count_if(declared), count(declared)) AS precision",
@@ -109,42 +128,57 @@ def evaluate(marked: DataFrame, described: Subjects, links: DataFrame) -> DataFr
     )
 
 
-def _candidates(children: DataFrame, parents: DataFrame, name_rules: DataFrame) -> DataFrame:
-    """Each attribute with every ``cue, target`` that applies to it and the entity that it leads to.
+def _numbered(rows: DataFrame, models: DataFrame) -> DataFrame:
+    return lookup(rows, shuffled(models), MODEL, "inner").drop(*MODEL)
+
+
+def _declared(links: DataFrame, models: DataFrame) -> DataFrame:
+    return _numbered(links.select(*_NAMED_LINK).where("from_entity != to_entity"), models).distinct()
+
+
+def _choices(parents: DataFrame) -> DataFrame:
+    """Of the entities under one subject, that with the fewest words and then the most attributes is meant.
 
-    Of the entities under one subject, that with the fewest words and then the most attributes is meant.
     Keeping the best two is therefore exact: the second is needed only by the attributes of the first.
     """
-    best = first_rows(parents, [*MODEL, "subject"], ["fit", "to_entity"], limit=2).groupBy(*MODEL, "subject")
-    choices = materialize(best.agg(F.expr("sort_array(collect_list(struct(fit, to_entity))).to_entity AS choices")))
-    by_own_words = children.selectExpr(
-        *_CHILD, "form AS cue", "words", f"explode({_SUBJECTS.format('words')}) AS subject"
-    )
-    target = F.expr("if(size(words) > 1 AND array_contains(words, subject), '(a word)', '(all words)')")
-    by_form = lookup(by_own_words.withColumn("target", target), choices, [*MODEL, "subject"], "inner")
-    by_name = _apply(
-        name_rules, children.selectExpr(*_CHILD, "name AS cue"), choices.withColumnRenamed("subject", "target")
-    )
-    return (
-        union_all([by_form, by_name])
-        .selectExpr(*_CHILD, "cue", "target", "get(array_remove(choices, from_entity), 0) AS to_entity")
-        .where("to_entity IS NOT NULL")
-    )
+    best = first_rows(parents, ["model_id", "subject"], ["fit", "to_entity"], limit=2).groupBy("model_id", "subject")
+    return best.agg(F.expr("sort_array(collect_list(struct(fit, to_entity))).to_entity AS choices"))
+
+
+def _chosen(aimed: DataFrame) -> DataFrame:
+    chosen = aimed.selectExpr(*_CHILD, "cue", "target", "get(array_remove(choices, from_entity), 0) AS to_entity")
+    return chosen.where("to_entity IS NOT NULL")
+
+
+def _by_form(children: DataFrame, choices: DataFrame) -> DataFrame:
+    own = children.selectExpr(*_CHILD, "form AS cue", "words", f"explode({_SUBJECTS.format('words')}) AS subject")
+    own = own.withColumn("in_part", F.expr("size(words) > 1 AND array_contains(words, subject)"))
+    aimed = lookup(own, shuffled(choices), ["model_id", "subject"], "inner")
+    return _chosen(aimed.withColumn("target", F.expr("if(in_part, '(a word)', '(all words)')")))
+
+
+def _candidates(described: Subjects, name_rules: DataFrame) -> DataFrame:
+    """Each attribute with every ``cue, target`` that applies to it and the entity that it leads to."""
+    cued = described.children.selectExpr(*_CHILD, "name AS cue")
+    by_name = _apply(name_rules, cued, described.choices.withColumnRenamed("subject", "target"))
+    return union_all([described.by_form, _chosen(by_name)])
 
 
 def _apply(rules: DataFrame, cued: DataFrame, aimed_at: DataFrame) -> DataFrame:
     """Each rule wherever a model has both its ``cue`` and its ``target``.
 
     A rule is spread over the models of the rarer of the two. So a common name with many rare targets
-    costs little, and no rule has to be dropped.
+    costs little, and no rule has to be dropped. Attributes that no rule speaks of leave first.
     """
+    rules = materialize(rules)
+    cued = materialize(lookup(cued, shuffled(rules.select("cue").distinct()), ["cue"], "left_semi"))
     sides = {"cue": cued, "target": aimed_at}
     for side, rows in sides.items():
-        rules = lookup(rules, rows.groupBy(side).agg(F.count("*").alias(f"n_{side}")), [side], "inner")
+        rules = lookup(rules, shuffled(rows.groupBy(side).agg(F.count("*").alias(f"n_{side}"))), [side], "inner")
     rules = materialize(rules.selectExpr(*sides, "if(n_cue <= n_target, 'cue', 'target') AS rarer"))
 
     def starting_from(rarer: str, commoner: str) -> DataFrame:
-        spread = lookup(sides[rarer], rules.where(F.col("rarer") == rarer), [rarer], "inner")
-        return lookup(spread, sides[commoner], [*MODEL, commoner], "inner")
+        spread = lookup(shuffled(sides[rarer]), rules.where(F.col("rarer") == rarer), [rarer], "inner")
+        return lookup(spread, shuffled(sides[commoner]), ["model_id", commoner], "inner")
 
     return starting_from("cue", "target").unionByName(starting_from("target", "cue"))
