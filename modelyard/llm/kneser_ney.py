@@ -47,6 +47,13 @@ def bigram_hashes(hashes: np.ndarray) -> np.ndarray:
     return (scramble(~hashes[:-1]) + hashes[1:])[hashes[1:] != TEXT_START]
 
 
+def bigram_hashes_of(vocabulary: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The :func:`bigram_hashes` of ``vocabulary[ids]``, for which each distinct word is scrambled only once."""
+    hashes = scramble(~vocabulary).take(ids[:-1])
+    hashes += vocabulary.take(ids[1:])
+    return hashes[ids[1:] != TEXT_START]
+
+
 @dataclass(frozen=True)
 class Bigrams:
     """The distinct bigrams of consecutive texts.
@@ -67,7 +74,7 @@ class Bigrams:
     @classmethod
     def of(cls, vocabulary: np.ndarray, ids: np.ndarray) -> Bigrams:
         """From the distinct :func:`word_hashes`, and the place of every hash among them."""
-        hashes, sequence = np.unique(bigram_hashes(vocabulary[ids]), return_inverse=True)
+        hashes, sequence = np.unique(bigram_hashes_of(vocabulary, ids), return_inverse=True)
         contexts, words = np.empty((2, len(hashes)), np.int32)
         is_word = ids[1:] != TEXT_START
         contexts[sequence], words[sequence] = ids[:-1][is_word], ids[1:][is_word]
@@ -154,20 +161,24 @@ class Smoothing:
         """
         losers, lost, n_lost = bigrams.of_texts(left_out)
         before, after = counts[lost], counts[lost] - n_lost
-        owners, asked, n_asked = bigrams.of_texts(texts)
+        itself = np.array_equal(texts, left_out)
+        owners, asked, n_asked = (losers, lost, n_lost) if itself else bigrams.of_texts(texts)
 
         def losses(lost_keys: np.ndarray, keys: np.ndarray, *amounts: np.ndarray) -> np.ndarray:
             """For each asked key, the sums of the amounts that its text loses under that key."""
-            pairs = np.concatenate([losers << 32 | lost_keys, owners << 32 | keys])
+            pairs = losers << 32 | lost_keys
+            pairs = pairs if itself else np.concatenate([pairs, owners << 32 | keys])
             distinct, places = np.unique(pairs, return_inverse=True)
-            losing, asking = np.split(places, [len(losers)])
+            losing, asking = (places, places) if itself else np.split(places, [len(losers)])
             return np.array([np.bincount(losing, amount, len(distinct))[asking] for amount in amounts], np.int64)
 
-        followers = [(np.minimum(before, 3) == kind).astype(int) - (np.minimum(after, 3) == kind) for kind in (1, 2, 3)]
+        was, becomes = np.minimum(before, 3), np.minimum(after, 3)
+        followers = [(was == kind).astype(float) - (becomes == kind) for kind in (1, 2, 3)]
         contexts, words = bigrams.contexts[asked], bigrams.words[asked]
-        remaining = counts[asked] - losses(lost, asked, n_lost)[0]
-        of_contexts = figures[:, contexts] - losses(bigrams.contexts[lost], contexts, n_lost, *followers, 0 * n_lost)
-        of_words = figures[-1:, words] - losses(bigrams.words[lost], words, after == 0)
+        remaining = after if itself else counts[asked] - losses(lost, asked, n_lost)[0]
+        of_contexts = figures.take(contexts, axis=1)
+        of_contexts[:-1] -= losses(bigrams.contexts[lost], contexts, n_lost, *followers)
+        of_words = figures[-1:].take(words, axis=1) - losses(bigrams.words[lost], words, after == 0)
 
         pairs, n_vanished = np.unique((losers << 32 | bigrams.words[lost])[after == 0], return_counts=True)
         continuations, discount = figures[-1, pairs & 0xFFFFFFFF], self.unigram_discounts

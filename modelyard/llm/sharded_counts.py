@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.scratch import materialize
+from modelyard.scratch import materialize, passing_tables
 
 MAX_FAN_OUT = 2048
 QUESTIONS = "sender long, range long, gaps binary, counts binary"
@@ -59,6 +59,11 @@ class CountingTree:
         """The leaves of the tree."""
         return self.fan_out * self._shards_per_range
 
+    @property
+    def range_span(self) -> np.uint64:
+        """The hashes that one ``range`` of the questions covers."""
+        return np.uint64(self.shard_span * self._shards_per_range)
+
     @property
     def _shards_per_range(self) -> int:
         return self.fan_out**self.n_relay_levels
@@ -72,8 +77,7 @@ class CountingTree:
 
         A negative sender only tells and gets no answer. As ``~sender``, a block can take back counts that it sent.
         """
-        span = np.uint64(self.shard_span * self._shards_per_range)
-        ranges, offsets = np.divmod(hashes.astype(np.uint64, copy=False), span)
+        ranges, offsets = np.divmod(hashes.astype(np.uint64, copy=False), self.range_span)
         ranges, starts = np.unique(ranges.view(np.int64), return_index=True)
         return pa.table(
             {
@@ -99,9 +103,10 @@ class CountingTree:
         def hand_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
             return self._replies(asked, counts_of(answered, self.width), self._merge(asked)[2])
 
-        relayed = materialize(self._with_relay(questions)).groupBy("relay")
-        answers, summaries = self._below.answer(relayed.applyInArrow(self._pass_on(), QUESTIONS), summarize)
-        return relayed.cogroup(answers.groupBy("sender")).applyInArrow(hand_back, ANSWERS), summaries
+        with passing_tables(questions.sparkSession) as keep:
+            relayed = keep(self._with_relay(questions)).groupBy("relay")
+            answers, summaries = self._below.answer(relayed.applyInArrow(self._pass_on(), QUESTIONS), summarize)
+            return materialize(relayed.cogroup(answers.groupBy("sender")).applyInArrow(hand_back, ANSWERS)), summaries
 
     def totals(self, questions: DataFrame) -> DataFrame:
         """A row per shard: the packed ``gaps`` between its sorted hashes, from zero, and their ``counts``."""

@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -224,3 +225,19 @@ def test_copies_neither_save_junk_nor_sink_sound_text_and_stock_phrases_fall_bel
     assert Counter((row.kind, row.kept, row.perplexity < row.min_perplexity) for row in judged) == {
         (kind, kind == "sound", kind == "below"): len(of_kind) for kind, of_kind in texts.items()
     }
+
+
+def test_a_corpus_of_several_shards_is_counted_in_waves_that_leave_no_questions_behind(spark, monkeypatch, texts):
+    monkeypatch.setattr(perplexity, "TEXT_BYTES_PER_SHARD", sum(len((text or "").encode()) for text in texts) // 8)
+    answer, ranges = sharded_counts.CountingTree.answer, []
+
+    def watched(tree, questions, summarize):
+        answers, summaries = answer(tree, questions, summarize)
+        ranges.append(answers.select("range").distinct().count() / tree.n_shards)
+        return answers, summaries
+
+    monkeypatch.setattr(sharded_counts.CountingTree, "answer", watched)
+    rows = by_id(perplexities(texts_frame(spark, texts).repartition(3)))
+    assert [row.perplexity for row in rows] == pytest.approx(perplexities_by_retraining(texts))
+    assert sum(ranges) == pytest.approx(2) and max(ranges) < 0.4
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("passing-*"))
