load_warehouse_end_to_end: join rows to their plan once

Symptom: The load shuffled many times the bytes that it read.
Evidence: Whole rows met their table's plan three times, and both history shuffles carried every keyed row with two copies of its cells.
Fix: Keyed rows are stored once and feed the quarantine, the history and a new key_counts relation that the accounts read. Unversioned tables pick each key's row in one shuffle, and versioned rows travel with one copy of their cells.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1635 -> 1325 s, shuffle 7.22 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.41 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 797 -> 319 MB; at 6 GB of input CPU 6349 -> 4782 s, shuffle 46.32 -> 24.73 GB, spill 3.81 -> 4.48 GB, read 7.84 -> 9.27 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 1108 -> 906 MB; with hot keys, at 1 GB of input CPU 1369 -> 994 s, shuffle 5.05 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.99 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 449 -> 201 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions import cells
 from modelyard.functions.names import bronze_object, canonical_name, lineage_key
-from modelyard.operators.exports import distinct_rows, join_on, tasks_for, with_key_value
+from modelyard.operators.exports import distinct_rows, join_on, tasks_for
 from modelyard.operators.frames import union_all
 from modelyard.operators.grain import SNAPSHOT, TABLE
 from modelyard.operators.joins import lookup
@@ -68,26 +68,28 @@ def load_report(screened: DataFrame) -> DataFrame:
     )
 
 
-def account_for_rows(screened: DataFrame, table_plans: DataFrame, refined: DataFrame) -> DataFrame:
-    """Per snapshot of the raw layer, where its rows ended up. Each row counts for the first step that dropped it."""
-    is_landed = F.col("zone") == LANDED
-    planned = join_on(screened, TABLE).lookup(screened, table_plans.select(*TABLE, "pk_attribute"))
-    keyed = with_key_value(planned).withColumn("key_value", F.when(is_landed, F.col("key_value")))
-    delivered = keyed.groupBy(*SNAPSHOT).agg(
-        F.count("*").alias("n_exported"),
-        F.count_if(~is_landed).alias("n_quarantined"),
-        F.count_if(is_landed & F.isnull("pk_attribute")).alias("n_unplanned"),
-        F.count("key_value").alias("n_keyed"),
-        F.count_distinct("key_value").alias("n_keys"),
-    )
-    loaded = refined.groupBy(*SNAPSHOT).agg(
-        F.count("*").alias("n_loaded"),
-        F.sum(F.size("values")).alias("n_values"),
-        F.sum(F.size("failed_attributes")).alias("n_failed_casts"),
+def count_keys(keyed: DataFrame) -> DataFrame:
+    """Per snapshot, how many rows have a ``key_value`` and how many different ones they have."""
+    per_key = keyed.where("key_value IS NOT NULL").groupBy(*SNAPSHOT, "key_value").count()
+    return per_key.groupBy(*SNAPSHOT).agg(F.sum("count").alias("n_keyed"), F.count("*").alias("n_keys"))
+
+
+def account_for_rows(
+    screened: DataFrame, table_plans: DataFrame, key_counts: DataFrame, refined: DataFrame
+) -> DataFrame:
+    """Per snapshot of the raw layer, where its rows ended up. Each row counts for the first step that dropped it.
+
+    ``key_counts`` are the :func:`count_keys` of the landed rows of planned tables.
+    """
+    delivered = screened.selectExpr(*SNAPSHOT, "1 AS n_exported", f"int(zone != '{LANDED}') AS n_quarantined")
+    loaded = refined.selectExpr(
+        *SNAPSHOT, "1 AS n_loaded", "size(values) AS n_values", "size(failed_attributes) AS n_failed_casts"
     )
+    counts = union_all([delivered, key_counts, loaded])
+    totals = counts.groupBy(*SNAPSHOT).agg(*(F.sum(name).alias(name) for name in counts.drop(*SNAPSHOT).columns))
     return (
-        delivered.join(loaded, list(SNAPSHOT), "left")
-        .fillna(0)
+        lookup(totals.where("n_exported > 0").fillna(0), table_plans.select(*TABLE, "pk_attribute"), TABLE)
+        .withColumn("n_unplanned", F.expr("if(pk_attribute IS NULL, n_exported - n_quarantined, 0)"))
         .selectExpr(
             *SNAPSHOT,
             "n_exported",

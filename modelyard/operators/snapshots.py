@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from modelyard import labels
 from modelyard.functions import cells
 from modelyard.operators.exports import join_on, with_entity
-from modelyard.operators.frames import first_rows
+from modelyard.operators.frames import first_rows, union_all
 from modelyard.operators.grain import ENTITY, SNAPSHOT, TABLE
 from modelyard.operators.joins import lookup
 
@@ -51,25 +51,34 @@ def changes(exports: DataFrame, primary_keys: DataFrame) -> DataFrame:
 def apply_history(rows: DataFrame) -> DataFrame:
     """Keep the rows that each table's ``history_strategy`` asks for, and add ``valid_to``.
 
-    ``rows`` are :func:`comparable` and also carry their table's ``pk_attribute`` and ``last_snapshot_at``.
+    ``rows`` are landed or :func:`comparable`, and also carry their table's ``pk_attribute`` and ``last_snapshot_at``.
     Feeding the result back in with later, or the same, snapshots gives what one pass over all would give.
     """
+    keyed, is_versioned = _keyed(rows), F.col("history_strategy").eqNullSafe(labels.VERSIONED)
+    return union_all([_versions(keyed.where(is_versioned)), _one_per_key(keyed.where(~is_versioned))])
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    """The rows that alter their key's state, each valid until the next."""
     in_order = Window.partitionBy(*_KEY).orderBy("snapshot_at")
-    strategy = F.col("history_strategy")
-    kept = (
-        F.when(strategy == labels.APPEND_ONLY, F.lag("snapshot_at").over(in_order).isNull())
-        .when(strategy == labels.OVERWRITTEN, F.lead("snapshot_at").over(in_order).isNull())
-        .when(strategy == labels.VERSIONED, ~F.lag("cells").over(in_order).eqNullSafe(F.col("cells")))
-        .otherwise(F.col("snapshot_at") == F.col("last_snapshot_at"))
-    )
+    # The second form of the cells is derived after the last shuffle, so only one form travels.
+    states = first_rows(rows, [*SNAPSHOT, "key_value"], [F.desc("row_id")]).repartition(*_KEY)
     return (
-        first_rows(_keyed(rows), [*SNAPSHOT, "key_value"], [F.desc("row_id")])
-        .withColumn("kept", kept)
-        .where("kept")
-        .withColumn("valid_to", F.when(strategy == labels.VERSIONED, F.lead("snapshot_at").over(in_order)))
-        .drop("kept")
+        comparable(states.withColumn("given_cells", F.col("cells")))
+        .withColumn("altered", ~F.lag("cells").over(in_order).eqNullSafe(F.col("cells")))
+        .where("altered")
+        .withColumns({"valid_to": F.lead("snapshot_at").over(in_order), "cells": F.col("given_cells")})
+        .drop("altered", "given_cells")
     )
 
 
+def _one_per_key(rows: DataFrame) -> DataFrame:
+    """Each key's first row if it is only appended, else its last; without history, only from the newest snapshot."""
+    strategy, snapshot_at = F.col("history_strategy"), F.col("snapshot_at")
+    eligible = strategy.isin(labels.APPEND_ONLY, labels.OVERWRITTEN) | (snapshot_at == F.col("last_snapshot_at"))
+    appended_at = F.when(strategy == labels.APPEND_ONLY, snapshot_at)
+    return first_rows(rows.where(eligible), _KEY, [appended_at.asc_nulls_last(), snapshot_at.desc(), F.desc("row_id")])
+
+
 def _keyed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("key_value", cells.value_of("cells", F.col("pk_attribute"))).where("key_value IS NOT NULL")

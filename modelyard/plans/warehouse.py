@@ -98,14 +98,16 @@ def load_warehouse_end_to_end(spark: SparkSession, data_dir: str, run: Run = DEF
     if not (run.run_id and raw.version_of(workspace.run_id)):
         warehouse.land_snapshots(raw, exports, inputs.table("dict_tables"), workspace.run_id)
     screened = workspace.read(BRONZE, "rows")
-    if not (run.run_id and refined.version_of(workspace.run_id)):
+    finished = run.run_id and refined.version_of(workspace.run_id)
+    # A layer from a release that stored no key counts is built again.
+    if not (finished and "key_counts" in finished.rows):
         landed, tables = screened.where(F.col("zone") == landing.LANDED), exports.select(*TABLE).distinct()
         target_types = targets.target_types(inputs.attributes)
         warehouse.refine(refined, landed, tables, _load_plans(inputs), target_types, workspace.run_id)
 
-    plans = workspace.read(REFINED, "tables")
+    plans, key_counts = workspace.read(REFINED, "tables"), workspace.read(REFINED, "key_counts")
     log_rows(logger, logging.WARNING, "Exported tables without a plan", plans.where("NOT planned").select(*TABLE))
-    accounts = landing.account_for_rows(screened, plans, workspace.read(REFINED, "rows"))
+    accounts = landing.account_for_rows(screened, plans, key_counts, workspace.read(REFINED, "rows"))
     return accounts.join(exports.select(*SNAPSHOT).distinct(), list(SNAPSHOT), "left_semi")
 
 

@@ -83,6 +83,7 @@ REFINED = Layout(
         "rows": Relation(f"{CONFORMED.relations['rows'].schema}, lineage_key string, {_VALIDITY}", sort_by=ENTITY),
         "tables": _TABLE_PLANS,
         "quarantine": Relation(f"{_EXPORT}, pk_attribute string, reason string"),
+        "key_counts": Relation(f"{_SNAPSHOT}, n_keyed bigint, n_keys bigint"),
     },
     key_schema=schemas.TABLE,
     incremental=True,
@@ -134,17 +135,18 @@ def refine(
     """Rebuild some ``tables`` of :data:`REFINED` from all their ``landed`` rows: the kept rows, typed.
 
     The raw layer holds every snapshot, so late and corrected ones need no special care. Keys and changes are
-    compared as raw text, and a failed cast rejects no row.
+    compared as raw text, and a failed cast rejects no row. Each row meets its plan once: the quarantine, the
+    ``key_counts`` and the history all start from that result.
     """
     per_table = export_rows.join_on(landed, TABLE)
     with store.new_version(run_id, scope=tables) as draft:
         delivered = landed.select(*SNAPSHOT).distinct().join(tables, list(TABLE), "left_semi")
         draft.replace(tables=_planned_tables(draft.stored("tables"), delivered, load_plans))
         planned = per_table.lookup(landed, draft.read("tables").where("planned"), "inner")
-        keyless = export_rows.with_key_value(planned).where("key_value IS NULL")
-        draft.replace(quarantine=keyless.withColumn("reason", F.lit("no_key")))
-        kept = snapshots.apply_history(snapshots.comparable(planned.withColumn("raw_cells", F.col("cells"))))
-        kept = materialize(kept.drop("cells").withColumnRenamed("raw_cells", "cells"))
+        keyed = materialize(export_rows.with_key_value(planned).drop("bronze_object", "reason", "zone", "planned"))
+        keyless = keyed.where("key_value IS NULL").withColumn("reason", F.lit("no_key"))
+        draft.replace(quarantine=keyless, key_counts=landing.count_keys(keyed))
+        kept = materialize(snapshots.apply_history(keyed).drop("pk_attribute", "last_snapshot_at"))
         draft.replace(rows=conforming.typed_rows(kept, target_types))
 
 

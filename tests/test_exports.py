@@ -8,12 +8,13 @@ from pathlib import Path
 
 import pytest
 
-from modelyard import Run, sql_text
-from modelyard.operators import conforming, key_checks, key_discovery
+from modelyard import Run, labels, sql_text
+from modelyard.operators import conforming, key_checks, key_discovery, snapshots
 from modelyard.operators.exports import from_table
 from modelyard.plans import warehouse
 from modelyard.sinks.warehouse import BRONZE, CONFORMED, REFINED, land_snapshots
 from modelyard.sinks.workspace import Workspace
+from modelyard.sources.schemas import INPUT_TABLES
 from tests.support import bag, frame, run_sql, stopping_at, write_tables
 
 MAY, JUNE = datetime(2025, 5, 1), datetime(2025, 6, 1)
@@ -209,6 +210,49 @@ def test_the_whole_load_accounts_for_every_row_and_resumes(spark, run, tmp_path)
     assert stored.collect() == [(2, "m::Bus", None, []), (3, "m::Bus", JUNE, ["id"]), (7, "m::Bus", None, ["id"])]
 
 
+def test_a_refined_layer_without_key_counts_is_built_again_and_then_reused(spark, run, tmp_path):
+    exports = [export(1, {"Id": "7"}), export(2, {"Id": "7"}), export(3, {"Id": None})]
+    data_dir, run = write_tables(tmp_path, **VERSIONED_BUS, table_exports=exports), replace(run, run_id="may")
+    Workspace(spark, run).store(REFINED).publish("may", {"rows": Workspace(spark, run).read(REFINED, "rows")})
+    for _ in range(2):
+        accounts = warehouse.load_warehouse_end_to_end(spark, data_dir, run)
+        assert accounts.drop("area", "model").collect() == [("Bus", MAY, 3, 0, 0, 1, 1, 0, 1, 1, 0)]
+    assert len(Workspace(spark, run).store(REFINED).versions()) == 2
+
+
+def test_each_history_policy_copes_with_copies_and_missing_keys(spark):
+    rows = [
+        export(1, {"id": "7", "note": "superseded"}),
+        *[export(2, {"id": "7", "note": None})] * 2,
+        export(3, {"id": "8"}),
+        export(4, {"id": None}),
+        export(5, None),
+        export(6, [], snapshot_at=JUNE),
+        export(7, {"id": "7"}, snapshot_at=JUNE),
+        export(8, {"note": "", "id": "7"}, snapshot_at=JULY),
+        export(9, {"id": ""}, snapshot_at=JULY),
+    ]
+    kept_ids = {
+        labels.APPEND_ONLY: [2, 3, 9],
+        labels.OVERWRITTEN: [3, 8, 9],
+        labels.VERSIONED: [2, 3, 8, 9],
+        labels.NO_HISTORY: [8, 9],
+        None: [8, 9],
+    }
+    plan = "history_strategy string, pk_attribute string, last_snapshot_at timestamp_ntz"
+    planned = frame(
+        spark,
+        f"{INPUT_TABLES['table_exports']}, {plan}",
+        [(*row[:3], str(strategy), *row[4:], strategy, "id", JULY) for row in rows for strategy in kept_ids],
+    )
+    kept = snapshots.apply_history(snapshots.comparable(planned))
+    assert bag(kept.select("history_strategy", "row_id", "valid_to")) == bag(
+        (strategy, row_id, JULY if (strategy, row_id) == (labels.VERSIONED, 2) else None)
+        for strategy, row_ids in kept_ids.items()
+        for row_id in row_ids
+    )
+
+
 def test_the_whole_load_keeps_what_the_sql_of_its_steps_keeps(spark, small_dir):
     def over_landed(name):
         cells = sql_text.statement("land_bronze_snapshots")

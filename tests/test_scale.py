@@ -16,7 +16,7 @@ from modelyard.jobs import JOBS
 from modelyard.operators import conforming, joins, key_checks, key_discovery, landing
 from modelyard.operators.sequences import Sequences, following, position, previous
 from modelyard.sources.tables import read_table
-from tests.support import bag, final_plan, frame, shuffles_of, write_tables
+from tests.support import bag, final_plan, frame, shuffle_volume, shuffles_of, write_tables
 
 
 def rows_per_task(rows):
@@ -148,6 +148,25 @@ def test_cells_are_shuffled_once_to_land_and_twice_to_conform(spark, hot_exports
     assert shuffles_of("cells", conforming.typed_rows(hot_exports, types)) == 2
 
 
+def test_rows_that_no_history_keeps_are_shuffled_only_to_land_and_to_meet_their_plan(spark, tmp_path, many_tasks):
+    random, n_keys, n_snapshots, note_bytes = Random(3), 40, 10, 4_000
+    exports = [
+        (day * n_keys + key, "a", "m", "Trips", datetime(2025, 1, day), [("Id", str(key)), ("Note", note)])
+        for day in range(1, n_snapshots + 1)
+        for key in range(n_keys)
+        for note in [random.randbytes(note_bytes // 2).hex()]
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        table_exports=exports,
+        dict_tables=[("a", "m", "Trips", "HECHO")],
+        dict_columns=[("a", "m", "Trips", name, "string") for name in ("Id", "Note")],
+    )
+    accounts, _, n_bytes = shuffle_volume(spark, lambda: JOBS["load_warehouse_end_to_end"](spark, data_dir))
+    assert sorted(row["n_loaded"] for row in accounts) == [0] * (n_snapshots - 1) + [n_keys]
+    assert n_bytes < 3 * len(exports) * note_bytes
+
+
 def test_a_sliced_scan_shuffles_its_rows_for_the_window_alone(spark, many_tasks):
     rows = spark.range(1_000).selectExpr("id % 2 AS key", "id", "string(id) AS payload")
     assert shuffles_of("payload", Sequences.of(rows, ["key"], ["id"]).scan(place=position()).rows) == 1
