discover_foreign_keys: join only values that tables share

Symptom: The search shuffled many times the bytes that it read.
Evidence: Every distinct value was shuffled three more times after it was counted, though most occur in one table alone and can match nothing.
Fix: One window marks the values that several tables of a model share. Only those meet their field's statistics, once, and fields with too few of them are not tried as children.
Effect: at 1 GB of input CPU 858 -> 643 s, shuffle 7.41 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.57 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 237 -> 201 MB; at 6 GB of input CPU 3245 -> 2396 s, shuffle 49.71 -> 25.02 GB, spill 3.50 -> 3.49 GB, read 9.42 -> 5.12 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 1007 -> 1040 MB; with hot keys, at 1 GB of input CPU 876 -> 666 s, shuffle 8.74 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.65 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions import cells
 from modelyard.operators.exports import join_on, latest_snapshots
 from modelyard.operators.grain import MODEL, TABLE
-from modelyard.operators.joins import SaltedJoin, lookup
+from modelyard.operators.joins import SaltedJoin, lookup, shuffled
 from modelyard.operators.sequences import Sequences, position
 from modelyard.scratch import checkpoint, iterate, materialize
 
@@ -69,24 +69,26 @@ def inclusion_dependencies(
     Values such as ``1`` occur in many fields, and pairing fields through them would be quadratic. But a
     child's most widespread values cannot reach the threshold by themselves, so a parent must also hold one
     of its rarest. Only those propose pairs, which are then counted in full. No pair is missed.
+
+    Most values occur in one table alone. They count for the size of their field and take no part in any join.
     """
 
     def covers(count: str) -> str:
         return f"{count} * {min_containment.denominator} >= n_values * {min_containment.numerator}"
 
     rows = _latest_rows(exports)
-    values = materialize(_value_counts(rows))
-    by_field = SaltedJoin.fitted_to(values, _FIELD, spread_by="raw_value")
-    described = by_field.lookup(values, checkpoint(_field_statistics(values, _sizes(rows))), "inner")
-    as_parent = ("table_name AS parent_table", "field_name AS parent_field", "n_values AS n_parent_values")
-    parents = checkpoint(described.where("is_unique").selectExpr(*_VALUE, *as_parent))
-    spread = parents.groupBy(*_VALUE).agg(F.count("*").alias("n_parents"))
-    shared = (
-        lookup(described.where(F.col("n_values") >= min_values), spread, _VALUE, "inner")
-        .where("n_parents > int(is_unique)")
-        .selectExpr(*_FIELD, "n_values", "raw_value", "-n_parents AS rarity")
+    values = materialize(_with_sharing(_value_counts(rows)))
+    fields = checkpoint(
+        _field_statistics(values, _sizes(rows), n_shared=F.count_if("is_shared"))
+        .selectExpr(*_FIELD, "n_values", "is_unique", f"n_values >= {min_values} AND {covers('n_shared')} AS is_child")
+        .where("is_child OR is_unique")
     )
-    children = Sequences.of(shared, _FIELD, ["rarity", "raw_value"])
+    shared = values.where("is_shared").select(*_FIELD, "raw_value", "rarity")
+    by_field = SaltedJoin.fitted_to(shared, _FIELD, spread_by="raw_value")
+    described = materialize(by_field.lookup(shared, fields, "inner"))
+    as_parent = ("table_name AS parent_table", "field_name AS parent_field", "n_values AS n_parent_values")
+    parents = shuffled(described.where("is_unique").selectExpr(*_VALUE, *as_parent))
+    children = Sequences.of(described.where("is_child").drop("is_child", "is_unique"), _FIELD, ["rarity", "raw_value"])
     pair = [*_FIELD, "parent_table", "parent_field"]
     candidates = (
         lookup(children.scan(place=position()).rows.where(covers("place")), parents, _VALUE, "inner")
@@ -119,13 +121,26 @@ def _value_counts(rows: DataFrame) -> DataFrame:
     return values.groupBy(*_FIELD, "raw_value").agg(F.count("*").alias("repeats"))
 
 
-def _field_statistics(values: DataFrame, sizes: DataFrame) -> DataFrame:
+def _with_sharing(values: DataFrame) -> DataFrame:
+    """Add whether a value ``is_shared`` by several tables and may be in a key, and its ``rarity`` in such fields.
+
+    A key repeats no value. A window holds one row per field of the model at most, however often the value occurs.
+    """
+    holders = Window.partitionBy(*_VALUE)
+    n_possible_keys = F.count_if(F.col("repeats") == 1).over(holders)
+    in_several_tables = F.min("table_name").over(holders) != F.max("table_name").over(holders)
+    return values.withColumns({"is_shared": in_several_tables & (n_possible_keys > 0), "rarity": -n_possible_keys})
+
+
+def _field_statistics(values: DataFrame, sizes: DataFrame, **further: Column) -> DataFrame:
     statistics = values.groupBy(*_FIELD).agg(
-        F.count("*").alias("n_values"), F.sum("repeats").alias("n_filled"), F.max("repeats").alias("most_repeats")
-    )
-    return lookup(statistics, sizes, TABLE, "inner").selectExpr(
-        *_FIELD, "n_values", "most_repeats", "n_filled = n_rows AS is_complete", "n_values = n_rows AS is_unique"
+        F.count("*").alias("n_values"),
+        F.sum("repeats").alias("n_filled"),
+        F.max("repeats").alias("most_repeats"),
+        *(aggregate.alias(name) for name, aggregate in further.items()),
     )
+    derived = ("n_filled = n_rows AS is_complete", "n_values = n_rows AS is_unique")
+    return lookup(statistics, sizes, TABLE, "inner").selectExpr(*_FIELD, "n_values", "most_repeats", *derived, *further)
 
 
 def _tables_with_twin_rows(rows: DataFrame) -> DataFrame:

@@ -158,6 +158,26 @@ def test_a_foreign_key_needs_nine_of_ten_values_in_a_unique_field(spark):
     assert found.collect() == [("a", "m", "Trips", "near", "Bus", "id", 10, 9, 0.9)]
 
 
+def test_foreign_keys_ignore_copies_nulls_and_older_snapshots(spark):
+    buses = [export(number, {"id": str(number), "twin": str(number)}) for number in range(4)]
+    rows = [
+        *buses * 2,
+        *(export(10 + number, {"bus": str(number % 3), "few": str(number % 2)}, "Trips") for number in range(6)),
+        export(16, [("bus", None), ("bus", "99"), (None, "98"), None], "Trips"),
+        export(17, None, "Trips"),
+        export(18, {"bus": "97"}, "Trips", snapshot_at=datetime(2025, 4, 1)),
+        *(export(20 + number, {"id": str(number)}, "Gaps") for number in range(3)),
+        export(23, [], "Gaps"),
+        *(export(30 + number, {"id": str(number)}, model="other") for number in range(4)),
+    ]
+    found = key_discovery.inclusion_dependencies(frame(spark, "table_exports", rows))
+    assert bag(found) == bag(
+        ("a", "m", *child, "Bus", parent_field, 3, 3, 1.0)
+        for child in [("Trips", "bus"), ("Gaps", "id")]
+        for parent_field in ("id", "twin")
+    )
+
+
 VERSIONED_BUS = {
     "dict_tables": [("a", "m", "Bus", "DIMENSION"), ("a", "m", "Stray", None)],
     "dict_columns": [("a", "m", "Bus", "Id", "int64"), ("a", "m", "Bus", "Version", "string")],

@@ -198,6 +198,20 @@ def test_key_searches_spread_a_hot_table(spark, hot_exports, monkeypatch, search
     assert len(shares) > 1 and max(shares) < 0.4
 
 
+def test_values_of_one_table_alone_take_no_part_in_the_search_for_foreign_keys(spark, tmp_path, many_tasks):
+    n_rows, n_notes = 200, 20
+    rows = [
+        ("Trips", [("bus", str(number % 5)), *((f"note{field}", f"{field}/{number}") for field in range(n_notes))])
+        for number in range(n_rows)
+    ]
+    rows += [("Buses", [("id", str(number))]) for number in range(5)]
+    exports = [(row_id, "a", "m", table, datetime(2025, 1, 1), cells) for row_id, (table, cells) in enumerate(rows)]
+    data_dir = write_tables(tmp_path, table_exports=exports)
+    found, n_records, _ = shuffle_volume(spark, lambda: JOBS["discover_foreign_keys"](spark, data_dir))
+    assert found == [("a", "m", "Trips", "bus", "Buses", "id", 5, 5, 1.0)]
+    assert n_records < 3 * n_rows * n_notes
+
+
 def test_a_shortened_warning_gives_the_total_and_the_whole_list(spark, caplog):
     logger, rows = logging.getLogger("modelyard.test"), spark.range(25)
     reporting.log_rows(logger, logging.WARNING, "Findings", rows)
