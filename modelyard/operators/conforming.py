conform_entity_values: shuffle only what the casts need

Symptom: Typing the exports shuffled many times the bytes that it read.
Evidence: Both shuffles of the rows carried every field name, and the types of the whole catalog were shuffled twice though few of its attributes are exported.
Fix: Rows travel with their values and a 16-byte header digest, types are narrowed to exported attributes before their second shuffle, and each header's attributes are gathered in one shuffle instead of two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 642 -> 614 s, shuffle 2.68 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.45 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 157 -> 187 MB; at 6 GB of input CPU 2597 -> 2487 s, shuffle 16.55 -> 11.04 GB, spill 3.71 -> 0.00 GB, read 2.63 -> 2.72 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 940 -> 638 MB; with hot keys, at 1 GB of input CPU 584 -> 638 s, shuffle 2.95 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.45 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 195 -> 193 MB.

@@ -28,11 +28,12 @@ def typed_rows(exports: DataFrame, target_types: DataFrame) -> DataFrame:
     of all sources of an entity come out together, with any other columns that they had.
 
     Rows are never taken apart into cells. The rows of a snapshot nearly all list the same fields, so each
-    distinct header is matched to the schema once, and its rows then pick their values by position.
+    distinct header is matched to the schema once, and its rows then pick their values by position. So they
+    travel without their field names.
     """
 
     def raw_value(slot: Column) -> Column:
-        return F.col("cells")[slot["index"]]["raw_value"]
+        return F.col("cells")[slot["index"]]
 
     def typed(slot: Column) -> Column:
         return casts.typed_value(raw_value(slot), slot["target_type"], slot["attribute"].alias("attribute"))
@@ -41,6 +42,7 @@ def typed_rows(exports: DataFrame, target_types: DataFrame) -> DataFrame:
         return F.when(casts.is_empty(value) & raw_value(slot).isNotNull(), slot["attribute"])
 
     headed = exports.withColumn("header_id", _header_id(F.col("cells.field_name")))
+    headed = headed.withColumn("cells", F.col("cells.raw_value"))
     slots, n_tasks = _slots(exports, target_types), tasks_for(exports)
     slotted = join_on(exports, _NAMED_TABLE, n_tasks).lookup(headed, slots, also_on=["header_id"], once=True)
     return (
@@ -54,7 +56,7 @@ def typed_rows(exports: DataFrame, target_types: DataFrame) -> DataFrame:
 
 def _header_id(field_names: Column) -> Column:
     """A 128-bit digest of a list of fields, in which a missing name keeps its place."""
-    return F.md5(F.to_json(field_names))
+    return F.unhex(F.md5(F.to_json(field_names)))
 
 
 def _slots(exports: DataFrame, target_types: DataFrame) -> DataFrame:
@@ -65,8 +67,11 @@ def _slots(exports: DataFrame, target_types: DataFrame) -> DataFrame:
         .selectExpr(*_NAMED_TABLE, "header_id", "entity", "posexplode(header) AS (index, field_name)")
         .withColumn("attribute", canonical_name("field_name"))
     )
+    # Few attributes of a catalog are exported. This join needs no shuffle of the types beyond their own aggregate's.
+    exported_types = target_types.join(shuffled(named.select(*ATTRIBUTE).distinct()), list(ATTRIBUTE), "left_semi")
     return (
-        lookup(named, shuffled(target_types), ATTRIBUTE, "inner")
+        lookup(named, shuffled(exported_types), ATTRIBUTE, "inner")
+        .repartition(*_NAMED_TABLE, "header_id")
         .groupBy(*_NAMED_TABLE, "header_id", "attribute", "target_type")
         .agg(F.min("index").alias("index"))
         .groupBy(*_NAMED_TABLE, "header_id")

@@ -79,6 +79,27 @@ def test_the_sources_of_an_entity_become_one_typed_table(spark, run, tmp_path):
     ]
 
 
+def test_values_keep_their_place_among_missing_and_nameless_cells(spark):
+    rows = [
+        *[export(1, [None, (None, "5"), ("Sillas", "40"), ("Nota", None)])] * 2,
+        export(2, [("Nota", ""), ("SILLAS", None), ("Sillas", "41")]),
+        export(3, []),
+        export(4, None),
+        export(5, {"Sillas": "42"}, "Unknown"),
+    ]
+    types = frame(
+        spark,
+        "area string, entity string, attribute string, target_type string",
+        [("a", "bus", "sillas", "int"), ("a", "bus", "nota", "string"), ("a", "bus", "unused", "int")],
+    )
+    typed = conforming.typed_rows(frame(spark, "table_exports", rows), types).orderBy("row_id")
+    assert typed.select("values.attribute", "values.int_value", "values.text_value", "failed_attributes").collect() == [
+        (["nota", "sillas"], [None, 40], [None, None], []),
+        (["nota", "sillas"], [None, None], ["", None], []),
+        *[([], [], [], [])] * 3,
+    ]
+
+
 def test_periods_get_their_own_folders_and_a_rerun_replaces_them(spark, run, tmp_path, caplog):
     catalog = {
         "dict_tables": [("a", "m", "Bus", "HECHO"), ("a", "m", "Aviso", "OTRO")],

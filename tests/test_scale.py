@@ -148,6 +148,21 @@ def test_cells_are_shuffled_once_to_land_and_twice_to_conform(spark, hot_exports
     assert shuffles_of("cells", conforming.typed_rows(hot_exports, types)) == 2
 
 
+def test_conforming_shuffles_neither_field_names_per_row_nor_unused_types_twice(spark, tmp_path, many_tasks):
+    n_rows, n_columns, long_name = 100, 3_000, Random(7).randbytes(35_000).hex()
+    data_dir = write_tables(
+        tmp_path,
+        table_exports=[
+            (n, "a", "m", "Trips", datetime(2025, 1, 1), [("f0", "1"), (long_name, "x")]) for n in range(n_rows)
+        ],
+        dict_columns=[("a", "m", "Trips", f"f{number}", "int64") for number in range(n_columns)],
+    )
+    values, n_records, n_bytes = shuffle_volume(spark, lambda: JOBS["conform_entity_values"](spark, data_dir))
+    assert bag((row["attribute"], row["int_value"]) for row in values) == {("f0", 1): n_rows}
+    assert n_records < 1.5 * n_columns
+    assert n_bytes < n_rows * len(long_name) / 4
+
+
 def test_rows_that_no_history_keeps_are_shuffled_only_to_land_and_to_meet_their_plan(spark, tmp_path, many_tasks):
     random, n_keys, n_snapshots, note_bytes = Random(3), 40, 10, 4_000
     exports = [
